@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumeline.functions.geo import NEAR_SPOT, SPOT, distance_km, unit_vector
-from plumeline.operators.frames import broadcast_if_small
+from plumeline.operators.frames import broadcast_if_small, with_once
 from plumeline.session import shuffle_partitions
 from plumeline.workspace import durable
 
@@ -24,6 +24,7 @@ _BITS = 3
 _LEVELS = 10
 _ROOT = 1
 _AXES = ("x", "y", "z")
+_DIAMETER = 2.0
 # Keeps rounding from pruning a cell that ties with the bound; 6 mm on the unit sphere.
 _SLACK = 1e-9
 
@@ -48,8 +49,10 @@ def nearest_spots(
         .distinct()
         .repartition(shuffle_partitions(queries.sparkSession), *query)
         .withColumns(unit_vector())
-        .withColumns({"cell": F.lit(_ROOT).cast("long"), "bound": F.lit(2.0)})
-        .withColumns({"count": F.lit(0), "closest": F.lit(0.0), "farthest": F.lit(2.0)})
+        .withColumns({"count": F.lit(0), "closest": F.lit(0.0)})
+        .withColumns({"farthest": F.lit(_DIAMETER), "bound": F.lit(_DIAMETER)})
+        # As a plain literal, the root would be folded away and leave a join without keys.
+        .transform(with_once, "cell", F.lit(_ROOT).cast("long"))
     )
     for level in levels[1:]:
         children = cells.where(F.col("level") == level["level"]).drop("level")

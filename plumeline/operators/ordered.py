@@ -14,6 +14,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plumeline.session import shuffle_partitions
 from plumeline.workspace import durable
 
 Adjacency = Callable[[Column, Column], Column]
@@ -41,7 +42,7 @@ def collapse_runs(
     singles = _sliced(df.select(*keys, *same, order), keys, [order]).select(
         *keys, *same, _SLICE, *ends, F.lit(1).alias("length")
     )
-    pieces = _join_neighbours(singles, keys, same, adjacent)
+    pieces = _join_neighbours(_task_per_slice(singles), keys, same, adjacent)
     # Only the first and the last piece of a slice can go on in another one. These meet in a lane
     # of their own, where a piece may join its predecessor only across a slice boundary.
     at_edge = F.col("_opens") | F.col("_closes")
@@ -93,12 +94,13 @@ def with_preceding(
     )
 
     # What the earlier slices add up to enters each slice as a stand-in first row.
-    is_real = F.col("_total").isNull()
+    together = rows.unionByName(carried, allowMissingColumns=True)
+    if slice_by is None:
+        together = _task_per_slice(together)
     inside = Window.partitionBy(*keys, _SLICE).orderBy("_is_real", *order)
     before = inside.rowsBetween(Window.unboundedPreceding, -1)
     return (
-        rows.unionByName(carried, allowMissingColumns=True)
-        .withColumn("_is_real", is_real)
+        together.withColumn("_is_real", F.col("_total").isNull())
         .select(
             *df.columns,
             "_is_real",
@@ -115,6 +117,11 @@ def _sliced(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -
     return df.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
 
 
+def _task_per_slice(sliced: DataFrame) -> DataFrame:
+    """Hashing would now and then put several slices of a large group back into one task."""
+    return sliced.repartitionById(shuffle_partitions(sliced.sparkSession), _SLICE)
+
+
 def _join_neighbours(
     pieces: DataFrame,
     keys: Sequence[str],

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,18 +12,14 @@ from plumeline.plans.feed.ingest import RunPlan
 from plumeline.schemas import ORIGIN
 from plumeline.sources.versioned import VersionedTable
 
-_log = logging.getLogger(__name__)
-
 
 def scan_recorded_runs(runs: DataFrame, log: DataFrame) -> DataFrame:
     """Every page that the runs' first pages call for, with its attempts and its final answer.
 
     This is `RecordedFeed.scan` for all runs at once. Failed and missing pages are listed too.
-    Runs whose first page fails have no pages; `RunPlan.failures` names them.
+    Runs whose first page fails have no pages; `RunPlan` reports them.
     """
     plan = RunPlan(runs, log)
-    if plan.failed_count:
-        _log.warning("%d of %d runs failed at their first page", plan.failed_count, plan.run_count)
     attempts = log.groupBy(*PAGE_KEY).agg(F.count_distinct("attempt").cast("int").alias("attempts"))
     answers = pages.final_pages(log.select(*PAGE_KEY, "attempt", "status", "body"))
     return (

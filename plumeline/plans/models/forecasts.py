@@ -143,6 +143,7 @@ def pm25_from_other_pollutants(
     log_share = F.log1p("pm25") - coarse
     predicted = fit_median(training, log_share, features)
     trust = F.count("*") / (F.count("*") + _PRIOR_CASES)
+    # A location has one row per hour here, so the in-memory median is safe.
     offsets = training.groupBy("location").agg(
         (F.median(log_share - predicted) * trust).alias("offset")
     )

@@ -11,20 +11,34 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+JOB_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Page bodies reach 4 MB, and by default a scan holds 4,096 rows in memory at a time.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+    # Recording a Python call site for every column expression slows planning down.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 _PACKAGE = Path(__file__).parent
 _shipped_to: set[str] = set()
 
 
+def job_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session with the settings that suit these jobs, wherever `spark-submit` puts it."""
+    builder = SparkSession.builder.appName(_PACKAGE.name)
+    return builder.config(map={**JOB_SETTINGS, **(settings or {})}).getOrCreate()
+
+
 def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session on this machine. On a cluster, let `spark-submit` configure one instead."""
+    """A session on this machine, with as many shuffle partitions as cores."""
     defaults = {
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
+        "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.session.timeZone": "UTC",
     }
-    builder = SparkSession.builder.master(f"local[{cores}]").appName(_PACKAGE.name)
-    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    return job_session({**defaults, **(settings or {})})
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

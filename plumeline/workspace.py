@@ -10,10 +10,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plumeline.sources.files import SharedPath
+
 _LOCAL_MASTER = re.compile(r"local(\[.*\])?")
+_made_in_scope: ContextVar[list[str]] = ContextVar("scratch_folders")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,7 +36,25 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a new, still absent folder inside the shared one."""
-    return f"{shared_folder(spark)}/plumeline-{purpose}-{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark)}/plumeline-{purpose}-{uuid.uuid4().hex}"
+    _made_in_scope.get([]).append(path)
+    return path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving a `with` block, remove the scratch folders that were made inside it.
+
+    Results read from those folders lazily, so they must be used up inside the block.
+    """
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for path in made:
+            SharedPath(spark, path).remove()
 
 
 def durable(df: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Comparing a query's result with that of its SQL statement in DuckDB."""
+"""Independent answers, from DuckDB or by brute force, and comparing results with them."""
 
 from __future__ import annotations
 
@@ -6,8 +6,8 @@ import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from plumeline.schemas import TABLE_SCHEMAS
 from plumeline.sql import with_shared_tables
@@ -28,9 +28,9 @@ def sql_rows(statement: str, data_dir: Path | str) -> list[dict]:
     return run_sql(with_shared_tables(statement), data_dir).to_pylist()
 
 
-def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows in any order; floats may differ by rounding."""
-    got, wanted = _plain(actual.toArrow()), _plain(expected)
+    got, wanted = _plain(actual), _plain(expected)
     assert list(zip(got.column_names, got.schema.types)) == list(
         zip(wanted.column_names, wanted.schema.types)
     )
@@ -39,6 +39,19 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
         assert all(map(_close, row, wanted_row)), f"{row} instead of {wanted_row}"
 
 
+def distances_km(first, second) -> np.ndarray:
+    """All great-circle distances between two lists of positions, by the cross and dot products."""
+
+    def vectors(spots) -> np.ndarray:
+        north, east = np.radians(spots).T
+        return np.column_stack(
+            [np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)]
+        )
+
+    a, b = vectors(first), vectors(second)
+    return 6371 * np.arctan2(np.linalg.norm(np.cross(a[:, None], b), axis=2), a @ b.T)
+
+
 def _plain(table: pa.Table) -> pa.Table:
     columns = [
         column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column

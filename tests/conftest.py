@@ -1,4 +1,4 @@
-"""One Spark session for all tests, and the folder that holds the sample data."""
+"""One Spark session for all tests, and the data folders that they share."""
 
 from __future__ import annotations
 
@@ -8,6 +8,9 @@ from pathlib import Path
 import pytest
 
 from plumeline.session import local_session, overridden
+from tests.samples import UNITS, awkward_tables, frame, write_tables
+
+pytest.register_assert_rewrite("tests.comparing")
 
 
 @pytest.fixture(scope="session")
@@ -26,8 +29,8 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_dir() -> Path:
+    return Path(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
 @pytest.fixture
@@ -41,3 +44,18 @@ def as_on_a_cluster(spark):
     }
     with overridden(spark, settings):
         yield
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> Path:
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> Path:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def units(spark):
+    return frame(spark, "parameter_units", UNITS)
