@@ -55,6 +55,11 @@ def is_usable(value: Column) -> Column:
     return (value >= 0) & (value < math.inf)
 
 
+def clamped(value: Column, lowest: float, highest: float) -> Column:
+    """`value`, or the nearer bound if it lies outside them."""
+    return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))
+
+
 def varies(value: Column | str) -> Column:
     """An aggregate: whether a group's values differ by more than rounding noise."""
     return F.max(value) - F.min(value) > _ROUNDING_NOISE * F.abs(F.max(value))

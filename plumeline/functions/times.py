@@ -47,7 +47,7 @@ def utc_text(ts: Column) -> Column:
     """`ts` on the UTC clock, written like 2024-01-30T23:00:00."""
     epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
     clock = F.timestamp_add("SECOND", F.unix_seconds(ts), epoch)
-    # `date_format` would pass through the session's zone, and skip the hour that it lacks in spring.
+    # `date_format` would go through the session's zone, and skip the hour it lacks in spring.
     return F.replace(clock.cast("string"), F.lit(" "), F.lit("T"))
 
 

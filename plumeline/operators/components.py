@@ -2,7 +2,7 @@
 
 In each pass, every node merges into the neighbour of least random rank, which shrinks the graph
 by a constant factor whatever its shape (Bögeholz, Brand and Todor, "In-database connected
-component analysis", 2020). Before that, each task contracts the edges that it holds itself, so
+component analysis", 2020). Before that, each task collapses the edges that it holds itself, so
 most of a component is usually gone after one pass.
 """
 
@@ -57,7 +57,7 @@ def _rank(node: str, seed: int) -> Column:
 
 
 def _ranked(edges: DataFrame, seed: int) -> DataFrame:
-    return edges.select("a", "b", _rank("a", seed).alias("rank_a"), _rank("b", seed).alias("rank_b"))
+    return edges.select("a", "b", *(_rank(end, seed).alias(f"rank_{end}") for end in "ab"))
 
 
 def _local_stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -48,8 +48,8 @@ def deliveries(records: DataFrame) -> DataFrame:
 
 def latest_readings(measurements: DataFrame, *columns: str) -> DataFrame:
     """The last row of each reading, with its arrival, `unit`, `value` and the given columns."""
-    rows = spread_maps(deliveries(measurements))
-    return last_per_key(rows.select(*READING, *ARRIVAL, "unit", "value", *columns), READING, ARRIVAL)
+    wanted = [*READING, *ARRIVAL, "unit", "value", *columns]
+    return last_per_key(spread_maps(deliveries(measurements)).select(*wanted), READING, ARRIVAL)
 
 
 def in_series() -> Column:

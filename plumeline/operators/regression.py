@@ -28,7 +28,7 @@ def fit_median(
     It is reached by least squares, reweighted by the inverse of each row's last error; errors
     below `resolution` all weigh the same. Without training rows the prediction is 0.
     """
-    rows = training.select(target.alias("label"), F.array(*features).alias("values"))
+    rows = _labelled(training, target, features)
     values = [F.col("values")[index] for index in range(len(features))]
     regression = LinearRegression(solver="normal", weightCol="weight", regParam=_RIDGE)
     with cached(rows):
@@ -47,7 +47,7 @@ def fit_probability(training: DataFrame, outcome: Column, features: Sequence[Col
 
     If training lacks one of the outcomes, this is a constant: their smoothed frequency.
     """
-    rows = training.select(outcome.cast("double").alias("label"), F.array(*features).alias("values"))
+    rows = _labelled(training, outcome, features)
     with cached(rows):
         total, positive = rows.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
         if positive in (0, total):
@@ -56,6 +56,10 @@ def fit_probability(training: DataFrame, outcome: Column, features: Sequence[Col
     return 1 / (1 + F.exp(-_linear(model, features)))
 
 
+def _labelled(training: DataFrame, label: Column, features: Sequence[Column]) -> DataFrame:
+    return training.select(label.cast("double").alias("label"), F.array(*features).alias("values"))
+
+
 def _with_vector(rows: DataFrame) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.col("values")))
 

@@ -8,8 +8,6 @@ the cities are factorized in parallel.
 
 from __future__ import annotations
 
-import functools
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -51,13 +49,11 @@ def apportion_sources(mix: DataFrame, sources: int = 3, seed: int = 0) -> DataFr
     traffic or so2 for heating. `fit_error` is the city's relative mean absolute error.
     """
     ship_package(mix.sparkSession)
-    apportion = functools.partial(_apportion_city, sources=sources, seed=seed)
     # Few bytes make much work here, so the partition count is fixed against coalescing.
     cities = mix.repartition(shuffle_partitions(mix.sparkSession), *_CITY).groupBy(*_CITY)
-    result = cities.applyInPandas(lambda hours: apportion(hours), _SCHEMA)
-    return result.withColumn("hour", hour_start(F.col("hour"))).withColumnRenamed(
-        "hour", "hour_start"
-    )
+    result = cities.applyInPandas(lambda hours: _apportion_city(hours, sources, seed), _SCHEMA)
+    timed = result.withColumn("hour", hour_start(F.col("hour")))
+    return timed.withColumnRenamed("hour", "hour_start")
 
 
 def _factorize(values: np.ndarray, rank: int, seed: int) -> tuple[np.ndarray, np.ndarray]:

@@ -23,6 +23,7 @@ from plumeline.workspace import durable, stored
 
 _CITY = ["country", "city"]
 _SITE = [*_CITY, "location"]
+_SOLUTION_SCHEMA = "country string, city string, location string, hours bigint, b double"
 _MAX_STEPS = 500
 
 
@@ -42,11 +43,8 @@ def location_biases(
     locations, hours = F.count_distinct("location"), F.max("hour") - F.min("hour") + 1
     sizes = levels.groupBy(*_CITY).agg((locations * (locations + hours)).alias("cells"))
     large = durable(sizes.where(F.col("cells") > task_cells))
-    biases = (
-        levels.join(large, _CITY, "left_anti")
-        .groupBy(*_CITY)
-        .applyInPandas(_solve_city, "country string,city string,location string,hours long,b double")
-    )
+    small_cities = levels.join(large, _CITY, "left_anti").groupBy(*_CITY)
+    biases = small_cities.applyInPandas(_solve_city, _SOLUTION_SCHEMA)
     if not large.isEmpty():
         crowded = stored(levels.join(large, _CITY, "left_semi"))
         biases = biases.unionByName(_solve_iteratively(crowded, tolerance))
@@ -104,8 +102,9 @@ def _solve_iteratively(levels: DataFrame, tolerance: float) -> DataFrame:
             size.alias("size"),
             F.zeroifnull(F.try_divide(size, F.sum(direction * image))).alias("step"),
         )
+        step = F.col("step")
         moved = probed.join(steps, _CITY).withColumns(
-            {"b": F.col("b") + F.col("step") * direction, "residual": residual - F.col("step") * image}
+            {"b": F.col("b") + step * direction, "residual": residual - step * image}
         )
         turns = moved.groupBy(*_CITY).agg(
             F.zeroifnull(F.try_divide(size, F.max("size"))).alias("turn")

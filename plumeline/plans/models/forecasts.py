@@ -11,6 +11,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plumeline.functions.numbers import clamped
 from plumeline.functions.times import hour_number, hour_start, moment, utc_day
 from plumeline.operators.readings import (
     POLLUTANTS,
@@ -28,6 +29,8 @@ from plumeline.workspace import durable
 _ORDINARY_CHANGE = 0.4
 # An average over few cases is pulled towards 0, as if this many more had been 0.
 _PRIOR_CASES = 2
+# Beyond this factor from the limit, a value tells nothing more.
+_FAR_FROM_LIMIT = 20.0
 _EVENING_HOUR = 18
 _LARGEST_EXPONENT = 700.0
 
@@ -39,45 +42,17 @@ def next_hour_forecast(measurements: DataFrame, units: DataFrame, cutoff: dateti
     the last day, and by the change that this hour of the day has brought on earlier days.
     """
     readings = concentrations(measurements, units, parameter="pm25")
-    history = Window.partitionBy("location").orderBy("hour")
-    level, previous = F.log1p("mean"), F.log1p("previous")
-
-    def against_previous(first: int, last: int) -> Column:
-        return _or_zero(F.avg(level).over(history.rangeBetween(-first, -last)) - previous)
-
-    same_hour_before = (
-        Window.partitionBy("location", F.pmod("hour", F.lit(24)))
-        .orderBy("hour")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    change = F.greatest(F.least(level - previous, F.lit(_ORDINARY_CHANGE)), F.lit(-_ORDINARY_CHANGE))
-    usual_change = F.sum(change).over(same_hour_before) / (
-        F.count("*").over(same_hour_before) + _PRIOR_CASES
-    )
-    features = {
-        "two_hours_ago": against_previous(2, 2),
-        "three_hours_ago": against_previous(3, 3),
-        "last_day": against_previous(24, 1),
-        "usual_change": _or_zero(usual_change),
-    }
-    hours = durable(
-        hourly_means(readings, ["location"], "concentration")
-        .withColumn("previous", F.max("mean").over(history.rangeBetween(-1, -1)))
-        .withColumns({name: features[name] for name in features if name != "usual_change"})
-        .dropna(subset="previous")
-        .withColumn("usual_change", features["usual_change"])
-    )
-    recent_median = F.sort_array(F.array(F.lit(0.0), "two_hours_ago", "three_hours_ago"))[1]
+    hours = durable(_with_history(hourly_means(readings, ["location"], "concentration")))
+    features = [F.col(x) for x in ("two_hours_ago", "three_hours_ago", "last_day", "usual_change")]
+    median_of_three = F.sort_array(F.array(F.lit(0.0), "two_hours_ago", "three_hours_ago"))[1]
     is_training = hour_start(F.col("hour")) < moment(cutoff)
-    predicted_change = fit_median(
-        hours.where(is_training), level - previous, [*map(F.col, features), recent_median]
-    )
+    change = fit_median(hours.where(is_training), F.col("change"), [*features, median_of_three])
     return hours.where(~is_training).select(
         "location",
         hour_start(F.col("hour")).alias("hour_start"),
         F.col("mean").alias("actual"),
         "previous",
-        _concentration(previous + predicted_change).alias("predicted"),
+        _concentration(F.log1p("previous") + change).alias("predicted"),
     )
 
 
@@ -94,7 +69,7 @@ def exceedance_risk(measurements: DataFrame, units: DataFrame, cutoff: date) ->
     """
     limited = with_unit_facts(series_readings(measurements), units, "daily_limit")
     limit = F.col("daily_limit")
-    level = F.log(F.least(F.greatest(F.try_divide("value", limit), F.lit(0.05)), F.lit(20.0)))
+    level = F.log(clamped(F.try_divide("value", limit), 1 / _FAR_FROM_LIMIT, _FAR_FROM_LIMIT))
     in_evening = F.pmod(hour_number("ts"), F.lit(24)) >= _EVENING_HOUR
     daily = (
         limited.where(limit.isNotNull())
@@ -117,7 +92,7 @@ def exceedance_risk(measurements: DataFrame, units: DataFrame, cutoff: date) ->
     }
     days = durable(daily.withColumns(features).dropna(subset="level_yesterday"))
     is_training = F.col("reading_day") < cutoff
-    probability = fit_probability(days.where(is_training), F.col("exceeded"), [*map(F.col, features)])
+    probability = fit_probability(days.where(is_training), exceeded, [F.col(x) for x in features])
     return days.where(~is_training).select(
         *SERIES, "reading_day", "exceeded", probability.alias("probability")
     )
@@ -136,7 +111,7 @@ def pm25_from_other_pollutants(
     features = [coarse]
     for name in POLLUTANTS:
         if name not in ("pm25", "pm10"):
-            features += [_or_zero(F.log1p(name) - coarse), F.col(name).isNull().cast("double")]
+            features += [F.zeroifnull(F.log1p(name) - coarse), F.col(name).isNull().cast("double")]
 
     is_training = F.col("hour_start") < moment(cutoff)
     training = hours.where(is_training & F.col("pm25").isNotNull())
@@ -147,7 +122,7 @@ def pm25_from_other_pollutants(
     offsets = training.groupBy("location").agg(
         (F.median(log_share - predicted) * trust).alias("offset")
     )
-    estimate = _concentration(coarse + predicted + _or_zero(F.col("offset")))
+    estimate = _concentration(coarse + predicted + F.zeroifnull(F.col("offset")))
     return (
         hours.where(~is_training)
         .join(offsets, "location", "left")
@@ -161,10 +136,40 @@ def pm25_from_other_pollutants(
     )
 
 
-def _or_zero(value: Column) -> Column:
-    return F.coalesce(value, F.lit(0.0))
+def _with_history(hourly: DataFrame) -> DataFrame:
+    """The hours that follow a `previous` one, with their `change` from it and earlier levels.
+
+    Levels are relative to the previous hour, and 0 where they are unknown.
+    """
+    history = Window.partitionBy("location").orderBy("hour")
+    level, previous = F.log1p("mean"), F.log1p("previous")
+
+    def between(hours_ago: int, until_hours_ago: int) -> Column:
+        earlier = history.rangeBetween(-hours_ago, -until_hours_ago)
+        return F.zeroifnull(F.avg(level).over(earlier) - previous)
+
+    earlier_days = (
+        Window.partitionBy("location", F.pmod("hour", F.lit(24)))
+        .orderBy("hour")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    changes = F.sum(clamped(F.col("change"), -_ORDINARY_CHANGE, _ORDINARY_CHANGE))
+    usual_change = changes.over(earlier_days) / (F.count("*").over(earlier_days) + _PRIOR_CASES)
+    return (
+        hourly.withColumn("previous", F.max("mean").over(history.rangeBetween(-1, -1)))
+        .withColumns(
+            {
+                "change": level - previous,
+                "two_hours_ago": between(2, 2),
+                "three_hours_ago": between(3, 3),
+                "last_day": between(24, 1),
+            }
+        )
+        .dropna(subset="previous")
+        .withColumn("usual_change", F.zeroifnull(usual_change))
+    )
 
 
 def _concentration(level: Column) -> Column:
     """Back from the logarithmic scale, always finite and not negative."""
-    return F.expm1(F.least(F.greatest(level, F.lit(0.0)), F.lit(_LARGEST_EXPONENT)))
+    return F.expm1(clamped(level, 0.0, _LARGEST_EXPONENT))

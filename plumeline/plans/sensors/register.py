@@ -36,7 +36,8 @@ def position_history(measurements: DataFrame) -> DataFrame:
     tasks.
     """
     rows = _located_rows(measurements).where(F.col("ts").isNotNull() & on_globe())
-    fixes = last_per_key(rows.select("ts", "location", *ARRIVAL, *SPOT), ["ts", "location"], ARRIVAL)
+    key = ["ts", "location"]
+    fixes = last_per_key(rows.select(*key, *ARRIVAL, *SPOT), key, ARRIVAL)
     stays = collapse_runs(fixes, ["location"], "ts", same=SPOT)
     # Seen from the newest stay backwards, the one before is the one that followed.
     backwards = -F.unix_micros("first")

@@ -56,7 +56,9 @@ def cell_daily_means(
     )
 
 
-def regional_events(measurements: DataFrame, units: DataFrame, parameter: str = "pm25") -> DataFrame:
+def regional_events(
+    measurements: DataFrame, units: DataFrame, parameter: str = "pm25"
+) -> DataFrame:
     """Smog events: cells with readings above the hourly limit that touch in space and time.
 
     An event is named by its least day, row and column. Columns wrap around the globe.
@@ -98,6 +100,5 @@ def regional_events(measurements: DataFrame, units: DataFrame, parameter: str =
 def _cell_day(days: int = 0, rows: int = 0, columns: int = 0) -> Column:
     """The node id of the cell-day that lies the given steps away from a row's own."""
     day = F.unix_date("day").cast("long") + days
-    return (day * _ROWS + F.col("row") + rows) * _COLUMNS + F.pmod(
-        F.col("column") + columns, _COLUMNS
-    )
+    column = F.pmod(F.col("column") + columns, _COLUMNS)
+    return (day * _ROWS + F.col("row") + rows) * _COLUMNS + column

@@ -111,7 +111,7 @@ def fit_variogram(levels: DataFrame) -> Variogram:
         return Variogram(max(float(nugget), _LEAST_NUGGET), float(sill), float(range_km))
 
     candidates = map(with_range, np.geomspace(1, 10_000, 41))
-    return min(candidates, key=lambda model: np.sum((weight * (model.at(distance) - observed)) ** 2))
+    return min(candidates, key=lambda fit: np.linalg.norm(weight * (fit.at(distance) - observed)))
 
 
 def krige(
@@ -160,9 +160,10 @@ def krige(
 
 def _solve(rows: pd.Series, variogram: Variogram) -> pd.DataFrame:
     """Solve the kriging equations of many places at once; all have the same number of stations."""
-    latitude, longitude, distance, level = np.stack(rows).reshape(len(rows), -1, 4).transpose(2, 0, 1)
+    stations = np.stack(rows).reshape(len(rows), -1, 4)
+    latitude, longitude, distance, level = stations.transpose(2, 0, 1)
     north, east = np.radians(latitude), np.radians(longitude)
-    points = np.stack([np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)], 2)
+    points = np.dstack([np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)])
     apart = EARTH_RADIUS_KM * np.arccos(np.clip(points @ points.transpose(0, 2, 1), -1, 1))
 
     # The last equation makes the weights add up to 1.

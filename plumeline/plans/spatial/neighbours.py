@@ -33,8 +33,8 @@ def nearest_locations(places: DataFrame, measurements: DataFrame, k: int = 3) ->
     near = nearest_spots(located, candidates, k).join(
         candidates.withColumnsRenamed(dict(zip(SPOT, NEAR_SPOT))), list(NEAR_SPOT)
     )
-    ranked = _first(near, k, "distance_km", "location")
-    return located.join(ranked, list(SPOT)).select("place_id", "nearness", "location", "distance_km")
+    ranked = located.join(_first(near, k, "distance_km", "location"), list(SPOT))
+    return ranked.select("place_id", "nearness", "location", "distance_km")
 
 
 def place_exposure(
@@ -94,7 +94,8 @@ def neighbour_deviation(
     )
 
     def without_own(rank: str) -> Column:
-        return F.when(F.col(rank) < F.col("own_mean"), F.col(rank)).otherwise(F.col(f"after_{rank}"))
+        value = F.col(rank)
+        return F.when(value < F.col("own_mean"), value).otherwise(F.col(f"after_{rank}"))
 
     median = (without_own("low") + without_own("high")) / 2
     return daily.join(middle.where(others >= min_neighbours), spot_day).select(

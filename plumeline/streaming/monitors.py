@@ -88,7 +88,11 @@ def frequent_locations(summary: DataFrame, share: float = 0.001) -> DataFrame:
 
 def _behind_progress(rows: DataFrame, marks: DataFrame, tolerance: timedelta) -> DataFrame:
     in_order = with_preceding(
-        rows, ["partition_id"], ["msg_offset"], {"high_mark": F.col("mark")}, slice_by=offset_block()
+        rows,
+        ["partition_id"],
+        ["msg_offset"],
+        maxima={"high_mark": F.col("mark")},
+        slice_by=offset_block(),
     )
     return (
         in_order.join(marks.withColumnRenamed("mark", "carried"), "partition_id", "left")

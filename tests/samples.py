@@ -252,7 +252,8 @@ def _awkward_feed(dice: random.Random) -> tuple[list[tuple], list[tuple]]:
         as_of = at(hours) + timedelta(seconds=dice.choice([0, 0.9]))
         if run_id != 7:
             planned = dice.choice([found, None, 25_000])
-            runs.append((run_id, f"https://feed{run_id % 2}.example", profile, as_of, limit, planned))
+            endpoint = f"https://feed{run_id % 2}.example"
+            runs.append((run_id, endpoint, profile, as_of, limit, planned))
         for page in dice.sample(range(7), 6):
             for attempt in dice.sample([1, 2, 3], dice.choice([1, 1, 2])):
                 results = [_awkward_record(dice, hours - dice.randrange(4) / 2) for _ in range(4)]

@@ -50,11 +50,12 @@ def test_a_refresh_revises_and_empties_days_and_leaves_the_others(spark, tmp_pat
     rollup.build(frame(spark, "measurements", archived(first)))
     untouched = {path for path in rollup.read().inputFiles() if "2024-01-24" in path}
 
-    revisions = [record(24, value=20.5), record(48, value=-999.0)]
-    second = frame(spark, "measurements", archived({**x, "received_at": at(600)} for x in revisions))
+    later = {"received_at": at(600)}
+    revisions = [record(24, value=20.5, **later), record(48, value=-999.0, **later)]
+    second = frame(spark, "measurements", archived(revisions))
     for _ in range(2):
         rollup.refresh(second)
-        days = rollup.read().select("location", "reading_day", "readings", "mean_value", "refreshed")
+        days = rollup.read().drop("parameter", "unit", "max_value")
         assert sorted(days.collect()) == [
             ("A", date(2024, 1, 24), 1, 10.5, False),
             ("A", date(2024, 1, 25), 2, 15.5, True),
@@ -90,7 +91,8 @@ def test_replayed_and_encoded_messages_equal_the_archive(spark, request, folder)
     data_dir = request.getfixturevalue(folder)
     spelled = {"nan": "NaN", "inf": "Infinity", "-inf": "-Infinity"}
     source = {
-        row.row_id: {**{x: row[x] for x in MESSAGE_KEYS}, "value": spelled.get(str(row.value), row.value)}
+        row.row_id: {key: row[key] for key in MESSAGE_KEYS}
+        | {"value": spelled.get(str(row.value), row.value)}
         for row in read_table(spark, data_dir, "measurements").collect()
     }
     encoded = queries.measurement_encode(spark, data_dir).collect()
@@ -145,7 +147,7 @@ def test_the_sample_is_complete_unbiased_and_repeatable(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     measurements = read_table(spark, data_dir, "measurements")
     strata = defaultdict(list)
-    for row in measurements.select("country", "parameter", "row_id").dropna().sort("row_id").collect():
+    for row in sorted(measurements.select("country", "parameter", "row_id").dropna().collect()):
         strata[row[:2]].append(row.row_id)
 
     sample = sorted(queries.stratified_audit_sample(spark, data_dir).collect())

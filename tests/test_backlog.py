@@ -21,7 +21,9 @@ class Crash(Exception):
 
 
 def assert_topic_is_complete(backlog: Backlog, data_dir) -> None:
-    query = queries.ingest_without_repeats if backlog.skip_repeats else queries.ingest_resume_after_stop
+    query = queries.ingest_resume_after_stop
+    if backlog.skip_repeats:
+        query = queries.ingest_without_repeats
     expected = run_sql(statement_of(query), data_dir).select(["run_id", "page", "pos"])
     assert_same_rows(backlog.topic.read().select("origin.*").toArrow(), expected)
 
@@ -76,5 +78,6 @@ def test_failed_runs_are_noted_and_not_tried_again(spark, awkward_dir, tmp_path)
     backlog.work_off(runs, log)
     noted = backlog.ledger.read().where(F.col("state") == FAILED).collect()
     statement = "SELECT run_id FROM sized_runs WHERE profile = 'typed' AND n_pages = 0"
-    assert {row.run_id for row in noted} == {row["run_id"] for row in sql_rows(statement, awkward_dir)}
+    failed = sql_rows(statement, awkward_dir)
+    assert {row.run_id for row in noted} == {row["run_id"] for row in failed}
     assert backlog.pending(runs).isEmpty()

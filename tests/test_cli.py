@@ -24,7 +24,8 @@ def test_ingest_then_decode(spark, tmp_path):
 
 def test_run_writes_a_result(spark, awkward_dir, tmp_path):
     main(["run", "fetch_counts", str(awkward_dir), f"--output={tmp_path}/counts"])
-    assert spark.read.parquet(f"{tmp_path}/counts").columns == ["run_id", "page", "found", "fetched"]
+    written = spark.read.parquet(f"{tmp_path}/counts")
+    assert written.columns == ["run_id", "page", "found", "fetched"]
 
 
 def test_list_describes_every_query(capsys):

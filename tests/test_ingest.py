@@ -77,7 +77,11 @@ def test_a_run_publishes_what_is_recent_located_and_numeric(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "answer, reason",
-    [((None, None), "no_response"), ((200, "<html>"), "bad_body"), ((200, page_body([], "?")), "no_total")],
+    [
+        ((None, None), "no_response"),
+        ((200, "<html>"), "bad_body"),
+        ((200, page_body([], "?")), "no_total"),
+    ],
 )
 def test_a_run_without_a_usable_first_page_raises(spark, tmp_path, answer, reason):
     with pytest.raises(FirstPageError, match=reason):
@@ -88,7 +92,8 @@ def test_a_recording_replays_the_run_that_asked_the_same(spark, tmp_path):
     settings = [("typed", at(0.5), None), ("raw", at(0.5), None), ("raw", at(0.6), None)]
     runs = [(i, ENDPOINT, *setting, None) for i, setting in enumerate(settings)]
     log = [(i, 1, 1, START, 200, page_body([record(location=f"run {i}")], 1)) for i in range(3)]
-    feed = RecordedFeed(ENDPOINT, frame(spark, "ingest_runs", runs), frame(spark, "feed_pages", log))
+    recording = frame(spark, "ingest_runs", runs), frame(spark, "feed_pages", log)
+    feed = RecordedFeed(ENDPOINT, *recording)
     topic = FolderTopic(spark, str(tmp_path))
     ingest_run(feed, topic, at(0.5), profile="raw")
     assert [row.location for row in decode_messages(topic.read()).collect()] == ["run 1"]
@@ -114,7 +119,8 @@ def test_a_load_reports_its_records_pages_and_failed_runs(spark, awkward_dir, tm
     outcomes = sql_rows("SELECT outcome FROM run_records WHERE profile = 'raw'", awkward_dir)
     for outcome, count in Counter(row["outcome"] for row in outcomes).items():
         assert getattr(report, outcome) == count
-    failed = sql_rows("SELECT run_id FROM sized_runs WHERE profile = 'raw' AND n_pages = 0", awkward_dir)
+    statement = "SELECT run_id FROM sized_runs WHERE profile = 'raw' AND n_pages = 0"
+    failed = sql_rows(statement, awkward_dir)
     failures = VersionedTable(spark, str(tmp_path / "failures")).read().collect()
     assert {row.run_id for row in failures} == {row["run_id"] for row in failed}
     page_counts = VersionedTable(spark, str(tmp_path / "page_counts")).read().collect()
@@ -131,7 +137,8 @@ def test_a_load_fails_if_the_topic_cannot_be_written(spark, awkward_dir, tmp_pat
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
 def test_raw_messages_equal_their_records_as_json(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    expected = sql_rows("SELECT location, parameter, date_utc, text FROM raw_publications", data_dir)
+    statement = "SELECT location, parameter, date_utc, text FROM raw_publications"
+    expected = sql_rows(statement, data_dir)
     published = queries.ingest_raw_runs(spark, data_dir).collect()
     assert Counter((*row[:4], canonical(row.message)) for row in published) == Counter(
         (*fields, ",".join(sorted(json.loads(text))), canonical(text))
@@ -145,7 +152,8 @@ def test_landed_and_encoded_records_equal_the_elements_of_their_pages(spark, req
     statement = """
         SELECT run_id, page, pos, is_object, location, parameter, date_utc, text
         FROM json_records WHERE source = 'page' ORDER BY ALL"""
-    expected = [(*row[:-1], canonical(row[-1])) for row in ([*x.values()] for x in sql_rows(statement, data_dir))]
+    elements = (row.values() for row in sql_rows(statement, data_dir))
+    expected = [(*fields, canonical(text)) for *fields, text in elements]
     landed = sorted(queries.page_unnest(spark, data_dir).collect())
     assert [(*row[:-1], canonical(row.record)) for row in landed] == expected
     encoded = sorted(queries.raw_encode(spark, data_dir).collect())

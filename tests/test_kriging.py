@@ -66,8 +66,8 @@ def test_the_map_covers_every_located_place_on_every_day(spark, request, folder)
         SELECT place_id, reading_day, min(distance_km) AS nearest_km
         FROM distances
         JOIN (SELECT location FROM positions WHERE latitude <> 0 OR longitude <> 0) USING (location)
-        JOIN (SELECT DISTINCT location, reading_day FROM concentration_rows WHERE parameter = 'pm25')
-            USING (location)
+        JOIN (SELECT DISTINCT location, reading_day FROM concentration_rows
+              WHERE parameter = 'pm25') USING (location)
         WHERE place_id IS NOT NULL GROUP BY ALL ORDER BY ALL"""
     expected = sql_rows(statement, data_dir)
     rows = sorted(queries.kriged_concentration_map(spark, data_dir).collect())

@@ -101,7 +101,8 @@ def test_estimated_pm25_beats_the_median_without_seeing_later_pm25(spark, sample
 
     measurements, units = read_archive(spark, sample_dir)
     later_pm25 = (measured_at() >= CUTOFF) & (F.col("parameter") == "pm25")
-    changed = forecasts.pm25_from_other_pollutants(distorted(measurements, later_pm25), units, CUTOFF)
+    rows = distorted(measurements, later_pm25)
+    changed = forecasts.pm25_from_other_pollutants(rows, units, CUTOFF)
     assert_same_rows(changed.drop("actual").toArrow(), estimates.drop_columns("actual"))
 
 
@@ -131,7 +132,8 @@ def test_each_location_is_in_the_cluster_of_the_nearest_mean(spark, request, fol
     statement = """
         SELECT location, sum(n) AS readings, list(mean ORDER BY hour) AS cycle
         FROM (SELECT location, date_local[12:13] AS hour, count(*) AS n, avg(concentration) AS mean
-              FROM concentration_rows WHERE parameter = 'pm25' AND local_ts IS NOT NULL GROUP BY ALL)
+              FROM concentration_rows
+              WHERE parameter = 'pm25' AND local_ts IS NOT NULL GROUP BY ALL)
         GROUP BY ALL HAVING count(*) = 24 AND max(mean) > 0 ORDER BY location"""
     expected = sql_rows(statement, data_dir)
     rows = sorted(queries.location_profile_clusters(spark, data_dir).collect())
@@ -153,13 +155,14 @@ def test_there_are_as_many_clusters_as_distinct_profiles_allow(spark, shapes):
     peaks = [1.0] * 30 + [1.001, 1.002, 20.0][: shapes - 1]
     rows = [(str(i), 24, [peak] + [1.0] * 23) for i, peak in enumerate(peaks)]
     profiles = frame(spark, "location string, readings bigint, profile array<double>", rows)
-    assert {row.cluster for row in clusters.cluster_profiles(profiles).collect()} == {*range(shapes)}
+    clustered = clusters.cluster_profiles(profiles).collect()
+    assert {row.cluster for row in clustered} == set(range(shapes))
 
 
 def test_planted_sources_are_recovered_and_fill_held_out_values(spark):
     random = np.random.default_rng(0)
     # Made-up sources: traffic, heating and summer smog.
-    planted = np.array([[5, 9, 30, 0, 0, 300, 2], [15, 20, 2, 0, 12, 150, 1], [1, 4, 0, 60, 0, 0, 0]])
+    planted = [[5, 9, 30, 0, 0, 300, 2], [15, 20, 2, 0, 12, 150, 1], [1, 4, 0, 60, 0, 0, 0]]
     strengths = random.gamma(1.0, size=(600, 3))
     truth = strengths @ planted * random.normal(1, 0.03, (600, 7))
     hidden = (random.random(truth.shape) < 0.1) & np.isin(POLLUTANTS, ["pm25", "pm10", "co", "bc"])
@@ -180,7 +183,8 @@ def test_every_city_hour_is_split_into_shares(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     statement = """
         SELECT country, city, hour_start, max(concentration) > 0 AS polluted
-        FROM concentration_rows WHERE country IS NOT NULL AND city NOT IN ('', 'N/A') GROUP BY ALL"""
+        FROM concentration_rows
+        WHERE country IS NOT NULL AND city NOT IN ('', 'N/A') GROUP BY ALL"""
     totals = defaultdict(float)
     for row in queries.source_factor_apportionment(spark, data_dir).toArrow().to_pylist():
         assert all(row[name] is None or row[name] >= 0 for name in (*POLLUTANTS, "strength"))

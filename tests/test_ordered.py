@@ -77,7 +77,7 @@ def test_rows_know_what_precedes_them(spark, block):
         maxima={"highest": F.col("value")},
         slice_by=block and F.floor(F.col("position") / block),
     )
-    assert {(r.key, r.position): (r.rows_before, r.rows_total, r.highest) for r in found.collect()} == {
+    assert {r[:2]: (r.rows_before, r.rows_total, r.highest) for r in found.collect()} == {
         (key, position): (index, len(group), max((v for _, v in group[:index]), default=None))
         for key, group in groups.items()
         for index, (position, _) in enumerate(group)

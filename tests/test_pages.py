@@ -19,7 +19,8 @@ def log_of(spark, bodies):
 
 
 def test_requests_include_the_partial_last_page(spark):
-    expected = {None: 1, -5: 1, 0: 1, 10_000: 1, 10_001: 2, 20_000: 2, 25_000: 3, 250_000_001: 25_001}
+    expected = {None: 1, -5: 1, 0: 1, 10_000: 1, 10_001: 2, 20_000: 2, 25_000: 3}
+    expected[250_000_001] = 25_001
     runs = [(i, ENDPOINT, "raw", START, None, found) for i, found in enumerate(expected)]
     requests = pages.page_requests(frame(spark, "ingest_runs", runs))
     assert sorted(requests.select("run_id", "page").collect()) == [
@@ -32,14 +33,13 @@ def test_planned_urls_are_those_that_the_live_source_asks_for(spark):
     runs = [(1, ENDPOINT, "typed", as_of, 50, 1), (2, ENDPOINT, "raw", as_of, 0, 1)]
     requests = pages.page_requests(frame(spark, "ingest_runs", runs)).orderBy("run_id")
     cutoff = datetime(2024, 1, 30, 23, tzinfo=UTC)
-    assert (
-        [row.url for row in requests.collect()]
-        == [FeedQuery(ENDPOINT, cutoff, 50).url(1), FeedQuery(ENDPOINT, cutoff, has_geo=False).url(1)]
-        == [
-            f"{ENDPOINT}?limit=50&page=1&has_geo=true&date_from=2024-01-30T23:00:00",
-            f"{ENDPOINT}?limit=10000&page=1&date_from=2024-01-30T23:00:00",
-        ]
-    )
+    asked = [FeedQuery(ENDPOINT, cutoff, 50), FeedQuery(ENDPOINT, cutoff, has_geo=False)]
+    expected = [
+        f"{ENDPOINT}?limit=50&page=1&has_geo=true&date_from=2024-01-30T23:00:00",
+        f"{ENDPOINT}?limit=10000&page=1&date_from=2024-01-30T23:00:00",
+    ]
+    assert [row.url for row in requests.collect()] == expected
+    assert [query.url(1) for query in asked] == expected
 
 
 def test_envelopes_give_counts_only_if_they_are_whole(spark):

@@ -15,7 +15,7 @@ PARSING = [
     "measurement_conform",
     "quarantine_repair",
 ]
-ROW_BY_ROW = [*PARSING, "geo_filter", "measurement_encode", "measurement_label", "unit_normalization"]
+OVER_THE_ARCHIVE = ["geo_filter", "measurement_encode", "measurement_label", "unit_normalization"]
 
 
 @pytest.fixture
@@ -31,7 +31,7 @@ def shuffles(plan: str) -> int:
     return len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE))
 
 
-@pytest.mark.parametrize("name", ROW_BY_ROW)
+@pytest.mark.parametrize("name", PARSING + OVER_THE_ARCHIVE)
 def test_row_by_row_jobs_neither_shuffle_nor_leave_the_jvm(plan_of, name):
     plan = plan_of(name)
     assert shuffles(plan) == 0

@@ -21,7 +21,7 @@ def results(spark, request):
     def run(name, folder):
         return QUERIES[name](spark.newSession(), str(folder)).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [x.callspec.params for x in request.session.items if x.module is request.module]
     with ThreadPoolExecutor(4) as pool:
         yield {
             (case["folder"], case["name"]): pool.submit(

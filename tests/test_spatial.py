@@ -45,7 +45,8 @@ def test_nearest_spots_are_exact(spark, as_on_a_cluster, monkeypatch, broadcast_
 
 
 def test_nearest_spots_keep_ties_and_cope_with_too_few_targets(spark):
-    asked, targets = frame(spark, SPOTS, [(0.0, 0.0)]), frame(spark, SPOTS, [(0.0, 1.0), (0.0, -1.0)])
+    asked = frame(spark, SPOTS, [(0.0, 0.0)])
+    targets = frame(spark, SPOTS, [(0.0, 1.0), (0.0, -1.0)])
     assert nearest_spots(asked, targets, 1, leaf_size=1).count() == 2
     assert nearest_spots(asked, targets, 5, leaf_size=1).count() == 2
 
@@ -94,7 +95,8 @@ def crowded_dir(spark, tmp_path_factory):
         for day in dice.sample(range(4), 2)
     ]
     places = [(number, None, *spot, 10) for number, spot in enumerate(scatter(8, 200))]
-    return write_tables(tmp_path_factory.mktemp("crowded"), measurements=archived(rows), places=places)
+    folder = tmp_path_factory.mktemp("crowded")
+    return write_tables(folder, measurements=archived(rows), places=places)
 
 
 @pytest.mark.parametrize(

@@ -38,7 +38,9 @@ RESUMABLE = [
 
 
 @pytest.mark.parametrize("query", RESUMABLE)
-def test_restarts_and_replays_change_nothing(spark, awkward_dir, units, tmp_path, monkeypatch, query):
+def test_restarts_and_replays_change_nothing(
+    spark, awkward_dir, units, tmp_path, monkeypatch, query
+):
     monkeypatch.setattr(queries, "scratch_folder", lambda *_: str(tmp_path / "job"))
     units.write.parquet(str(tmp_path / "parameter_units.parquet"))
     third = F.ntile(3).over(Window.partitionBy("partition_id").orderBy("msg_offset")) - 1

@@ -75,7 +75,8 @@ def test_kafka_addresses_become_connector_options(spark):
     topic = open_topic(spark, "kafka://a:9092,b:9092/readings")
     assert topic == KafkaTopic(spark, "readings", "a:9092,b:9092")
     reading = {"kafka.bootstrap.servers": "a:9092,b:9092", "subscribe": "readings"}
-    assert topic.reader_options("latest").items() >= {**reading, "startingOffsets": "latest"}.items()
+    assert topic.reader_options("latest").items() >= reading.items()
+    assert topic.reader_options("latest")["startingOffsets"] == "latest"
     assert topic.reader_options(START)["startingTimestamp"] == "1706054400000"
     assert topic.writer_options().items() >= {"topic": "readings", "kafka.acks": "all"}.items()
     with pytest.raises(ValueError):
