@@ -15,8 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumeline.session import ship_package
-from plumeline.workspace import durable, stored
+from plumeline.workspace import durable, ship_package, stored
 
 
 def with_component(nodes: DataFrame, edges: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumeline.session import shuffle_partitions
+from plumeline.workspace import durable
 
 # Rows of a few numbers each; this many stay below 100 MB as a hash table.
 BROADCAST_ROWS = 500_000
@@ -58,6 +59,21 @@ def broadcast_if_small(df: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(df) if rows <= BROADCAST_ROWS else df
 
 
+def split_off_large_groups(
+    df: DataFrame, keys: Sequence[str], is_large: Column
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups that fit in one task, and those of the others, or None without any.
+
+    `is_large` is an aggregate over a group. Keys must not be null, and `df` is read three times.
+    """
+    large = durable(df.groupBy(*keys).agg(is_large.alias("_large")).where("_large").drop("_large"))
+    count = large.count()
+    if not count:
+        return df, None
+    large = broadcast_if_small(large, count)
+    return df.join(large, list(keys), "left_anti"), df.join(large, list(keys), "left_semi")
+
+
 def _others(df: DataFrame, keys: Sequence[str]) -> Column:
     return F.struct(*(name for name in df.columns if name not in keys))
 

@@ -129,6 +129,15 @@ def payload_bytes() -> Column:
     return F.coalesce(F.octet_length("value"), F.lit(0))
 
 
+def may_mention(word: str) -> Column:
+    """False only for payloads in which no JSON string can hold this alphanumeric word.
+
+    Searching the bytes costs far less than parsing them, so it pays as a first filter.
+    """
+    payload = F.col("value").cast("string")
+    return payload.contains(word) | payload.contains("\\u00")
+
+
 def offset_block() -> Column:
     """Cuts a partition, however busy, into ordered blocks of at most 262,144 messages."""
     return F.shiftright("msg_offset", 18)

@@ -40,20 +40,18 @@ def number_pages(runs: DataFrame) -> DataFrame:
     return pages.withColumn("page", F.col("page").cast("int"))
 
 
+def page_url(lookback: timedelta = HOUR) -> Column:
+    """The address of a run's `page`. Only typed runs ask for geolocated records."""
+    geo_option = F.when(F.col("profile") == TYPED, "&has_geo=true").otherwise("")
+    parts = ["endpoint", page_limit(), "page", geo_option, _date_from(lookback)]
+    return F.format_string("%s?limit=%d&page=%d%s&date_from=%s", *parts)
+
+
 def page_requests(runs: DataFrame, lookback: timedelta = HOUR) -> DataFrame:
     """List each run's requests, sized by the total that was advertised when it was planned."""
-    sized = runs.select(
-        "run_id",
-        "endpoint",
-        page_limit().alias("limit"),
-        F.when(F.col("profile") == TYPED, "&has_geo=true").otherwise("").alias("geo_option"),
-        page_count(F.col("found")).alias("n_pages"),
-        utc_text(window_cutoff(F.col("as_of"), lookback)).alias("date_from"),
-    )
-    url = F.format_string(
-        "%s?limit=%d&page=%d%s&date_from=%s", "endpoint", "limit", "page", "geo_option", "date_from"
-    )
-    return number_pages(sized).select(*PAGE_KEY, "n_pages", "date_from", url.alias("url"))
+    pages = number_pages(runs.withColumn("n_pages", page_count(F.col("found"))))
+    asked = pages.withColumns({"date_from": _date_from(lookback), "url": page_url(lookback)})
+    return asked.select(*PAGE_KEY, "n_pages", "date_from", "url")
 
 
 def final_pages(log: DataFrame) -> DataFrame:
@@ -130,6 +128,10 @@ def fetch_counts(log: DataFrame) -> DataFrame:
     return answered.select(*PAGE_KEY, "found", "fetched")
 
 
+def _date_from(lookback: timedelta) -> Column:
+    return utc_text(window_cutoff(F.col("as_of"), lookback))
+
+
 def _results_as_json(body: Column, results: Column) -> Column:
     """Give back the quotes that string elements lose when `results` is read as text.
 
@@ -143,11 +145,9 @@ def _results_as_json(body: Column, results: Column) -> Column:
         | body.contains('"\\u007')
     )
     marked = F.from_json(json_text.mark_strings(body), f"{mark}results array<string>")
-    requoted = F.zip_with(
-        results,
-        marked[f"{mark}results"],
-        lambda text, probe: F.when(probe.startswith(mark), json_text.json_string(text)).otherwise(
-            text
-        ),
-    )
+
+    def requote(text: Column, marked_text: Column) -> Column:
+        return F.when(marked_text.startswith(mark), json_text.json_string(text)).otherwise(text)
+
+    requoted = F.zip_with(results, marked[f"{mark}results"], requote)
     return F.when(may_hold_strings, requoted).otherwise(results)

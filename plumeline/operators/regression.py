@@ -10,6 +10,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plumeline.functions.numbers import is_finite
 from plumeline.workspace import cached
 
 # A slight ridge penalty keeps constant or repeated features from making a fit singular.
@@ -57,7 +58,9 @@ def fit_probability(training: DataFrame, outcome: Column, features: Sequence[Col
 
 
 def _labelled(training: DataFrame, label: Column, features: Sequence[Column]) -> DataFrame:
-    return training.select(label.cast("double").alias("label"), F.array(*features).alias("values"))
+    """Training rows, without any whose absurd readings have overflowed; MLlib refuses those."""
+    rows = training.select(label.cast("double").alias("label"), F.array(*features).alias("values"))
+    return rows.where(is_finite(F.col("label")) & F.forall("values", is_finite))
 
 
 def _with_vector(rows: DataFrame) -> DataFrame:

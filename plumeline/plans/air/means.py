@@ -103,7 +103,10 @@ def daily_cycle_profile(measurements: DataFrame, units: DataFrame) -> DataFrame:
 
 
 def most_polluted_cities(measurements: DataFrame, units: DataFrame, top: int = 5) -> DataFrame:
-    """The `top` cities per pollutant and day, by the mean of their locations' means."""
+    """The `top` cities per pollutant and day, by the mean of their locations' means.
+
+    Ties go by country and then by city.
+    """
     cities = (
         concentrations(measurements, units, "country", "city")
         .where(in_a_city())
@@ -112,8 +115,9 @@ def most_polluted_cities(measurements: DataFrame, units: DataFrame, top: int = 5
         .groupBy("parameter", "reading_day", "country", "city")
         .agg(F.avg("mean").alias("mean_concentration"), F.count("*").alias("locations"))
     )
+    # Equal means can differ in their last digit with the order of summing, and must still tie.
     ranking = Window.partitionBy("parameter", "reading_day").orderBy(
-        F.desc("mean_concentration"), "country", "city"
+        F.round("mean_concentration", 10).desc(), "country", "city"
     )
     return cities.select(
         "parameter",

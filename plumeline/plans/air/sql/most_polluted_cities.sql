@@ -4,7 +4,7 @@ WITH location_days AS (
 )
 SELECT parameter, reading_day,
        (row_number() OVER (PARTITION BY parameter, reading_day
-                           ORDER BY avg(mean) DESC, country, city))::INT AS city_rank,
+                           ORDER BY round(avg(mean), 10) DESC, country, city))::INT AS city_rank,
        country, city, avg(mean) AS mean_concentration, count(*) AS locations
 FROM location_days
 GROUP BY parameter, reading_day, country, city

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from plumeline.functions.times import hour_start
 from plumeline.operators.readings import POLLUTANTS, concentrations, hourly_means, in_a_city
-from plumeline.session import ship_package, shuffle_partitions
+from plumeline.session import shuffle_partitions
+from plumeline.workspace import ship_package
 
 _CITY = ["country", "city"]
 _SCHEMA = (

@@ -17,9 +17,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plumeline.operators.frames import split_off_large_groups
 from plumeline.operators.readings import concentrations, hourly_means
-from plumeline.session import ship_package
-from plumeline.workspace import durable, stored
+from plumeline.workspace import durable, ship_package, stored
 
 _CITY = ["country", "city"]
 _SITE = [*_CITY, "location"]
@@ -41,13 +41,11 @@ def location_biases(
     levels = durable(hourly.select(*_SITE, "hour", F.log1p("mean").alias("y")))
 
     locations, hours = F.count_distinct("location"), F.max("hour") - F.min("hour") + 1
-    sizes = levels.groupBy(*_CITY).agg((locations * (locations + hours)).alias("cells"))
-    large = durable(sizes.where(F.col("cells") > task_cells))
-    small_cities = levels.join(large, _CITY, "left_anti").groupBy(*_CITY)
-    biases = small_cities.applyInPandas(_solve_city, _SOLUTION_SCHEMA)
-    if not large.isEmpty():
-        crowded = stored(levels.join(large, _CITY, "left_semi"))
-        biases = biases.unionByName(_solve_iteratively(crowded, tolerance))
+    cells = locations * (locations + hours)
+    small, large = split_off_large_groups(levels, _CITY, cells > task_cells)
+    biases = small.groupBy(*_CITY).applyInPandas(_solve_city, _SOLUTION_SCHEMA)
+    if large is not None:
+        biases = biases.unionByName(_solve_iteratively(stored(large), tolerance))
     return biases.select(*_SITE, "hours", F.exp("b").alias("bias_factor"))
 
 

@@ -1,16 +1,23 @@
-"""Signs of faulty sensors: silence, stuck values and spikes."""
+"""Signs of faulty sensors: silence, stuck values, spikes and drift."""
 
 from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumeline.functions.times import moment, seconds_between, shifted, slot_number
+from plumeline.functions.times import DAY, moment, seconds_between, shifted, slot_number
+from plumeline.operators.frames import split_off_large_groups
 from plumeline.operators.ordered import collapse_runs
 from plumeline.operators.quantiles import exact_quantiles, histogram
-from plumeline.operators.readings import SERIES, deliveries, series_readings
+from plumeline.operators.readings import (
+    SERIES,
+    concentrations,
+    deliveries,
+    in_a_city,
+    series_readings,
+)
 from plumeline.workspace import durable
 
 # Scales the median absolute deviation of normally distributed values to their standard deviation.
@@ -65,22 +72,77 @@ def stuck_runs(
 
 
 def spike_outliers(
-    measurements: DataFrame, threshold: float = 5.0, min_readings: int = 24
+    measurements: DataFrame,
+    threshold: float = 5.0,
+    min_readings: int = 24,
+    task_rows: int = 100_000,
 ) -> DataFrame:
-    """The readings more than `threshold` robust standard deviations from their series' median."""
-    series = list(SERIES)
+    """The readings more than `threshold` robust standard deviations from their series' median.
+
+    Medians are exact. A series of more than `task_rows` readings is ranked by many tasks.
+    """
     readings = durable(series_readings(measurements))
-    counts = durable(histogram(readings, series, F.col("value")))
-    medians = exact_quantiles(counts, series, {"series_median": 0.5})
-    centred = counts.join(medians.where(F.col("rows_total") >= min_readings), series)
-
-    offset = F.col("value") - F.col("series_median")
-    centre = [*series, "series_median"]
-    deviations = histogram(centred, centre, F.abs(offset), F.col("weight"))
-    spreads = exact_quantiles(deviations, centre, {"mad": 0.5})
-    score = F.try_divide(offset, _MAD_TO_SIGMA * F.col("mad"))
+    short, long = split_off_large_groups(readings, SERIES, F.count("*") > task_rows)
+    measured = _with_spread_in_one_task(short)
+    if long is not None:
+        measured = measured.unionByName(_with_spread_across_tasks(long))
+    score = F.try_divide(_from_median(), _MAD_TO_SIGMA * F.col("mad"))
     return (
-        readings.join(spreads, series)
-        .select(*series, "ts", "value", "series_median", score.alias("score"))
+        measured.where(F.col("rows_total") >= min_readings)
+        .select(*SERIES, "ts", "value", "series_median", score.alias("score"))
         .where(F.abs("score") > threshold)
     )
+
+
+def sensor_drift(measurements: DataFrame, units: DataFrame, min_days: int = 4) -> DataFrame:
+    """How fast each location's readings of a pollutant move away from the rest of its city.
+
+    Weather moves all of a city's locations alike, so the trend is fitted to the gap between a
+    location's daily level and the mean level of the others. Levels are means of logarithms, which
+    spikes hardly move. `drift_per_day` is the relative change; `t_score` is its size in standard
+    errors, and null for a perfect fit.
+    """
+    city_day = ["country", "city", "parameter", "day"]
+    levels = durable(
+        concentrations(measurements, units, "country", "city")
+        .where(in_a_city())
+        .withColumn("day", slot_number("ts", DAY))
+        .groupBy(*city_day, "location")
+        .agg(F.avg(F.log1p("concentration")).alias("level"))
+    )
+    cities = levels.groupBy(*city_day).agg(
+        F.sum("level").alias("total"), (F.count("*") - 1).alias("others")
+    )
+    level = F.col("level")
+    gap = level - (F.col("total") - level) / F.col("others")
+    slope, explained = F.regr_slope(gap, "day"), F.regr_r2(gap, "day")
+    t_score = F.signum(slope) * F.sqrt(F.try_divide((F.count("*") - 2) * explained, 1 - explained))
+    return (
+        levels.join(cities.where(F.col("others") > 0), city_day)
+        .groupBy("country", "city", "location", "parameter")
+        .agg(
+            F.count("*").alias("days"),
+            F.expm1(slope).alias("drift_per_day"),
+            F.when(explained < 1 - 1e-9, t_score).alias("t_score"),
+        )
+        .where(F.col("days") >= min_days)
+    )
+
+
+def _from_median() -> Column:
+    return F.col("value") - F.col("series_median")
+
+
+def _with_spread_in_one_task(readings: DataFrame) -> DataFrame:
+    series = Window.partitionBy(*SERIES)
+    return readings.withColumns(
+        {"rows_total": F.count("*").over(series), "series_median": F.median("value").over(series)}
+    ).withColumn("mad", F.median(F.abs(_from_median())).over(series))
+
+
+def _with_spread_across_tasks(readings: DataFrame) -> DataFrame:
+    series, centre = list(SERIES), [*SERIES, "series_median"]
+    counts = durable(histogram(readings, series, F.col("value")))
+    centred = counts.join(exact_quantiles(counts, series, {"series_median": 0.5}), series)
+    deviations = histogram(centred, centre, F.abs(_from_median()), F.col("weight"))
+    return readings.join(exact_quantiles(deviations, centre, {"mad": 0.5}), series)

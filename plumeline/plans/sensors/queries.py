@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from plumeline.plans.sensors import faults, register
-from plumeline.sources.tables import read_table
+from plumeline.sources.tables import read_archive, read_table
 from plumeline.sources.versioned import VersionedTable
 from plumeline.workspace import scratch_folder
 
@@ -39,3 +39,8 @@ def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def spike_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings far from their series' usual level."""
     return faults.spike_outliers(read_table(spark, data_dir, "measurements"))
+
+
+def sensor_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast each sensor drifts against the others in its city."""
+    return faults.sensor_drift(*read_archive(spark, data_dir))

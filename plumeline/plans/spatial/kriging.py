@@ -26,8 +26,7 @@ from plumeline.functions.geo import (
 from plumeline.functions.times import utc_day
 from plumeline.operators.nearest import nearest_spots
 from plumeline.operators.readings import concentrations, location_positions
-from plumeline.session import ship_package
-from plumeline.workspace import stored
+from plumeline.workspace import ship_package, stored
 
 _DAY = "reading_day"
 # Sizes, in degrees, of the map cells within which stations are compared.

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-import atexit
-import shutil
-import tempfile
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 JOB_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -21,13 +20,10 @@ JOB_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_PACKAGE = Path(__file__).parent
-_shipped_to: set[str] = set()
-
 
 def job_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the settings that suit these jobs, wherever `spark-submit` puts it."""
-    builder = SparkSession.builder.appName(_PACKAGE.name)
+    builder = SparkSession.builder.appName("plumeline")
     return builder.config(map={**JOB_SETTINGS, **(settings or {})}).getOrCreate()
 
 
@@ -35,15 +31,25 @@ def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) ->
     """A session on this machine, with as many shuffle partitions as cores."""
     defaults = {
         "spark.master": f"local[{cores}]",
-        "spark.sql.shuffle.partitions": str(cores),
+        SHUFFLE_PARTITIONS: str(cores),
         "spark.sql.session.timeZone": "UTC",
     }
     return job_session({**defaults, **(settings or {})})
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs all its tasks in its own process."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's number of shuffle partitions."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """How many partitions to use where adaptive execution cannot merge needless ones.
+
+    This is the session's setting. A single machine without one gets a partition per core.
+    """
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None and is_single_machine(spark):
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 @contextmanager
@@ -60,18 +66,3 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers, once per application.
-
-    Spark distributes the archive itself, so it need not lie in a shared folder.
-    """
-    context = spark.sparkContext
-    if context.applicationId in _shipped_to:
-        return
-    folder = tempfile.mkdtemp(prefix="plumeline-code-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    base_name = str(Path(folder, _PACKAGE.name))
-    context.addPyFile(shutil.make_archive(base_name, "zip", _PACKAGE.parent, _PACKAGE.name))
-    _shipped_to.add(context.applicationId)

@@ -6,16 +6,12 @@ Either kind answers a `FeedQuery` with the page log of one run:
 
 from __future__ import annotations
 
-import http.client
 import json
 import re
-import time
-import urllib.error
-import urllib.request
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
-from datetime import UTC, datetime, timedelta
-from typing import NamedTuple, Protocol
+from datetime import datetime, timedelta
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,10 +19,10 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from plumeline.functions.times import HOUR, moment, window_cutoff, zoned
 from plumeline.operators.pages import DEFAULT_PAGE_LIMIT, TYPED, page_limit
-from plumeline.session import ship_package
-from plumeline.workspace import durable
+from plumeline.sources.web import Answer, Fetcher, Get, http_get
+from plumeline.workspace import durable, ship_package
 
-Get = Callable[[str, float], tuple[int | None, str | None]]
+_FETCHER_OPTIONS = {"connections": int, "attempts": int, "pause": float, "timeout": float}
 
 
 @dataclass(frozen=True)
@@ -60,35 +56,11 @@ class Feed(Protocol):
         """The page log of one run."""
 
 
-class Answer(NamedTuple):
-    """One logged request. `status` is null if nothing came back."""
-
-    page: int
-    attempt: int
-    fetched_at: datetime
-    status: int | None
-    body: str | None
-
-
-def http_get(url: str, timeout: float) -> tuple[int | None, str | None]:
-    """Status and body of a GET request; both are None if no complete answer arrives."""
-    try:
-        try:
-            response = urllib.request.urlopen(url, timeout=timeout)
-        except urllib.error.HTTPError as refusal:
-            response = refusal
-        with response:
-            return response.status, response.read().decode(errors="replace")
-    except (OSError, http.client.HTTPException):
-        return None, None
-
-
 class PagedFeedSource(DataSource):
     """`spark.read.format("paged_feed")`: fetch all pages of one run in parallel.
 
-    Options: `endpoint`, `date_from` (ISO 8601), `limit`, `has_geo`; `connections`, the most
-    requests at a time; `attempts` per page; `pause`, the seconds before the first retry, which
-    double each time; and `timeout` in seconds. Override `get` to add authentication.
+    Options: `endpoint`, `date_from` (ISO 8601), `limit`, `has_geo`, and the numeric settings of a
+    `Fetcher`. Override `get` to add authentication.
     """
 
     get: Get = staticmethod(http_get)
@@ -159,23 +131,20 @@ class _Share(InputPartition):
 
 class _PageReader(DataSourceReader):
     def __init__(self, options: Mapping[str, str], get: Get) -> None:
-        self._get = get
         self._query = FeedQuery(
             options["endpoint"],
             datetime.fromisoformat(options["date_from"]),
             int(options.get("limit", DEFAULT_PAGE_LIMIT)),
             options.get("has_geo", "true").lower() == "true",
         )
-        self._connections = int(options.get("connections", 8))
-        self._attempts = int(options.get("attempts", 3))
-        self._pause = float(options.get("pause", 1))
-        self._timeout = float(options.get("timeout", 60))
+        settings = {x: parse(options[x]) for x, parse in _FETCHER_OPTIONS.items() if x in options}
+        self._fetcher = Fetcher(get, **settings)
 
     def partitions(self) -> list[_Share]:
         first_page = tuple(self._fetch(1))
         last = -(-_advertised_total(first_page[-1]) // self._query.limit)
         others = range(2, last + 1)
-        tasks = min(self._connections, len(others))
+        tasks = min(self._fetcher.connections, len(others))
         return [_Share(range(0), first_page), *(_Share(others[i::tasks]) for i in range(tasks))]
 
     def read(self, partition: _Share) -> Iterator[Answer]:
@@ -184,14 +153,7 @@ class _PageReader(DataSourceReader):
             yield from self._fetch(page)
 
     def _fetch(self, page: int) -> Iterator[Answer]:
-        """Request a page until it is neither unanswered, throttled nor a server error."""
-        for attempt in range(1, self._attempts + 1):
-            if attempt > 1:
-                time.sleep(self._pause * 2 ** (attempt - 2))
-            status, body = self._get(self._query.url(page), self._timeout)
-            yield Answer(page, attempt, datetime.now(UTC), status, body)
-            if status is not None and status != 429 and status < 500:
-                return
+        return self._fetcher.answers(self._query.url(page), page)
 
 
 def _advertised_total(answer: Answer) -> int:

@@ -51,13 +51,13 @@ class SharedPath:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
+    def create(self, content: str | bytes) -> None:
         """Create this file, which must be new. Readers see all of it or nothing."""
         system, path = self._resolve()
         draft = path.suffix(f".{uuid.uuid4().hex}.draft")
         stream = system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         if system.exists(path) or not system.rename(draft, path):

@@ -62,11 +62,14 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet files. It is fed either by batches or by one stream."""
+    """A topic kept as Parquet files. It is fed either by batches or by one stream.
+
+    Subscribers work off a backlog `max_files_per_batch` at a time, or with None all at once.
+    """
 
     spark: SparkSession
     path: str
-    max_files_per_batch: int | None = None
+    max_files_per_batch: int | None = 10_000
 
     def create(self) -> None:
         """Create the folder if it is missing."""
@@ -132,7 +135,7 @@ class FolderTopic:
     def _record_joining(self, joining: SharedPath, starting_offsets: StartingOffsets) -> None:
         """Store where each partition ended, so that a restart does not join at a later end."""
         if starting_offsets == "earliest":
-            (joining / "time").create_text("earliest")
+            (joining / "time").create("earliest")
             return
         if starting_offsets == "latest":
             joined_at, present = datetime.now(UTC), self.read()
@@ -141,7 +144,7 @@ class FolderTopic:
             present = self.read().where(F.col("sent_at") < moment(joined_at))
         ends = present.groupBy("partition_id").agg(F.max("msg_offset").alias("end_offset"))
         VersionedTable(self.spark, str(joining / "ends")).replace(ends)
-        (joining / "time").create_text(joined_at.isoformat())
+        (joining / "time").create(joined_at.isoformat())
 
 
 @dataclass(frozen=True)

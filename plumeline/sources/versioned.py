@@ -150,7 +150,7 @@ class VersionedTable:
         return written
 
     def _commit(self, old: _Version, new: _Version) -> None:
-        (self._root / _version_file(new)).create_text(json.dumps(new._asdict()))
+        (self._root / _version_file(new)).create(json.dumps(new._asdict()))
         self._written_here.add(_version_file(new))
         self._superseded.append({_version_file(old), *old.folders} - set(new.folders))
         if len(self._superseded) > _READABLE_VERSIONS:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plumeline.functions.times import hour_number, hour_start, utc_text
-from plumeline.operators.messages import keyless_messages
+from plumeline.operators.messages import keyless_messages, may_mention
 from plumeline.operators.readings import SERIES, usable_messages, with_unit_facts
 from plumeline.sources.topics import Topic
 from plumeline.streaming.runner import StreamSettings, append_sink, topic_sink
@@ -71,14 +71,15 @@ def particle_pairs(topic: Topic, sink: str | None, settings: StreamSettings) ->
     Fine particles are part of the coarse ones, so a pair with more of them is `implausible`.
     Repeats are dropped before the join; only a revised value makes a further pair.
     """
-    readings = usable_messages(settings.subscribe(topic))
+    messages = settings.subscribe(topic)
     shared = ["location", "unit", "ts"]
-    fine, coarse = (
-        first_sightings(
-            readings.where(F.col("parameter") == name).select(*shared, F.col("value").alias(name))
-        )
-        for name in ("pm25", "pm10")
-    )
+
+    def values_of(parameter: str) -> DataFrame:
+        readings = usable_messages(messages.where(may_mention(parameter)))
+        own = readings.where(F.col("parameter") == parameter)
+        return first_sightings(own.select(*shared, F.col("value").alias(parameter)))
+
+    fine, coarse = values_of("pm25"), values_of("pm10")
     pairs = fine.join(coarse, shared).withColumns(
         {"fine_share": F.try_divide("pm25", "pm10"), "implausible": F.col("pm25") > F.col("pm10")}
     )

@@ -26,23 +26,23 @@ def late_messages(
 
     Progress, the `high_mark`, is the newest instant at a lower offset. Instants ahead of their
     own sending are not believed, so that one wrong clock cannot make everything else late.
-    Each partition must arrive in the order of its offsets.
+    Batches must follow each partition's offsets; the stream fails on one that goes back.
     """
     believed = F.when(F.col("ts") <= F.col("sent_at"), F.col("ts"))
     stream = usable_messages(settings.subscribe(topic), keep=SENDING).select(
         *POSITION, "location", "parameter", "ts", believed.alias("mark")
     )
     marks = VersionedTable(topic.spark, f"{settings.checkpoint}/high_marks")
-    marks.create(stream.select("partition_id", "mark").schema)
+    marks.create(stream.select(*POSITION, "mark").schema)
     side_table.create(_behind_progress(stream, marks.read(), tolerance).schema)
 
     def apply(rows: DataFrame, batch: Batch) -> None:
         with cached(rows):
             if not side_table.has_applied(batch):
                 side_table.append(_behind_progress(rows, marks.read(), tolerance), batch)
-            seen = marks.read().unionByName(rows.select("partition_id", "mark"))
-            highest = seen.groupBy("partition_id").agg(F.max("mark").alias("mark"))
-            marks.replace(highest, batch=batch)
+            seen = marks.read().unionByName(rows.select(*POSITION, "mark"))
+            highest = (F.max(name).alias(name) for name in ("msg_offset", "mark"))
+            marks.replace(seen.groupBy("partition_id").agg(*highest), batch=batch)
 
     return batch_sink(stream, apply, marks, settings)
 
@@ -66,9 +66,8 @@ def count_locations(
         # The total comes first, then the locations to keep, then the first one to give up.
         with cached(counts.orderBy(F.desc("messages"), "location").limit(counters + 2)) as top:
             size, least = top.agg(F.count("*"), F.min("messages")).first()
-            cut = F.when(F.col("location").isNull(), 0).otherwise(
-                least if size == counters + 2 else 0
-            )
+            given_up = least if size == counters + 2 else 0
+            cut = F.when(F.col("location").isNull(), 0).otherwise(given_up)
             reduced = top.withColumn("messages", F.col("messages") - cut)
             summary.replace(reduced.where(F.col("messages") > 0), batch=batch)
 
@@ -94,9 +93,14 @@ def _behind_progress(rows: DataFrame, marks: DataFrame, tolerance: timedelta) ->
         maxima={"high_mark": F.col("mark")},
         slice_by=offset_block(),
     )
+    progress = marks.withColumnsRenamed({"mark": "earlier_mark", "msg_offset": "earlier_offset"})
+    high_mark = F.when(
+        F.col("msg_offset") <= F.col("earlier_offset"),
+        F.raise_error(F.format_string("partition %d went back to offset %d", *POSITION)),
+    ).otherwise(F.greatest("high_mark", "earlier_mark"))
     return (
-        in_order.join(marks.withColumnRenamed("mark", "carried"), "partition_id", "left")
-        .withColumn("high_mark", F.greatest("high_mark", "carried"))
+        in_order.join(progress, "partition_id", "left")
+        .withColumn("high_mark", high_mark)
         .where(shifted(F.col("ts"), tolerance) < F.col("high_mark"))
         .withColumn("behind_seconds", seconds_between("ts", "high_mark"))
         .select(*POSITION, "location", "parameter", "ts", "high_mark", "behind_seconds")

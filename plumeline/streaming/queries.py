@@ -166,7 +166,8 @@ def stream_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The side table of the typed topic's late messages."""
     topic, path, settings = _one_off(spark, data_dir)
     side_table = VersionedTable(spark, path)
-    wait_for(monitors.late_messages(topic, side_table, settings))
+    # A table's files need not follow the offsets, so all that are there have to come together.
+    wait_for(monitors.late_messages(replace(topic, max_files_per_batch=None), side_table, settings))
     return side_table.read()
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from plumeline.session import overridden
+from plumeline.session import SHUFFLE_PARTITIONS, overridden, shuffle_partitions
 from plumeline.sources.files import SharedPath
 from plumeline.sources.topics import StartingOffsets, Topic
 from plumeline.sources.versioned import Batch, VersionedTable
@@ -51,7 +51,7 @@ class StreamSettings:
         trigger = {"availableNow": True} if self.drain else {"processingTime": self.interval}
         writer = writer.trigger(**trigger).option("checkpointLocation", f"{self.checkpoint}/query")
         unset = {k: v for k, v in _STATE_DEFAULTS.items() if spark.conf.get(k, None) is None}
-        with overridden(spark, unset):
+        with overridden(spark, {**unset, SHUFFLE_PARTITIONS: str(shuffle_partitions(spark))}):
             query = writer.start()
         _log.info("stream %s: %s", query.id, query.status["message"])
         return query
@@ -73,7 +73,7 @@ def append_sink(stream: DataFrame, sink: str | None, settings: StreamSettings) -
         return settings.start(stream.sparkSession, writer.format("console"))
     schema_file = SharedPath(stream.sparkSession, sink) / _SCHEMA_FILE
     if not schema_file.exists():
-        schema_file.create_text(stream.schema.json())
+        schema_file.create(stream.schema.json())
     return settings.start(stream.sparkSession, writer.format("parquet").option("path", sink))
 
 

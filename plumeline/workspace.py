@@ -1,23 +1,28 @@
-"""Intermediate results, kept where they outlive any executor: in `spark.checkpoint.dir`."""
+"""What must outlive any executor is kept in one shared folder: `spark.checkpoint.dir`."""
 
 from __future__ import annotations
 
 import atexit
 import functools
-import re
+import io
 import shutil
 import tempfile
+import threading
 import uuid
+import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plumeline.session import is_single_machine
 from plumeline.sources.files import SharedPath
 
-_LOCAL_MASTER = re.compile(r"local(\[.*\])?")
 _made_in_scope: ContextVar[list[str]] = ContextVar("scratch_folders")
+_shipped_to: set[str] = set()
+_shipping = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -25,11 +30,10 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a single-machine session may leave it unset, and then gets a temporary one.
     """
-    context = spark.sparkContext
-    named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named.rstrip("/")
-    if not _LOCAL_MASTER.fullmatch(context.master):
+    if not is_single_machine(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     return _temporary_folder()
 
@@ -85,6 +89,25 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, once per application.
+
+    A package that was imported from an archive came through `--py-files`, and is there already.
+    """
+    context, package = spark.sparkContext, Path(__file__).parent
+    with _shipping:
+        if context.applicationId in _shipped_to or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        path = f"{shared_folder(spark)}/plumeline-{uuid.uuid4().hex}.zip"
+        SharedPath(spark, path).create(content.getvalue())
+        context.addPyFile(path)
+        _shipped_to.add(context.applicationId)
+
+
 @functools.cache
 def _temporary_folder() -> str:
     folder = tempfile.mkdtemp(prefix="plumeline-")

@@ -14,28 +14,35 @@ import pytest
 
 from plumeline.operators.messages import decode_messages
 from plumeline.plans.feed import queries
+from plumeline.plans.feed.audit import page_refetch_plan
+from plumeline.plans.feed.fetch import fetch_runs, refetch_pages
 from plumeline.plans.feed.ingest import FirstPageError, ingest_run, ingest_runs
 from plumeline.schemas import MESSAGE_KEYS
-from plumeline.sources.feed import LiveFeed, PagedFeedSource, RecordedFeed, http_get
+from plumeline.sources.feed import LiveFeed, PagedFeedSource, RecordedFeed
 from plumeline.sources.tables import read_recording
 from plumeline.sources.topics import FolderTopic
 from plumeline.sources.versioned import VersionedTable
+from plumeline.sources.web import Fetcher, Get, http_get
 from tests.comparing import sql_rows
 from tests.samples import START, at, frame, page_body, record
 
 ENDPOINT = "https://feed.example/v1"
 
 
-def scripted_feed(spark, script: dict[int, list[tuple]]) -> LiveFeed:
-    """A live feed that gives each page's answers in turn, and then repeats the last."""
+def scripted(script: dict[int, list[tuple]]) -> Get:
+    """Stands in for the web: it gives each page's answers in turn, and then repeats the last."""
     asked = Counter()
 
+    def get(url, timeout):
+        asked[url] += 1
+        return script[int(parse_qs(urlsplit(url).query)["page"][0])][: asked[url]][-1]
+
+    return get
+
+
+def scripted_feed(spark, script: dict[int, list[tuple]]) -> LiveFeed:
     class Scripted(PagedFeedSource):
-        @staticmethod
-        def get(url, timeout):
-            page = int(parse_qs(urlsplit(url).query)["page"][0])
-            asked[page] += 1
-            return script[page][: asked[page]][-1]
+        get = staticmethod(scripted(script))
 
     return LiveFeed(spark, ENDPOINT, {"pause": "0", "connections": "2"}, Scripted)
 
@@ -59,6 +66,25 @@ def test_a_live_scan_retries_and_delivers_all_pages_failed_ones_too(spark):
     ]
 
 
+def test_many_runs_are_fetched_together_and_their_failures_fetched_again(spark):
+    runs = [(1, ENDPOINT, "typed", START, 2, None), (2, f"{ENDPOINT}b", "raw", START, 9, None)]
+    runs = frame(spark, "ingest_runs", runs)
+    ok = (200, page_body([], 5))
+    flaky = Fetcher(scripted({1: [ok], 2: [(500, "")], 3: [(429, ""), ok]}), attempts=2, pause=0)
+    log = fetch_runs(runs, flaky)
+    assert sorted(log.select("run_id", "page", "attempt", "status").collect()) == [
+        (1, 1, 1, 200),
+        (1, 2, 1, 500),
+        (1, 2, 2, 500),
+        (1, 3, 1, 429),
+        (1, 3, 2, 200),
+        (2, 1, 1, 200),
+    ]
+    repairs = refetch_pages(runs, log, Fetcher(scripted({2: [ok]})))
+    assert repairs.select("run_id", "page", "attempt").collect() == [(1, 2, 3)]
+    assert page_refetch_plan(runs, log.unionByName(repairs)).isEmpty()
+
+
 def test_a_run_publishes_what_is_recent_located_and_numeric(spark, tmp_path):
     script = {
         1: [(200, page_body([record(value="2.5", extra=1), record(value="n/a")], 7))],
@@ -109,6 +135,8 @@ def test_http_errors_keep_their_status_and_outages_have_none(monkeypatch):
 
     monkeypatch.setattr(urllib.request, "urlopen", fail)
     assert [http_get(ENDPOINT, 1), http_get(ENDPOINT, 1)] == [(503, "busy"), (None, None)]
+    with pytest.raises(ValueError, match="not a web address"):
+        http_get("file:///made/up", 1)
 
 
 def test_a_load_reports_its_records_pages_and_failed_runs(spark, awkward_dir, tmp_path):

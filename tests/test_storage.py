@@ -84,9 +84,9 @@ def test_a_missing_table_and_a_taken_file_name_raise(spark, table, tmp_path):
     with pytest.raises(FileNotFoundError):
         table.read()
     file = SharedPath(spark, str(tmp_path)) / "file"
-    file.create_text("é")
+    file.create("é")
     with pytest.raises(FileExistsError):
-        file.create_text("other")
+        file.create("other")
     assert file.read_text() == "é"
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import random
 from collections import Counter
@@ -70,6 +71,25 @@ def test_a_late_message_joins_two_sessions(spark, tmp_path, monkeypatch):
     assert sizes == [[1, 1, 1], [3, 1]]
 
 
+def test_lateness_is_not_judged_on_a_partition_that_goes_back(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(queries, "scratch_folder", lambda *_: str(tmp_path / "job"))
+    topic = table_topic(spark, tmp_path, "typed_messages")
+    first, second = as_messages([record(0), record(5)])
+    topic.publish(frame(spark, "typed_messages", [second]))
+    queries.stream_late_messages(spark, tmp_path)
+    topic.publish(frame(spark, "typed_messages", [first]))
+    with pytest.raises(StreamingQueryException, match="partition 0 went back to offset 0"):
+        queries.stream_late_messages(spark, tmp_path)
+
+
+def test_particles_pair_up_however_their_name_is_escaped(spark, tmp_path):
+    escaped = json.dumps(record(value=30)).replace("pm25", "p\\u006d25").encode()
+    messages = as_messages([escaped, record(parameter="pm10", value=0)])
+    table_topic(spark, tmp_path, "typed_messages").publish(frame(spark, "typed_messages", messages))
+    pairs = queries.stream_particle_pairs(spark, tmp_path).drop("location", "unit", "ts")
+    assert pairs.collect() == [(30.0, 0.0, None, True)]
+
+
 def test_a_small_summary_keeps_its_error_bound_over_many_batches(spark, tmp_path):
     dice, counters = random.Random(0), 19
     topic = FolderTopic(spark, str(tmp_path / "topic"), max_files_per_batch=1)
