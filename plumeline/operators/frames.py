@@ -31,12 +31,16 @@ def last_per_key(
 
     This is an aggregation, so each task reduces its own copies of a key before the shuffle.
     """
-    return _pick_per_key(df, keys, F.max_by(_others(df, keys), F.struct(*order)), aggregates)
+    row = _row_by(df, keys, order)
+    # Maps cannot be compared, so a row that has one is shuffled with a second copy of its order.
+    has_maps = any("map<" in data_type for _, data_type in df.dtypes)
+    greatest = F.max_by(row, F.struct(*order)) if has_maps else F.max(row)
+    return _pick_per_key(df, keys, greatest, aggregates)
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's least row by `order`; the counterpart of `last_per_key`."""
-    return _pick_per_key(df, keys, F.min_by(_others(df, keys), F.struct(*order)), ())
+    return _pick_per_key(df, keys, F.min(_row_by(df, keys, order)), ())
 
 
 def explode_range(
@@ -54,9 +58,23 @@ def explode_range(
     return blocks.withColumn(name, F.explode(F.sequence("_block", block_end))).drop("_block")
 
 
+def fits_broadcast(rows: int) -> bool:
+    """Whether a narrow table of this many rows may be copied to every executor."""
+    return rows <= BROADCAST_ROWS
+
+
 def broadcast_if_small(df: DataFrame, rows: int) -> DataFrame:
-    """Broadcast a narrow table of known row count if it is small; else leave it to a shuffle."""
-    return F.broadcast(df) if rows <= BROADCAST_ROWS else df
+    """Have a narrow table of known row count joined by broadcast if it is small, else by shuffle.
+
+    Either way Spark does not broadcast the other side, whose size it underrates after an explode.
+    """
+    return F.broadcast(df) if fits_broadcast(rows) else df.hint("merge")
+
+
+def sized_for_join(df: DataFrame) -> DataFrame:
+    """Store and count a narrow table, and apply `broadcast_if_small` to it."""
+    rows = durable(df)
+    return broadcast_if_small(rows, rows.count())
 
 
 def split_off_large_groups(
@@ -74,12 +92,13 @@ def split_off_large_groups(
     return df.join(large, list(keys), "left_anti"), df.join(large, list(keys), "left_semi")
 
 
-def _others(df: DataFrame, keys: Sequence[str]) -> Column:
-    return F.struct(*(name for name in df.columns if name not in keys))
+def _row_by(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column:
+    return F.struct(*order, *(name for name in df.columns if name not in (*keys, *order)))
 
 
 def _pick_per_key(
     df: DataFrame, keys: Sequence[str], pick: Column, aggregates: Sequence[Column]
 ) -> DataFrame:
     picked = df.groupBy(*keys).agg(pick.alias("_picked"), *aggregates)
-    return picked.select(*keys, "_picked.*", *picked.columns[len(keys) + 1 :])
+    restored = (name if name in keys else f"_picked.{name}" for name in df.columns)
+    return picked.select(*restored, *picked.columns[len(keys) + 1 :])

@@ -86,7 +86,7 @@ def _assign_leaves(spots: DataFrame, by: list[str], leaf_size: int) -> DataFrame
     small_cells = nested.groupBy(*by, "level", "cell").count()
     small_cells = small_cells.where((F.col("count") <= leaf_size) | (level == _LEVELS))
     return (
-        nested.join(small_cells, [*by, "level", "cell"], "left_semi")
+        nested.join(small_cells.hint("merge"), [*by, "level", "cell"], "left_semi")
         .groupBy(*by, *SPOT)
         .agg(F.min(level).alias("depth"), F.min("cell").alias("cell"))
     )

@@ -95,8 +95,12 @@ def envelope_decode(pages: DataFrame) -> DataFrame:
 
 def good_pages(log: DataFrame, only_200: bool | Column = False) -> DataFrame:
     """Open the pages whose final answer is a success that holds a results array."""
-    accepted = page_status_filter(final_pages(log), only_200)
-    return envelope_decode(accepted).where(F.col("fetched").isNotNull())
+    return open_if_good(final_pages(log), only_200)
+
+
+def open_if_good(pages: DataFrame, only_200: bool | Column = False) -> DataFrame:
+    """Open the answers that are a success and hold a results array, and drop the others."""
+    return envelope_decode(page_status_filter(pages, only_200)).where(F.col("fetched").isNotNull())
 
 
 def page_unnest(envelopes: DataFrame, keep_empty: bool = False) -> DataFrame:

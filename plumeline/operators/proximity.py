@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumeline.functions.geo import NEAR_SPOT, SPOT, chord, distance_km, unit_vector
+from plumeline.operators.frames import sized_for_join
 from plumeline.session import shuffle_partitions
 
 _CUBE = ["_x", "_y", "_z"]
@@ -27,8 +28,7 @@ def within_distance(
     different tasks.
     """
     reach = chord(radius_km) * (1 + 1e-9)
-    homes = right
-    probes = left
+    probes, homes = left, right
     for name, coordinate in zip(_CUBE, unit_vector().values()):
         homes = homes.withColumn(name, _cube(coordinate, reach))
         touched = F.sequence(_cube(coordinate - reach, reach), _cube(coordinate + reach, reach))
@@ -37,11 +37,12 @@ def within_distance(
     def bands(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy(*_CUBE).agg(F.ceil(F.count("*") / tile_rows).alias(name))
 
-    grid = bands(probes, "_down").join(bands(homes, "_across"), _CUBE)
+    grid = sized_for_join(bands(probes, "_down").join(bands(homes, "_across"), _CUBE))
     tile = [*_CUBE, "_down", "_across"]
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
-        # Few bytes make much work here, so the partition count is fixed against coalescing.
+        # A row takes one band of its own side and is copied to every band of the other. Few bytes
+        # make much work here, so the partition count is fixed against coalescing.
         return (
             rows.join(grid, _CUBE)
             .withColumn(own, F.pmod(F.xxhash64(*rows.columns), F.col(own)))

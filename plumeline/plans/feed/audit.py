@@ -99,9 +99,11 @@ def run_overlap(runs: DataFrame, log: DataFrame) -> DataFrame:
 
     Runs are never compared with each other: each reading is credited to its earliest run.
     """
-    logged = log.drop("fetched_at").join(runs.select("run_id", "as_of", *_FEED), "run_id")
-    records = pages.page_unnest(pages.good_pages(logged, only_200=pages.is_raw_run()))
-    readings = deliveries(parse_records(records, "record", _READING_FIELDS))
+    records = pages.page_unnest(pages.good_pages(log.drop("fetched_at")))
+    fetched = deliveries(parse_records(records, "record", _READING_FIELDS))
+    readings = pages.page_status_filter(
+        fetched.join(runs.select("run_id", "as_of", *_FEED), "run_id"), only_200=pages.is_raw_run()
+    )
     # One pass groups each reading twice: within its run, and over all runs of its feed.
     scopes = F.array(F.col("run_id"), F.lit(None))
     earliest = (

@@ -27,7 +27,7 @@ from plumeline.workspace import durable
 
 STARTED, FINISHED, FAILED = "started", "finished", "failed"
 
-_log = logging.getLogger(__name__)
+_logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -90,7 +90,7 @@ class Backlog:
 
         state = F.when(F.col("failure").isNull(), FINISHED).otherwise(FAILED)
         self.ledger.append(plan.runs.select("run_id", state.alias("state"), "failure"))
-        _log.info("loaded %d runs, of which %d failed", plan.run_count, plan.failed_count)
+        _logger.info("loaded %d runs, of which %d failed", plan.run_count, plan.failed_count)
 
     def _origins_sent(self, runs: DataFrame) -> DataFrame | None:
         """What the topic holds of these runs, or None if none of them was ever started."""

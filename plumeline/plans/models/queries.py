@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from plumeline.plans.models import apportionment, bias, clusters, forecasts
 from plumeline.sources.tables import read_archive
 
-_log = logging.getLogger(__name__)
+_logger = logging.getLogger(__name__)
 
 
 def next_hour_forecast(
@@ -18,7 +18,7 @@ def next_hour_forecast(
 ) -> DataFrame:
     """One-hour forecasts of pm25 from `cutoff` on. Their error is logged."""
     forecast = forecasts.next_hour_forecast(*read_archive(spark, data_dir), cutoff)
-    _log.info("mean absolute errors: %s", forecasts.forecast_errors(forecast))
+    _logger.info("mean absolute errors: %s", forecasts.forecast_errors(forecast))
     return forecast
 
 

@@ -24,6 +24,7 @@ from plumeline.functions.geo import (
     on_globe,
 )
 from plumeline.functions.times import utc_day
+from plumeline.operators.frames import sized_for_join
 from plumeline.operators.nearest import nearest_spots
 from plumeline.operators.readings import concentrations, location_positions
 from plumeline.workspace import ship_package, stored
@@ -81,7 +82,7 @@ def empirical_variogram(levels: DataFrame) -> DataFrame:
     )
     drawn = scaled.groupBy(*cell).agg(F.min_by(station, F.xxhash64(*cell, *SPOT)).alias("drawn"))
     return (
-        scaled.join(drawn.select(*cell, "drawn.*"), cell)
+        scaled.join(sized_for_join(drawn.select(*cell, "drawn.*")), cell)
         .withColumn("distance_km", distance_km())
         .where(F.col("distance_km") > 0)
         .groupBy(F.floor(F.log2(1 + F.col("distance_km"))).alias("distance_class"))
@@ -123,7 +124,7 @@ def krige(
     """
     ship_package(places.sparkSession)
     located = places.where(on_globe()).select("place_id", *SPOT)
-    days = sorted(row[_DAY] for row in levels.select(_DAY).distinct().collect())
+    days = [row[0] for row in levels.select(F.col(_DAY).cast("string")).distinct().collect()]
     wanted = located.withColumn(_DAY, F.explode(F.lit(days).cast("array<date>")))
     around = (
         nearest_spots(wanted, levels, stations, by=[_DAY], leaf_size=2 * stations)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from plumeline.functions.geo import NEAR_SPOT, SPOT, chord, is_placeholder, on_globe, unit_vector
 from plumeline.functions.times import utc_day
 from plumeline.operators.components import with_component
+from plumeline.operators.frames import sized_for_join
 from plumeline.operators.nearest import nearest_spots
 from plumeline.operators.proximity import within_distance
 from plumeline.operators.quantiles import histogram, order_statistics
@@ -132,7 +133,7 @@ def colocated_groups(measurements: DataFrame, link_km: float = 0.2) -> DataFrame
         .select("a", (F.col("a") + F.col("step")).alias("b"))
         .join(cubes, "b", "left_semi")
     )
-    searches = spots.withColumnRenamed("b", "a").join(nearby_cubes, "a")
+    searches = spots.withColumnRenamed("b", "a").join(sized_for_join(nearby_cubes), "a")
     links = nearest_spots(searches, spots, k=1, by=["b"]).where(F.col("distance_km") <= link_km)
 
     members = with_component(locations, links.select(cube.alias("a"), "b").distinct())
@@ -142,7 +143,8 @@ def colocated_groups(measurements: DataFrame, link_km: float = 0.2) -> DataFrame
     return members.join(sites, "component").select("location", "site", "site_size")
 
 
-def _cube_id(x, y, z):
+def _cube_id(x: Column | int, y: Column | int, z: Column | int) -> Column | int:
+    """Linear in the indices, so adding the id of a step gives the id of that neighbour."""
     return (x * _CUBES_PER_AXIS + y) * _CUBES_PER_AXIS + z
 
 

@@ -16,6 +16,8 @@ JOB_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Page bodies reach 4 MB, and by default a scan holds 4,096 rows in memory at a time.
     "spark.sql.parquet.columnarReaderBatchSize": "256",
+    # Streams and iterative jobs run the same plans again and again; keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows planning down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -33,6 +35,9 @@ def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) ->
         "spark.master": f"local[{cores}]",
         SHUFFLE_PARTITIONS: str(cores),
         "spark.sql.session.timeZone": "UTC",
+        # A megabyte of compressed JSON is seconds of work, so even small inputs are split.
+        "spark.sql.files.openCostInBytes": "128k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     }
     return job_session({**defaults, **(settings or {})})
 

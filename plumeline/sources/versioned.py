@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 from plumeline.sources.files import SharedPath
 from plumeline.workspace import cached
 
-Partition = date | int | None
+Partition = date | int | str | None
 
 # How many superseded versions stay readable, for readers that started before a change.
 _READABLE_VERSIONS = 10
@@ -85,8 +85,9 @@ class VersionedTable:
         return reader.parquet(*(str(self._root / name) for name in folders)).select(*schema.names)
 
     def partitions_of(self, df: DataFrame) -> list[Partition]:
-        """The partitions that the rows of `df` fall in: a list of days or bucket numbers."""
-        return [row[0] for row in df.select(self._partition_by).distinct().collect()]
+        """The partitions that the rows of `df` fall in: days or bucket numbers, as text."""
+        names = df.select(self._partition_by).distinct()
+        return [row[0] for row in names.select(names[0].cast("string")).collect()]
 
     def append(self, df: DataFrame, batch: Batch | None = None) -> None:
         """Add rows."""
@@ -113,7 +114,7 @@ class VersionedTable:
         combine: Callable[[DataFrame], DataFrame],
         batch: Batch | None = None,
     ) -> None:
-        """Rewrite only the partitions that `changes` touch.
+        """Rewrite only those partitions of a partitioned table that `changes` touch.
 
         `changes` have the table's columns. `combine` gets them together with the stored rows of
         those partitions, and reduces them to the rows to store.

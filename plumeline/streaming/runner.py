@@ -25,7 +25,7 @@ _STATE_DEFAULTS = {
 }
 _SCHEMA_FILE = "_schema.json"
 
-_log = logging.getLogger(__name__)
+_logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -53,7 +53,7 @@ class StreamSettings:
         unset = {k: v for k, v in _STATE_DEFAULTS.items() if spark.conf.get(k, None) is None}
         with overridden(spark, {**unset, SHUFFLE_PARTITIONS: str(shuffle_partitions(spark))}):
             query = writer.start()
-        _log.info("stream %s: %s", query.id, query.status["message"])
+        _logger.info("stream %s: %s", query.id, query.status["message"])
         return query
 
 
@@ -63,7 +63,7 @@ def wait_for(query: StreamingQuery) -> None:
         query.awaitTermination()
     finally:
         query.stop()
-        _log.info("stream %s: %s", query.id, query.status["message"])
+        _logger.info("stream %s: %s", query.id, query.status["message"])
 
 
 def append_sink(stream: DataFrame, sink: str | None, settings: StreamSettings) -> StreamingQuery:

@@ -18,6 +18,8 @@ def spark(tmp_path_factory):
     """A session whose time zone has an odd offset and daylight saving, which must not matter."""
     settings = {
         "spark.driver.memory": "6g",
+        # Tests run thousands of tiny plans, for which optimizing compilation never pays off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

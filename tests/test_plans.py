@@ -7,6 +7,9 @@ import re
 import pytest
 
 from plumeline.catalog import QUERIES
+from plumeline.operators import frames
+from plumeline.plans.feed.ingest import RunPlan
+from plumeline.sources.tables import read_recording
 
 PARSING = [
     "recent_geolocated_measurements",
@@ -48,9 +51,19 @@ def test_page_counts_shuffle_no_bodies(plan_of):
     assert "body" not in shuffled
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 1_000])
+def test_ingest_shuffles_bodies_once(spark, sample_dir, capsys, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", broadcast_rows)
+    RunPlan(*read_recording(spark, sample_dir)).good_pages().explain("formatted")
+    exchanges = re.findall(r"\) Exchange\nInput(.*)\nArguments(.*)", capsys.readouterr().out)
+    # While attempts are being reduced, the body travels inside the buffer of their maximum.
+    (keys,) = [keys for columns, keys in exchanges if re.search("body#|max#", columns)]
+    assert re.search(r"hashpartitioning\(run_id#\w+, page#", keys)
+
+
 def test_copies_of_a_reading_are_reduced_before_the_shuffle(plan_of):
     plan = plan_of("hourly_pollutant_table")
-    assert plan.index("partial_max_by") < plan.index(") Exchange")
+    assert plan.index("partial_max(") < plan.index(") Exchange")
     assert shuffles(plan) == 2
 
 

@@ -36,6 +36,14 @@ def test_a_merge_rewrites_only_the_partitions_that_it_touches(table, rows):
     assert table.read([1]).inputFiles() == untouched
 
 
+def test_days_outside_the_usual_calendar_can_be_merged(spark, table):
+    days = "array(DATE '0000-12-31', DATE '1500-01-01', DATE '+10000-01-01')"
+    changes = spark.sql(f"SELECT explode({days}) AS day, 1L AS amount")
+    table.merge(changes, add_up)
+    table.merge(changes, add_up)
+    assert [row.amount for row in table.read().select("amount").collect()] == [2, 2, 2]
+
+
 def test_a_partition_that_is_left_without_rows_disappears(table, rows):
     table.replace(rows((1, 1), (2, 2)))
     table.replace(rows(), partitions=[2])
