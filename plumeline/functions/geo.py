@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,8 +33,7 @@ def distance_km() -> Column:
     north = F.sin(F.radians(near_latitude - latitude) / 2)
     east = F.sin(F.radians(near_longitude - longitude) / 2)
     narrowing = F.cos(F.radians(latitude)) * F.cos(F.radians(near_latitude))
-    half_chord = F.sqrt(north * north + narrowing * east * east)
-    return 2 * EARTH_RADIUS_KM * F.asin(F.least(half_chord, F.lit(1.0)))
+    return arc_km(2 * F.sqrt(north * north + narrowing * east * east))
 
 
 def unit_vector() -> dict[str, Column]:
@@ -50,6 +50,16 @@ def unit_vector() -> dict[str, Column]:
     }
 
 
+def vector_length(parts: Sequence[Column]) -> Column:
+    """The Euclidean length of a vector."""
+    return F.sqrt(sum(part * part for part in parts))
+
+
+def arc_km(straight: Column) -> Column:
+    """The great-circle distance that matches a straight-line distance on the unit sphere."""
+    return 2 * EARTH_RADIUS_KM * F.asin(F.least(straight / 2, F.lit(1.0)))
+
+
 def chord(kilometres: float) -> float:
     """The straight-line distance on the unit sphere that matches a great-circle distance."""
     return 2 * math.sin(min(kilometres / EARTH_RADIUS_KM, math.pi) / 2)

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumeline.functions.geo import NEAR_SPOT, SPOT, distance_km, unit_vector
+from plumeline.functions.geo import NEAR_SPOT, SPOT, distance_km, unit_vector, vector_length
 from plumeline.operators.frames import broadcast_if_small, with_once
 from plumeline.session import shuffle_partitions
 from plumeline.workspace import durable
@@ -115,8 +115,8 @@ def _descend(frontier: DataFrame, children: DataFrame, by: list[str], k: int) ->
     of_child = {
         "cell": F.col("child"),
         "count": F.col("child_count"),
-        "closest": _length([F.greatest(b, a, F.lit(0.0)) for b, a in zip(below, above)]),
-        "farthest": _length([F.least(b, a) for b, a in zip(below, above)]),
+        "closest": vector_length([F.greatest(b, a, F.lit(0.0)) for b, a in zip(below, above)]),
+        "farthest": vector_length([F.least(b, a) for b, a in zip(below, above)]),
     }
     is_leaf = F.col("child").isNull()
     may_hold_one = F.col("closest") <= F.col("bound") + _SLACK
@@ -135,7 +135,3 @@ def _descend(frontier: DataFrame, children: DataFrame, by: list[str], k: int) ->
         .where(may_hold_one)
         .drop("sure")
     )
-
-
-def _length(vector: Sequence[Column]) -> Column:
-    return F.sqrt(sum(part * part for part in vector))

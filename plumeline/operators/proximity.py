@@ -9,11 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumeline.functions.geo import NEAR_SPOT, SPOT, chord, distance_km, unit_vector
+from plumeline.functions.geo import NEAR_SPOT, SPOT, arc_km, chord, unit_vector, vector_length
 from plumeline.operators.frames import sized_for_join
 from plumeline.session import shuffle_partitions
 
-_CUBE = ["_x", "_y", "_z"]
+_POINT = ["_x", "_y", "_z"]
+_NEAR_POINT = ["_near_x", "_near_y", "_near_z"]
+_CUBE = ["_cube_x", "_cube_y", "_cube_z"]
 
 
 def within_distance(
@@ -28,11 +30,12 @@ def within_distance(
     different tasks.
     """
     reach = chord(radius_km) * (1 + 1e-9)
-    probes, homes = left, right
-    for name, coordinate in zip(_CUBE, unit_vector().values()):
-        homes = homes.withColumn(name, _cube(coordinate, reach))
-        touched = F.sequence(_cube(coordinate - reach, reach), _cube(coordinate + reach, reach))
-        probes = probes.withColumn(name, F.explode(touched))
+    probes = left.withColumns(dict(zip(_POINT, unit_vector().values())))
+    homes = right.withColumns(dict(zip(_NEAR_POINT, unit_vector().values())))
+    for index, own, near in zip(_CUBE, map(F.col, _POINT), map(F.col, _NEAR_POINT)):
+        homes = homes.withColumn(index, _cube(near, reach))
+        touched = F.sequence(_cube(own - reach, reach), _cube(own + reach, reach))
+        probes = probes.withColumn(index, F.explode(touched))
 
     def bands(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy(*_CUBE).agg(F.ceil(F.count("*") / tile_rows).alias(name))
@@ -50,13 +53,15 @@ def within_distance(
             .repartition(shuffle_partitions(rows.sparkSession), *tile)
         )
 
-    near = tiled(homes, "_across", "_down").withColumnsRenamed(dict(zip(SPOT, NEAR_SPOT)))
+    others = tiled(homes, "_across", "_down").withColumnsRenamed(dict(zip(SPOT, NEAR_SPOT)))
+    # Trigonometry is done once per row; testing a pair takes only arithmetic.
+    apart = vector_length([F.col(own) - F.col(near) for own, near in zip(_POINT, _NEAR_POINT)])
     return (
         tiled(probes, "_down", "_across")
-        .join(near.hint("merge"), tile)
-        .drop(*tile)
-        .withColumn("distance_km", distance_km())
-        .where(F.col("distance_km") <= radius_km)
+        .join(others.hint("merge"), tile)
+        .where(apart <= chord(radius_km))
+        .withColumn("distance_km", arc_km(apart))
+        .drop(*tile, *_POINT, *_NEAR_POINT)
     )
 
 

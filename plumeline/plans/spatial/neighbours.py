@@ -17,8 +17,9 @@ from plumeline.functions.times import utc_day
 from plumeline.operators.components import with_component
 from plumeline.operators.frames import sized_for_join
 from plumeline.operators.nearest import nearest_spots
+from plumeline.operators.neighbourhoods import neighbourhood_histograms
 from plumeline.operators.proximity import within_distance
-from plumeline.operators.quantiles import histogram, order_statistics
+from plumeline.operators.quantiles import order_statistics
 from plumeline.operators.readings import concentrations, location_positions
 from plumeline.workspace import durable
 
@@ -85,11 +86,11 @@ def neighbour_deviation(
         .join(location_positions(measurements), "location")
     )
     spot_day = [*SPOT, "reading_day"]
-    around = within_distance(daily.select(*SPOT).distinct(), daily.drop("location"), radius_km)
+    means = daily.withColumnRenamed("own_mean", "value")
     others = F.col("rows_total") - 1
     low, high = F.floor((others - 1) / 2), F.floor(others / 2)
     middle = order_statistics(
-        histogram(around, spot_day, F.col("own_mean")),
+        neighbourhood_histograms(means, ["reading_day"], radius_km),
         spot_day,
         {"low": low, "after_low": low + 1, "high": high, "after_high": high + 1},
     )

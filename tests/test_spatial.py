@@ -11,6 +11,7 @@ import pytest
 from plumeline.operators import frames
 from plumeline.operators.components import with_component
 from plumeline.operators.nearest import nearest_spots
+from plumeline.operators.neighbourhoods import EXACT_RANKS, neighbourhood_histograms
 from plumeline.operators.proximity import within_distance
 from plumeline.plans.spatial import queries
 from plumeline.sql import statement_of
@@ -61,6 +62,34 @@ def test_tiles_find_every_close_pair_once(spark, as_on_a_cluster, radius_km):
     )
 
 
+def histograms_of(spark, spots, values, crowd) -> dict[tuple, list]:
+    rows = frame(spark, f"{SPOTS}, value double", [(*x, v) for x, v in zip(spots, values)])
+    found = defaultdict(list)
+    for row in neighbourhood_histograms(rows, [], 25.0, crowd).collect():
+        found[row.latitude, row.longitude].append((row.value, row.weight))
+    return found
+
+
+def test_patches_keep_the_size_and_the_middle_of_every_neighbourhood(spark):
+    spots = scatter(9, 900)
+    values = np.random.default_rng(9).integers(300, size=len(spots)) + 1e3 * np.array(spots)[:, 0]
+    found = histograms_of(spark, spots, values, crowd=20)
+    for spot, distances in zip(spots, distances_km(spots, spots)):
+        expected = np.sort(values[distances <= 25])
+        ranked = np.repeat(*zip(*sorted(found[spot])))
+        middle = np.abs(np.arange(len(expected)) - len(expected) / 2) <= EXACT_RANKS
+        assert len(ranked) == len(expected)
+        assert list(ranked[middle]) == list(expected[middle])
+
+
+def test_the_pairs_of_a_crowd_are_never_listed(spark):
+    dice = random.Random(10)
+    spots = [(dice.uniform(48, 48.1), dice.uniform(11, 11.1)) for _ in range(1000)]
+    found = histograms_of(spark, spots, map(float, range(1000)), crowd=64)
+    assert {sum(weight for _, weight in rows) for rows in found.values()} == {1000}
+    assert max(map(len, found.values())) <= 2 * EXACT_RANKS + 4
+
+
 def test_components_of_long_chains_hubs_and_random_graphs(spark, as_on_a_cluster):
     dice = random.Random(5)
     edges = [(node, node + 1) for node in range(300)] + [(-1, -node) for node in range(2, 200)]
