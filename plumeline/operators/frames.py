@@ -8,10 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumeline.session import shuffle_partitions
-from plumeline.workspace import durable
 
-# Rows of a few numbers each; this many stay below 100 MB as a hash table.
-BROADCAST_ROWS = 500_000
 _RANGE_BLOCK = 10_000
 
 
@@ -58,40 +55,6 @@ def explode_range(
     return blocks.withColumn(name, F.explode(F.sequence("_block", block_end))).drop("_block")
 
 
-def fits_broadcast(rows: int) -> bool:
-    """Whether a narrow table of this many rows may be copied to every executor."""
-    return rows <= BROADCAST_ROWS
-
-
-def broadcast_if_small(df: DataFrame, rows: int) -> DataFrame:
-    """Have a narrow table of known row count joined by broadcast if it is small, else by shuffle.
-
-    Either way Spark does not broadcast the other side, whose size it underrates after an explode.
-    """
-    return F.broadcast(df) if fits_broadcast(rows) else df.hint("merge")
-
-
-def sized_for_join(df: DataFrame) -> DataFrame:
-    """Store and count a narrow table, and apply `broadcast_if_small` to it."""
-    rows = durable(df)
-    return broadcast_if_small(rows, rows.count())
-
-
-def split_off_large_groups(
-    df: DataFrame, keys: Sequence[str], is_large: Column
-) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of the groups that fit in one task, and those of the others, or None without any.
-
-    `is_large` is an aggregate over a group. Keys must not be null, and `df` is read three times.
-    """
-    large = durable(df.groupBy(*keys).agg(is_large.alias("_large")).where("_large").drop("_large"))
-    count = large.count()
-    if not count:
-        return df, None
-    large = broadcast_if_small(large, count)
-    return df.join(large, list(keys), "left_anti"), df.join(large, list(keys), "left_semi")
-
-
 def _row_by(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column:
     return F.struct(*order, *(name for name in df.columns if name not in (*keys, *order)))
 

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumeline.functions.geo import NEAR_SPOT, SPOT, distance_km, unit_vector, vector_length
-from plumeline.operators.frames import broadcast_if_small, with_once
+from plumeline.operators.frames import with_once
+from plumeline.operators.joins import broadcast_if_small, total_bytes
 from plumeline.session import shuffle_partitions
 from plumeline.workspace import durable
 
@@ -41,31 +42,33 @@ def nearest_spots(
     query = [*by, *SPOT]
     leaves = durable(_assign_leaves(durable(targets.select(*query).distinct()), by, leaf_size))
     cells = durable(_describe_cells(leaves, by))
-    sizes = cells.groupBy("level").agg(F.count("*").alias("cells"), F.sum("count").alias("spots"))
-    levels = sorted(sizes.collect())
+    level_sizes = cells.groupBy("level").agg(total_bytes(cells)).collect()
 
+    # Partitioned by a whole number once, queries stay put for as long as levels are broadcast.
     frontier = (
         queries.select(*query)
         .distinct()
-        .repartition(shuffle_partitions(queries.sparkSession), *query)
+        .withColumn("lot", F.xxhash64(*query))
+        .repartition(shuffle_partitions(queries.sparkSession), "lot")
         .withColumns(unit_vector())
         .withColumns({"count": F.lit(0), "closest": F.lit(0.0)})
         .withColumns({"farthest": F.lit(_DIAMETER), "bound": F.lit(_DIAMETER)})
         # As a plain literal, the root would be folded away and leave a join without keys.
         .transform(with_once, "cell", F.lit(_ROOT).cast("long"))
     )
-    for level in levels[1:]:
-        children = cells.where(F.col("level") == level["level"]).drop("level")
-        frontier = _descend(frontier, broadcast_if_small(children, level["cells"]), by, k)
+    for level, size in sorted(level_sizes):
+        children = cells.where(F.col("level") == level).drop("level")
+        frontier = _descend(frontier, broadcast_if_small(children, size), by, k)
 
     spots = leaves.drop("depth").withColumnsRenamed(dict(zip(SPOT, NEAR_SPOT)))
-    rank = F.rank().over(Window.partitionBy(*query).orderBy("distance_km"))
+    spots = broadcast_if_small(spots, spots.agg(total_bytes(spots)).first()[0])
+    rank = F.rank().over(Window.partitionBy("lot", *query).orderBy("distance_km"))
     return (
-        frontier.join(broadcast_if_small(spots, levels[0]["spots"] if levels else 0), [*by, "cell"])
-        .select(*query, *NEAR_SPOT, distance_km().alias("distance_km"))
+        frontier.join(spots, [*by, "cell"])
+        .select("lot", *query, *NEAR_SPOT, distance_km().alias("distance_km"))
         .withColumn("rank", rank)
         .where(F.col("rank") <= k)
-        .drop("rank")
+        .drop("lot", "rank")
     )
 
 
@@ -93,11 +96,12 @@ def _assign_leaves(spots: DataFrame, by: list[str], leaf_size: int) -> DataFrame
 
 
 def _describe_cells(leaves: DataFrame, by: list[str]) -> DataFrame:
-    """Every cell from the root down to the leaves, as the `child` of its parent `cell`."""
+    """Every cell below the root, down to the leaves, as the `child` of its parent `cell`."""
     level = F.col("level")
     return (
-        leaves.withColumn("level", F.explode(F.sequence(F.lit(0), "depth")))
-        .withColumns({"cell": _cell(F.greatest(level - 1, F.lit(0))), "child": _cell(level)})
+        leaves.where(F.col("depth") > 0)
+        .withColumn("level", F.explode(F.sequence(F.lit(1), "depth")))
+        .withColumns({"cell": _cell(level - 1), "child": _cell(level)})
         .withColumns(unit_vector())
         .groupBy(*by, "level", "cell", "child")
         .agg(
@@ -126,11 +130,12 @@ def _descend(frontier: DataFrame, children: DataFrame, by: list[str], k: int) ->
         .select(*frontier.columns)
         .where(may_hold_one)
     )
-    outwards = Window.partitionBy(*by, *SPOT).orderBy("farthest")
+    outwards = Window.partitionBy("lot", *by, *SPOT).orderBy("farthest")
     everything = outwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    so_far = outwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     enough_within = F.min(F.when(F.col("sure") >= k, F.col("farthest"))).over(everything)
     return (
-        opened.withColumn("sure", F.sum("count").over(outwards))
+        opened.withColumn("sure", F.sum("count").over(so_far))
         .withColumn("bound", F.least("bound", enough_within))
         .where(may_hold_one)
         .drop("sure")

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumeline.functions.geo import EARTH_RADIUS_KM, NEAR_SPOT, SPOT, distance_km
-from plumeline.operators.frames import sized_for_join
+from plumeline.operators.joins import sized_for_join
 from plumeline.operators.ordered import with_preceding
 from plumeline.operators.proximity import within_distance
 from plumeline.operators.quantiles import histogram

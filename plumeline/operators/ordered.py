@@ -20,7 +20,6 @@ from plumeline.workspace import durable
 Adjacency = Callable[[Column, Column], Column]
 
 _SLICE = "_slice"
-_BETWEEN_SLICES = -1
 
 
 def collapse_runs(
@@ -44,10 +43,10 @@ def collapse_runs(
     )
     pieces = _join_neighbours(_task_per_slice(singles), keys, same, adjacent)
     # Only the first and the last piece of a slice can go on in another one. These meet in a lane
-    # of their own, where a piece may join its predecessor only across a slice boundary.
+    # with a negative number, where a piece may join its predecessor only across a slice boundary.
     at_edge = F.col("_opens") | F.col("_closes")
-    lane = F.when(at_edge, _BETWEEN_SLICES).otherwise(F.col(_SLICE))
-    candidates = pieces.where(at_edge | keep).withColumn(_SLICE, lane)
+    lane = F.when(at_edge, -1 - F.pmod(F.hash(*keys), F.lit(2**30))).otherwise(F.col(_SLICE))
+    candidates = _task_per_slice(pieces.where(at_edge | keep).withColumn(_SLICE, lane))
     whole = _join_neighbours(candidates, keys, same, adjacent, may_join=F.col("_opens"))
     return whole.where(keep).select(*keys, *same, "first", "last", "length")
 

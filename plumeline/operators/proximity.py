@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumeline.functions.geo import NEAR_SPOT, SPOT, arc_km, chord, unit_vector, vector_length
-from plumeline.operators.frames import sized_for_join
+from plumeline.operators.joins import sized_for_join
 from plumeline.session import shuffle_partitions
 
 _POINT = ["_x", "_y", "_z"]

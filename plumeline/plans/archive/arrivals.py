@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from plumeline.functions.numbers import is_finite
 from plumeline.functions.times import HOUR, seconds_between
 from plumeline.operators.frames import first_per_key
+from plumeline.operators.joins import sized_for_join
 from plumeline.operators.ordered import collapse_runs
 from plumeline.operators.quantiles import exact_quantiles, histogram
 from plumeline.operators.readings import ARRIVAL, READING, deliveries
@@ -22,8 +23,9 @@ def reading_revisions(measurements: DataFrame) -> DataFrame:
         *READING, "value", F.struct(*ARRIVAL).alias("arrival")
     )
     # Few readings are ever revised, and only their rows have to be put in order.
-    revised = rows.groupBy(*READING).agg((F.min("value") < F.max("value")).alias("revised"))
-    history = durable(rows.join(revised.where("revised"), list(READING), "left_semi"))
+    readings = rows.groupBy(*READING).agg((F.min("value") < F.max("value")).alias("revised"))
+    revised = sized_for_join(readings.where("revised").drop("revised"))
+    history = durable(rows.join(revised, list(READING), "left_semi"))
     return (
         collapse_runs(history, READING, "arrival", same=["value"])
         .groupBy("location", "parameter", "ts")

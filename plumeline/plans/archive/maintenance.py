@@ -98,9 +98,10 @@ class DailyRollup:
             together = self._readings.read(days).unionByName(changes)
             self._readings.replace(last_per_key(together, READING, ARRIVAL), days)
 
-            affected = self._readings.read(days).join(touched, group, "left_semi")
-            untouched = self._means.read(days).join(touched, group, "left_anti")
-            self._means.replace(_daily_means(affected, refreshed=True).unionByName(untouched), days)
+            recomputed = _daily_means(self._readings.read(days), refreshed=True)
+            changed = recomputed.join(touched, group, "left_semi")
+            unchanged = self._means.read(days).join(touched, group, "left_anti")
+            self._means.replace(changed.unionByName(unchanged).select(*recomputed.columns), days)
 
 
 def _as_current(readings: DataFrame, arrived_at: str, action: str | None) -> DataFrame:

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumeline.operators.frames import split_off_large_groups
+from plumeline.operators.joins import split_off_large_groups
 from plumeline.operators.readings import concentrations, hourly_means
 from plumeline.workspace import durable, ship_package, stored
 

@@ -7,12 +7,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumeline.operators.frames import broadcast_if_small
+from plumeline.operators.joins import broadcast_if_small
 from plumeline.operators.readings import concentrations, with_local_clock
 from plumeline.session import shuffle_partitions
 from plumeline.workspace import durable
 
 _HOURS = 24
+_CENTRE_BYTES = 16 * _HOURS
 _SEEDINGS = 10
 
 
@@ -45,7 +46,7 @@ def cluster_profiles(profiles: DataFrame, k: int = 4, seed: int = 0) -> DataFram
     )
     squares = F.zip_with("profile", "centre", lambda own, centre: (own - centre) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    return clustered.join(broadcast_if_small(centres, k), "cluster").select(
+    return clustered.join(broadcast_if_small(centres, k * _CENTRE_BYTES), "cluster").select(
         "location", "readings", "cluster", distance.alias("distance")
     )
 

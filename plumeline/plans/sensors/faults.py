@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumeline.functions.times import DAY, moment, seconds_between, shifted, slot_number
-from plumeline.operators.frames import split_off_large_groups
+from plumeline.operators.joins import sized_for_join, split_off_large_groups
 from plumeline.operators.ordered import collapse_runs
 from plumeline.operators.quantiles import exact_quantiles, histogram
 from plumeline.operators.readings import (
@@ -143,6 +143,7 @@ def _with_spread_in_one_task(readings: DataFrame) -> DataFrame:
 def _with_spread_across_tasks(readings: DataFrame) -> DataFrame:
     series, centre = list(SERIES), [*SERIES, "series_median"]
     counts = durable(histogram(readings, series, F.col("value")))
-    centred = counts.join(exact_quantiles(counts, series, {"series_median": 0.5}), series)
+    medians = exact_quantiles(counts, series, {"series_median": 0.5})
+    centred = counts.join(sized_for_join(medians), series)
     deviations = histogram(centred, centre, F.abs(_from_median()), F.col("weight"))
-    return readings.join(exact_quantiles(deviations, centre, {"mad": 0.5}), series)
+    return readings.join(sized_for_join(exact_quantiles(deviations, centre, {"mad": 0.5})), series)

@@ -24,7 +24,7 @@ from plumeline.functions.geo import (
     on_globe,
 )
 from plumeline.functions.times import utc_day
-from plumeline.operators.frames import sized_for_join
+from plumeline.operators.joins import sized_for_join
 from plumeline.operators.nearest import nearest_spots
 from plumeline.operators.readings import concentrations, location_positions
 from plumeline.workspace import ship_package, stored

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from plumeline.functions.geo import NEAR_SPOT, SPOT, chord, is_placeholder, on_globe, unit_vector
 from plumeline.functions.times import utc_day
 from plumeline.operators.components import with_component
-from plumeline.operators.frames import sized_for_join
+from plumeline.operators.joins import sized_for_join
 from plumeline.operators.nearest import nearest_spots
 from plumeline.operators.neighbourhoods import neighbourhood_histograms
 from plumeline.operators.proximity import within_distance

@@ -12,7 +12,7 @@ from urllib.parse import parse_qs, urlsplit
 
 import pytest
 
-from plumeline.operators import frames
+from plumeline.operators import joins
 from plumeline.operators.messages import decode_messages
 from plumeline.plans.feed import queries
 from plumeline.plans.feed.audit import page_refetch_plan
@@ -140,11 +140,11 @@ def test_http_errors_keep_their_status_and_outages_have_none(monkeypatch):
         http_get("file:///made/up", 1)
 
 
-@pytest.mark.parametrize("broadcast_rows", [0, 1_000])
+@pytest.mark.parametrize("budget", [0, 10**6])
 def test_a_load_reports_its_records_pages_and_failed_runs(
-    spark, awkward_dir, tmp_path, monkeypatch, broadcast_rows
+    spark, awkward_dir, tmp_path, monkeypatch, budget
 ):
-    monkeypatch.setattr(frames, "BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", budget)
     topic = FolderTopic(spark, str(tmp_path / "topic"))
     report = ingest_runs(*read_recording(spark, awkward_dir), topic, "raw")
     report.save(str(tmp_path))

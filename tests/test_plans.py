@@ -7,7 +7,7 @@ import re
 import pytest
 
 from plumeline.catalog import QUERIES
-from plumeline.operators import frames
+from plumeline.operators import joins
 from plumeline.plans.feed.ingest import RunPlan
 from plumeline.sources.tables import read_recording
 
@@ -51,9 +51,9 @@ def test_page_counts_shuffle_no_bodies(plan_of):
     assert "body" not in shuffled
 
 
-@pytest.mark.parametrize("broadcast_rows", [0, 1_000])
-def test_ingest_shuffles_bodies_once(spark, sample_dir, capsys, monkeypatch, broadcast_rows):
-    monkeypatch.setattr(frames, "BROADCAST_ROWS", broadcast_rows)
+@pytest.mark.parametrize("budget", [0, 10**6])
+def test_ingest_shuffles_bodies_once(spark, sample_dir, capsys, monkeypatch, budget):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", budget)
     RunPlan(*read_recording(spark, sample_dir)).good_pages().explain("formatted")
     exchanges = re.findall(r"\) Exchange\nInput(.*)\nArguments(.*)", capsys.readouterr().out)
     # While attempts are being reduced, the body travels inside the buffer of their maximum.

@@ -8,7 +8,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from plumeline.operators import frames
+from plumeline.operators import joins
 from plumeline.operators.components import with_component
 from plumeline.operators.nearest import nearest_spots
 from plumeline.operators.neighbourhoods import EXACT_RANKS, neighbourhood_histograms
@@ -34,9 +34,9 @@ def scatter(seed: int, count: int) -> list[tuple[float, float]]:
     return [(90.0, 0.0), (0.0, 180.0), *(dice.choice(kinds)() for _ in range(count))]
 
 
-@pytest.mark.parametrize("broadcast_rows", [0, 1_000])
-def test_nearest_spots_are_exact(spark, as_on_a_cluster, monkeypatch, broadcast_rows):
-    monkeypatch.setattr(frames, "BROADCAST_ROWS", broadcast_rows)
+@pytest.mark.parametrize("budget", [0, 10**6])
+def test_nearest_spots_are_exact(spark, as_on_a_cluster, monkeypatch, budget):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", budget)
     asked, targets = scatter(1, 150), scatter(2, 400)
     found = nearest_spots(frame(spark, SPOTS, asked), frame(spark, SPOTS, targets), 3, leaf_size=4)
     nearest = np.argsort(distances_km(asked, targets))[:, :3]
