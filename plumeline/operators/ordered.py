@@ -65,7 +65,7 @@ def with_preceding(
     of `maxima` the greatest value among the preceding rows. The greatest preceding struct that
     starts with the order is the previous row.
 
-    A caller who knows how to cut the order into bounded slices passes `slice_by`, a number that
+    A caller who knows how to cut the order into bounded slices passes `slice_by`, a value that
     never falls as the order rises, and saves the range partitioning.
     """
     maxima = dict(maxima or {})

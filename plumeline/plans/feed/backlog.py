@@ -11,6 +11,7 @@ import logging
 import math
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,7 +45,7 @@ class Backlog:
     lookback: timedelta = HOUR
     skip_repeats: bool = False
 
-    @property
+    @cached_property
     def ledger(self) -> VersionedTable:
         """The log of `run_id`, `state` and, for failed runs, `failure`."""
         return VersionedTable(self.topic.spark, f"{self.state_dir}/ledger")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -43,8 +42,8 @@ def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) ->
 
 
 def is_single_machine(spark: SparkSession) -> bool:
-    """Whether the session runs all its tasks in its own process."""
-    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+    """Whether the session runs all its tasks on this machine."""
+    return spark.sparkContext.master.startswith("local")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

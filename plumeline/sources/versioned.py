@@ -90,7 +90,7 @@ class VersionedTable:
         return [row[0] for row in names.select(names[0].cast("string")).collect()]
 
     def append(self, df: DataFrame, batch: Batch | None = None) -> None:
-        """Add rows."""
+        """Add rows. After very many appends, `replace(read())` packs their folders into one."""
         self.replace(df, partitions=(), batch=batch)
 
     def replace(
@@ -155,10 +155,15 @@ class VersionedTable:
         self._written_here.add(_version_file(new))
         self._superseded.append({_version_file(old), *old.folders} - set(new.folders))
         if len(self._superseded) > _READABLE_VERSIONS:
-            # A long-running stream cleans up after itself. What earlier runs wrote is left alone.
-            for name in self._superseded.popleft() & self._written_here:
-                (self._root / name).remove()
-                self._written_here.discard(name)
+            self._remove_own(self._superseded.popleft())
+
+    def _remove_own(self, names: set[str]) -> None:
+        """A long-running stream cleans up after itself. What earlier runs wrote is left alone."""
+        for name in names & self._written_here:
+            self._written_here.remove(name)
+            write = "/".join(name.split("/")[:2])
+            still_in_use = any(other.startswith(write) for other in self._written_here)
+            (self._root / (name if still_in_use else write)).remove()
 
 
 def _version_file(version: _Version) -> str:

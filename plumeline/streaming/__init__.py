@@ -1,5 +1,5 @@
 """Structured Streaming jobs over topics.
 
 Each job takes a topic, a destination and `StreamSettings`, and returns the started query. None
-drops late messages, and none gives a result that depends on how messages fall into batches.
+drops late messages, and what they compute does not depend on how messages fall into batches.
 """

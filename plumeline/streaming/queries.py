@@ -17,7 +17,7 @@ from plumeline.schemas import POSITION
 from plumeline.sources.tables import read_recording, read_table, table_topic
 from plumeline.sources.topics import FolderTopic, StartingOffsets
 from plumeline.sources.versioned import VersionedTable
-from plumeline.streaming import decode, distinct, monitors, runner, tables
+from plumeline.streaming import archiving, decode, distinct, monitors, runner, tables
 from plumeline.streaming.runner import StreamSettings, read_sink, wait_for
 from plumeline.workspace import scratch_folder
 
@@ -102,6 +102,13 @@ def stream_raw_to_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_maps(messages.decode_messages(typed.read()))
 
 
+def stream_archive_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A new archive filled from the typed topic, without the time of storing."""
+    topic, path, settings = _one_off(spark, data_dir)
+    wait_for(archiving.archive_messages(topic, path, settings))
+    return spread_maps(VersionedTable(spark, path).read()).drop("received_at")
+
+
 def stream_dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed topic's readings without repeats."""
     topic, sink, settings = _one_off(spark, data_dir)

@@ -85,7 +85,14 @@ def test_a_writer_removes_its_own_old_versions_and_nothing_else(spark, table, ro
         table.replace(rows((1, amount)))
     assert table.read().collect() == [(1, 13)]
     assert found_there <= set(tmp_path.rglob("*"))
-    assert len(list(tmp_path.rglob("*.parquet"))) == 1 + 10 + 1
+    assert len(list(tmp_path.glob("data/*"))) == 1 + 10 + 1
+
+
+def test_cleaning_up_spares_the_partitions_that_are_still_current(table, rows):
+    table.replace(rows((1, 0), (2, 0)))
+    for amount in range(12):
+        table.replace(rows((1, amount)), partitions=[1])
+    assert sorted(table.read().collect()) == [(1, 11), (2, 0)]
 
 
 def test_a_missing_table_and_a_taken_file_name_raise(spark, table, tmp_path):

@@ -6,17 +6,19 @@ import json
 import math
 import random
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from plumeline.sources.tables import read_table, table_topic
+from plumeline.operators.readings import series_readings
+from plumeline.sources.tables import read_table, table_path, table_topic
 from plumeline.sources.topics import FolderTopic
 from plumeline.sources.versioned import VersionedTable
 from plumeline.sql import statement_of
-from plumeline.streaming import decode, monitors, queries
+from plumeline.streaming import archiving, decode, monitors, queries
 from plumeline.streaming.runner import StreamSettings, wait_for
 from tests.comparing import assert_same_rows, run_sql, sql_rows
 from tests.samples import as_messages, frame, record
@@ -38,26 +40,59 @@ RESUMABLE = [
 ]
 
 
-@pytest.mark.parametrize("query", RESUMABLE)
-def test_restarts_and_replays_change_nothing(
-    spark, awkward_dir, units, tmp_path, monkeypatch, query
-):
-    monkeypatch.setattr(queries, "scratch_folder", lambda *_: str(tmp_path / "job"))
-    units.write.parquet(str(tmp_path / "parameter_units.parquet"))
+def run_in_thirds(spark, query, source_dir, folder):
+    """Deliver the topics in three parts, and start the query anew after each."""
+    read_table(spark, source_dir, "parameter_units").write.parquet(
+        table_path(folder, "parameter_units")
+    )
     third = F.ntile(3).over(Window.partitionBy("partition_id").orderBy("msg_offset")) - 1
-
     for batch in range(3):
         for name in ("typed_messages", "raw_messages"):
-            messages = read_table(spark, awkward_dir, name).withColumn("third", third)
-            table_topic(spark, tmp_path, name).publish(messages.where(F.col("third") == batch))
-        result = query(spark, tmp_path)
+            messages = read_table(spark, source_dir, name).withColumn("third", third)
+            table_topic(spark, folder, name).publish(messages.where(F.col("third") == batch))
+        result = query(spark, folder)
         if batch == 1:
             # As if the job had died after writing this batch and before noting that it had.
-            notes = list((tmp_path / "job" / "checkpoint" / "query" / "commits").glob("*1*"))
+            notes = list((folder / "job" / "checkpoint" / "query" / "commits").glob("*1*"))
             assert notes
             for note in notes:
                 note.unlink()
-    assert_same_rows(result.toArrow(), run_sql(statement_of(query), awkward_dir))
+    return result.toArrow()
+
+
+@pytest.fixture(scope="module")
+def resumed(spark, awkward_dir, tmp_path_factory):
+    """The finished result of each query in thirds. They run together, each in its own session."""
+    sessions = {query: spark.newSession() for query in (*RESUMABLE, queries.stream_archive_append)}
+    folders = {session: tmp_path_factory.mktemp("resumed") for session in sessions.values()}
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        patch.setattr(queries, "scratch_folder", lambda session, _: str(folders[session] / "job"))
+        return {
+            query: pool.submit(run_in_thirds, session, query, awkward_dir, folders[session])
+            for query, session in sessions.items()
+        }
+
+
+@pytest.mark.parametrize("query", RESUMABLE)
+def test_restarts_and_replays_change_nothing(resumed, awkward_dir, query):
+    assert_same_rows(resumed[query].result(), run_sql(statement_of(query), awkward_dir))
+
+
+def test_the_archive_gets_each_message_once_under_a_unique_id(resumed, awkward_dir):
+    rows = resumed[queries.stream_archive_append].result()
+    expected = run_sql(statement_of(queries.stream_decode_typed), awkward_dir)
+    assert_same_rows(rows.drop_columns("row_id"), expected)
+    assert len(rows["row_id"].unique()) == rows.num_rows
+
+
+def test_analyses_see_the_last_revision_that_a_stream_archived(spark, tmp_path):
+    topic, path = FolderTopic(spark, str(tmp_path / "topic")), str(tmp_path / "archive")
+    revisions = as_messages(record(value=value) for value in (3, 1, 2))
+    topic.publish(frame(spark, "typed_messages", revisions))
+    settings = StreamSettings(str(tmp_path), "earliest", drain=True)
+    wait_for(archiving.archive_messages(topic, path, settings))
+    readings = series_readings(VersionedTable(spark, path).read())
+    assert [row.value for row in readings.collect()] == [2]
 
 
 def test_a_late_message_joins_two_sessions(spark, tmp_path, monkeypatch):
