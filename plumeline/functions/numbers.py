@@ -24,6 +24,11 @@ def spelled_number(text: Column) -> Column:
     return F.when(text.rlike(_SPELLED_NUMBER), text.try_cast("double"))
 
 
+def is_bare_number(token: Column) -> Column:
+    """Whether a token starts with a minus or a digit. Much cheaper than reading its value."""
+    return token.between("-", ":")
+
+
 def bare_number(token: Column) -> Column:
     """The value of an unquoted JSON number, else null."""
     return token.try_cast("double")
@@ -42,7 +47,7 @@ def quoted_number(token: Column) -> Column:
 
 def lenient_number(token: Column) -> Column:
     """The value of a number, quoted or not, else null."""
-    return quoted_number(token).otherwise(bare_number(token))
+    return F.when(is_bare_number(token), bare_number(token)).otherwise(quoted_number(token))
 
 
 def is_finite(value: Column) -> Column:

@@ -126,4 +126,6 @@ def usable_messages(
     """
     parsed = parse_payloads(messages, (*SERIES, "date", "value", *fields), keep)
     valued = with_once(deliveries(parsed), "value", bare_number(F.col("value")))
-    return valued.where(in_series()).select(*keep, *SERIES, "ts", "value", *fields)
+    # Stream state compares bytes, and would take -0.0 and 0.0 for two values.
+    value = F.abs("value").alias("value")
+    return valued.where(in_series()).select(*keep, *SERIES, "ts", value, *fields)

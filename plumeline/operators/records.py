@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumeline.functions.json_text import framed_object, has_misfit, json_token, parse_framed
-from plumeline.functions.numbers import lenient_number
+from plumeline.functions.numbers import is_bare_number, lenient_number
 from plumeline.functions.times import HOUR, instant, window_cutoff
 from plumeline.operators.frames import with_once
 from plumeline.schemas import RECORD_FIELDS
@@ -160,7 +160,7 @@ def measurement_label(records: DataFrame) -> DataFrame:
 
 
 def _is_refused(token: Column, read: NumberReader) -> Column:
-    return token.isNotNull() & read(token).isNull()
+    return token.isNotNull() & ~is_bare_number(token) & read(token).isNull()
 
 
 def _has_refused_coordinate(read: NumberReader) -> Column:

@@ -117,6 +117,13 @@ def test_lateness_is_not_judged_on_a_partition_that_goes_back(spark, tmp_path, m
         queries.stream_late_messages(spark, tmp_path)
 
 
+def test_spellings_of_zero_are_one_reading(spark, tmp_path):
+    text = json.dumps(record()).encode()
+    messages = as_messages(text.replace(b"10.5", zero) for zero in (b"0", b"-0.0", b"-0e0"))
+    table_topic(spark, tmp_path, "typed_messages").publish(frame(spark, "typed_messages", messages))
+    assert queries.stream_dedup_readings(spark, tmp_path).count() == 1
+
+
 def test_particles_pair_up_however_their_name_is_escaped(spark, tmp_path):
     escaped = json.dumps(record(value=30)).replace("pm25", "p\\u006d25").encode()
     messages = as_messages([escaped, record(parameter="pm10", value=0)])
