@@ -35,9 +35,14 @@ def broadcast_if_small(df: DataFrame, size: int) -> DataFrame:
     return F.broadcast(df) if fits_broadcast(size) else df.hint("merge")
 
 
+def as_lookup(df: DataFrame) -> DataFrame:
+    """Measure a table that is cheap to read again, and apply `broadcast_if_small` to it."""
+    return broadcast_if_small(df, _size(df))
+
+
 def sized_for_join(df: DataFrame) -> DataFrame:
-    """Store and measure a table, and apply `broadcast_if_small` to it."""
-    return broadcast_if_small(*_measured(df))
+    """`as_lookup` for a table that takes work to compute, and is therefore stored first."""
+    return as_lookup(durable(df))
 
 
 def split_off_large_groups(
@@ -48,13 +53,13 @@ def split_off_large_groups(
     `is_large` is an aggregate over a group. Keys must not be null, and `df` is read three times.
     """
     groups = df.groupBy(*keys).agg(is_large.alias("_large"))
-    large, size = _measured(groups.where("_large").drop("_large"))
+    large = durable(groups.where("_large").drop("_large"))
+    size = _size(large)
     if not size:
         return df, None
     large = broadcast_if_small(large, size)
     return df.join(large, list(keys), "left_anti"), df.join(large, list(keys), "left_semi")
 
 
-def _measured(df: DataFrame) -> tuple[DataFrame, int]:
-    rows = durable(df)
-    return rows, rows.agg(total_bytes(rows)).first()[0]
+def _size(df: DataFrame) -> int:
+    return df.agg(total_bytes(df)).first()[0]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from plumeline.functions.geo import NEAR_SPOT, SPOT, distance_km, unit_vector, vector_length
 from plumeline.operators.frames import with_once
-from plumeline.operators.joins import broadcast_if_small, total_bytes
+from plumeline.operators.joins import as_lookup, broadcast_if_small, total_bytes
 from plumeline.session import shuffle_partitions
 from plumeline.workspace import durable
 
@@ -60,8 +60,7 @@ def nearest_spots(
         children = cells.where(F.col("level") == level).drop("level")
         frontier = _descend(frontier, broadcast_if_small(children, size), by, k)
 
-    spots = leaves.drop("depth").withColumnsRenamed(dict(zip(SPOT, NEAR_SPOT)))
-    spots = broadcast_if_small(spots, spots.agg(total_bytes(spots)).first()[0])
+    spots = as_lookup(leaves.drop("depth").withColumnsRenamed(dict(zip(SPOT, NEAR_SPOT))))
     rank = F.rank().over(Window.partitionBy("lot", *query).orderBy("distance_km"))
     return (
         frontier.join(spots, [*by, "cell"])

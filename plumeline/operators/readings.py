@@ -15,6 +15,7 @@ from plumeline.functions.geo import SPOT, on_globe
 from plumeline.functions.numbers import bare_number, is_usable
 from plumeline.functions.times import hour_number, instant, written_date, written_hour
 from plumeline.operators.frames import last_per_key, with_once
+from plumeline.operators.joins import as_lookup
 from plumeline.operators.messages import parse_payloads
 from plumeline.operators.records import measured_at, spread_maps
 
@@ -68,11 +69,8 @@ def series_readings(measurements: DataFrame, *columns: str) -> DataFrame:
 
 
 def with_unit_facts(df: DataFrame, units: DataFrame, *facts: str, how: str = "inner") -> DataFrame:
-    """Look up columns of the unit table by `parameter` and `unit`.
-
-    The table is small and does not grow; Spark checks the size of its files and broadcasts it.
-    """
-    return df.join(units.select("parameter", "unit", *facts), ["parameter", "unit"], how)
+    """Look up columns of the unit table by `parameter` and `unit`."""
+    return df.join(as_lookup(units.select("parameter", "unit", *facts)), ["parameter", "unit"], how)
 
 
 def with_concentration(df: DataFrame, units: DataFrame) -> DataFrame:

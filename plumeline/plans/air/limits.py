@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumeline.functions.times import day_of_hour, hour_start, utc_day
+from plumeline.operators.joins import as_lookup
 from plumeline.operators.readings import (
     COMPLETE_DAY_HOURS,
     SERIES,
@@ -89,7 +90,7 @@ def daily_pollution_index(measurements: DataFrame, units: DataFrame, bands: Data
         concentrations(measurements, units)
         .groupBy("location", "parameter", utc_day("ts").alias("reading_day"))
         .agg(F.avg("concentration").alias("mean"))
-        .join(bands.withColumn("conc_high", next_band), "parameter")
+        .join(as_lookup(bands.withColumn("conc_high", next_band)), "parameter")
         .where((mean >= low) & (high.isNull() | (mean < high)))
         .groupBy("location", "reading_day")
         .agg(

@@ -27,8 +27,8 @@ DAY = "reading_day"
 
 
 def daily_table(spark: SparkSession, path: str) -> VersionedTable:
-    """A stored table with one partition per `reading_day`."""
-    return VersionedTable(spark, path, DAY)
+    """A stored table with one partition per `reading_day`, in which a location's rows adjoin."""
+    return VersionedTable(spark, path, DAY, sort_by=["location", "parameter"])
 
 
 def compact(measurements: DataFrame, table: VersionedTable) -> None:

@@ -11,6 +11,7 @@ from plumeline.functions import times
 from plumeline.functions.times import HOUR
 from plumeline.operators import pages
 from plumeline.operators.frames import with_once
+from plumeline.operators.joins import as_lookup
 from plumeline.operators.pages import PAGE_KEY, RAW, TYPED
 from plumeline.operators.readings import READING, deliveries, is_reading, with_instant
 from plumeline.operators.records import parse_records
@@ -101,9 +102,8 @@ def run_overlap(runs: DataFrame, log: DataFrame) -> DataFrame:
     """
     records = pages.page_unnest(pages.good_pages(log.drop("fetched_at")))
     fetched = deliveries(parse_records(records, "record", _READING_FIELDS))
-    readings = pages.page_status_filter(
-        fetched.join(runs.select("run_id", "as_of", *_FEED), "run_id"), only_200=pages.is_raw_run()
-    )
+    of_runs = fetched.join(as_lookup(runs.select("run_id", "as_of", *_FEED)), "run_id")
+    readings = pages.page_status_filter(of_runs, only_200=pages.is_raw_run())
     # One pass groups each reading twice: within its run, and over all runs of its feed.
     scopes = F.array(F.col("run_id"), F.lit(None))
     earliest = (
@@ -161,7 +161,7 @@ def feed_health_hourly(runs: DataFrame, log: DataFrame) -> DataFrame:
     ).distinct()
     kinds = ("succeeded", "throttled", "server_errors", "no_response", "other_status")
     return (
-        requests.join(runs.select("run_id", "endpoint"), "run_id")
+        requests.join(as_lookup(runs.select("run_id", "endpoint")), "run_id")
         .groupBy("endpoint", "hour_start")
         .agg(
             F.count("*").alias("requests"),

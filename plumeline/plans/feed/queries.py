@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from plumeline.functions.numbers import lenient_number
 from plumeline.operators import messages, pages
+from plumeline.operators.joins import as_lookup
 from plumeline.operators.pages import PAGE_KEY, RAW, TYPED
 from plumeline.operators.readings import SERIES
 from plumeline.operators.records import measured_at, parse_records, spread_maps
@@ -35,7 +36,7 @@ def feed_page_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_status_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged answers whose status their run accepts."""
     runs, log = read_recording(spark, data_dir)
-    answers = log.join(runs.select("run_id", "profile"), "run_id")
+    answers = log.join(as_lookup(runs.select("run_id", "profile")), "run_id")
     accepted = pages.page_status_filter(answers, only_200=pages.is_raw_run())
     return accepted.select(*PAGE_KEY, "attempt", "profile", "status")
 

@@ -19,6 +19,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from plumeline.functions.times import moment, zoned
+from plumeline.operators.joins import as_lookup
 from plumeline.schemas import MESSAGE_SCHEMA, ORIGIN_TYPE
 from plumeline.sources.files import SharedPath
 from plumeline.sources.versioned import VersionedTable
@@ -100,7 +101,7 @@ class FolderTopic:
             F.col("msg_offset").isNotNull()
             | (F.col("sent_at") >= moment(datetime.fromisoformat(joined_at))),
         )
-        ends = VersionedTable(self.spark, str(joining / "ends")).read()
+        ends = as_lookup(VersionedTable(self.spark, str(joining / "ends")).read())
         return messages.join(ends, "partition_id", "left").where(follows).drop("end_offset")
 
     def publish(self, messages: DataFrame) -> None:

@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections import deque
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -49,12 +49,22 @@ class _Version(NamedTuple):
 
 
 class VersionedTable:
-    """A stored table, optionally laid out by one date or integer column."""
+    """A stored table, optionally laid out by one date or integer column.
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None) -> None:
+    `sort_by` orders the rows inside a partition's files, so that they compress and skip well.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        sort_by: Sequence[str] = (),
+    ) -> None:
         self._spark = spark
         self._root = SharedPath(spark, path)
         self._partition_by = partition_by
+        self._sort_by = sort_by
         self._written_here: set[str] = set()
         self._superseded: deque[set[str]] = deque()
 
@@ -144,7 +154,8 @@ class VersionedTable:
             written = [folder]
         else:
             # Rebalancing splits a large partition over many tasks and packs small ones together.
-            laid_out = df.hint("rebalance", self._partition_by)
+            balanced = df.hint("rebalance", self._partition_by)
+            laid_out = balanced.sortWithinPartitions(self._partition_by, *self._sort_by)
             laid_out.write.partitionBy(self._partition_by).parquet(str(target))
             written = [f"{folder}/{name}" for name in target.names() if "=" in name]
         self._written_here.update(written)

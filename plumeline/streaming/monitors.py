@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plumeline.functions.times import HOUR, seconds_between, shifted
+from plumeline.operators.joins import as_lookup
 from plumeline.operators.messages import offset_block, parse_payloads
 from plumeline.operators.ordered import with_preceding
 from plumeline.operators.readings import SENDING, usable_messages
@@ -99,7 +100,7 @@ def _behind_progress(rows: DataFrame, marks: DataFrame, tolerance: timedelta) ->
         F.raise_error(F.format_string("partition %d went back to offset %d", *POSITION)),
     ).otherwise(F.greatest("high_mark", "earlier_mark"))
     return (
-        in_order.join(progress, "partition_id", "left")
+        in_order.join(as_lookup(progress), "partition_id", "left")
         .withColumn("high_mark", high_mark)
         .where(shifted(F.col("ts"), tolerance) < F.col("high_mark"))
         .withColumn("behind_seconds", seconds_between("ts", "high_mark"))
