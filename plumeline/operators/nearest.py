@@ -61,7 +61,7 @@ def nearest_spots(
         frontier = _descend(frontier, broadcast_if_small(children, size), by, k)
 
     spots = as_lookup(leaves.drop("depth").withColumnsRenamed(dict(zip(SPOT, NEAR_SPOT))))
-    rank = F.rank().over(Window.partitionBy("lot", *query).orderBy("distance_km"))
+    rank = F.rank().over(Window.partitionBy("lot", *query).orderBy(by_distance()))
     return (
         frontier.join(spots, [*by, "cell"])
         .select("lot", *query, *NEAR_SPOT, distance_km().alias("distance_km"))
@@ -71,6 +71,11 @@ def nearest_spots(
     )
 
 
+def by_distance() -> Column:
+    """`distance_km` for ordering. Equal distances tie even if rounding has told them apart."""
+    return F.rint(F.col("distance_km") * 1e9)
+
+
 def _cell(level: Column) -> Column:
     """The number of the cell that holds a position at `level`; a leading 1 marks the level."""
     bits = level * _BITS
@@ -85,10 +90,10 @@ def _assign_leaves(spots: DataFrame, by: list[str], leaf_size: int) -> DataFrame
     level = F.col("level")
     nested = spots.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(_LEVELS))))
     nested = nested.withColumn("cell", _cell(level))
-    small_cells = nested.groupBy(*by, "level", "cell").count()
-    small_cells = small_cells.where((F.col("count") <= leaf_size) | (level == _LEVELS))
+    counts = nested.where(level < _LEVELS).groupBy(*by, "cell").count()
+    to_be_cut = sized_for_join(counts.where(F.col("count") > leaf_size))
     return (
-        nested.join(small_cells.hint("merge"), [*by, "level", "cell"], "left_semi")
+        nested.join(to_be_cut, [*by, "cell"], "left_anti")
         .groupBy(*by, *SPOT)
         .agg(F.min(level).alias("depth"), F.min("cell").alias("cell"))
     )

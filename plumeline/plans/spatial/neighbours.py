@@ -16,7 +16,7 @@ from plumeline.functions.geo import NEAR_SPOT, SPOT, chord, is_placeholder, on_g
 from plumeline.functions.times import utc_day
 from plumeline.operators.components import with_component
 from plumeline.operators.joins import sized_for_join
-from plumeline.operators.nearest import nearest_spots
+from plumeline.operators.nearest import by_distance, nearest_spots
 from plumeline.operators.neighbourhoods import neighbourhood_histograms
 from plumeline.operators.proximity import within_distance
 from plumeline.operators.quantiles import order_statistics
@@ -35,7 +35,7 @@ def nearest_locations(places: DataFrame, measurements: DataFrame, k: int = 3) ->
     near = nearest_spots(located, candidates, k).join(
         candidates.withColumnsRenamed(dict(zip(SPOT, NEAR_SPOT))), list(NEAR_SPOT)
     )
-    ranked = located.join(_first(near, k, "distance_km", "location"), list(SPOT))
+    ranked = located.join(_first(near, k, by_distance(), "location"), list(SPOT))
     return ranked.select("place_id", "nearness", "location", "distance_km")
 
 
@@ -149,7 +149,7 @@ def _cube_id(x: Column | int, y: Column | int, z: Column | int) -> Column | int:
     return (x * _CUBES_PER_AXIS + y) * _CUBES_PER_AXIS + z
 
 
-def _first(df: DataFrame, k: int, *order: str) -> DataFrame:
+def _first(df: DataFrame, k: int, *order: Column | str) -> DataFrame:
     """The first `k` rows of each position, numbered by `nearness`. Tasks prune before shuffling."""
     nearness = F.row_number().over(Window.partitionBy(*SPOT).orderBy(*order))
     return df.withColumn("nearness", nearness).where(F.col("nearness") <= k)

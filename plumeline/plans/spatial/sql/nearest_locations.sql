@@ -1,5 +1,6 @@
 SELECT place_id,
-       (row_number() OVER (PARTITION BY place_id ORDER BY distance_km, location))::INT AS nearness,
+       (row_number() OVER (
+           PARTITION BY place_id ORDER BY round(distance_km, 9), location))::INT AS nearness,
        location, distance_km
 FROM distances
 WHERE place_id IS NOT NULL

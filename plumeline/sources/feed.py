@@ -1,6 +1,6 @@
 """The paged feed as a source, live over HTTP or replayed from recorded pages.
 
-Either kind answers a `FeedQuery` with the page log of one run:
+Scanning either kind gives the page log of one run:
 `page, attempt, fetched_at, status, body`, failed requests included.
 """
 

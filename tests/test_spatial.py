@@ -14,6 +14,7 @@ from plumeline.operators.nearest import nearest_spots
 from plumeline.operators.neighbourhoods import EXACT_RANKS, neighbourhood_histograms
 from plumeline.operators.proximity import within_distance
 from plumeline.plans.spatial import queries
+from plumeline.plans.spatial.neighbours import nearest_locations
 from plumeline.sql import statement_of
 from tests.comparing import assert_same_rows, distances_km, run_sql
 from tests.samples import archived, frame, record, write_tables
@@ -52,6 +53,14 @@ def test_nearest_spots_keep_ties_and_cope_with_too_few_targets(spark):
     assert nearest_spots(asked, targets, 5, leaf_size=1).count() == 2
 
 
+def test_two_spellings_of_one_position_are_equally_near(spark):
+    spots = {"a": 180.0, "b": -180.0, "c": 180.0, "d": -180.0}
+    rows = [record(location=x, coordinates={"latitude": 1, "longitude": spots[x]}) for x in spots]
+    places = frame(spark, "places", [(1, None, 2.0, 179.3, 0), (2, None, 2.0, -179.3, 0)])
+    nearest = nearest_locations(places, frame(spark, "measurements", archived(rows)))
+    assert "".join(row.location for row in sorted(nearest.collect())) == "abcabc"
+
+
 @pytest.mark.parametrize("radius_km", [0.2, 25.0])
 def test_tiles_find_every_close_pair_once(spark, as_on_a_cluster, radius_km):
     left, right = scatter(3, 200), scatter(4, 200)
