@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from plumeline.functions.geo import NEAR_SPOT, SPOT, distance_km, unit_vector, vector_length
 from plumeline.operators.frames import with_once
-from plumeline.operators.joins import as_lookup, broadcast_if_small, total_bytes
+from plumeline.operators.joins import as_lookup, broadcast_if_small, sized_for_join, total_bytes
 from plumeline.session import shuffle_partitions
 from plumeline.workspace import durable
 
