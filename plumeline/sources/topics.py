@@ -63,7 +63,7 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet files. It is fed either by batches or by one stream.
+    """A topic kept as Parquet files. It is fed by one batch at a time, or by one stream.
 
     Subscribers work off a backlog `max_files_per_batch` at a time, or with None all at once.
     """

@@ -133,8 +133,8 @@ class VersionedTable:
             self.replace(combine(changes), batch=batch)
             return
         with cached(changes):
-            touched = self.partitions_of(changes)
-            self.replace(combine(self.read(touched).unionByName(changes)), touched, batch)
+            if touched := self.partitions_of(changes):
+                self.replace(combine(self.read(touched).unionByName(changes)), touched, batch)
 
     def _current(self) -> _Version:
         names = [name for name in (self._root / "_versions").names() if name.endswith(".json")]

@@ -1,11 +1,13 @@
 """Streams that emit each thing once: readings, alerts and pairs.
 
-A repeat may arrive at any time, so these jobs never forget a key. The keys live in RocksDB, are
-spread over all state partitions and survive restarts with the checkpoint.
+A repeat may arrive at any time, so by default these jobs never forget a key. The keys live in
+RocksDB, are spread over all state partitions and survive restarts with the checkpoint.
 """
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,9 +24,12 @@ ALERT_SCHEMA = (
 )
 
 
-def first_sightings(stream: DataFrame) -> DataFrame:
+def first_sightings(stream: DataFrame, forget_after: timedelta | None = None) -> DataFrame:
     """Each distinct row of a stream, when it is first seen.
 
+    `forget_after` bounds the state: a row may pass again once that long has gone by since it was
+    first processed. This goes by the processing clock, so no row is ever dropped for being late.
+
     Unlike an aggregation, streaming deduplication shuffles every copy of a row to one task. So
     each reading task first drops the copies within its own Arrow batches.
     """
@@ -35,16 +40,31 @@ def first_sightings(stream: DataFrame) -> DataFrame:
             distinct = table.group_by(table.column_names, use_threads=False).aggregate([])
             yield from distinct.to_batches()
 
-    return stream.mapInArrow(drop_copies, stream.schema).dropDuplicates()
+    thinned = stream.mapInArrow(drop_copies, stream.schema)
+    if forget_after is None:
+        return thinned.dropDuplicates()
+    return (
+        thinned.withColumn("seen_at", F.current_timestamp())
+        .withWatermark("seen_at", f"{forget_after.total_seconds():f} seconds")
+        .dropDuplicatesWithinWatermark(stream.columns)
+        .drop("seen_at")
+    )
 
 
-def dedup_readings(topic: Topic, sink: str | None, settings: StreamSettings) -> StreamingQuery:
+def dedup_readings(
+    topic: Topic, sink: str | None, settings: StreamSettings, forget_after: timedelta | None = None
+) -> StreamingQuery:
     """Append each reading once. A revised value is a row of its own."""
-    return append_sink(first_sightings(usable_messages(settings.subscribe(topic))), sink, settings)
+    readings = usable_messages(settings.subscribe(topic))
+    return append_sink(first_sightings(readings, forget_after), sink, settings)
 
 
 def limit_alerts(
-    topic: Topic, units: DataFrame, alerts: Topic, settings: StreamSettings
+    topic: Topic,
+    units: DataFrame,
+    alerts: Topic,
+    settings: StreamSettings,
+    forget_after: timedelta | None = None,
 ) -> StreamingQuery:
     """Publish one alert per series and hour, at the first reading above the hourly limit."""
     breaches = (
@@ -53,7 +73,7 @@ def limit_alerts(
         .select(*SERIES, hour_number("ts").alias("hour"))
     )
     # The limit is no part of the remembered key, so changing it does not raise an alert again.
-    firsts = with_unit_facts(first_sightings(breaches), units, "hourly_limit")
+    firsts = with_unit_facts(first_sightings(breaches, forget_after), units, "hourly_limit")
     start = F.concat(utc_text(hour_start(F.col("hour"))), F.lit("Z")).alias("hour_start")
     text = F.to_json(F.struct(*SERIES, start, "hourly_limit"))
     return topic_sink(keyless_messages(firsts, text), alerts, settings)

@@ -26,7 +26,9 @@ from plumeline.streaming.runner import StreamSettings, merging_sink
 LOCATION_BUCKETS = 16
 
 
-def hourly_means(topic: Topic, path: str, settings: StreamSettings) -> StreamingQuery:
+def hourly_means(
+    topic: Topic, path: str, settings: StreamSettings, forget_after: timedelta | None = None
+) -> StreamingQuery:
     """Keep count, mean and extremes per series and hour of measurement. Repeats count once."""
     key = [*SERIES, "hour_start", "day"]
 
@@ -51,7 +53,7 @@ def hourly_means(topic: Topic, path: str, settings: StreamSettings) -> Streaming
             )
         )
 
-    stream = first_sightings(usable_messages(settings.subscribe(topic)))
+    stream = first_sightings(usable_messages(settings.subscribe(topic)), forget_after)
     table = VersionedTable(topic.spark, path, "day")
     return merging_sink(stream, summarize, combine, table, settings)
 

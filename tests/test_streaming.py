@@ -7,6 +7,7 @@ import math
 import random
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -18,7 +19,7 @@ from plumeline.sources.tables import read_table, table_path, table_topic
 from plumeline.sources.topics import FolderTopic
 from plumeline.sources.versioned import VersionedTable
 from plumeline.sql import statement_of
-from plumeline.streaming import archiving, decode, monitors, queries
+from plumeline.streaming import archiving, decode, monitors, queries, tables
 from plumeline.streaming.runner import StreamSettings, wait_for
 from tests.comparing import assert_same_rows, run_sql, sql_rows
 from tests.samples import as_messages, frame, record
@@ -117,6 +118,17 @@ def test_lateness_is_not_judged_on_a_partition_that_goes_back(spark, tmp_path, m
         queries.stream_late_messages(spark, tmp_path)
 
 
+@pytest.mark.parametrize("seconds, counts", [(3600, [1, 1, 1]), (0.001, [1, 2, 1])])
+def test_forgetting_lets_repeats_pass_but_drops_nothing_late(spark, tmp_path, seconds, counts):
+    topic, path = FolderTopic(spark, str(tmp_path / "topic")), str(tmp_path / "table")
+    settings = StreamSettings(str(tmp_path), "earliest", drain=True)
+    for hours in ([0, 0], [900], [0, -900]):
+        topic.publish(frame(spark, "typed_messages", as_messages(map(record, hours))))
+        wait_for(tables.hourly_means(topic, path, settings, timedelta(seconds=seconds)))
+    rows = VersionedTable(spark, path).read().orderBy("hour_start").collect()
+    assert [row.readings for row in rows] == counts
+
+
 def test_spellings_of_zero_are_one_reading(spark, tmp_path):
     text = json.dumps(record()).encode()
     messages = as_messages(text.replace(b"10.5", zero) for zero in (b"0", b"-0.0", b"-0e0"))
