@@ -160,6 +160,14 @@ def test_a_load_reports_its_records_pages_and_failed_runs(
     assert sum(row.fetched or 0 for row in page_counts) == len(outcomes)
 
 
+def test_absurd_totals_do_not_stop_a_load(spark, tmp_path):
+    runs = frame(spark, "ingest_runs", [(i, ENDPOINT, "typed", START, 1, None) for i in range(2)])
+    body = page_body([record()], 2**63 - 1)
+    log = frame(spark, "feed_pages", [(i, 1, 1, START, 200, body) for i in range(2)])
+    report = ingest_runs(runs, log, FolderTopic(spark, str(tmp_path)))
+    assert (report.publishable, report.skipped_pages) == (2, 2**64 - 4)
+
+
 def test_a_load_fails_if_the_topic_cannot_be_written(spark, awkward_dir, tmp_path):
     (tmp_path / "file").touch()
     topic = FolderTopic(spark, str(tmp_path / "file" / "topic"))
