@@ -20,6 +20,11 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self._spark, f"{self._text}/{name}")
 
+    def uri(self) -> str:
+        """This path with its scheme and authority, for readers other than Spark."""
+        system, path = self._resolve()
+        return system.makeQualified(path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether there is a file or a folder here."""
         system, path = self._resolve()
