@@ -23,8 +23,8 @@ from plumeline.llm.words import Texts
 from plumeline.workspace import ship_package
 
 SHORTEST, LONGEST = 3, 6
-# An n-gram counts fully from one occurrence in so many bytes, and below that by the square root.
-DENSE_BYTES = 500
+# An n-gram's density is the square root of its occurrences in so many bytes, up to a ceiling.
+DENSITY_BYTES, MOST_DENSITY = 500, 2
 PASSAGE_BYTES = 4000
 
 _HASH_BITS = 23
@@ -117,8 +117,8 @@ def _density_finder(ngrams: np.ndarray) -> Callable[[bytes], tuple[np.ndarray, n
     def densities(text: bytes) -> tuple[np.ndarray, np.ndarray]:
         hashes = ngram_hashes(text)
         found, counts = np.unique(hashes[is_chosen.take(hashes)], return_counts=True)
-        shares = np.minimum(1, counts * DENSE_BYTES / max(len(text), 1))
-        return np.searchsorted(ngrams, found).astype(np.int32), np.sqrt(shares)
+        values = np.minimum(MOST_DENSITY, np.sqrt(counts * DENSITY_BYTES / max(len(text), 1)))
+        return np.searchsorted(ngrams, found).astype(np.int32), values
 
     return densities
 
@@ -138,7 +138,8 @@ def _telling_ngrams(sample: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarr
     share = (clean + toxic) / (n_clean + n_toxic)
     cells = [(clean, n_clean * share), (n_clean - clean, n_clean * (1 - share))]
     cells += [(toxic, n_toxic * share), (n_toxic - toxic, n_toxic * (1 - share))]
-    evidence = 2 * sum(F.when(seen > 0, seen * F.log(seen / due)).otherwise(0) for seen, due in cells)
+    terms = (F.when(seen > 0, seen * F.log(seen / due)).otherwise(0) for seen, due in cells)
+    evidence = 2 * sum(terms)
     # Both shares are smoothed alike, so an n-gram that nobody has leans neither way.
     smoothing = 1 / (n_clean + n_toxic)
     ratio = F.log((toxic / n_toxic + smoothing) / (clean / n_clean + smoothing))
