@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from plumeline.llm.columns import unused_name
 from plumeline.llm.url_rules import ALLOW, BLOCK, SiteRule, tokens_of, with_site_rule
-from plumeline.operators.frames import with_once
+from plumeline.operators.frames import explode_range, with_once
 from plumeline.operators.joins import as_lookup
 from plumeline.workspace import stored
 
 
 def label_by_seeds(pages: DataFrame, seed_words: Sequence[str]) -> DataFrame:
-    """`url` and `blocked`, for a crawl that nobody has labelled: whether the host has a seed word."""
+    """`url` and `blocked`, for a crawl without labels: whether the host has a seed word."""
     seeds = F.lit([f"host:{word}" for word in seed_words]).cast("array<string>")
     return pages.select("url", F.arrays_overlap(tokens_of("url"), seeds).alias("blocked"))
 
@@ -57,7 +57,7 @@ def mine_block_rules(
     rated = counted.select("pattern", "key", "support", confidence)
     confident = stored(rated.where(F.col("confidence") >= min_confidence))
 
-    as_urls = confident.select(F.col("pattern").alias("own"), F.split("pattern", " ").alias("tokens"))
+    as_urls = confident.select("pattern", F.split("pattern", " ")).toDF("own", "tokens")
     needless = _matches(as_urls, confident).where("pattern != own").select("own")
     return stored(confident.join(needless, F.col("pattern") == F.col("own"), "left_anti"))
 
@@ -89,8 +89,9 @@ def _frequent_combinations(
     ranked = ranked.groupBy("tokens", "blocked").agg(by_rarity)
     firsts = F.explode(F.sequence(F.lit(1), F.size("ranked"), F.lit(basket_size)))
     # Only reaching the least count matters here, so a basket need not be listed more often.
-    copies = F.explode(F.sequence(F.lit(1), F.least("blocked", F.lit(least))))
-    listed = ranked.withColumn("first", firsts).withColumn("copy", copies)
+    copies = F.least("blocked", F.lit(least))
+    pieces = ranked.withColumn("first", firsts)
+    listed = explode_range(pieces, "copy", F.lit(1), copies, spread=True)
     baskets = stored(listed.select(F.slice("ranked", "first", basket_size).alias("items")))
 
     itemsets = baskets
