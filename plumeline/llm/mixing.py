@@ -19,7 +19,7 @@ from plumeline.workspace import stored
 
 
 def plainness(text: Column | str) -> Column:
-    """A quality weight for want of a better one: 1 without symbols, 1/2 with a run of them in 100."""
+    """A simple quality weight: 1 without symbols, and 1/2 with a run of them per 100 bytes."""
     runs = F.regexp_count(or_empty(text), F.lit("[#*$%&|<>!]+"))
     return 1 / (1 + 100 * runs / F.greatest(F.octet_length(text), F.lit(1)))
 
@@ -41,7 +41,7 @@ def mix_sources(
     max_epochs: int = 1,
     seed: int = 0,
 ) -> DataFrame:
-    """Add `copies`, how often the mix takes each row, with `source_size` and `target` of its source.
+    """Add `copies`, how often the mix takes a row, and its source's `source_size` and `target`.
 
     Rows need `doc_id` and `source`; `size` counts their tokens. The sources share `budget_share`
     times the sum of all sizes by `weights` (`source`, `weight`). A target stops at `max_epochs`
@@ -63,13 +63,14 @@ def mix_sources(
     joined = docs.join(as_lookup(quotas.withColumnsRenamed(names)), same_source, "left")
     once_more = F.when(quota["last_key"] >= key, 1).otherwise(0)
     added = {name: quota[name] for name in ("source_size", "target")}
-    return joined.withColumns({**added, "copies": quota["epochs"] + once_more}).drop(*names.values())
+    added["copies"] = quota["epochs"] + once_more
+    return joined.withColumns(added).drop(*names.values())
 
 
 def take_mix(
     docs: DataFrame, weights: DataFrame, size: Column, quality: Column, **settings: float
 ) -> DataFrame:
-    """The mix itself: every row as often as `mix_sources` says, with just the columns that it had."""
+    """The mix itself: every row as often as `mix_sources` says, with just its own columns."""
     row = unused_name(docs, "row")
     mixed = mix_sources(docs.withColumn(row, F.struct("*")), weights, size, quality, **settings)
     return mixed.select(row, F.explode(F.array_repeat(F.lit(0), "copies"))).select(f"{row}.*")
@@ -84,7 +85,7 @@ def _exponential_key(random_bits: Column, quality: Column) -> Column:
 def _quotas(
     draws: DataFrame, weights: DataFrame, budget_share: float, max_epochs: int
 ) -> DataFrame:
-    """Each source's size, `target` and whole `epochs`, and the `last_key` that is taken once more."""
+    """Each source's size, `target` and whole `epochs`, and the `last_key` to take once more."""
     weight = F.nanvl(F.col("weight").cast("double"), F.lit(0.0)).alias("weight")
     both = draws.unionByName(weights.select("source", weight), allowMissingColumns=True)
     sources = both.groupBy("source").agg(
@@ -94,7 +95,10 @@ def _quotas(
     target = _target(sources, budget_share, max_epochs)
     epochs = F.floor(target / F.greatest("source_size", F.lit(1))).cast("int")
     planned = sources.select(
-        F.col("source").alias("planned"), "source_size", target.alias("target"), epochs.alias("epochs")
+        F.col("source").alias("planned"),
+        "source_size",
+        target.alias("target"),
+        epochs.alias("epochs"),
     )
 
     lined_up = with_preceding(draws, ["source"], ["key"], weight=F.col("size"))

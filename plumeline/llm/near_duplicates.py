@@ -112,7 +112,7 @@ def _signed(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _distinct_sets(signed: DataFrame) -> DataFrame:
-    """The first document of each distinct set. Its `node` number is only fixed once it is stored."""
+    """The first document of each distinct set. Its `node` number is fixed by storing it."""
     first = F.min(F.struct("doc_id", "row_key", "n_shingles", "buckets")).alias("first")
     linkable = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
     firsts = linkable.groupBy("digest").agg(first)

@@ -109,7 +109,8 @@ def _best_leaves(nodes: DataFrame, rooted: DataFrame, branches: int) -> DataFram
 
 def _with_ancestors(steps: DataFrame, jump: DataFrame, distance: int) -> DataFrame:
     """To the known nodes of each path, add those that lie `distance` nearer to its root."""
-    ancestor = F.struct(F.col("ancestor").alias("node"), (F.col("height") + distance).alias("height"))
+    higher = (F.col("height") + distance).alias("height")
+    ancestor = F.struct(F.col("ancestor").alias("node"), higher)
     both = F.inline(F.array(F.struct("node", "height"), ancestor))
     longer = steps.join(jump, _NODE, "left").select("tree", "branch", "leaf_id", "score", both)
     return longer.where("node IS NOT NULL")

@@ -114,7 +114,7 @@ def fit_rule_ensemble(
 def _boosted_paths(
     statistics: Mapping[str, np.ndarray], labels: np.ndarray, trees: int, depth: int
 ) -> Iterator[Rule]:
-    """The path to each node of boosted trees. Each sees half the rows and a third of the columns."""
+    """The paths of boosted trees, each of which sees half the rows and a third of the columns."""
     random = np.random.default_rng(0)
     log_odds = np.zeros(len(labels))
     for _ in range(trees):

@@ -119,7 +119,7 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 class TokenFile:
-    """Random access to the sequences of one file. A local file is mapped, and ids are not copied."""
+    """Random access to the sequences of one file. A local file is mapped, not copied."""
 
     def __init__(self, uri: str) -> None:
         system, path = fs.FileSystem.from_uri(uri)

@@ -84,7 +84,7 @@ def fit_label_model(
     if not 0 < len(rules) <= MAX_RULES:
         raise ValueError(f"there must be from 1 to {MAX_RULES} rules")
     digits = ((rule + 1) * 3**place for place, rule in enumerate(rules.values()))
-    patterns = df.groupBy(sum(digits).alias("pattern")).count().toArrow()
+    patterns = df.groupBy(sum(digits).alias("pattern")).count().toArrow().sort_by("pattern")
     codes = patterns["pattern"].to_numpy()
     votes = (codes[:, None] // 3 ** np.arange(len(rules)) % 3 - 1).astype(np.int8)
     accuracies = _expectation_maximisation(votes, patterns["count"].to_numpy(), prior)

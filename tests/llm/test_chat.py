@@ -57,9 +57,12 @@ def test_no_text_or_role_can_forge_a_turn(spark):
     def hostile():
         return "".join(draw.choices(pieces, k=draw.randint(0, 6)))
 
-    chats = [[(draw.choice(["assistant", hostile()]), hostile()) for _ in "abc"] for _ in range(150)]
+    def said():
+        return draw.choice(["assistant", hostile()]), hostile()
+
+    chats = [[said(), said(), said()] for _ in range(150)]
     chats.append([("assistant", text or "") for text in [*ODD_TEXTS[:3], "#" * 2_000_000]])
-    rows = [(n, turn, *said) for n, chat in enumerate(chats) for turn, said in enumerate(chat)]
+    rows = [(n, turn, *pair) for n, chat in enumerate(chats) for turn, pair in enumerate(chat)]
     formatted = format_reply_trees(as_reply_chains(table(spark, rows, TURNS)))
     result = by_id(read_back(formatted), "conv_id")
     for number, chat in enumerate(chats):

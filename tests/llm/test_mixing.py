@@ -27,7 +27,8 @@ def test_excess_is_shared_again_and_whole_epochs_come_first(spark, as_on_a_clust
     targets = {"a": 200, "b": 600, None: 880, "c": 1320}
 
     def mixed(rows):
-        return mix_sources(rows, weights, docs.size, docs.quality, budget_share=1.5, max_epochs=2).collect()
+        mix = mix_sources(rows, weights, docs.size, docs.quality, budget_share=1.5, max_epochs=2)
+        return mix.collect()
 
     rows = mixed(docs)
     for source, target in targets.items():
@@ -40,7 +41,8 @@ def test_excess_is_shared_again_and_whole_epochs_come_first(spark, as_on_a_clust
 
 def test_chances_follow_quality(spark):
     docs = table(spark, [(n, "a", 1, (1.0, 4.0, None)[n % 3]) for n in range(30_000)], DOCS)
-    mix = take_mix(docs, table(spark, [("a", 1)], WEIGHTS), docs.size, docs.quality, budget_share=0.04)
+    weights = table(spark, [("a", 1)], WEIGHTS)
+    mix = take_mix(docs, weights, docs.size, docs.quality, budget_share=0.04)
     taken = Counter(row.quality for row in mix.collect())
     assert (taken.total(), taken[None]) == (1200, 0)
     assert 3.2 < taken[4.0] / taken[1.0] < 4.6

@@ -54,7 +54,8 @@ def test_stopping_early_changes_no_signature():
 
 def test_estimates_are_unbiased_and_vary_less_than_those_of_minhash():
     unions = scrambled(np.arange(2000 * 40, dtype=np.uint64)).reshape(2000, 40)
-    sides = [signatures(x.ravel(), offsets([30] * 2000), 64) for x in (unions[:, :30], unions[:, 10:])]
+    bounds = offsets([30] * 2000)
+    sides = [signatures(x.ravel(), bounds, 64) for x in (unions[:, :30], unions[:, 10:])]
     estimates = (sides[0] == sides[1]).mean(axis=1)
     assert abs(estimates.mean() - 0.5) < 0.005
     assert estimates.var() < 0.6 * 0.25 / 64

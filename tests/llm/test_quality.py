@@ -12,7 +12,16 @@ from plumeline.llm.rule_ensemble import fit_rule_ensemble
 from plumeline.llm.statistics import with_statistics
 from plumeline.llm.training import labelled_sample
 from plumeline.llm.weak_supervision import fit_label_model, vote
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, junk, prose, table, with_clashes, words_of
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    by_id,
+    documents,
+    junk,
+    prose,
+    table,
+    with_clashes,
+    words_of,
+)
 
 MIXED = [(n, (junk if n % 5 == 0 else prose)(n, 60 + n)) for n in range(300)]
 
@@ -26,13 +35,14 @@ def plain_counts(text):
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
+    repeated = [start for start, window in enumerate(windows) if seen[window] > 1]
     return {
         "n_words": len(words),
         "word_chars": sum(map(len, words)),
         "n_symbols": sum(character in "#*$%&|<>" for character in text or ""),
         "n_lines": len(lines),
         "n_dup_lines": len(lines) - len(set(lines)),
-        "n_repeat_words": len({n + k for n, x in enumerate(windows) if seen[x] > 1 for k in range(3)}),
+        "n_repeat_words": len({start + k for start in repeated for k in range(3)}),
         "n_distinct_words": len(set(words)),
         "n_commonest_word": max(Counter(words).values(), default=0),
         "n_echoes": sum(a == b for a, b in zip(words, words[1:])),
@@ -52,7 +62,8 @@ def test_statistics_are_those_of_plain_python(spark, as_on_a_cluster):
 
 def test_the_sample_is_bounded_and_has_only_clear_labels(spark):
     docs = documents(spark, [(1, "b"), (1, "a"), (2, None), (3, "c"), (4, "d"), (None, "e")])
-    labels = labels_of(spark, [(1, 1), (1, 1), (2, 0), (3, 0), (3, 1), (4, None), (None, 1), (9, 1)])
+    unclear = [(3, 0), (3, 1), (4, None), (None, 1), (9, 1)]
+    labels = labels_of(spark, [(1, 1), (1, 1), (2, 0), *unclear])
     assert sorted(labelled_sample(docs, labels, 9).collect()) == [(1, 1, "a"), (2, 0, None)]
     assert labelled_sample(docs, labels, 1).count() == 1
 

@@ -58,7 +58,9 @@ def test_query_returns_what_its_statement_says(results, folders, query):
     "query, label, folds, fold",
     [(queries.quality_scores, "quality", 5, 0), (queries.toxicity_scores, "toxic", 3, 1)],
 )
-def test_held_out_labels_change_no_score(spark, results, folders, tmp_path, query, label, folds, fold):
+def test_held_out_labels_change_no_score(
+    spark, results, folders, tmp_path, query, label, folds, fold
+):
     labels = pq.read_table(folders["small"] / "labels.parquet").to_pandas()
     held_out = [zlib.crc32(str(doc_id).encode()) % folds == fold for doc_id in labels.doc_id]
     labels.loc[held_out, label] ^= 1

@@ -21,7 +21,7 @@ def brute_force(rows, size):
         first.update(dict.fromkeys(windows(text), doc_id))
     for doc_id, text in rows:
         own = [] if doc_id is None else windows(text)
-        gone = {n + k for n, window in enumerate(own) if first[window] < doc_id for k in range(size)}
+        gone = {n + k for n, run in enumerate(own) if first[run] < doc_id for k in range(size)}
         kept = tuple(word for place, word in enumerate(words_of(text)) if place not in gone)
         yield doc_id, len(words_of(text)), len(gone), kept
 

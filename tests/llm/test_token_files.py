@@ -30,7 +30,8 @@ def plain_ids(tokenizer, text):
 
 def test_remembered_words_give_the_ids_of_whole_texts(monkeypatch):
     monkeypatch.setattr(tokenizing, "MEMO_BYTES", 2000)
-    encoder, tokenizer = Encoder(Encoding.from_file(BY_WORD, 1, True)), Tokenizer.from_file(str(BY_WORD))
+    encoder = Encoder(Encoding.from_file(BY_WORD, 1, by_word=True))
+    tokenizer = Tokenizer.from_file(str(BY_WORD))
     texts = st.lists(st.sampled_from(TRICKY) | st.text(max_size=3), max_size=12).map("".join)
 
     @settings(deadline=None, max_examples=300)
@@ -69,8 +70,10 @@ def test_documents_come_back_whole_and_in_order(spark, as_on_a_cluster, tmp_path
 
 def test_any_sequence_is_read_without_a_copy(spark, tmp_path):
     text, encoding = prose(1, 100), Encoding.from_file(BY_WORD, 1, by_word=True)
-    listed = write_token_files(documents(spark, [(1, text)]), str(tmp_path), encoding, 32, 3).first()
-    file, wanted = TokenFile(str(tmp_path / listed.file)), plain_ids(Tokenizer.from_file(str(BY_WORD)), text)
+    docs = documents(spark, [(1, text)])
+    listed = write_token_files(docs, str(tmp_path), encoding, 32, 3).first()
+    file = TokenFile(str(tmp_path / listed.file))
+    wanted = plain_ids(Tokenizer.from_file(str(BY_WORD)), text)
     allocated = pa.total_allocated_bytes()
     sequences = [file[number] for number in reversed(range(len(file)))][::-1]
     assert pa.total_allocated_bytes() <= allocated
