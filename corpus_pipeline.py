@@ -7,6 +7,8 @@ names, and every stage turns an empty table into an empty one.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from plumeline.llm.mixing import cyclic_weights, plainness, take_mix
 from plumeline.llm.near_duplicates import drop_near_duplicates
 from plumeline.workspace import scratch_folder, scratch_scope
 
+_logger = logging.getLogger(__name__)
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects.
@@ -56,10 +60,13 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return take_mix(docs, weights, word_count("text"), plainness("text"), **recipe.MIX)
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every row, a null text as the end id alone, and say where in which `folder` it lies."""
-    folder = scratch_folder(spark, "tokens")
-    return recipe.indexed_token_files(docs, folder).withColumn("folder", F.lit(folder))
+def write_tokens(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, token_dir: str | None = None
+) -> DataFrame:
+    """Encode every row, a null text as the end id alone, and say where in the files it lies."""
+    token_dir = token_dir or scratch_folder(spark, "tokens")
+    _logger.info("writing token files to %s", token_dir)
+    return recipe.indexed_token_files(docs, token_dir)
 
 
 STAGES = [
@@ -71,16 +78,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`, each to the Parquet output of the one before it."""
+def run(spark: SparkSession, sf_dir: str, token_dir: str | None = None) -> DataFrame:
+    """Apply the stages to `documents`, each to the Parquet output of the one before it.
+
+    The token files go to `token_dir`, by default a new folder inside `spark.checkpoint.dir`.
+    """
     docs = recipe.read_corpus_table(spark, sf_dir, "documents")
     *preparing, (last_name, last_stage) = STAGES
     for name, stage in preparing:
         output = scratch_folder(spark, name)
         with scratch_scope(spark):
             docs = _written(stage(spark, docs, sf_dir), output)
-    # The last stage's scratch folder holds the token files, which have to stay.
-    return _written(last_stage(spark, docs, sf_dir), scratch_folder(spark, last_name))
+    return _written(last_stage(spark, docs, sf_dir, token_dir), scratch_folder(spark, last_name))
 
 
 def _written(df: DataFrame, path: str) -> DataFrame:
