@@ -1,12 +1,15 @@
 """Strict JSON parsing on top of `from_json`.
 
 On its own, `from_json` accepts single quotes and trailing text, and gives the same struct of
-nulls for `{}` as for a broken document. Here the text is framed as the only element of an array
-that an end mark follows. Only one complete object yields exactly one element and the mark.
+nulls for `{}` as for a broken document. Here the text is framed as the first element of an array,
+and a sentinel is the second. Only one complete object yields exactly those two. The array and the
+sentinel go by a random key, so a text that closes the frame itself cannot forge either.
 """
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,20 +20,22 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "misfit",
 }
+_SECRET = f"k{secrets.token_hex(6)}"
 _STRING_TOKEN = r'"([^"\\]*+(?:\\.[^"\\]*+)*+"?)'
 
 
 def parse_framed(text: Column, data_type: str) -> Column:
     """Parse `text` as a struct or map type. `framed_object` and `has_misfit` read the result."""
-    framed = F.concat(F.lit('{"frame_items":['), text, F.lit('],"frame_end":true}'))
-    schema = f"frame_items array<{data_type}>, frame_end boolean, misfit string"
-    return F.from_json(framed, schema, _STRICT)
+    framed = F.concat(F.lit(f'{{"{_SECRET}":['), text, F.lit(f',{{"{_SECRET}":""}}]}}'))
+    if data_type.startswith("struct<"):
+        data_type = f"{data_type.removesuffix('>')},{_SECRET}:string>"
+    return F.from_json(framed, f"{_SECRET} array<{data_type}>, misfit string", _STRICT)
 
 
 def framed_object(frame: Column) -> Column:
     """The parsed value, or null unless the text was exactly one JSON object."""
-    items = frame["frame_items"]
-    return F.when(frame["frame_end"] & (F.array_size(items) == 1), F.get(items, 0))
+    items = frame[_SECRET]
+    return F.when(F.get(items, 1)[_SECRET].isNotNull(), F.get(items, 0))
 
 
 def has_misfit(frame: Column) -> Column:
@@ -62,6 +67,11 @@ def unmarked(text: Column) -> Column:
     return F.substr(text, F.lit(len(STRING_MARK) + 1))
 
 
+def unmark_strings(text: Column) -> Column:
+    """The inverse of `mark_strings`."""
+    return F.regexp_replace(text, f'"{STRING_MARK}{_STRING_TOKEN[1:]}', '"$1')
+
+
 def marked_type(text: Column) -> Column:
     """The JSON type of a value that was read as text from a marked document."""
     return (

@@ -53,6 +53,9 @@ BROKEN_PAYLOADS = [
     b'{"location": "\xff\xfe"}',
 ]
 
+# Endings with which an object tries to close whatever a parser has put around it.
+BREAKOUTS = ['],"x":[', '],"frame_end":true}', "]}", ',{"x":[', '],"frame_items":[{}', ",{}]}"]
+
 # Positions around longitude 180 and a pole, on one spot, in a chain of short links, and at (0, 0).
 STATIONS = {
     "Date Line West": (10.0, 179.9995),

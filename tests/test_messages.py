@@ -14,10 +14,11 @@ from plumeline.operators import messages, records
 from plumeline.plans.topics.audit import field_census
 from plumeline.schemas import MESSAGE_KEYS, RECORD_FIELDS, RECORD_SCHEMA
 from plumeline.streaming.decode import with_verdict
-from tests.samples import BROKEN_PAYLOADS, as_messages, frame, record
+from tests.samples import BREAKOUTS, BROKEN_PAYLOADS, as_messages, frame, record
 from tests.strategies import any_records
 
 NOT_JSON = [*BROKEN_PAYLOADS, b'{"value": NaN}', b'{"value": 1,}', b'{"value": 01}', b"{} // x"]
+NOT_JSON += [b'{"location":"a"}' + ending.encode() for ending in BREAKOUTS]
 NOTHING = dict.fromkeys(RECORD_FIELDS)
 
 

@@ -8,7 +8,7 @@ from datetime import UTC, datetime
 
 from plumeline.operators import pages
 from plumeline.sources.feed import FeedQuery
-from tests.samples import START, frame, page_body
+from tests.samples import BREAKOUTS, START, frame, page_body
 
 ENDPOINT = "https://feed.example/v1"
 
@@ -55,6 +55,7 @@ def test_envelopes_give_counts_only_if_they_are_whole(spark):
         '{"Meta": {"found": 1}, "Results": [1]}': (None, None),
         page_body([{}], 12)[:-1]: (None, None),
         page_body([{}], 12) + "<!-- -->": (None, None),
+        **{page_body([{}], 12) + ending: (None, None) for ending in BREAKOUTS},
         None: (None, None),
     }
     counts = pages.fetch_counts(log_of(spark, expected)).orderBy("page")
