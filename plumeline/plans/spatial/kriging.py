@@ -1,18 +1,19 @@
 """Daily concentrations between the measuring locations, with their uncertainty, by kriging.
 
-A variogram learns how fast same-day levels drift apart with distance. Each place is then estimated
-by ordinary kriging from the nearest stations that reported on that day. Levels are
-log(1 + concentration), and a *station* is a position, with all the locations that share it.
+Each pollutant's variogram learns how fast its same-day levels drift apart with distance. A place is
+then estimated by ordinary kriging from the nearest stations that reported the pollutant that day.
+Levels are log(1 + concentration), and a *station* is a position, with all locations that share it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import json
+from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumeline.functions.geo import (
@@ -30,6 +31,7 @@ from plumeline.operators.readings import concentrations, location_positions
 from plumeline.workspace import ship_package, stored
 
 _DAY = "reading_day"
+_MAP = ["parameter", _DAY]
 # Sizes, in degrees, of the map cells within which stations are compared.
 _SCALES = (1 / 32, 1 / 8, 1 / 2, 2.0, 8.0, 32.0, 128.0)
 # Standard deviations to each side of a 90% interval.
@@ -50,26 +52,26 @@ class Variogram(NamedTuple):
         return self.nugget - self.sill * np.expm1(-kilometres / self.range_km)
 
 
-def station_levels(measurements: DataFrame, units: DataFrame, parameter: str = "pm25") -> DataFrame:
-    """The `level` of each station and day."""
+def station_levels(measurements: DataFrame, units: DataFrame) -> DataFrame:
+    """The `level` of each station, pollutant and day."""
     positions = location_positions(measurements).where(~is_placeholder())
     return stored(
-        concentrations(measurements, units, parameter=parameter)
-        .groupBy("location", utc_day("ts").alias(_DAY))
+        concentrations(measurements, units)
+        .groupBy("location", "parameter", utc_day("ts").alias(_DAY))
         .agg(F.avg("concentration").alias("mean"))
         .join(positions, "location")
-        .groupBy(_DAY, *SPOT)
+        .groupBy(*_MAP, *SPOT)
         .agg(F.avg(F.log1p("mean")).alias("level"))
     )
 
 
 def empirical_variogram(levels: DataFrame) -> DataFrame:
-    """`pairs`, mean `distance_km` and `semivariance` in some 15 classes of doubling distance.
+    """Per pollutant, `pairs`, `distance_km` and `semivariance` in classes of doubling distance.
 
     At each scale, a station is compared with one station of its cell, drawn anew for each day.
     That covers all distances with a number of pairs that grows only as the stations do.
     """
-    cell = [_DAY, "scale", "row", "column"]
+    cell = [*_MAP, "scale", "row", "column"]
     scaled = levels.withColumn("scale", F.explode(F.lit(list(_SCALES)))).withColumns(
         {
             "row": F.floor(F.col("latitude") / F.col("scale")),
@@ -85,7 +87,7 @@ def empirical_variogram(levels: DataFrame) -> DataFrame:
         scaled.join(sized_for_join(drawn.select(*cell, "drawn.*")), cell)
         .withColumn("distance_km", distance_km())
         .where(F.col("distance_km") > 0)
-        .groupBy(F.floor(F.log2(1 + F.col("distance_km"))).alias("distance_class"))
+        .groupBy("parameter", F.floor(F.log2(1 + F.col("distance_km"))).alias("distance_class"))
         .agg(
             F.count("*").alias("pairs"),
             F.avg("distance_km").alias("distance_km"),
@@ -94,12 +96,18 @@ def empirical_variogram(levels: DataFrame) -> DataFrame:
     )
 
 
-def fit_variogram(levels: DataFrame) -> Variogram:
-    """The exponential model that fits the empirical variogram best, in relative terms."""
-    classes = empirical_variogram(levels).select("distance_km", "semivariance", "pairs").collect()
-    if not classes:
-        spread = levels.agg(F.var_pop("level")).first()[0] or 0.0
-        return Variogram(max(spread, _LEAST_NUGGET), 0.0, 1.0)
+def fit_variograms(levels: DataFrame) -> dict[str, Variogram]:
+    """For each pollutant, the exponential model that fits its some 15 distance classes best."""
+    classes = empirical_variogram(levels).collect()
+    spreads = levels.groupBy("parameter").agg(F.var_pop("level")).collect()
+    variograms = {}
+    for name, spread in spreads:
+        own = [(x.distance_km, x.semivariance, x.pairs) for x in classes if x.parameter == name]
+        variograms[name] = _best_fit(own) if own else Variogram(max(spread, _LEAST_NUGGET), 0, 1)
+    return variograms
+
+
+def _best_fit(classes: list[tuple[float, float, int]]) -> Variogram:
     distance, observed, pairs = np.array(sorted(classes)).T
     weight = np.sqrt(pairs) / (observed + 0.1 * observed.mean() + _LEAST_NUGGET)
 
@@ -115,21 +123,21 @@ def fit_variogram(levels: DataFrame) -> Variogram:
 
 
 def krige(
-    places: DataFrame, levels: DataFrame, variogram: Variogram, stations: int = 8
+    places: DataFrame, levels: DataFrame, variograms: Mapping[str, Variogram], stations: int = 8
 ) -> DataFrame:
-    """Per place and day with any level, the `concentration` estimated from the nearest stations.
+    """Per place, pollutant and day with any level, the `concentration` from the nearest stations.
 
     The estimate is a median. A new station there would read between `lower` and `upper` on nine
     days of ten. `stations` and `nearest_km` tell what the estimate rests on.
     """
     ship_package(places.sparkSession)
     located = places.where(on_globe()).select("place_id", *SPOT)
-    days = [row[0] for row in levels.select(F.col(_DAY).cast("string")).distinct().collect()]
-    wanted = located.withColumn(_DAY, F.explode(F.lit(days).cast("array<date>")))
+    wanted = located.select(*SPOT, F.inline(_maps(levels)))
+    wanted = wanted.withColumn(_DAY, F.date_from_unix_date(_DAY))
     around = (
-        nearest_spots(wanted, levels, stations, by=[_DAY], leaf_size=2 * stations)
-        .join(levels.withColumnsRenamed(dict(zip(SPOT, NEAR_SPOT))), [_DAY, *NEAR_SPOT])
-        .groupBy(_DAY, *SPOT)
+        nearest_spots(wanted, levels, stations, by=_MAP, leaf_size=2 * stations)
+        .join(levels.withColumnsRenamed(dict(zip(SPOT, NEAR_SPOT))), [*_MAP, *NEAR_SPOT])
+        .groupBy(*_MAP, *SPOT)
         .agg(
             F.count("*").cast("int").alias("stations"),
             F.min("distance_km").alias("nearest_km"),
@@ -138,19 +146,20 @@ def krige(
     )
 
     @F.pandas_udf("level double, deviation double")
-    def estimate(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            by_size = batch.groupby(batch.map(len))
-            yield pd.concat(_solve(rows, variogram) for _, rows in by_size).sort_index()
+    def estimate(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        for parameters, batch in batches:
+            alike = batch.groupby([parameters, batch.map(len)])
+            solved = (_solve(rows, variograms[parameter]) for (parameter, _), rows in alike)
+            yield pd.concat(solved).sort_index()
 
     level, margin = F.col("estimate.level"), _NINETY_PERCENT * F.col("estimate.deviation")
     bounds = {"concentration": level, "lower": level - margin, "upper": level + margin}
     return (
-        around.withColumn("estimate", estimate("around"))
+        around.withColumn("estimate", estimate("parameter", "around"))
         .join(located, list(SPOT))
         .select(
             "place_id",
-            _DAY,
+            *_MAP,
             *(F.expm1(F.greatest(x, F.lit(0.0))).alias(name) for name, x in bounds.items()),
             "stations",
             "nearest_km",
@@ -158,6 +167,13 @@ def krige(
     )
 
 
+def _maps(levels: DataFrame) -> Column:
+    """The pollutants and numbered days that have levels, as an array that the calendar bounds."""
+    maps = levels.select("parameter", F.unix_date(_DAY).alias(_DAY)).distinct().collect()
+    listed = json.dumps([row.asDict() for row in maps])
+    return F.from_json(F.lit(listed), f"array<struct<parameter:string,{_DAY}:int>>")
+
+
 def _solve(rows: pd.Series, variogram: Variogram) -> pd.DataFrame:
     """Solve the kriging equations of many places at once; all have the same number of stations."""
     stations = np.stack(rows).reshape(len(rows), -1, 4)

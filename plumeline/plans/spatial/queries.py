@@ -40,7 +40,7 @@ def colocated_location_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kriged_concentration_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every place's daily fine-particle level with a 90% interval."""
+    """Every place's daily level of every pollutant, with a 90% interval."""
     levels = kriging.station_levels(*read_archive(spark, data_dir))
     places = read_table(spark, data_dir, "places")
-    return kriging.krige(places, levels, kriging.fit_variogram(levels))
+    return kriging.krige(places, levels, kriging.fit_variograms(levels))

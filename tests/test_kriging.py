@@ -8,13 +8,14 @@ import numpy as np
 import pytest
 
 from plumeline.plans.spatial import queries
-from plumeline.plans.spatial.kriging import Variogram, fit_variogram, krige
+from plumeline.plans.spatial.kriging import Variogram, fit_variograms, krige
 from tests.comparing import distances_km, sql_rows
 from tests.samples import frame
 
 TRUTH = Variogram(nugget=0.02, sill=0.3, range_km=80.0)
-LEVELS = "reading_day date, latitude double, longitude double, level double"
+LEVELS = "parameter string, reading_day date, latitude double, longitude double, level double"
 STATIONS, HELD_OUT, DAYS = 250, 60, 30
+SCALES = {"pm25": 1, "o3": 2}
 
 
 def day(number: int) -> date:
@@ -30,47 +31,56 @@ def field(spark):
     covariance = TRUTH.sill * np.exp(-distances_km(spots, spots) / TRUTH.range_km)
     covariance += TRUTH.nugget * np.eye(len(spots))
     levels = 3 + np.linalg.cholesky(covariance) @ random.normal(size=(len(spots), DAYS))
-    known = [(day(d), *spots[i], levels[i, d]) for i in range(STATIONS) for d in range(DAYS)]
+    known = [
+        (parameter, day(d), *spots[i], scale * levels[i, d])
+        for parameter, scale in SCALES.items()
+        for i in range(STATIONS)
+        for d in range(DAYS)
+    ]
     places = [(i, None, *spot, None) for i, spot in enumerate(spots[STATIONS:])]
     return frame(spark, LEVELS, known), frame(spark, "places", places), levels[STATIONS:]
 
 
-def test_the_variogram_is_recovered(field):
+def test_the_variogram_of_each_pollutant_is_recovered(field):
     kilometres = np.array([15.0, 50.0, 150.0, 400.0])
-    assert fit_variogram(field[0]).at(kilometres) == pytest.approx(TRUTH.at(kilometres), rel=0.2)
+    fitted = fit_variograms(field[0])
+    assert fitted["pm25"].at(kilometres) == pytest.approx(TRUTH.at(kilometres), rel=0.2)
+    assert fitted["o3"].at(kilometres) == pytest.approx(4 * TRUTH.at(kilometres), rel=0.2)
 
 
 def test_estimates_beat_the_daily_mean_and_intervals_hold_nine_cases_of_ten(field):
-    levels, places, truth = field
-    result = krige(places, levels, fit_variogram(levels)).orderBy("place_id", "reading_day")
-    table = result.toArrow()
-    estimate, lower, upper = (
-        np.log1p(table[name].to_numpy()).reshape(truth.shape)
-        for name in ("concentration", "lower", "upper")
-    )
-    assert np.abs(estimate - truth).mean() < 0.65 * np.abs(truth - truth.mean(axis=0)).mean()
-    assert ((lower <= truth) & (truth <= upper)).mean() == pytest.approx(0.9, abs=0.04)
+    levels, places, held_out = field
+    result = krige(places, levels, fit_variograms(levels)).orderBy("place_id", "reading_day")
+    by_parameter = result.toArrow().to_pandas().groupby("parameter")
+    for parameter, scale in SCALES.items():
+        table, truth = by_parameter.get_group(parameter), scale * held_out
+        estimate, lower, upper = (
+            np.log1p(table[name].to_numpy()).reshape(truth.shape)
+            for name in ("concentration", "lower", "upper")
+        )
+        assert np.abs(estimate - truth).mean() < 0.65 * np.abs(truth - truth.mean(axis=0)).mean()
+        assert ((lower <= truth) & (truth <= upper)).mean() == pytest.approx(0.9, abs=0.04)
 
 
 def test_a_single_station_is_the_estimate_everywhere(spark):
-    levels = frame(spark, LEVELS, [(day(0), 10.0, 10.0, np.log1p(20))])
+    levels = frame(spark, LEVELS, [("bc", day(0), 10.0, 10.0, np.log1p(20))])
     places = frame(spark, "places", [(1, None, -10.0, -170.0, None), (2, None, None, 0.0, None)])
-    (row,) = krige(places, levels, fit_variogram(levels)).collect()
+    (row,) = krige(places, levels, fit_variograms(levels)).collect()
     assert (row.place_id, row.stations, row.concentration) == (1, 1, pytest.approx(20))
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
-def test_the_map_covers_every_located_place_on_every_day(spark, request, folder):
+def test_the_map_covers_every_located_place_pollutant_and_day(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     statement = """
-        SELECT place_id, reading_day, min(distance_km) AS nearest_km
+        SELECT place_id, parameter, reading_day, min(distance_km) AS nearest_km
         FROM distances
         JOIN (SELECT location FROM positions WHERE latitude <> 0 OR longitude <> 0) USING (location)
-        JOIN (SELECT DISTINCT location, reading_day FROM concentration_rows
-              WHERE parameter = 'pm25') USING (location)
+        JOIN (SELECT DISTINCT location, parameter, reading_day FROM concentration_rows)
+            USING (location)
         WHERE place_id IS NOT NULL GROUP BY ALL ORDER BY ALL"""
     expected = sql_rows(statement, data_dir)
     rows = sorted(queries.kriged_concentration_map(spark, data_dir).collect())
-    assert [row[:2] for row in rows] == [(x["place_id"], x["reading_day"]) for x in expected]
+    assert [row[:3] for row in rows] == [tuple(x.values())[:3] for x in expected]
     assert [row.nearest_km for row in rows] == pytest.approx([x["nearest_km"] for x in expected])
     assert all(0 <= row.lower <= row.concentration <= row.upper < np.inf for row in rows)
