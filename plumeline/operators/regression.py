@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
@@ -21,13 +22,14 @@ def fit_median(
     training: DataFrame,
     target: Column,
     features: Sequence[Column],
-    iterations: int = 5,
+    tolerance: float = 1e-3,
     resolution: float = 0.05,
 ) -> Column:
     """The linear prediction of least absolute error, which spikes in `target` do not distort.
 
     It is reached by least squares, reweighted by the inverse of each row's last error; errors
-    below `resolution` all weigh the same. Without training rows the prediction is 0.
+    below `resolution` all weigh the same. It stops once a pass lowers the mean error by less than
+    the share `tolerance`. Without training rows the prediction is 0.
     """
     rows = _labelled(training, target, features)
     values = [F.col("values")[index] for index in range(len(features))]
@@ -35,12 +37,14 @@ def fit_median(
     with cached(rows):
         if not rows.count():
             return F.lit(0.0)
-        fitted = F.lit(0.0)
-        for _ in range(iterations):
-            weight = 1 / F.greatest(F.abs(F.col("label") - fitted), F.lit(resolution))
+        error, mean_error = F.lit(1.0), math.inf
+        while True:
+            weight = 1 / F.greatest(error, F.lit(resolution))
             model = regression.fit(_with_vector(rows).withColumn("weight", weight))
-            fitted = _linear(model, values)
-    return _linear(model, features)
+            error = F.abs(F.col("label") - _linear(model, values))
+            before, mean_error = mean_error, rows.agg(F.avg(error)).first()[0]
+            if not mean_error < (1 - tolerance) * before:
+                return _linear(model, features)
 
 
 def fit_probability(training: DataFrame, outcome: Column, features: Sequence[Column]) -> Column:

@@ -21,11 +21,13 @@ from plumeline.workspace import ship_package
 _CITY = ["country", "city"]
 _SCHEMA = (
     "country string, city string, hour long, source int, marker string, strength double, "
-    f"share double, {', '.join(f'{name} double' for name in POLLUTANTS)}, fit_error double"
+    f"share double, {', '.join(f'{name} double' for name in POLLUTANTS)}, "
+    "fit_error double, converged boolean"
 )
 # A value is uncertain in proportion to itself plus this share of the pollutant's city mean.
 _NOISE_FLOOR = 0.5
-_UPDATES = 400
+# A slight penalty on size settles strengths and profiles that the values leave open.
+_RIDGE = 1e-3
 _TINY = 1e-12
 
 
@@ -40,7 +42,9 @@ def city_mix(measurements: DataFrame, units: DataFrame) -> DataFrame:
     )
 
 
-def apportion_sources(mix: DataFrame, sources: int = 3, seed: int = 0) -> DataFrame:
+def apportion_sources(
+    mix: DataFrame, sources: int = 3, tolerance: float = 1e-7, max_sweeps: int = 100_000
+) -> DataFrame:
     """Split each city's mix into `sources`, or into fewer than it has pollutants if that is less.
 
     One row per city, hour and `source`, numbered from the largest. The pollutant columns hold the
@@ -48,39 +52,75 @@ def apportion_sources(mix: DataFrame, sources: int = 3, seed: int = 0) -> DataFr
     its contribution in that hour. `share` is its part of the hour's mix, with each pollutant
     relative to its city mean. `marker` is the pollutant that it explains most of, such as no2 for
     traffic or so2 for heating. `fit_error` is the city's relative mean absolute error.
+
+    Nothing is random. A fit has `converged` once a sweep lowers its loss by less than the share
+    `tolerance`; one that has not after `max_sweeps` is returned as it is.
     """
     ship_package(mix.sparkSession)
     # Few bytes make much work here, so the partition count is fixed against coalescing.
     cities = mix.repartition(shuffle_partitions(mix.sparkSession), *_CITY).groupBy(*_CITY)
-    result = cities.applyInPandas(lambda hours: _apportion_city(hours, sources, seed), _SCHEMA)
+    result = cities.applyInPandas(
+        lambda hours: _apportion_city(hours, sources, tolerance, max_sweeps), _SCHEMA
+    )
     timed = result.withColumn("hour", hour_start(F.col("hour")))
     return timed.withColumnRenamed("hour", "hour_start")
 
 
-def _factorize(values: np.ndarray, rank: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Non-negative strengths and profiles by weighted multiplicative updates; NaN is missing."""
-    observed = np.nan_to_num(values)
+def _tracers(values: np.ndarray, rank: int) -> np.ndarray:
+    """First strengths: in turn, the pollutant that those chosen before it explain least."""
+    filled = np.nan_to_num(values, nan=1.0)
+    unexplained, chosen = np.log1p(filled), []
+    for _ in range(rank):
+        chosen.append((unexplained**2).sum(axis=0).round(6).argmax())
+        tracer = unexplained[:, chosen[-1]].copy()
+        unexplained -= np.outer(tracer, tracer @ unexplained / (tracer @ tracer + _TINY))
+    return filled[:, chosen]
+
+
+def _improve(
+    own: np.ndarray, other: np.ndarray, observed: np.ndarray, weight: np.ndarray, ridge: float
+) -> None:
+    """Set each column of one factor, in place, to its best non-negative value."""
+    for source in range(own.shape[1]):
+        own[:, source] = 0
+        gain = (weight * (observed - own @ other.T)) @ other[:, source]
+        own[:, source] = np.maximum(gain, 0) / (weight @ other[:, source] ** 2 + ridge)
+
+
+def _factorize(
+    values: np.ndarray, rank: int, tolerance: float, max_sweeps: int
+) -> tuple[np.ndarray, np.ndarray, bool]:
+    """Strengths, profiles and whether they converged, by coordinate descent; NaN is missing."""
+    observed, hours = np.nan_to_num(values), len(values)
     weight = ~np.isnan(values) / (observed + _NOISE_FLOOR) ** 2
-    target = weight * observed
-    random = np.random.default_rng(seed)
-    profiles = random.uniform(0.1, 1, (rank, values.shape[1]))
-    strengths = random.uniform(0.1, 1, (len(values), rank))
-    for _ in range(_UPDATES):
-        strengths *= target @ profiles.T / ((weight * (strengths @ profiles)) @ profiles.T + _TINY)
-        profiles *= strengths.T @ target / (strengths.T @ (weight * (strengths @ profiles)) + _TINY)
+    strengths, profiles = _tracers(values, rank), np.full((values.shape[1], rank), 1 / rank)
+    loss, converged = np.inf, False
+    for _ in range(max_sweeps):
+        _improve(profiles, strengths, observed.T, weight.T, _RIDGE * hours)
+        _improve(strengths, profiles, observed, weight, _RIDGE)
+        # The penalty is least where both factors of a source bear equal parts of it.
+        sizes = (strengths**2).sum(axis=0) + _TINY, hours * (profiles**2).sum(axis=0) + _TINY
+        balance = (sizes[1] / sizes[0]) ** 0.25
+        strengths, profiles = strengths * balance, profiles / balance
+        misfit = (weight * (observed - strengths @ profiles.T) ** 2).sum()
+        before, loss = loss, misfit + 2 * _RIDGE * (strengths**2).sum()
+        if converged := bool(before - loss <= tolerance * loss):
+            break
     mean_strength = strengths.mean(axis=0) + _TINY
-    strengths, profiles = strengths / mean_strength, profiles * mean_strength[:, None]
+    strengths, profiles = strengths / mean_strength, (profiles * mean_strength).T
     largest_first = np.argsort(-profiles.sum(axis=1))
-    return strengths[:, largest_first], profiles[largest_first]
+    return strengths[:, largest_first], profiles[largest_first], converged
 
 
-def _apportion_city(hours: pd.DataFrame, sources: int, seed: int) -> pd.DataFrame:
+def _apportion_city(
+    hours: pd.DataFrame, sources: int, tolerance: float, max_sweeps: int
+) -> pd.DataFrame:
     hours = hours.sort_values("hour", ignore_index=True)
     measured = hours[list(POLLUTANTS)].dropna(axis="columns", how="all")
     means = measured.mean().to_numpy() + _TINY
     relative = measured.to_numpy() / means
     rank = max(1, min(sources, measured.shape[1] - 1))
-    strengths, profiles = _factorize(relative, rank, seed)
+    strengths, profiles, converged = _factorize(relative, rank, tolerance, max_sweeps)
 
     parts = strengths * profiles.sum(axis=1)
     by_source = pd.DataFrame(profiles * means, columns=measured.columns).reindex(columns=POLLUTANTS)
@@ -90,5 +130,6 @@ def _apportion_city(hours: pd.DataFrame, sources: int, seed: int) -> pd.DataFram
         strength=strengths.ravel(),
         share=(parts / (parts.sum(axis=1, keepdims=True) + _TINY)).ravel(),
         fit_error=np.nanmean(np.abs(relative - strengths @ profiles)),
+        converged=converged,
     )
     return rows.join(by_source, on="source")

@@ -6,63 +6,38 @@ one linear equation per location:
 
     (hours + 1) * b  -  sum over its hours of the hour's mean b  =  sum of (y - the hour's mean y)
 
-A city of bounded size is solved directly in one task. Larger ones are solved together by conjugate
-gradients, where each step is a few joins and aggregations, and no task holds a city.
+All cities are solved together by conjugate gradients, where each step is a few joins and
+aggregations, and no task holds a city. A city leaves the iteration as soon as it is solved.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
+import functools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumeline.operators.joins import split_off_large_groups
+from plumeline.functions.numbers import is_finite
 from plumeline.operators.readings import concentrations, hourly_means
-from plumeline.workspace import durable, ship_package, stored
+from plumeline.workspace import stored
 
 _CITY = ["country", "city"]
 _SITE = [*_CITY, "location"]
-_SOLUTION_SCHEMA = "country string, city string, location string, hours bigint, b double"
-_MAX_STEPS = 500
 
 
 def location_biases(
-    measurements: DataFrame, units: DataFrame, task_cells: int = 4_000_000, tolerance: float = 0.002
+    measurements: DataFrame, units: DataFrame, tolerance: float = 0.002
 ) -> DataFrame:
     """Per location, its hours and `bias_factor`: how it reads relative to its city.
 
-    `task_cells` bounds the matrices of a direct solution. `tolerance` bounds the relative error
-    of the factors in larger cities.
+    `tolerance` bounds the relative error of the factors. Hours whose mean overflows are left out.
     """
-    ship_package(measurements.sparkSession)
     readings = concentrations(measurements, units, *_CITY, parameter="pm25").dropna(subset=_CITY)
-    hourly = hourly_means(readings, _SITE, "concentration")
-    levels = durable(hourly.select(*_SITE, "hour", F.log1p("mean").alias("y")))
-
-    locations, hours = F.count_distinct("location"), F.max("hour") - F.min("hour") + 1
-    cells = locations * (locations + hours)
-    small, large = split_off_large_groups(levels, _CITY, cells > task_cells)
-    biases = small.groupBy(*_CITY).applyInPandas(_solve_city, _SOLUTION_SCHEMA)
-    if large is not None:
-        biases = biases.unionByName(_solve_iteratively(stored(large), tolerance))
+    hourly = hourly_means(readings, _SITE, "concentration").where(is_finite(F.col("mean")))
+    biases = _solve(stored(hourly.select(*_SITE, "hour", F.log1p("mean").alias("y"))), tolerance)
     return biases.select(*_SITE, "hours", F.exp("b").alias("bias_factor"))
 
 
-def _solve_city(city: tuple, levels: pd.DataFrame) -> pd.DataFrame:
-    location, names = pd.factorize(levels["location"])
-    hour, hours = pd.factorize(levels["hour"])
-    present = np.zeros((len(hours), len(names)))
-    present[hour, location] = 1
-    counts = present.sum(axis=0)
-    matrix = np.diag(counts + 1) - present.T @ (present / present.sum(axis=1, keepdims=True))
-    excess = levels["y"] - levels.groupby("hour")["y"].transform("mean")
-    b = np.linalg.solve(matrix, np.bincount(location, weights=excess))
-    return pd.DataFrame(
-        {**dict(zip(_CITY, city)), "location": names, "hours": counts.astype("int64"), "b": b}
-    )
-
-
 def _excess(rows: DataFrame, column: str) -> DataFrame:
     """Per location, its `hours` and the sum of `column` in excess of each hour's mean."""
     means = rows.groupBy(*_CITY, "hour").agg(F.avg(column).alias("hour_mean"))
@@ -73,7 +48,7 @@ def _excess(rows: DataFrame, column: str) -> DataFrame:
     )
 
 
-def _solve_iteratively(levels: DataFrame, tolerance: float) -> DataFrame:
+def _solve(levels: DataFrame, tolerance: float) -> DataFrame:
     """Conjugate gradients, scaled by `hours` + 1, with separate step sizes for each city.
 
     The matrix is diagonally dominant by 1 in every row, so no `b` is further from its solution
@@ -86,11 +61,10 @@ def _solve_iteratively(levels: DataFrame, tolerance: float) -> DataFrame:
         .withColumnRenamed("excess", "residual")
         .withColumns({"b": F.lit(0.0), "direction": residual / scale})
     )
-    for _ in range(_MAX_STEPS):
-        if state.where(F.abs(residual) > tolerance).isEmpty():
-            return state.select(*_SITE, "hours", "b")
+    solved = []
+    while True:
         spread = levels.drop("y").join(state.select(*_SITE, "direction"), _SITE)
-        probed = durable(
+        probed = stored(
             state.join(_excess(spread, "direction").drop("hours"), _SITE).withColumn(
                 "image", direction + F.col("excess")
             )
@@ -105,10 +79,14 @@ def _solve_iteratively(levels: DataFrame, tolerance: float) -> DataFrame:
             {"b": F.col("b") + step * direction, "residual": residual - step * image}
         )
         turns = moved.groupBy(*_CITY).agg(
-            F.zeroifnull(F.try_divide(size, F.max("size"))).alias("turn")
+            F.zeroifnull(F.try_divide(size, F.max("size"))).alias("turn"),
+            (F.max(F.abs(residual)) <= tolerance).alias("is_solved"),
         )
         turned = moved.join(turns, _CITY).withColumn(
             "direction", residual / scale + F.col("turn") * direction
         )
-        state = stored(turned.select(*state.columns))
-    raise RuntimeError(f"the bias fit did not converge in {_MAX_STEPS} steps")
+        reached = stored(turned.select(*state.columns, "is_solved"))
+        solved.append(reached.where("is_solved"))
+        state = reached.where("NOT is_solved").drop("is_solved")
+        if state.isEmpty():
+            return functools.reduce(DataFrame.union, solved)

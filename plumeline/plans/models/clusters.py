@@ -15,6 +15,7 @@ from plumeline.workspace import durable
 _HOURS = 24
 _CENTRE_BYTES = 16 * _HOURS
 _SEEDINGS = 10
+_UNLIMITED = 2**31 - 1
 
 
 def daily_profiles(measurements: DataFrame, units: DataFrame) -> DataFrame:
@@ -58,8 +59,8 @@ def _assign(profiles: DataFrame, k: int, seed: int) -> DataFrame:
         return profiles.withColumn("cluster", F.lit(0))
     vectors = profiles.withColumn("features", array_to_vector(F.col("profile")))
     for attempt in range(_SEEDINGS):
-        kmeans = KMeans(k=k, seed=seed + attempt, initSteps=2 + attempt, tol=1e-9, maxIter=100)
-        model = kmeans.setPredictionCol("cluster").fit(vectors)
+        kmeans = KMeans(k=k, seed=seed + attempt, initSteps=2 + attempt, tol=1e-9)
+        model = kmeans.setMaxIter(_UNLIMITED).setPredictionCol("cluster").fit(vectors)
         if all(model.summary.clusterSizes):
             return model.transform(vectors).drop("features")
     raise RuntimeError(f"k-means left one of {k} clusters empty in {_SEEDINGS} seedings")

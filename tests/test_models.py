@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from plumeline.operators.readings import POLLUTANTS
 from plumeline.operators.records import measured_at
+from plumeline.operators.regression import fit_median
 from plumeline.plans.models import apportionment, bias, clusters, forecasts, queries
 from plumeline.sources.tables import read_archive
 from plumeline.sql import with_shared_tables
@@ -106,8 +107,8 @@ def test_estimated_pm25_beats_the_median_without_seeing_later_pm25(spark, sample
     assert_same_rows(changed.drop("actual").toArrow(), estimates.drop_columns("actual"))
 
 
-@pytest.mark.parametrize("folder, task_cells", [("sample_dir", 10**6), ("awkward_dir", 0)])
-def test_biases_minimize_the_penalized_squares(spark, request, folder, task_cells):
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
+def test_biases_minimize_the_penalized_squares(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     statement = """
         SELECT country, city, location, hour_start, ln(1 + avg(concentration)) AS y
@@ -122,7 +123,7 @@ def test_biases_minimize_the_penalized_squares(spark, request, folder, task_cell
         for site, b in zip(sites.columns, solution):
             expected[*city, site] = (sites[site].sum(), pytest.approx(math.exp(b), rel=0.003))
 
-    fitted = bias.location_biases(*read_archive(spark, data_dir), task_cells).collect()
+    fitted = bias.location_biases(*read_archive(spark, data_dir)).collect()
     assert {row[:3]: row[3:] for row in fitted} == expected
 
 
@@ -193,3 +194,23 @@ def test_every_city_hour_is_split_into_shares(spark, request, folder):
         (x["country"], x["city"], x["hour_start"]): pytest.approx(float(x["polluted"]), abs=1e-6)
         for x in sql_rows(statement, data_dir)
     }
+
+
+def test_sources_converge_and_do_not_depend_on_the_order_of_the_hours(spark, sample_dir):
+    mix = apportionment.city_mix(*read_archive(spark, sample_dir))
+
+    def markers(rows, **settings):
+        sources = apportionment.apportion_sources(rows, **settings)
+        return set(sources.select("city", "source", "marker", "converged").distinct().collect())
+
+    forwards = markers(mix)
+    assert all(row.converged for row in forwards)
+    assert markers(mix.withColumn("hour", -F.col("hour"))) == forwards
+    assert not any(row.converged for row in markers(mix, max_sweeps=1))
+
+
+def test_a_median_fit_goes_on_until_it_has_shaken_off_the_spikes(spark):
+    rows = [(x / 10, 0.0 if x % 5 < 2 else 50 + x / 10) for x in range(100)]
+    training = frame(spark, "x double, y double", rows)
+    fitted = fit_median(training, F.col("y"), [F.col("x")])
+    assert training.where("x = 5").select(fitted).first()[0] == pytest.approx(55, abs=1.5)
