@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from plumeline.functions.times import DAY, moment, seconds_between, shifted, slot_number
 from plumeline.operators.joins import sized_for_join, split_off_large_groups
 from plumeline.operators.ordered import collapse_runs
-from plumeline.operators.quantiles import exact_quantiles, histogram
+from plumeline.operators.quantiles import exact_quantiles, histogram, order_statistics
 from plumeline.operators.readings import (
     SERIES,
     concentrations,
@@ -22,6 +22,8 @@ from plumeline.workspace import durable
 
 # Scales the median absolute deviation of normally distributed values to their standard deviation.
 _MAD_TO_SIGMA = 1.4826
+_CITY_DAY = ["country", "city", "parameter", "day"]
+_SENSOR = ["country", "city", "location", "parameter"]
 
 
 def reporting_outages(
@@ -94,41 +96,73 @@ def spike_outliers(
     )
 
 
-def sensor_drift(measurements: DataFrame, units: DataFrame, min_days: int = 4) -> DataFrame:
+def sensor_drift(
+    measurements: DataFrame,
+    units: DataFrame,
+    min_days: int = 4,
+    min_drift: float = 0.005,
+    min_t_score: float = 5.0,
+) -> DataFrame:
     """How fast each location's readings of a pollutant move away from the rest of its city.
 
     Weather moves all of a city's locations alike, so the trend is fitted to the gap between a
-    location's daily level and the mean level of the others. Levels are means of logarithms, which
-    spikes hardly move. `drift_per_day` is the relative change; `t_score` is its size in standard
-    errors, and null for a perfect fit.
+    location's daily level and the median of the others, which one bad sensor does not move. Levels
+    are means of logarithms. `drift_per_day` is the relative change; `t_score` is its size in
+    standard errors, and null for a perfect fit.
+
+    `drifting` tells whether both reach their minimum. Two locations cannot tell which of them
+    moves, so it rests on the days with three or more, and is null without `min_days` of those.
     """
-    city_day = ["country", "city", "parameter", "day"]
     levels = durable(
         concentrations(measurements, units, "country", "city")
         .where(in_a_city())
         .withColumn("day", slot_number("ts", DAY))
-        .groupBy(*city_day, "location")
+        .groupBy(*_CITY_DAY, "location")
         .agg(F.avg(F.log1p("concentration")).alias("level"))
     )
-    cities = levels.groupBy(*city_day).agg(
-        F.sum("level").alias("total"), (F.count("*") - 1).alias("others")
-    )
-    level = F.col("level")
-    gap = level - (F.col("total") - level) / F.col("others")
-    slope, explained = F.regr_slope(gap, "day"), F.regr_r2(gap, "day")
-    t_score = F.signum(slope) * F.sqrt(F.try_divide((F.count("*") - 2) * explained, 1 - explained))
+    drift, t_score = _trend(F.col("gap"))
+    outvoted = F.when(F.col("rows_total") >= 3, F.col("gap"))
+    own_drift, own_t_score = _trend(outvoted)
+    is_clear = own_t_score.isNull() | (F.abs(own_t_score) >= min_t_score)
+    drifting = F.when(F.count(outvoted) >= min_days, is_clear & (F.abs(own_drift) >= min_drift))
     return (
-        levels.join(cities.where(F.col("others") > 0), city_day)
-        .groupBy("country", "city", "location", "parameter")
+        _gaps_to_the_others(_without_lasting_bias(levels))
+        .groupBy(*_SENSOR)
         .agg(
             F.count("*").alias("days"),
-            F.expm1(slope).alias("drift_per_day"),
-            F.when(explained < 1 - 1e-9, t_score).alias("t_score"),
+            drift.alias("drift_per_day"),
+            t_score.alias("t_score"),
+            drifting.alias("drifting"),
         )
         .where(F.col("days") >= min_days)
     )
 
 
+def _without_lasting_bias(levels: DataFrame) -> DataFrame:
+    """Bring healthy locations to one level, so that a sensor that passes them moves no median."""
+    cities = levels.groupBy(*_CITY_DAY).agg(F.avg("level").alias("city_level"))
+    bias = F.avg(F.col("level") - F.col("city_level")).over(Window.partitionBy(*_SENSOR))
+    return durable(levels.join(cities, _CITY_DAY).withColumn("level", F.col("level") - bias))
+
+
+def _gaps_to_the_others(levels: DataFrame) -> DataFrame:
+    """Add `gap`, the distance from the middle value of the others, or from their middle two."""
+    level, count = F.col("level"), F.col("rows_total")
+    ranks = {f"middle_{step}": F.floor(count / 2) - 1 + step for step in range(3)}
+    middles = order_statistics(histogram(levels, _CITY_DAY, level), _CITY_DAY, ranks)
+    first, second, third = map(F.col, ranks)
+    lower = F.when(level > first, first).otherwise(second)
+    upper = F.when(count % 2 == 0, lower).when(level > second, second).otherwise(third)
+    gap = level - F.least(F.greatest(level, lower), upper)
+    return levels.join(middles.where(count > 1), _CITY_DAY).withColumn("gap", gap)
+
+
+def _trend(gap: Column) -> tuple[Column, Column]:
+    slope, explained = F.regr_slope(gap, "day"), F.regr_r2(gap, "day")
+    t_score = F.signum(slope) * F.sqrt(F.try_divide((F.count(gap) - 2) * explained, 1 - explained))
+    return F.expm1(slope), F.when((explained < 1 - 1e-9) & (F.stddev_pop(gap) > 1e-9), t_score)
+
+
 def _from_median() -> Column:
     return F.col("value") - F.col("series_median")
 

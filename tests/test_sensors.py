@@ -40,15 +40,16 @@ def test_an_outage_is_longer_than_three_hours_and_may_still_last(spark):
     ]
 
 
-def test_drift_is_told_from_weather(spark, units):
-    dice = random.Random(0)
+def test_only_the_drifting_sensor_is_flagged_and_two_locations_are_undecided(spark, units):
+    dice, sizes = random.Random(0), (2, 3, 4, 5, 30)
     rows = []
     for day in range(20):
         weather = dice.uniform(50, 200) * 1.05**day
-        for site in range(30):
-            value = weather * dice.gauss(1, 0.02) * (1.03**day if site == 0 else 1)
-            rows.append(record(24 * day, location=str(site), value=value))
+        for size, site in ((size, site) for size in sizes for site in range(size)):
+            value = weather * dice.gauss(1, 0.02) * (1.05**day if site == 0 else 1 + site % 5 / 4)
+            rows.append(record(24 * day, city=str(size), location=f"{size}/{site}", value=value))
     drifts = faults.sensor_drift(frame(spark, "measurements", archived(rows)), units).collect()
-    assert {row.location: row.drift_per_day for row in drifts if abs(row.t_score) > 8} == {
-        "0": pytest.approx(0.03, abs=0.003)
+    assert {row.location: row.drift_per_day for row in drifts if row.drifting} == {
+        f"{size}/0": pytest.approx(0.05, abs=0.004) for size in sizes[1:]
     }
+    assert {row.location for row in drifts if row.drifting is None} == {"2/0", "2/1"}
