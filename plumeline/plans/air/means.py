@@ -40,7 +40,7 @@ def hourly_grid(measurements: DataFrame, max_bridged_hours: int = 3) -> DataFram
     """Every series with one row per hour from its first to its last.
 
     `origin` tells whether the value was `observed`, `interpolated` across a short gap, or is
-    `missing` in a longer one.
+    `missing` in a longer one. One wrong date can open a gap of centuries, which all tasks share.
     """
     in_order = Window.partitionBy(*SERIES).orderBy("hour")
     step, span, mean = F.col("step"), F.col("span"), F.col("mean")
@@ -53,7 +53,7 @@ def hourly_grid(measurements: DataFrame, max_bridged_hours: int = 3) -> DataFram
     bridged = span - 1 <= max_bridged_hours
     value = F.when(step == 0, mean).when(bridged, mean + F.col("rise") * step / span)
     origin = F.when(step == 0, "observed").when(bridged, "interpolated").otherwise("missing")
-    return explode_range(observed, "step", F.lit(0), span - 1).select(
+    return explode_range(observed, "step", F.lit(0), span - 1, spread=True).select(
         *SERIES,
         hour_start(F.col("hour") + step).alias("hour_start"),
         value.alias("value"),

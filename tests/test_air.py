@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from plumeline.plans.air import limits, means, trends
 from tests.samples import BANDS, archived, frame, record
@@ -35,6 +36,13 @@ def test_gaps_of_three_hours_are_bridged_and_longer_ones_marked(archive):
     assert "".join(row.origin[0] for row in grid) == "oiiiommmmo"
 
 
+def test_a_gap_of_centuries_is_shared_by_all_tasks(archive):
+    grid = means.hourly_grid(archive([record(-3_000_000), record(0)]))
+    sizes = [row["count"] for row in grid.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 3_000_001
+    assert max(sizes) < 0.35 * sum(sizes)
+
+
 def test_ozone_windows_reach_past_midnight_and_past_the_last_reading(archive, units):
     rows = [record(hour, parameter="o3", unit="ppb", value=float(hour)) for hour in range(18, 24)]
     assert sorted(limits.ozone_daily_max_8h(archive(rows), units).collect()) == [
