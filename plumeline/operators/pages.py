@@ -20,6 +20,9 @@ RAW = "raw"
 
 DEFAULT_PAGE_LIMIT = 10_000
 PAGE_KEY = ("run_id", "page")
+# Pages are numbered by 32-bit integers. A total that needs more comes from a broken feed.
+MAX_PAGES = 2**31 - 1
+TOO_MANY_PAGES = "too_many_pages"
 
 _ENVELOPE = "struct<meta:map<string,string>,results:array<string>>"
 
@@ -35,8 +38,12 @@ def page_count(found: Column) -> Column:
 
 
 def number_pages(runs: DataFrame) -> DataFrame:
-    """Repeat each run for every `page` from 1 to its `n_pages`."""
-    pages = explode_range(runs, "page", F.lit(1), F.col("n_pages"), spread=True)
+    """Repeat each run for every `page` from 1 to its `n_pages`.
+
+    A run without pages, or with more than can be numbered, has just the first, to be reported by.
+    """
+    last = F.when(F.col("n_pages").between(1, MAX_PAGES), F.col("n_pages")).otherwise(1)
+    pages = explode_range(runs, "page", F.lit(1), last, spread=True)
     return pages.withColumn("page", F.col("page").cast("int"))
 
 
@@ -115,15 +122,65 @@ def page_unnest(envelopes: DataFrame, keep_empty: bool = False) -> DataFrame:
     return envelopes.select(*kept, explode(results).alias("pos", "record"))
 
 
+def opened_pages(log: DataFrame) -> DataFrame:
+    """Each page's final `attempt` and `status`, with `found`, `results` and `fetched` if 2xx."""
+    return envelope_decode(final_pages(_without_error_bodies(log))).drop("meta")
+
+
 def page_summaries(log: DataFrame) -> DataFrame:
-    """One narrow row per page: `attempt`, `status`, `found` and `fetched` of its final answer.
+    """`opened_pages` without `results`.
 
     Bodies are reduced to two numbers where they are read, so none is ever shuffled.
     """
-    answers = log.select(
-        *PAGE_KEY, "attempt", "status", F.when(is_accepted(), F.col("body")).alias("body")
+    return final_pages(envelope_decode(_without_error_bodies(log)).drop("meta", "results"))
+
+
+def is_good() -> Column:
+    """Whether an opened page has a status that its run accepts, and a results array."""
+    return is_accepted(is_raw_run()) & F.col("fetched").isNotNull()
+
+
+def page_fault() -> Column:
+    """Why a run cannot use the summary of a page, or null if it can."""
+    return (
+        F.when(F.col("attempt").isNull(), "never_fetched")
+        .when(F.col("status").isNull(), "no_response")
+        .when(~is_accepted(is_raw_run()), "bad_status")
+        .when(F.col("fetched").isNull(), "bad_body")
+        .when((F.col("page") == 1) & F.col("found").isNull(), "no_total")
+    )
+
+
+def size_runs(runs: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Add `found` and `n_pages` from each run's first page, or the `failure` of that page."""
+    sized = page_fault().isNull()
+    return (
+        runs.drop("found")
+        .join(summaries.where(F.col("page") == 1), "run_id", "left")
+        .select(
+            *runs.drop("found").columns,
+            page_fault().alias("failure"),
+            F.when(sized, F.col("found")).alias("found"),
+            F.when(sized, page_count(F.col("found"))).otherwise(0).alias("n_pages"),
+        )
+    )
+
+
+def fail_unlistable(sized_runs: DataFrame) -> DataFrame:
+    """Let the runs fail that advertise more pages than can be numbered."""
+    too_many = F.col("n_pages") > MAX_PAGES
+    return sized_runs.withColumns(
+        {
+            "failure": F.when(too_many, TOO_MANY_PAGES).otherwise(F.col("failure")),
+            "n_pages": F.when(too_many, 0).otherwise(F.col("n_pages")),
+        }
     )
-    return final_pages(envelope_decode(answers).drop("meta", "results"))
+
+
+def failed_runs(sized_runs: DataFrame) -> DataFrame:
+    """The runs whose first page failed, with the reason."""
+    failed = sized_runs.where(F.col("failure").isNotNull())
+    return failed.select("run_id", "endpoint", "as_of", "failure")
 
 
 def fetch_counts(log: DataFrame) -> DataFrame:
@@ -132,6 +189,11 @@ def fetch_counts(log: DataFrame) -> DataFrame:
     return answered.select(*PAGE_KEY, "found", "fetched")
 
 
+def _without_error_bodies(log: DataFrame) -> DataFrame:
+    body = F.when(is_accepted(), F.col("body")).alias("body")
+    return log.select(*PAGE_KEY, "attempt", "status", body)
+
+
 def _date_from(lookback: timedelta) -> Column:
     return utc_text(window_cutoff(F.col("as_of"), lookback))
 

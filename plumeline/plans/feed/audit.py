@@ -12,10 +12,10 @@ from plumeline.functions.times import HOUR
 from plumeline.operators import pages
 from plumeline.operators.frames import with_once
 from plumeline.operators.joins import as_lookup
-from plumeline.operators.pages import PAGE_KEY, RAW, TYPED
+from plumeline.operators.pages import PAGE_KEY, RAW, TYPED, page_fault
 from plumeline.operators.readings import READING, deliveries, is_reading, with_instant
 from plumeline.operators.records import parse_records
-from plumeline.plans.feed.ingest import OUTCOMES, RunPlan, page_fault, record_outcome
+from plumeline.plans.feed.ingest import OUTCOMES, RunPlan, record_outcome
 from plumeline.workspace import durable
 
 _FEED = ("endpoint", "profile")
@@ -46,7 +46,8 @@ def run_reconciliation(runs: DataFrame, log: DataFrame, lookback: timedelta = HO
 def page_refetch_plan(runs: DataFrame, log: DataFrame) -> DataFrame:
     """The pages that a run needs but has no usable answer for, with the reason.
 
-    A run whose first page failed is sized by the total advertised when it was planned.
+    A run whose first page failed is sized by the total advertised when it was planned. One that
+    has more pages than can be numbered is reported by its first, as `too_many_pages`.
     """
     summaries = durable(pages.page_summaries(log))
     found = F.coalesce(F.when(page_fault().isNull(), F.col("found")), F.col("planned"))
@@ -55,12 +56,13 @@ def page_refetch_plan(runs: DataFrame, log: DataFrame) -> DataFrame:
         .join(summaries.where(F.col("page") == 1), "run_id", "left")
         .select("run_id", "profile", pages.page_count(found).alias("n_pages"))
     )
+    too_many = F.when(F.col("n_pages") > pages.MAX_PAGES, pages.TOO_MANY_PAGES)
     return (
         pages.number_pages(sized)
         .join(summaries, list(PAGE_KEY), "left")
         .select(
             *PAGE_KEY,
-            page_fault().alias("reason"),
+            F.coalesce(page_fault(), too_many).alias("reason"),
             F.col("status").alias("last_status"),
             (F.coalesce("attempt", F.lit(0)) + 1).alias("next_attempt"),
         )

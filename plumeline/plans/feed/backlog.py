@@ -24,7 +24,7 @@ from plumeline.operators.readings import SERIES, with_instant
 from plumeline.plans.feed.ingest import RunPlan, judged_records, to_messages
 from plumeline.sources.topics import Topic
 from plumeline.sources.versioned import VersionedTable
-from plumeline.workspace import durable
+from plumeline.workspace import durable, scratch_scope
 
 STARTED, FINISHED, FAILED = "started", "finished", "failed"
 
@@ -71,7 +71,8 @@ class Backlog:
         bounds = _load_bounds(self.pending(runs), runs_per_load)[:max_loads]
         self.topic.create()
         for bound in bounds:
-            self._load(self.pending(runs).where(F.unix_micros("as_of") <= bound), log)
+            with scratch_scope(self.topic.spark):
+                self._load(self.pending(runs).where(F.unix_micros("as_of") <= bound), log)
         return len(bounds)
 
     def _load(self, runs: DataFrame, log: DataFrame) -> None:

@@ -8,9 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumeline.functions.times import HOUR
-from plumeline.operators.pages import PAGE_KEY, number_pages, page_url
+from plumeline.operators.pages import (
+    PAGE_KEY,
+    number_pages,
+    page_summaries,
+    page_url,
+    size_runs,
+)
 from plumeline.plans.feed.audit import page_refetch_plan
-from plumeline.plans.feed.ingest import size_runs
 from plumeline.sources.web import Fetcher
 
 
@@ -18,7 +23,7 @@ def fetch_runs(runs: DataFrame, fetcher: Fetcher, lookback: timedelta = HOUR) ->
     """The page log of the runs: all their first pages, and then all the pages those call for."""
     one = F.lit(1)
     first_pages = _fetch(runs.withColumns({"page": one, "attempt": one}), fetcher, lookback)
-    longer_runs = size_runs(runs, first_pages).where(F.col("n_pages") > 1)
+    longer_runs = size_runs(runs, page_summaries(first_pages)).where(F.col("n_pages") > 1)
     later = number_pages(longer_runs).where(F.col("page") > 1).withColumn("attempt", one)
     return first_pages.unionByName(_fetch(later, fetcher, lookback))
 

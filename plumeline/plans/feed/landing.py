@@ -6,25 +6,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumeline.operators import pages
+from plumeline.operators.frames import last_per_key
 from plumeline.operators.pages import PAGE_KEY
 from plumeline.operators.records import parse_records
-from plumeline.plans.feed.ingest import RunPlan
 from plumeline.schemas import ORIGIN
+from plumeline.sources.feed import replay
 from plumeline.sources.versioned import VersionedTable
 
 
-def scan_recorded_runs(runs: DataFrame, log: DataFrame) -> DataFrame:
+def scan_recorded_runs(runs: DataFrame, log: DataFrame, failures: VersionedTable) -> DataFrame:
     """Every page that the runs' first pages call for, with its attempts and its final answer.
 
-    This is `RecordedFeed.scan` for all runs at once. Failed and missing pages are listed too.
-    Runs whose first page fails have no pages; `RunPlan` reports them.
+    Failed and missing pages are listed too. A run whose first page fails, or advertises more pages
+    than can be numbered, has none, and is appended to `failures` with the reason.
     """
-    plan = RunPlan(runs, log)
-    attempts = log.groupBy(*PAGE_KEY).agg(F.count_distinct("attempt").cast("int").alias("attempts"))
-    answers = pages.final_pages(log.select(*PAGE_KEY, "attempt", "status", "body"))
+    scanned = replay(runs, log.drop("fetched_at"))
+    sized = pages.fail_unlistable(scanned.runs)
+    failures.append(pages.failed_runs(sized))
+    attempts = F.size(F.collect_set("attempt")).alias("attempts")
+    answers = last_per_key(scanned.log, PAGE_KEY, ["attempt"], attempts)
     return (
-        pages.number_pages(plan.runs.where(F.col("n_pages") > 0).select("run_id", "n_pages"))
-        .join(attempts, list(PAGE_KEY), "left")
+        pages.number_pages(sized.where(F.col("n_pages") > 0).select("run_id", "n_pages"))
         # The hint keeps bodies, which compress to little on disk, from ever being broadcast.
         .join(answers.hint("merge"), list(PAGE_KEY), "left")
         .fillna(0, "attempts")

@@ -13,7 +13,7 @@ from plumeline.operators.readings import SERIES
 from plumeline.operators.records import measured_at, parse_records, spread_maps
 from plumeline.plans.feed import audit, landing
 from plumeline.plans.feed.backlog import Backlog
-from plumeline.plans.feed.ingest import ingest_runs
+from plumeline.plans.feed.ingest import IngestReport, ingest_runs
 from plumeline.schemas import ORIGIN
 from plumeline.sources.tables import read_recording, read_table
 from plumeline.sources.topics import FolderTopic
@@ -30,7 +30,8 @@ def page_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_page_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pages of all runs that their first page could size, failed pages included."""
-    return landing.scan_recorded_runs(*read_recording(spark, data_dir))
+    failures = VersionedTable(spark, scratch_folder(spark, "failed-runs"))
+    return landing.scan_recorded_runs(*read_recording(spark, data_dir), failures)
 
 
 def page_status_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,16 +71,13 @@ def raw_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_typed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all typed runs, and decode the topic that results."""
-    topic = FolderTopic(spark, scratch_folder(spark, "typed-topic"))
-    ingest_runs(*read_recording(spark, data_dir), topic, TYPED)
+    topic, _ = _load(spark, data_dir, TYPED)
     return spread_maps(messages.decode_messages(topic.read()))
 
 
 def ingest_raw_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all raw runs, and list the topic's messages with the keys that they carry."""
-    folder = scratch_folder(spark, "raw-ingest")
-    topic = FolderTopic(spark, f"{folder}/topic")
-    ingest_runs(*read_recording(spark, data_dir), topic, RAW).save(f"{folder}/report")
+    topic, _ = _load(spark, data_dir, RAW)
     texts = messages.payload_to_text(topic.read(), "message")
     keys = F.array_join(F.sort_array(F.array_distinct(F.json_object_keys("message"))), ",")
     return spread_maps(parse_records(texts, "message", _IDENTITY)).select(
@@ -88,14 +86,23 @@ def ingest_raw_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish every run to the topic of its profile, and count each run's messages there."""
-    counts = []
+    """Publish every run to the topic of its profile, and give its messages there or its failure."""
+    runs, accounts = read_table(spark, data_dir, "ingest_runs"), []
+    for profile in (TYPED, RAW):
+        topic, report = _load(spark, data_dir, profile)
+        counts = topic.read().groupBy("origin.run_id").agg(F.count("*").alias("published"))
+        own = runs.where(F.col("profile") == profile).select("run_id", "profile")
+        failures = report.failures.select("run_id", "failure")
+        accounts.append(own.join(counts, "run_id", "left").join(failures, "run_id", "left"))
+    return DataFrame.unionByName(*accounts).fillna(0, "published")
+
+
+def ingest_page_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every run to the topic of its profile, and list the loaded and skipped pages."""
+    page_log = VersionedTable(spark, scratch_folder(spark, "page-log"))
     for profile in (TYPED, RAW):
-        topic = FolderTopic(spark, scratch_folder(spark, f"{profile}-topic"))
-        ingest_runs(*read_recording(spark, data_dir), topic, profile)
-        by_run = topic.read().groupBy("origin.run_id", F.lit(profile).alias("profile"))
-        counts.append(by_run.agg(F.count("*").alias("published")))
-    return DataFrame.unionByName(*counts)
+        _load(spark, data_dir, profile, page_log)
+    return page_log.read()
 
 
 def ingest_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,5 +158,15 @@ def feed_health_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.feed_health_hourly(*read_recording(spark, data_dir))
 
 
+def _load(
+    spark: SparkSession, data_dir: str, profile: str, page_log: VersionedTable | None = None
+) -> tuple[FolderTopic, IngestReport]:
+    """Publish the runs of a profile to a new topic, and store the report beside it."""
+    folder = scratch_folder(spark, f"{profile}-ingest")
+    topic = FolderTopic(spark, f"{folder}/topic")
+    outputs = {"report_dir": f"{folder}/report", "page_log": page_log}
+    return topic, ingest_runs(*read_recording(spark, data_dir), topic, profile, **outputs)
+
+
 def _half_the_raw_runs(runs: DataFrame) -> int:
     return runs.where(pages.is_raw_run()).count() // 2 + 1

@@ -11,14 +11,21 @@ import re
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from plumeline.functions.times import HOUR, moment, window_cutoff, zoned
-from plumeline.operators.pages import DEFAULT_PAGE_LIMIT, TYPED, page_limit
+from plumeline.operators.pages import (
+    DEFAULT_PAGE_LIMIT,
+    PAGE_KEY,
+    TYPED,
+    page_limit,
+    page_summaries,
+    size_runs,
+)
 from plumeline.sources.web import Answer, Fetcher, Get, http_get
 from plumeline.workspace import durable, ship_package
 
@@ -98,6 +105,22 @@ class LiveFeed:
         return durable(log)
 
 
+class Replay(NamedTuple):
+    """Recorded runs as their first pages size them, and the answers that live scans would get."""
+
+    runs: DataFrame
+    log: DataFrame
+
+
+def replay(runs: DataFrame, log: DataFrame) -> Replay:
+    """Scan any number of runs from a page log, in place of their endpoints."""
+    sized = durable(size_runs(runs, page_summaries(log.where(F.col("page") == 1))))
+    logged = log.select(*PAGE_KEY).join(sized.select("run_id", "n_pages"), "run_id")
+    asked = logged.where(F.col("page").between(1, F.greatest("n_pages", F.lit(1))))
+    # Bodies are shuffled by page, which spreads a large run and serves later steps by page too.
+    return Replay(sized, log.join(asked.hint("merge"), list(PAGE_KEY), "left_semi"))
+
+
 @dataclass(frozen=True)
 class RecordedFeed:
     """Stands in for a live endpoint with the runs and the page log recorded from it."""
@@ -118,7 +141,8 @@ class RecordedFeed:
             & ((F.col("profile") == TYPED) == has_geo)
         )
         run_id = asked_the_same.agg(F.max("run_id")).first()[0]
-        return self.log.where(F.col("run_id") == run_id).drop("run_id")
+        is_own = F.col("run_id") == run_id
+        return replay(self.runs.where(is_own), self.log.where(is_own)).log.drop("run_id")
 
 
 @dataclass

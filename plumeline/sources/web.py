@@ -19,7 +19,6 @@ from pyspark.sql.types import StructType
 
 from plumeline.schemas import TABLE_SCHEMAS
 from plumeline.session import shuffle_partitions
-from plumeline.workspace import ship_package
 from plumeline.workspace import ship_package, stored
 
 Get = Callable[[str, float], tuple[int | None, str | None]]

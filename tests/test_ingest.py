@@ -18,6 +18,7 @@ from plumeline.plans.feed import queries
 from plumeline.plans.feed.audit import page_refetch_plan
 from plumeline.plans.feed.fetch import fetch_runs, refetch_pages
 from plumeline.plans.feed.ingest import FirstPageError, ingest_run, ingest_runs
+from plumeline.plans.feed.landing import scan_recorded_runs
 from plumeline.schemas import MESSAGE_KEYS
 from plumeline.sources.feed import LiveFeed, PagedFeedSource, RecordedFeed
 from plumeline.sources.tables import read_recording
@@ -168,6 +169,25 @@ def test_absurd_totals_do_not_stop_a_load(spark, tmp_path):
     assert (report.publishable, report.skipped_pages) == (2, 2**64 - 4)
 
 
+def test_a_run_with_too_many_pages_to_list_is_reported_and_harms_no_other(spark, tmp_path):
+    runs = frame(spark, "ingest_runs", [(i, ENDPOINT, "typed", START, 1, None) for i in range(2)])
+    bodies = [page_body([record()], found) for found in (2**63 - 1, 2)]
+    log = frame(spark, "feed_pages", [(i, 1, 1, START, 200, x) for i, x in enumerate(bodies)])
+    failures, page_log = (VersionedTable(spark, str(tmp_path / name)) for name in "ab")
+
+    scanned = scan_recorded_runs(runs, log, failures).select("run_id", "page")
+    assert sorted(scanned.collect()) == [(1, 1), (1, 2)]
+    assert failures.read().select("run_id", "failure").collect() == [(0, "too_many_pages")]
+    again = page_refetch_plan(runs, log).select("run_id", "page", "reason")
+    assert sorted(again.collect()) == [(0, 1, "too_many_pages"), (1, 2, "never_fetched")]
+    ingest_runs(runs, log, FolderTopic(spark, str(tmp_path / "topic")), page_log=page_log)
+    assert sorted(page_log.read().drop("url").collect()) == [
+        (0, 1, 200, 2**63 - 1, 1, "run_failed"),
+        (1, 1, 200, 2, 1, "loaded"),
+        (1, 2, None, None, None, "skipped"),
+    ]
+
+
 def test_a_load_fails_if_the_topic_cannot_be_written(spark, awkward_dir, tmp_path):
     (tmp_path / "file").touch()
     topic = FolderTopic(spark, str(tmp_path / "file" / "topic"))

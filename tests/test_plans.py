@@ -7,7 +7,7 @@ import re
 import pytest
 
 from plumeline.catalog import QUERIES
-from plumeline.operators import joins
+from plumeline.operators import pages
 from plumeline.plans.feed.ingest import RunPlan
 from plumeline.sources.tables import read_recording
 
@@ -51,10 +51,15 @@ def test_page_counts_shuffle_no_bodies(plan_of):
     assert "body" not in shuffled
 
 
-@pytest.mark.parametrize("budget", [0, 10**6])
-def test_ingest_shuffles_bodies_once(spark, sample_dir, capsys, monkeypatch, budget):
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", budget)
-    RunPlan(*read_recording(spark, sample_dir)).good_pages().explain("formatted")
+def test_a_load_takes_counts_and_records_from_pages_already_open(spark, sample_dir, capsys):
+    plan = RunPlan(*read_recording(spark, sample_dir))
+    for result in (plan.good_pages(), plan.page_counts(), plan.page_log()):
+        result.explain("formatted")
+        assert not re.search("from_json|feed_pages", capsys.readouterr().out)
+
+
+def test_opening_pages_shuffles_bodies_once(spark, sample_dir, capsys):
+    pages.opened_pages(read_recording(spark, sample_dir)[1]).explain("formatted")
     exchanges = re.findall(r"\) Exchange\nInput(.*)\nArguments(.*)", capsys.readouterr().out)
     # While attempts are being reduced, the body travels inside the buffer of their maximum.
     (keys,) = [keys for columns, keys in exchanges if re.search("body#|max#", columns)]
