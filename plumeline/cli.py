@@ -14,6 +14,7 @@ from plumeline.session import job_session
 from plumeline.sources.feed import LiveFeed, RecordedFeed
 from plumeline.sources.tables import read_recording
 from plumeline.sources.topics import open_topic
+from plumeline.sources.versioned import VersionedTable
 from plumeline.streaming.decode import decode_loose, decode_typed
 from plumeline.streaming.runner import StreamSettings, wait_for
 from plumeline.workspace import scratch_scope
@@ -46,6 +47,8 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--lookback-minutes", type=float, default=60)
     ingest.add_argument("--limit", type=int, default=DEFAULT_PAGE_LIMIT, help="records per page")
     ingest.add_argument("--recording", help="data folder to replay instead of asking the feed")
+    ingest.add_argument("--report", help="folder in which to keep failed runs and page counts")
+    ingest.add_argument("--page-log", help="table to append each page's URL and outcome to")
 
     decode = add("decode", _decode)
     decode.add_argument("topic", help=_TOPIC_HELP)
@@ -60,6 +63,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("data_dir", help="folder with the input tables")
     run.add_argument("--output", help="new Parquet folder; default: print the first rows")
 
+    add("superseded", _superseded).add_argument("table", help="folder of a versioned table")
     add("list", _list)
     return parser
 
@@ -73,7 +77,10 @@ def _ingest(options: argparse.Namespace) -> None:
     else:
         feed = LiveFeed(spark, options.endpoint)
     topic = open_topic(spark, options.topic)
-    ingest_run(feed, topic, options.as_of, lookback, options.profile, options.limit)
+    page_log = VersionedTable(spark, options.page_log) if options.page_log else None
+    asked = options.as_of, lookback, options.profile, options.limit
+    with scratch_scope(spark):
+        ingest_run(feed, topic, *asked, report_dir=options.report, page_log=page_log)
 
 
 def _decode(options: argparse.Namespace) -> None:
@@ -96,6 +103,12 @@ def _run(options: argparse.Namespace) -> None:
             result.show(truncate=40)
 
 
+def _superseded(options: argparse.Namespace) -> None:
+    """Print the folders that a table no longer reads. Run it while no job writes to the table."""
+    for folder in VersionedTable(job_session(), options.table).superseded_folders():
+        print(folder)
+
+
 def _list(_: argparse.Namespace) -> None:
     """List the ready-made queries."""
     for name, query in QUERIES.items():

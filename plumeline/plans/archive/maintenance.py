@@ -34,12 +34,13 @@ def daily_table(spark: SparkSession, path: str) -> VersionedTable:
 def compact(measurements: DataFrame, table: VersionedTable) -> None:
     """Replace `table` by the last row of each reading, with the number of its `copies`.
 
-    Rows that name no reading cannot be compared, and are all kept.
+    Rows that name no reading cannot be compared, and are all kept. A rerun stores only the days
+    that have changed.
     """
     on_its_own = F.when(~is_reading(), F.col("row_id"))
     rows = with_instant(measurements).withColumn("on_its_own", on_its_own)
     last = last_per_key(rows, [*READING, "on_its_own"], ARRIVAL, F.count("*").alias("copies"))
-    table.replace(last.select(*measurements.columns, "ts", "copies", utc_day("ts").alias(DAY)))
+    table.refresh(last.select(*measurements.columns, "ts", "copies", utc_day("ts").alias(DAY)))
 
 
 def store_current_readings(measurements: DataFrame, table: VersionedTable) -> None:

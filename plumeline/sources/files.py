@@ -47,6 +47,11 @@ class SharedPath:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(path))
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files under this folder."""
+        system, path = self._resolve()
+        return system.getContentSummary(path).getLength()
+
     def read_text(self) -> str:
         """The content of this small file."""
         system, path = self._resolve()

@@ -7,7 +7,6 @@ and `value`, and optionally `origin`: the run, page and position that a record c
 from __future__ import annotations
 
 import hashlib
-import time
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
@@ -19,7 +18,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from plumeline.functions.times import moment, zoned
-from plumeline.operators.joins import as_lookup
+from plumeline.operators.joins import as_lookup, sized_for_join
 from plumeline.schemas import MESSAGE_SCHEMA, ORIGIN_TYPE
 from plumeline.sources.files import SharedPath
 from plumeline.sources.versioned import VersionedTable
@@ -54,6 +53,9 @@ class Topic(Protocol):
     def subscribe(self, checkpoint: str, starting_offsets: StartingOffsets = "latest") -> DataFrame:
         """The messages as a stream. The start applies only while `checkpoint` is new."""
 
+    def look_ahead(self, checkpoint: str) -> DataFrame | None:
+        """All present messages of a subscription, or None if its batches follow the offsets."""
+
     def publish(self, messages: DataFrame) -> None:
         """Append a batch of messages, and raise if any cannot be sent."""
 
@@ -87,36 +89,32 @@ class FolderTopic:
         reader = self.spark.readStream.schema(_TOPIC_SCHEMA)
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
-        messages = reader.parquet(self._stream_path())
-        name = hashlib.sha256(self.path.encode()).hexdigest()[:16]
-        joining = SharedPath(self.spark, checkpoint) / f"joined-{name}"
+        joining = self._joining(checkpoint)
         if not (joining / "time").exists():
             self._record_joining(joining, starting_offsets)
-        joined_at = (joining / "time").read_text()
-        if joined_at == "earliest":
-            return messages
-        # A partition without an end was empty at joining. Without offsets, the clock decides.
-        follows = F.coalesce(
-            F.col("msg_offset") > F.col("end_offset"),
-            F.col("msg_offset").isNotNull()
-            | (F.col("sent_at") >= moment(datetime.fromisoformat(joined_at))),
-        )
-        ends = as_lookup(VersionedTable(self.spark, str(joining / "ends")).read())
-        return messages.join(ends, "partition_id", "left").where(follows).drop("end_offset")
+        return self._after(joining, reader.parquet(self._stream_path()))
+
+    def look_ahead(self, checkpoint: str) -> DataFrame:
+        """All present messages of a subscription. Its batches take their files in any order."""
+        return self._after(self._joining(checkpoint), self.read())
 
     def publish(self, messages: DataFrame) -> None:
         """Append a batch of messages, and raise if any cannot be written.
 
         Messages keep a position that they bring. Otherwise each writing task is a partition, and
-        its offsets count up from the clock in nanoseconds, which puts them above all earlier ones.
+        its offsets go on from the last one that the partition has.
         """
-        if (SharedPath(self.spark, self.path) / _STREAM_LOG).exists():
+        folder = SharedPath(self.spark, self.path)
+        if (folder / _STREAM_LOG).exists():
             raise ValueError(f"a stream feeds {self.path}; its readers would not see a batch")
-        row_number = F.monotonically_increasing_id().bitwiseAND(_ROW_NUMBER_MASK)
         if "msg_offset" not in messages.columns:
-            messages = messages.withColumns(
-                {"partition_id": F.spark_partition_id(), "msg_offset": row_number + time.time_ns()}
-            )
+            row_number = F.monotonically_increasing_id().bitwiseAND(_ROW_NUMBER_MASK)
+            position = {"partition_id": F.spark_partition_id(), "msg_offset": row_number}
+            messages = messages.withColumns(position)
+            if folder.exists():
+                placed = messages.join(sized_for_join(_ends(self.read())), "partition_id", "left")
+                offset = F.col("msg_offset") + F.zeroifnull(F.col("end_offset") + 1)
+                messages = placed.withColumn("msg_offset", offset)
         _as_stored(messages).write.mode("append").parquet(self.path)
 
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
@@ -133,6 +131,23 @@ class FolderTopic:
         parent, slash, name = self.path.rpartition("/")
         return f"{parent}{slash}{{{name}}}"
 
+    def _joining(self, checkpoint: str) -> SharedPath:
+        name = hashlib.sha256(self.path.encode()).hexdigest()[:16]
+        return SharedPath(self.spark, checkpoint) / f"joined-{name}"
+
+    def _after(self, joining: SharedPath, messages: DataFrame) -> DataFrame:
+        joined_at = (joining / "time").read_text()
+        if joined_at == "earliest":
+            return messages
+        # A partition without an end was empty at joining. Without offsets, the clock decides.
+        follows = F.coalesce(
+            F.col("msg_offset") > F.col("end_offset"),
+            F.col("msg_offset").isNotNull()
+            | (F.col("sent_at") >= moment(datetime.fromisoformat(joined_at))),
+        )
+        ends = as_lookup(VersionedTable(self.spark, str(joining / "ends")).read())
+        return messages.join(ends, "partition_id", "left").where(follows).drop("end_offset")
+
     def _record_joining(self, joining: SharedPath, starting_offsets: StartingOffsets) -> None:
         """Store where each partition ended, so that a restart does not join at a later end."""
         if starting_offsets == "earliest":
@@ -143,8 +158,7 @@ class FolderTopic:
         else:
             joined_at = _joining_time(starting_offsets)
             present = self.read().where(F.col("sent_at") < moment(joined_at))
-        ends = present.groupBy("partition_id").agg(F.max("msg_offset").alias("end_offset"))
-        VersionedTable(self.spark, str(joining / "ends")).replace(ends)
+        VersionedTable(self.spark, str(joining / "ends")).replace(_ends(present))
         (joining / "time").create(joined_at.isoformat())
 
 
@@ -173,6 +187,9 @@ class KafkaTopic:
         options = self.reader_options(starting_offsets)
         return from_kafka(self.spark.readStream.format("kafka").options(**options).load())
 
+    def look_ahead(self, checkpoint: str) -> None:
+        """Nothing: the connector delivers each partition in the order of its offsets."""
+
     def publish(self, messages: DataFrame) -> None:
         """Send a batch of messages, and raise unless the brokers acknowledge all of them."""
         to_kafka(messages).write.format("kafka").options(**self.writer_options()).save()
@@ -238,6 +255,10 @@ def from_kafka(rows: DataFrame) -> DataFrame:
     )
 
 
+def _ends(messages: DataFrame) -> DataFrame:
+    return messages.groupBy("partition_id").agg(F.max("msg_offset").alias("end_offset"))
+
+
 def _joining_time(starting_offsets: StartingOffsets) -> datetime:
     if not isinstance(starting_offsets, datetime):
         raise ValueError(f"start at 'earliest', 'latest' or a datetime, not {starting_offsets!r}")

@@ -9,13 +9,17 @@ version file then names the folders that make up the table:
 
 A change that dies before its version file appears has not happened. A table has one writer at a
 time.
+
+An append writes only its own rows. The newest folders of a partition are packed into one whenever
+that at least doubles the folder that any of their rows is in. So both the number of folders and how
+often a row is rewritten grow with the logarithm of the number of appends.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections import deque
+from collections import defaultdict, deque
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from typing import NamedTuple
@@ -31,6 +35,7 @@ Partition = date | int | str | None
 
 # How many superseded versions stay readable, for readers that started before a change.
 _READABLE_VERSIONS = 10
+_FOLDERS_WORTH_PACKING = 8
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -46,12 +51,16 @@ class _Version(NamedTuple):
     schema: dict | None = None
     folders: tuple[str, ...] = ()
     batches: dict[str, int] | None = None
+    is_combined: bool = False
 
 
 class VersionedTable:
     """A stored table, optionally laid out by one date or integer column.
 
     `sort_by` orders the rows inside a partition's files, so that they compress and skip well.
+
+    With `combine`, appended rows are parts of a result, such as the sums of one micro-batch. It
+    reduces any rows of whole partitions to the result, and is applied to what is read or packed.
     """
 
     def __init__(
@@ -60,11 +69,13 @@ class VersionedTable:
         path: str,
         partition_by: str | None = None,
         sort_by: Sequence[str] = (),
+        combine: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
         self._spark = spark
         self._root = SharedPath(spark, path)
         self._partition_by = partition_by
         self._sort_by = sort_by
+        self._combine = combine
         self._written_here: set[str] = set()
         self._superseded: deque[set[str]] = deque()
 
@@ -72,27 +83,41 @@ class VersionedTable:
         """Whether anything was ever committed."""
         return self._current().schema is not None
 
+    def version(self) -> int:
+        """A number that rises with every change."""
+        return self._current().number
+
+    def next_batch(self, stream: str) -> Batch:
+        """The first micro-batch of a stream that is not yet part of the table."""
+        return Batch(stream, (self._current().batches or {}).get(stream, -1) + 1)
+
     def has_applied(self, batch: Batch) -> bool:
         """Whether this micro-batch is already part of the table."""
-        return (self._current().batches or {}).get(batch.stream, -1) >= batch.number
+        return batch < self.next_batch(batch.stream)
 
     def create(self, schema: StructType) -> None:
         """Start an empty table, unless there is one."""
         if not self.exists():
-            self._commit(_Version(), _Version(1, schema.jsonValue()))
+            self._commit(_Version(), schema, ())
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The current rows, of all partitions or of the given ones."""
         version = self._current()
         if version.schema is None:
             raise FileNotFoundError(f"there is no table at {self._root}")
-        schema = StructType.fromJson(version.schema)
+        if version.is_combined and self._combine is None:
+            raise ValueError(f"the rows at {self._root} are parts; open it with its `combine`")
         folders = version.folders if partitions is None else self._folders_of(version, partitions)
-        if not folders:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self._spark.range(0).select(*nulls)
-        reader = self._spark.read.schema(schema).option("basePath", str(self._root / "data"))
-        return reader.parquet(*(str(self._root / name) for name in folders)).select(*schema.names)
+        return self._rows(StructType.fromJson(version.schema), folders)
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that the current version does not read, for the table's owner to remove.
+
+        A writer removes only what it wrote itself, so those of earlier jobs gather here.
+        """
+        current, writes = set(self._current().folders), (self._root / "data").names()
+        folders = (folder for write in writes for folder in self._folders_in(f"data/{write}"))
+        return [str(self._root / folder) for folder in folders if folder not in current]
 
     def partitions_of(self, df: DataFrame) -> list[Partition]:
         """The partitions that the rows of `df` fall in: days or bucket numbers, as text."""
@@ -100,8 +125,14 @@ class VersionedTable:
         return [row[0] for row in names.select(names[0].cast("string")).collect()]
 
     def append(self, df: DataFrame, batch: Batch | None = None) -> None:
-        """Add rows. After very many appends, `replace(read())` packs their folders into one."""
-        self.replace(df, partitions=(), batch=batch)
+        """Add rows, and pack the folders that have piled up."""
+        self.replace(self._combine(df) if self._combine else df, partitions=(), batch=batch)
+        old = self._current()
+        piles = [name for own in _by_partition(old.folders) for name in self._pile_among(own)]
+        if piles:
+            rows = self._rows(df.schema, piles)
+            written = self._write(rows if self._partition_by else rows.hint("rebalance"), old)
+            self._commit(old, df.schema, (*_without(old.folders, piles), *written))
 
     def replace(
         self,
@@ -111,12 +142,22 @@ class VersionedTable:
     ) -> None:
         """Let `df` take the place of the whole table, or of the given partitions."""
         old = self._current()
-        dropped = set(old.folders if partitions is None else self._folders_of(old, partitions))
-        kept = [folder for folder in old.folders if folder not in dropped]
-        written = self._write(df, f"data/write=v{old.number + 1}-{uuid.uuid4().hex[:12]}")
-        batches = {**(old.batches or {}), **({batch.stream: batch.number} if batch else {})}
-        new = _Version(old.number + 1, df.schema.jsonValue(), (*kept, *written), batches)
-        self._commit(old, new)
+        dropped = old.folders if partitions is None else self._folders_of(old, partitions)
+        folders = (*_without(old.folders, dropped), *self._write(df, old))
+        self._commit(old, df.schema, folders, batch)
+
+    def refresh(self, df: DataFrame) -> None:
+        """`replace` a partitioned table, but store no second copy of an unchanged partition."""
+        old = self._current()
+        if not old.folders or self.read().dtypes != df.dtypes:
+            self.replace(df)
+            return
+        written = self._write(df, old)
+        before, after = (self._digests(self._rows(df.schema, x)) for x in (old.folders, written))
+        same = self.partitions_of(before.intersect(after))
+        needless = self._folders_of(old._replace(folders=written), same)
+        self._commit(old, df.schema, (*self._folders_of(old, same), *_without(written, needless)))
+        self._remove_own(set(needless))
 
     def merge(
         self,
@@ -147,21 +188,51 @@ class VersionedTable:
         wanted = {f"{self._partition_by}={value}" for value in values}
         return [folder for folder in version.folders if folder.rpartition("/")[2] in wanted]
 
-    def _write(self, df: DataFrame, folder: str) -> list[str]:
-        target = self._root / folder
+    def _folders_in(self, write: str) -> list[str]:
+        names = [name for name in (self._root / write).names() if "=" in name]
+        return [f"{write}/{name}" for name in names] if names or self._partition_by else [write]
+
+    def _rows(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            nulls = (
+                F.lit(None).cast(field.dataType).alias(field.name, metadata=field.metadata)
+                for field in schema
+            )
+            return self._spark.range(0).select(*nulls)
+        reader = self._spark.read.schema(schema).option("basePath", str(self._root / "data"))
+        rows = reader.parquet(*(str(self._root / name) for name in folders)).select(*schema.names)
+        if self._combine and len(_by_partition(folders)) < len(folders):
+            return self._combine(rows).select(*schema.names)
+        return rows
+
+    def _digests(self, rows: DataFrame) -> DataFrame:
+        text = F.to_json(F.struct("*"), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
+        return rows.groupBy(self._partition_by).agg(F.sum(F.xxhash64(text).cast("decimal(38)")))
+
+    def _pile_among(self, folders: Sequence[str]) -> Sequence[str]:
+        """The most of a partition's newest folders among which none outweighs the others."""
+        firsts = range(len(folders) - _FOLDERS_WORTH_PACKING + 1)
+        sizes = [(self._root / folder).size() for folder in folders if firsts]
+        return next((folders[n:] for n in firsts if 2 * max(sizes[n:]) <= sum(sizes[n:])), ())
+
+    def _write(self, df: DataFrame, old: _Version) -> list[str]:
+        write = f"data/write=v{old.number + 1}-{uuid.uuid4().hex[:12]}"
         if self._partition_by is None:
-            df.write.parquet(str(target))
-            written = [folder]
+            df.write.parquet(str(self._root / write))
         else:
             # Rebalancing splits a large partition over many tasks and packs small ones together.
             balanced = df.hint("rebalance", self._partition_by)
             laid_out = balanced.sortWithinPartitions(self._partition_by, *self._sort_by)
-            laid_out.write.partitionBy(self._partition_by).parquet(str(target))
-            written = [f"{folder}/{name}" for name in target.names() if "=" in name]
+            laid_out.write.partitionBy(self._partition_by).parquet(str(self._root / write))
+        written = self._folders_in(write)
         self._written_here.update(written)
         return written
 
-    def _commit(self, old: _Version, new: _Version) -> None:
+    def _commit(
+        self, old: _Version, schema: StructType, folders: tuple, batch: Batch | None = None
+    ) -> None:
+        batches = {**(old.batches or {}), **({batch.stream: batch.number} if batch else {})}
+        new = _Version(old.number + 1, schema.jsonValue(), folders, batches, bool(self._combine))
         (self._root / _version_file(new)).create(json.dumps(new._asdict()))
         self._written_here.add(_version_file(new))
         self._superseded.append({_version_file(old), *old.folders} - set(new.folders))
@@ -179,3 +250,15 @@ class VersionedTable:
 
 def _version_file(version: _Version) -> str:
     return f"_versions/{version.number:010d}.json"
+
+
+def _by_partition(folders: Iterable[str]) -> list[list[str]]:
+    groups = defaultdict(list)
+    for folder in folders:
+        groups[tuple(folder.split("/")[2:])].append(folder)
+    return list(groups.values())
+
+
+def _without(folders: Iterable[str], dropped: Iterable[str]) -> list[str]:
+    unwanted = set(dropped)
+    return [folder for folder in folders if folder not in unwanted]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,33 +17,49 @@ from plumeline.schemas import POSITION
 from plumeline.sources.topics import Topic
 from plumeline.sources.versioned import Batch, VersionedTable
 from plumeline.streaming.runner import StreamSettings, batch_sink
-from plumeline.workspace import cached
+from plumeline.workspace import cached, scratch_scope, stored
 
 
 def late_messages(
-    topic: Topic, side_table: VersionedTable, settings: StreamSettings, tolerance: timedelta = HOUR
+    topic: Topic,
+    side_table: VersionedTable,
+    settings: StreamSettings,
+    tolerance: timedelta = HOUR,
+    step_offsets: int = 2**26,
 ) -> StreamingQuery:
     """Copy aside the messages that lie more than `tolerance` behind their partition's progress.
 
     Progress, the `high_mark`, is the newest instant at a lower offset. Instants ahead of their
     own sending are not believed, so that one wrong clock cannot make everything else late.
-    Batches must follow each partition's offsets; the stream fails on one that goes back.
+
+    Messages are judged in ascending steps of at most `step_offsets` per partition, and each step
+    is committed. Offsets that a micro-batch skips are fetched from the topic, so files may come in
+    any order. The stream fails only on a message that is published behind the progress.
     """
-    believed = F.when(F.col("ts") <= F.col("sent_at"), F.col("ts"))
-    stream = usable_messages(settings.subscribe(topic), keep=SENDING).select(
-        *POSITION, "location", "parameter", "ts", believed.alias("mark")
-    )
+    stream = settings.subscribe(topic).select(*SENDING, "value")
+    shape = _marked(stream.withColumn("step", F.lit(1)))
+    # `ahead` counts the messages that were judged before a micro-batch delivered them.
     marks = VersionedTable(topic.spark, f"{settings.checkpoint}/high_marks")
-    marks.create(stream.select(*POSITION, "mark").schema)
-    side_table.create(_behind_progress(stream, marks.read(), tolerance).schema)
-
-    def apply(rows: DataFrame, batch: Batch) -> None:
-        with cached(rows):
-            if not side_table.has_applied(batch):
-                side_table.append(_behind_progress(rows, marks.read(), tolerance), batch)
-            seen = marks.read().unionByName(rows.select(*POSITION, "mark"))
-            highest = (F.max(name).alias(name) for name in ("msg_offset", "mark"))
-            marks.replace(seen.groupBy("partition_id").agg(*highest), batch=batch)
+    marks.create(shape.select(*POSITION, "mark", F.lit(0).cast("long").alias("ahead")).schema)
+    side_table.create(_behind_progress(shape, marks.read(), tolerance).schema)
+
+    def judge(rows: DataFrame, blocks: DataFrame, step: Batch) -> None:
+        if not side_table.has_applied(step):
+            side_table.append(_behind_progress(rows, marks.read(), tolerance), step)
+        marks.replace(_progress(marks.read(), blocks, rows), batch=step)
+
+    def apply(delivered: DataFrame, batch: Batch) -> None:
+        with scratch_scope(topic.spark):
+            spans = stored(_spans(delivered, marks.read()))
+            is_whole = spans.where("has_holes").isEmpty()
+            source = None if is_whole else topic.look_ahead(settings.checkpoint)
+            rows, blocks = _in_steps(delivered if source is None else source, spans, step_offsets)
+            for number in range(blocks.agg(F.max("step")).first()[0] or 0):
+                is_due = F.col("step") == number + 1
+                step = marks.next_batch(f"{batch.stream}/steps")
+                judge(rows.where(is_due), blocks.where(is_due), step)
+            caught_up = spans.select("partition_id", (-F.col("delivered")).alias("ahead"))
+            marks.replace(_progress(marks.read(), caught_up), batch=batch)
 
     return batch_sink(stream, apply, marks, settings)
 
@@ -86,6 +102,58 @@ def frequent_locations(summary: DataFrame, share: float = 0.001) -> DataFrame:
     )
 
 
+def _spans(delivered: DataFrame, marks: DataFrame) -> DataFrame:
+    """Per partition of a micro-batch, the offset that was `done` before it, and its `end`."""
+    progress = as_lookup(marks.select("partition_id", F.col("msg_offset").alias("done"), "ahead"))
+    offset, done = F.col("msg_offset"), F.col("done")
+    behind = F.count_if(offset <= done)
+    went_back = F.format_string(
+        "partition %d went back to offset %d", "partition_id", F.min(offset)
+    )
+    follows_on = F.greatest(F.max(offset), done) - done == F.count("*") - behind
+    return (
+        delivered.join(progress, "partition_id", "left")
+        .groupBy("partition_id", "done", "ahead")
+        .agg(
+            F.count(offset).alias("delivered"),
+            F.when(behind > F.col("ahead"), F.raise_error(went_back))
+            .otherwise(F.max(offset))
+            .alias("end"),
+            (~follows_on.eqNullSafe(True)).alias("has_holes"),
+        )
+    )
+
+
+def _in_steps(source: DataFrame, spans: DataFrame, offsets: int) -> tuple[DataFrame, DataFrame]:
+    """The usable messages of the spans, and each partition's blocks of offsets, by `step`."""
+    offset, done = F.col("msg_offset"), F.col("done")
+    due = (
+        source.join(as_lookup(spans.select("partition_id", "done", "end")), "partition_id")
+        .where((done.isNull() | (offset > done)) & (offset <= F.col("end")))
+        .withColumn("block", offset - F.pmod(offset, F.lit(offsets)))
+    )
+    blocks = stored(
+        due.groupBy("partition_id", "block")
+        .agg(F.max(offset).alias("msg_offset"), F.count("*").alias("ahead"))
+        .withColumn("step", F.rank().over(Window.partitionBy("partition_id").orderBy("block")))
+    )
+    steps = as_lookup(blocks.select("partition_id", "block", "step"))
+    return stored(_marked(due.join(steps, ["partition_id", "block"]))), blocks
+
+
+def _marked(messages: DataFrame) -> DataFrame:
+    believed = F.when(F.col("ts") <= F.col("sent_at"), F.col("ts")).alias("mark")
+    usable = usable_messages(messages, keep=[*SENDING, "step"])
+    return usable.select(*POSITION, "step", "location", "parameter", "ts", believed)
+
+
+def _progress(marks: DataFrame, *news: DataFrame) -> DataFrame:
+    for rows in news:
+        marks = marks.unionByName(rows, allowMissingColumns=True)
+    highest = (F.max(name).alias(name) for name in ("msg_offset", "mark"))
+    return marks.groupBy("partition_id").agg(*highest, F.sum("ahead").alias("ahead"))
+
+
 def _behind_progress(rows: DataFrame, marks: DataFrame, tolerance: timedelta) -> DataFrame:
     in_order = with_preceding(
         rows,
@@ -94,14 +162,10 @@ def _behind_progress(rows: DataFrame, marks: DataFrame, tolerance: timedelta) ->
         maxima={"high_mark": F.col("mark")},
         slice_by=offset_block(),
     )
-    progress = marks.withColumnsRenamed({"mark": "earlier_mark", "msg_offset": "earlier_offset"})
-    high_mark = F.when(
-        F.col("msg_offset") <= F.col("earlier_offset"),
-        F.raise_error(F.format_string("partition %d went back to offset %d", *POSITION)),
-    ).otherwise(F.greatest("high_mark", "earlier_mark"))
+    progress = marks.select("partition_id", F.col("mark").alias("earlier_mark"))
     return (
         in_order.join(as_lookup(progress), "partition_id", "left")
-        .withColumn("high_mark", high_mark)
+        .withColumn("high_mark", F.greatest("high_mark", "earlier_mark"))
         .where(shifted(F.col("ts"), tolerance) < F.col("high_mark"))
         .withColumn("behind_seconds", seconds_between("ts", "high_mark"))
         .select(*POSITION, "location", "parameter", "ts", "high_mark", "behind_seconds")

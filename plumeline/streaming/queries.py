@@ -17,7 +17,8 @@ from plumeline.schemas import POSITION
 from plumeline.sources.tables import read_recording, read_table, table_topic
 from plumeline.sources.topics import FolderTopic, StartingOffsets
 from plumeline.sources.versioned import VersionedTable
-from plumeline.streaming import archiving, decode, distinct, monitors, runner, tables
+from plumeline.streaming import archiving, decode, distinct, evolving, monitors, runner, tables
+from plumeline.streaming.city_report import CityReport
 from plumeline.streaming.runner import StreamSettings, read_sink, wait_for
 from plumeline.workspace import scratch_folder
 
@@ -135,7 +136,7 @@ def stream_hourly_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of hourly statistics that the typed topic builds."""
     topic, path, settings = _one_off(spark, data_dir)
     wait_for(tables.hourly_means(topic, path, settings))
-    return VersionedTable(spark, path).read().drop("day")
+    return tables.hourly_table(spark, path).read().drop("day")
 
 
 def stream_sliding_city_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,14 +144,14 @@ def stream_sliding_city_means(spark: SparkSession, data_dir: str) -> DataFrame:
     topic, path, settings = _one_off(spark, data_dir)
     units = read_table(spark, data_dir, "parameter_units")
     wait_for(tables.sliding_city_means(topic, units, path, settings))
-    return VersionedTable(spark, path).read().drop("day")
+    return tables.city_window_table(spark, path).read().drop("day")
 
 
 def stream_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of current conditions that the typed topic builds."""
     topic, path, settings = _one_off(spark, data_dir)
     wait_for(tables.latest_readings(topic, path, settings))
-    current = VersionedTable(spark, path).read()
+    current = tables.latest_table(spark, path).read()
     return current.select("location", "parameter", "ts", "value", "unit", "sent_at")
 
 
@@ -158,7 +159,7 @@ def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of reporting sessions that the typed topic builds."""
     topic, path, settings = _one_off(spark, data_dir)
     wait_for(tables.reporting_sessions(topic, path, settings))
-    return VersionedTable(spark, path).read().drop("bucket")
+    return tables.session_table(spark, path).read()
 
 
 def stream_topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,15 +167,14 @@ def stream_topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     typed, path, settings = _one_off(spark, data_dir)
     topics = {"typed": typed, "raw": table_topic(spark, data_dir, "raw_messages")}
     wait_for(tables.topic_throughput(topics, path, settings))
-    return VersionedTable(spark, path).read().drop("day")
+    return tables.throughput_table(spark, path).read().drop("day")
 
 
 def stream_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The side table of the typed topic's late messages."""
     topic, path, settings = _one_off(spark, data_dir)
     side_table = VersionedTable(spark, path)
-    # A table's files need not follow the offsets, so all that are there have to come together.
-    wait_for(monitors.late_messages(replace(topic, max_files_per_batch=None), side_table, settings))
+    wait_for(monitors.late_messages(topic, side_table, settings))
     return side_table.read()
 
 
@@ -186,6 +186,21 @@ def stream_frequent_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitors.frequent_locations(summary.read())
 
 
+def raw_topic_to_city_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily report per city and pollutant that the raw topic builds, revisions applied."""
+    topic, path, settings = _one_off(spark, data_dir, "raw_messages")
+    report = CityReport(spark, path)
+    wait_for(report.follow(topic, read_table(spark, data_dir, "parameter_units"), settings))
+    return report.read()
+
+
+def stream_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The filled cells of a table that has grown a column for every field of the raw topic."""
+    topic, path, settings = _one_off(spark, data_dir, "raw_messages")
+    wait_for(evolving.land_all_fields(topic, path, settings))
+    return evolving.filled_cells(evolving.read_all_fields(spark, path))
+
+
 def _one_off(
     spark: SparkSession, data_dir: str, table: str = "typed_messages"
 ) -> tuple[FolderTopic, str, StreamSettings]:
@@ -199,7 +214,9 @@ def _feed_to_sink(
     spark: SparkSession, data_dir: str, profile: str, consumer: decode.Consumer
 ) -> DataFrame:
     folder = scratch_folder(spark, "feed-to-sink")
-    produce = functools.partial(ingest_runs, *read_recording(spark, data_dir), profile=profile)
+    produce = functools.partial(
+        ingest_runs, *read_recording(spark, data_dir), profile=profile, report_dir=f"{folder}/runs"
+    )
     topic, sink = FolderTopic(spark, f"{folder}/topic"), f"{folder}/sink"
     settings = StreamSettings(f"{folder}/checkpoint", "earliest")
     decode.consume_while(produce, consumer, topic, sink, settings)

@@ -108,19 +108,20 @@ def batch_sink(
     return settings.start(stream.sparkSession, stream.writeStream.foreachBatch(handle))
 
 
-def merging_sink(
+def summary_sink(
     stream: DataFrame,
     summarize: Callable[[DataFrame], DataFrame],
-    combine: Callable[[DataFrame], DataFrame],
     table: VersionedTable,
     settings: StreamSettings,
 ) -> StreamingQuery:
-    """Keep a table current: `summarize` each micro-batch, and `combine` that with stored rows.
+    """Keep a combining table current, by appending what `summarize` makes of each micro-batch.
 
-    The table is the only state, and just the partitions that a batch touches are read. So no
-    watermark is needed to bound memory, and a message counts however late it comes.
+    The table is the only state, and a batch does not read it. So no watermark is needed to bound
+    memory, and a message counts however late it comes.
     """
-    table.create(combine(summarize(stream)).schema)
-    return batch_sink(
-        stream, lambda rows, batch: table.merge(summarize(rows), combine, batch), table, settings
-    )
+    table.create(summarize(stream).schema)
+
+    def apply(rows: DataFrame, batch: Batch) -> None:
+        table.append(summarize(rows), batch)
+
+    return batch_sink(stream, apply, table, settings)

@@ -1,7 +1,7 @@
 """Streams that keep a table of statistics current.
 
-Each job reduces a micro-batch to rows of its table and says how such rows combine. Tables are
-laid out by `day`, so that a batch rewrites only recent days, or by a `bucket` of locations.
+Each stream appends a summary of its micro-batch, and so writes no more than the batch warrants.
+Each table says how such summaries combine, and is opened for reading by its function here.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,60 +20,66 @@ from plumeline.operators.readings import SENDING, SERIES, usable_messages, with_
 from plumeline.sources.topics import Topic
 from plumeline.sources.versioned import VersionedTable
 from plumeline.streaming.distinct import first_sightings
-from plumeline.streaming.runner import StreamSettings, merging_sink
+from plumeline.streaming.runner import StreamSettings, summary_sink
 
-# Part of the stored layout: a table keeps the number that it was created with.
-LOCATION_BUCKETS = 16
+SESSION_GAP = timedelta(hours=2)
 
+_CITY = ("country", "city", "parameter")
 
-def hourly_means(
-    topic: Topic, path: str, settings: StreamSettings, forget_after: timedelta | None = None
-) -> StreamingQuery:
-    """Keep count, mean and extremes per series and hour of measurement. Repeats count once."""
-    key = [*SERIES, "hour_start", "day"]
+
+def hourly_table(spark: SparkSession, path: str) -> VersionedTable:
+    """Count, mean and extremes per series and hour of measurement."""
 
     def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*key).agg(
+        return rows.groupBy(*SERIES, "hour_start", "day").agg(
             F.sum("readings").alias("readings"),
             _pooled_mean("mean_value", "readings"),
             F.min("min_value").alias("min_value"),
             F.max("max_value").alias("max_value"),
         )
 
+    return VersionedTable(spark, path, "day", combine=combine)
+
+
+def hourly_means(
+    topic: Topic, path: str, settings: StreamSettings, forget_after: timedelta | None = None
+) -> StreamingQuery:
+    """Keep the `hourly_table` at `path`. Repeats count once."""
+
     def summarize(readings: DataFrame) -> DataFrame:
-        start = times.hour_start(times.hour_number("ts"))
-        return (
-            readings.withColumns({"hour_start": start, "day": times.utc_day("ts")})
-            .groupBy(*key)
-            .agg(
-                F.count("*").alias("readings"),
-                F.avg("value").alias("mean_value"),
-                F.min("value").alias("min_value"),
-                F.max("value").alias("max_value"),
-            )
+        return readings.select(
+            *SERIES,
+            times.hour_start(times.hour_number("ts")).alias("hour_start"),
+            times.utc_day("ts").alias("day"),
+            F.lit(1).cast("long").alias("readings"),
+            *(F.col("value").alias(f"{name}_value") for name in ("mean", "min", "max")),
         )
 
     stream = first_sightings(usable_messages(settings.subscribe(topic)), forget_after)
-    table = VersionedTable(topic.spark, path, "day")
-    return merging_sink(stream, summarize, combine, table, settings)
+    return summary_sink(stream, summarize, hourly_table(topic.spark, path), settings)
 
 
-def sliding_city_means(
-    topic: Topic, units: DataFrame, path: str, settings: StreamSettings, hours: int = 24
-) -> StreamingQuery:
-    """Keep mean and maximum per city and pollutant over windows of `hours` that start hourly."""
-    city = ["country", "city", "parameter"]
+def city_window_table(spark: SparkSession, path: str) -> VersionedTable:
+    """Mean and maximum per city, pollutant and window."""
 
     def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*city, "window_start", "day").agg(
+        return rows.groupBy(*_CITY, "window_start", "day").agg(
             F.sum("messages").alias("messages"),
             _pooled_mean("mean_concentration", "messages"),
             F.max("max_concentration").alias("max_concentration"),
         )
 
+    return VersionedTable(spark, path, "day", combine=combine)
+
+
+def sliding_city_means(
+    topic: Topic, units: DataFrame, path: str, settings: StreamSettings, hours: int = 24
+) -> StreamingQuery:
+    """Keep the `city_window_table` at `path`, for windows of `hours` that start hourly."""
+
     def summarize(readings: DataFrame) -> DataFrame:
         # Hourly totals are copied into their windows; a sliding `window` would copy each message.
-        hourly = readings.groupBy(*city, times.hour_number("ts").alias("hour")).agg(
+        hourly = readings.groupBy(*_CITY, times.hour_number("ts").alias("hour")).agg(
             F.count("*").alias("messages"),
             F.avg("concentration").alias("mean_concentration"),
             F.max("concentration").alias("max_concentration"),
@@ -84,40 +90,28 @@ def sliding_city_means(
             {"window_start": times.hour_start(hour), "day": times.day_of_hour(hour)}
         ).drop("hour")
 
-    located = usable_messages(settings.subscribe(topic), ["country", "city"]).dropna(subset=city)
-    table = VersionedTable(topic.spark, path, "day")
-    return merging_sink(with_concentration(located, units), summarize, combine, table, settings)
+    located = usable_messages(settings.subscribe(topic), ["country", "city"]).dropna(subset=_CITY)
+    table = city_window_table(topic.spark, path)
+    return summary_sink(with_concentration(located, units), summarize, table, settings)
 
 
-def latest_readings(topic: Topic, path: str, settings: StreamSettings) -> StreamingQuery:
-    """Keep the newest reading of each location and pollutant; its last revision wins."""
+def latest_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The newest reading of each location and pollutant; its last revision wins."""
 
     def newest(rows: DataFrame) -> DataFrame:
         return last_per_key(rows, ["location", "parameter"], ["ts", *SENDING])
 
-    stream = usable_messages(settings.subscribe(topic), keep=SENDING)
-    table = VersionedTable(topic.spark, path, "bucket")
-    return merging_sink(stream.withColumn("bucket", _bucket()), newest, newest, table, settings)
+    return VersionedTable(spark, path, combine=newest)
 
 
-def reporting_sessions(
-    topic: Topic, path: str, settings: StreamSettings, gap: timedelta = timedelta(hours=2)
-) -> StreamingQuery:
-    """Keep each location's periods of reporting, which silences longer than `gap` separate."""
+def latest_readings(topic: Topic, path: str, settings: StreamSettings) -> StreamingQuery:
+    """Keep the `latest_table` at `path`."""
+    stream = usable_messages(settings.subscribe(topic), keep=SENDING)
+    return summary_sink(stream, lambda rows: rows, latest_table(topic.spark, path), settings)
 
-    def span(start: str, end: str, messages: Column) -> list[Column]:
-        return [
-            F.min(start).alias("session_start"),
-            F.max(end).alias("session_end"),
-            messages.alias("messages"),
-        ]
 
-    def summarize(readings: DataFrame) -> DataFrame:
-        # No silence inside a slot of the gap's length is too long, so each slot is one piece, and
-        # the busiest location has no more pieces than the calendar has slots.
-        slot = times.slot_number("ts", gap).alias("slot")
-        pieces = readings.groupBy("location", _bucket().alias("bucket"), slot)
-        return pieces.agg(*span("ts", "ts", F.count("*"))).drop("slot")
+def session_table(spark: SparkSession, path: str, gap: timedelta = SESSION_GAP) -> VersionedTable:
+    """Each location's periods of reporting, which silences longer than `gap` separate."""
 
     def combine(pieces: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("location").orderBy("session_start", "session_end")
@@ -126,20 +120,31 @@ def reporting_sessions(
         return (
             pieces.withColumn("opens", after_silence)
             .withColumn("session", F.count_if("opens").over(in_order))
-            .groupBy("location", "bucket", "session")
-            .agg(*span("session_start", "session_end", F.sum("messages")))
+            .groupBy("location", "session")
+            .agg(*_span("session_start", "session_end", F.sum("messages")))
             .drop("session")
         )
 
-    stream = usable_messages(settings.subscribe(topic)).select("location", "ts")
-    table = VersionedTable(topic.spark, path, "bucket")
-    return merging_sink(stream, summarize, combine, table, settings)
+    return VersionedTable(spark, path, combine=combine)
 
 
-def topic_throughput(
-    topics: Mapping[str, Topic], path: str, settings: StreamSettings, window: str = "10 minutes"
+def reporting_sessions(
+    topic: Topic, path: str, settings: StreamSettings, gap: timedelta = SESSION_GAP
 ) -> StreamingQuery:
-    """Keep messages, bytes and broken payloads per named topic, partition and window."""
+    """Keep the `session_table` at `path`."""
+
+    def summarize(readings: DataFrame) -> DataFrame:
+        # No silence inside a slot of the gap's length is too long, so each slot is one piece, and
+        # the busiest location has no more pieces than the calendar has slots.
+        pieces = readings.groupBy("location", times.slot_number("ts", gap).alias("slot"))
+        return pieces.agg(*_span("ts", "ts", F.count("*"))).drop("slot")
+
+    stream = usable_messages(settings.subscribe(topic)).select("location", "ts")
+    return summary_sink(stream, summarize, session_table(topic.spark, path, gap), settings)
+
+
+def throughput_table(spark: SparkSession, path: str) -> VersionedTable:
+    """Messages, bytes and broken payloads per named topic, partition and window."""
 
     def combine(rows: DataFrame) -> DataFrame:
         return rows.groupBy("topic", "partition_id", "window_start", "day").agg(
@@ -148,26 +153,34 @@ def topic_throughput(
             F.max("max_offset").alias("max_offset"),
         )
 
+    return VersionedTable(spark, path, "day", combine=combine)
+
+
+def topic_throughput(
+    topics: Mapping[str, Topic], path: str, settings: StreamSettings, window: str = "10 minutes"
+) -> StreamingQuery:
+    """Keep the `throughput_table` at `path`."""
     together = label_topics({name: settings.subscribe(topic) for name, topic in topics.items()})
-    keep = ["topic", *SENDING, payload_bytes().alias("payload_bytes")]
+    keep = ["topic", *SENDING, payload_bytes().cast("long").alias("payload_bytes")]
     singles = parse_payloads(together, ["location"], keep).select(
         "topic",
         "partition_id",
         F.window("sent_at", window)["start"].alias("window_start"),
-        F.lit(1).alias("messages"),
+        F.lit(1).cast("long").alias("messages"),
         "payload_bytes",
-        (~F.col("is_object")).cast("int").alias("broken"),
+        (~F.col("is_object")).cast("long").alias("broken"),
         F.col("msg_offset").alias("min_offset"),
         F.col("msg_offset").alias("max_offset"),
     )
     stream = singles.withColumn("day", times.utc_day("window_start"))
-    table = VersionedTable(stream.sparkSession, path, "day")
-    return merging_sink(stream, combine, combine, table, settings)
+    table = throughput_table(stream.sparkSession, path)
+    return summary_sink(stream, lambda rows: rows, table, settings)
 
 
 def _pooled_mean(mean: str, count: str) -> Column:
     return (F.sum(F.col(mean) * F.col(count)) / F.sum(count)).alias(mean)
 
 
-def _bucket() -> Column:
-    return F.pmod(F.xxhash64("location"), F.lit(LOCATION_BUCKETS))
+def _span(start: str, end: str, messages: Column) -> list[Column]:
+    ends = [F.min(start).alias("session_start"), F.max(end).alias("session_end")]
+    return [*ends, messages.alias("messages")]

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
+
 from plumeline.catalog import QUERIES
 from plumeline.cli import main
+from plumeline.plans.feed.ingest import FirstPageError
+from plumeline.sources.versioned import VersionedTable
 from plumeline.streaming.runner import read_sink
 from tests.samples import START, page_body, record, write_tables
 
@@ -17,9 +21,24 @@ def test_ingest_then_decode(spark, tmp_path):
     )
     decode = ["decode", topic, f"--sink={sink}", f"--checkpoint={tmp_path}/progress", "--drain"]
     main(decode)
-    main(["ingest", endpoint, topic, f"--recording={tmp_path}", f"--as-of={START.isoformat()}"])
+    ingest = ["ingest", endpoint, topic, f"--recording={tmp_path}", f"--as-of={START.isoformat()}"]
+    main([*ingest, f"--page-log={tmp_path}/pages"])
     main(decode)
     assert [row.asDict() for row in read_sink(spark, sink).collect()] == [record()]
+    (page,) = VersionedTable(spark, f"{tmp_path}/pages").read().collect()
+    assert (page.url.startswith(endpoint), page.fetched, page.outcome) == (True, 1, "loaded")
+
+    with pytest.raises(FirstPageError):
+        main([*ingest, "--limit=5", f"--report={tmp_path}/report"])
+    failures = VersionedTable(spark, f"{tmp_path}/report/failures").read()
+    assert [row.failure for row in failures.collect()] == ["never_fetched"]
+
+
+def test_superseded_prints_the_folders_of_replaced_versions(spark, tmp_path, capsys):
+    for _ in range(2):
+        VersionedTable(spark, str(tmp_path)).replace(spark.range(1))
+    main(["superseded", str(tmp_path)])
+    assert capsys.readouterr().out.split() == [str(x) for x in tmp_path.glob("data/write=v1-*")]
 
 
 def test_run_writes_a_result(spark, awkward_dir, tmp_path):

@@ -95,6 +95,41 @@ def test_cleaning_up_spares_the_partitions_that_are_still_current(table, rows):
     assert sorted(table.read().collect()) == [(1, 11), (2, 0)]
 
 
+def test_many_appends_leave_few_folders_and_spare_a_large_base(spark, rows, tmp_path):
+    sums = VersionedTable(spark, str(tmp_path), combine=add_up)
+    sums.append(rows(*((day, day) for day in range(50_000))))
+    base = set(sums.read().inputFiles())
+    for number in range(20):
+        sums.append(rows((1, 1), (1, 1)), Batch("one", number))
+    files = set(sums.read().inputFiles())
+    assert base < files and len({file.rpartition("/")[0] for file in files}) <= 8
+    assert (sums.read().count(), sums.read().where("day = 1").first().amount) == (50_000, 41)
+    assert sums.next_batch("one") == Batch("one", 20)
+    with pytest.raises(ValueError, match="combine"):
+        VersionedTable(spark, str(tmp_path)).read()
+
+
+def test_packing_keeps_every_row_of_every_partition(table, rows):
+    for amount in range(9):
+        table.append(rows((None, 0), (amount % 2, amount)))
+    assert (len(table.read([None]).inputFiles()), table.read([None]).count()) == (2, 9)
+    assert sorted(row.amount for row in table.read([0, 1]).collect()) == list(range(9))
+
+
+def test_reruns_store_only_changed_partitions_and_name_what_is_superseded(spark, rows, tmp_path):
+    def rerun(*pairs):
+        table = VersionedTable(spark, str(tmp_path), "day")
+        table.refresh(rows(*pairs))
+        return table
+
+    for _ in range(3):
+        assert rerun((1, 1), (None, 2)).superseded_folders() == []
+    assert spark.read.parquet(str(tmp_path / "data")).count() == 2
+    changed = rerun((1, 5), (None, 2))
+    assert dict(changed.read().collect()) == {1: 5, None: 2}
+    assert changed.superseded_folders() == [str(x) for x in tmp_path.glob("data/write=v1-*/day=1")]
+
+
 def test_a_missing_table_and_a_taken_file_name_raise(spark, table, tmp_path):
     with pytest.raises(FileNotFoundError):
         table.read()

@@ -9,6 +9,7 @@ from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
@@ -19,7 +20,7 @@ from plumeline.sources.tables import read_table, table_path, table_topic
 from plumeline.sources.topics import FolderTopic
 from plumeline.sources.versioned import VersionedTable
 from plumeline.sql import statement_of
-from plumeline.streaming import archiving, decode, monitors, queries, tables
+from plumeline.streaming import archiving, decode, evolving, monitors, queries, tables
 from plumeline.streaming.runner import StreamSettings, wait_for
 from tests.comparing import assert_same_rows, run_sql, sql_rows
 from tests.samples import as_messages, frame, record
@@ -38,6 +39,7 @@ RESUMABLE = [
     queries.stream_reporting_sessions,
     queries.stream_topic_throughput,
     queries.stream_late_messages,
+    queries.raw_topic_to_city_report,
 ]
 
 
@@ -64,7 +66,8 @@ def run_in_thirds(spark, query, source_dir, folder):
 @pytest.fixture(scope="module")
 def resumed(spark, awkward_dir, tmp_path_factory):
     """The finished result of each query in thirds. They run together, each in its own session."""
-    sessions = {query: spark.newSession() for query in (*RESUMABLE, queries.stream_archive_append)}
+    others = queries.stream_archive_append, queries.stream_schema_evolution
+    sessions = {query: spark.newSession() for query in (*RESUMABLE, *others)}
     folders = {session: tmp_path_factory.mktemp("resumed") for session in sessions.values()}
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
         patch.setattr(queries, "scratch_folder", lambda session, _: str(folders[session] / "job"))
@@ -86,6 +89,58 @@ def test_the_archive_gets_each_message_once_under_a_unique_id(resumed, awkward_d
     assert len(rows["row_id"].unique()) == rows.num_rows
 
 
+def test_a_growing_table_has_every_cell_once_after_restarts(resumed, awkward_dir):
+    statement = "SELECT * FROM json_texts WHERE source = 'raw' AND object IS NOT NULL"
+    expected = {
+        (row["partition_id"], row["msg_offset"], field): value
+        for row in sql_rows(statement, awkward_dir)
+        for field, value in json.loads(row["object"]).items()
+        if value is not None
+    }
+    cells = resumed[queries.stream_schema_evolution].result().to_pylist()
+    assert len(cells) == len(expected)
+    assert {tuple(x.values())[:3]: json.loads(x["value_json"]) for x in cells} == expected
+
+
+def test_columns_are_added_and_widened_as_fields_arrive(spark, tmp_path):
+    topic, path = FolderTopic(spark, str(tmp_path / "topic")), str(tmp_path / "table")
+    settings = StreamSettings(str(tmp_path), "earliest", drain=True)
+    later = {"value": "2", "City": ['"s"'], "a.`b": 2**70, "msg_offset": True, "": {"x": "y"}}
+    messages = as_messages([b'{"city": 1, "c\\u0069ty": "T", "value": 2}', b"[]", later])
+    tables_seen = []
+    for batch in (messages[:2], messages[2:]):
+        topic.publish(frame(spark, "raw_messages", batch))
+        wait_for(evolving.land_all_fields(topic, path, settings))
+        tables_seen.append(evolving.read_all_fields(spark, path))
+    assert tables_seen[0].select("city", "value").collect() == [("T", 2.0)]
+    cells = sorted(evolving.filled_cells(tables_seen[1]).collect())
+    assert [(x.msg_offset, x.field, x.column_type, json.loads(x.value_json)) for x in cells] == [
+        (0, "city", "string", "T"),
+        (0, "value", "mixed", 2),
+        (2, "", "object", {"x": "y"}),
+        (2, "City", "array", ['"s"']),
+        (2, "a.`b", "number", 2**70),
+        (2, "msg_offset", "boolean", True),
+        (2, "value", "mixed", "2"),
+    ]
+
+
+def test_revisions_move_readings_between_cities_and_empty_groups(
+    spark, units, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(queries, "scratch_folder", lambda *_: str(tmp_path / "job"))
+    units.write.parquet(table_path(tmp_path, "parameter_units"))
+    first = [record(0, value=10), record(1, value="20"), record(location="B", city="Wrong")]
+    revised = [record(1, value=-999), record(2, value=30), record(location="B", value=50)]
+    messages, reports = as_messages(first + revised), []
+    for batch in (messages[:3], messages[3:]):
+        table_topic(spark, tmp_path, "raw_messages").publish(frame(spark, "raw_messages", batch))
+        report = queries.raw_topic_to_city_report(spark, tmp_path)
+        reports.append(sorted(report.drop("country", "parameter", "reading_day").collect()))
+    assert reports[0] == [("Town", 2, 1, 15, 20), ("Wrong", 1, 1, 10.5, 10.5)]
+    assert reports[1] == [("Town", 3, 2, 35, 50)]
+
+
 def test_analyses_see_the_last_revision_that_a_stream_archived(spark, tmp_path):
     topic, path = FolderTopic(spark, str(tmp_path / "topic")), str(tmp_path / "archive")
     revisions = as_messages(record(value=value) for value in (3, 1, 2))
@@ -107,6 +162,42 @@ def test_a_late_message_joins_two_sessions(spark, tmp_path, monkeypatch):
     assert sizes == [[1, 1, 1], [3, 1]]
 
 
+@pytest.mark.parametrize(
+    "query, most",
+    [
+        (queries.stream_hourly_means, 1),
+        (queries.stream_sliding_city_means, 24),
+        (queries.stream_latest_readings, 1),
+        (queries.stream_reporting_sessions, 1),
+    ],
+)
+def test_one_message_writes_few_rows_into_a_large_table(
+    spark, units, tmp_path, monkeypatch, query, most
+):
+    monkeypatch.setattr(queries, "scratch_folder", lambda *_: str(tmp_path / "job"))
+    units.write.parquet(table_path(tmp_path, "parameter_units"))
+    topic, written = table_topic(spark, tmp_path, "typed_messages"), []
+    for count in (300, 1):
+        payloads = (record(location=str(n), city=str(n), value=count) for n in range(count))
+        topic.publish(frame(spark, "typed_messages", as_messages(payloads)))
+        assert query(spark, tmp_path).count() == 300 * most
+        files = (tmp_path / "job" / "output").rglob("*.parquet")
+        written.append(sum(pq.read_metadata(file).num_rows for file in files))
+    assert written == [300 * most, 301 * most]
+
+
+def test_lateness_does_not_depend_on_the_order_of_the_files(spark, awkward_dir, tmp_path):
+    topic = FolderTopic(spark, str(tmp_path / "topic"), max_files_per_batch=1)
+    topic.publish(read_table(spark, awkward_dir, "typed_messages").repartition(3))
+    side_table = VersionedTable(spark, str(tmp_path / "late"))
+    settings = StreamSettings(str(tmp_path), "earliest", drain=True)
+    query = monitors.late_messages(topic, side_table, settings, step_offsets=2**22)
+    wait_for(query)
+    assert query.lastProgress.batchId == 2
+    expected = run_sql(statement_of(queries.stream_late_messages), awkward_dir)
+    assert_same_rows(side_table.read().toArrow(), expected)
+
+
 def test_lateness_is_not_judged_on_a_partition_that_goes_back(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(queries, "scratch_folder", lambda *_: str(tmp_path / "job"))
     topic = table_topic(spark, tmp_path, "typed_messages")
@@ -125,7 +216,7 @@ def test_forgetting_lets_repeats_pass_but_drops_nothing_late(spark, tmp_path, se
     for hours in ([0, 0], [900], [0, -900]):
         topic.publish(frame(spark, "typed_messages", as_messages(map(record, hours))))
         wait_for(tables.hourly_means(topic, path, settings, timedelta(seconds=seconds)))
-    rows = VersionedTable(spark, path).read().orderBy("hour_start").collect()
+    rows = tables.hourly_table(spark, path).read().orderBy("hour_start").collect()
     assert [row.readings for row in rows] == counts
 
 

@@ -28,10 +28,11 @@ def topic(spark, tmp_path) -> FolderTopic:
     return topic
 
 
-def test_offsets_follow_the_order_of_publishing(topic):
+def test_offsets_follow_the_order_of_publishing_without_a_gap(topic):
     send(topic, b"c", b"b")
     send(topic, b"a")
-    assert [row.value for row in topic.read().orderBy("msg_offset").collect()] == [b"c", b"b", b"a"]
+    sent = topic.read().select("partition_id", "msg_offset", "value")
+    assert sorted(sent.collect()) == [(0, 0, b"c"), (0, 1, b"b"), (0, 2, b"a")]
 
 
 def test_a_new_subscriber_starts_at_the_end_and_misses_nothing_while_down(topic, tmp_path):
