@@ -9,17 +9,15 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 
-from plumeline.schemas import TABLE_SCHEMAS
 from plumeline.sql import with_shared_tables
 
 
 def run_sql(statement: str, data_dir: Path | str) -> pa.Table:
     """Run a complete statement over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(name)
+            connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 
