@@ -5,7 +5,6 @@ from __future__ import annotations
 import zlib
 from concurrent.futures import ThreadPoolExecutor
 
-import duckdb
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ import corpus_pipeline
 from plumeline.llm import queries
 from plumeline.sql import statement_of
 from plumeline.workspace import stored
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, run_sql
 from tests.llm.corpora import by_id, documents, junk, prose, table, with_clashes
 
 TABLES = ["documents", "labels", "benchmark", "pages"]
@@ -47,10 +46,7 @@ def results(spark, folders):
 
 @pytest.mark.parametrize("query", WITH_SQL)
 def test_query_returns_what_its_statement_says(results, folders, query):
-    with duckdb.connect() as connection:
-        for name in TABLES:
-            connection.read_parquet(str(folders["small"] / f"{name}.parquet")).create_view(name)
-        expected = connection.sql(statement_of(query)).to_arrow_table()
+    expected = run_sql(statement_of(query), folders["small"])
     assert_same_rows(results[query, "small"].result(), expected)
 
 
