@@ -53,15 +53,16 @@ def mix_sources(
     that agree in id, size and quality are drawn together, like one larger document.
     """
     size = F.greatest(size.cast("long"), F.lit(0))
-    key = _exponential_key(F.xxhash64(F.lit(seed), "doc_id", size), quality)
-    draws = docs.groupBy("source", key.alias("key")).agg(F.sum(size).alias("size"))
+    measured = docs.select("doc_id", "source", size.alias("size"), quality.alias("quality"))
+    key = _exponential_key(F.col("size"), F.col("quality"), seed).alias("key")
+    draws = measured.groupBy("source", key).agg(F.sum("size").alias("size"))
     quotas = stored(_quotas(stored(draws), weights, budget_share, max_epochs))
 
     names = {name: unused_name(docs, f"quota_{name}") for name in quotas.columns}
     quota = {name: F.col(renamed) for name, renamed in names.items()}
     same_source = F.col("source").eqNullSafe(quota["source"])
     joined = docs.join(as_lookup(quotas.withColumnsRenamed(names)), same_source, "left")
-    once_more = F.when(quota["last_key"] >= key, 1).otherwise(0)
+    once_more = F.when(quota["last_key"] >= _exponential_key(size, quality, seed), 1).otherwise(0)
     added = {name: quota[name] for name in ("source_size", "target")}
     added["copies"] = quota["epochs"] + once_more
     return joined.withColumns(added).drop(*names.values())
@@ -76,7 +77,8 @@ def take_mix(
     return mixed.select(row, F.explode(F.array_repeat(F.lit(0), "copies"))).select(f"{row}.*")
 
 
-def _exponential_key(random_bits: Column, quality: Column) -> Column:
+def _exponential_key(size: Column, quality: Column, seed: int) -> Column:
+    random_bits = F.xxhash64(F.lit(seed), "doc_id", size)
     uniform = (F.shiftrightunsigned(random_bits, 12) + 0.5) / 2.0**52
     rate = F.greatest(F.nanvl(quality.cast("double"), F.lit(0.0)), F.lit(1e-300))
     return -F.log(uniform) / rate
