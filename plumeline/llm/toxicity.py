@@ -34,6 +34,8 @@ _COUNT = np.dtype([("ngram", "<u4"), ("clean", "<u4"), ("toxic", "<u4")])
 _COUNT_BUCKETS = 32
 # The G statistic that an n-gram must reach. Chance alone does so one time in 10,000.
 _LEAST_EVIDENCE = 15
+# N-grams of a smaller log-count ratio are everyday ones that mostly tell the language.
+_LEAST_RATIO = 2
 # The intercept is a feature of this size, so that the ridge hardly holds it back.
 _INTERCEPT_SCALE = 10
 
@@ -143,7 +145,7 @@ def _telling_ngrams(sample: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarr
     # Both shares are smoothed alike, so an n-gram that nobody has leans neither way.
     smoothing = 1 / (n_clean + n_toxic)
     ratio = F.log((toxic / n_toxic + smoothing) / (clean / n_clean + smoothing))
-    telling = counts.where((ratio > 0) & (evidence >= _LEAST_EVIDENCE))
+    telling = counts.where((ratio >= _LEAST_RATIO) & (evidence >= _LEAST_EVIDENCE))
     best = telling.orderBy(evidence.desc(), "ngram").limit(limit)
     table = best.select("ngram", ratio.alias("ratio")).toArrow().sort_by("ngram")
     return table["ngram"].to_numpy().astype(np.uint32), table["ratio"].to_numpy()
