@@ -1,8 +1,9 @@
 """Turning trees of replies into training conversations, by self-joins. All in the JVM.
 
-Messages have `conv_id`, `message_id`, `parent_id`, `role`, `text` and `score`. Each self-join
-doubles how far a message sees towards its root, so a depth of d takes log2(d) joins of narrow rows.
-Texts are joined once, and only to the paths that are chosen.
+Each self-join doubles how far a message sees towards its root, so a depth of d takes log2(d) joins.
+They run on narrow *nodes*, in which a 64-bit hash, the `content`, stands for role and text. The
+texts are shuffled once, at the end, to the task that formats their tree. A tree too large for that
+is first cut down, across all tasks, to the texts of its chosen paths.
 """
 
 from __future__ import annotations
@@ -10,28 +11,20 @@ from __future__ import annotations
 import functools
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumeline.llm.chat_template import TURN_END, escaped, header
 from plumeline.llm.columns import or_empty
 from plumeline.operators.frames import last_per_key
+from plumeline.operators.joins import sized_for_join, split_off_large_groups
 from plumeline.workspace import stored
 
-_NODE = ["tree", "node"]
-
-
-def as_reply_chains(turns: DataFrame) -> DataFrame:
-    """Messages for linear conversations (`conv_id`, `turn`, `role`, `text`), all of score 0.
+# A tree with more text than this never goes to one task whole.
+TREE_BYTES = 8 * 2**20
 
-    Every row answers the one before it, repeated rows too. Rows without a turn come last, and ties
-    go by role, then text. A conversation is sorted in one task, as it is to become one row.
-    """
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    plain = turns.select("conv_id", "turn", *(or_empty(x).alias(x) for x in ("role", "text")))
-    numbered = plain.withColumn("message_id", F.row_number().over(in_order)).drop("turn")
-    parent = F.nullif(F.col("message_id") - 1, F.lit(0))
-    return numbered.withColumns({"parent_id": parent, "score": F.lit(0.0)})
+_NODE = ["tree", "node"]
+_CONTENT = ["tree", "content"]
 
 
 def format_reply_trees(
@@ -39,30 +32,60 @@ def format_reply_trees(
 ) -> DataFrame:
     """Format the best `branches` paths from a root to a leaf of each `conv_id`.
 
-    Paths rank by the mean score of their messages, then by length, then by the smaller leaf id.
-    Returns `conv_id`, `branch` from 1, `leaf_id`, `score`, `formatted` and `loss_spans`, which are
-    the ranges of UTF-8 bytes that hold the texts of `loss_roles`.
+    Messages have `conv_id`, `message_id`, `parent_id`, `role`, `text` and `score`. Paths rank by
+    the mean score of their messages, then by length, then by the smaller leaf id. Returns
+    `conv_id`, `branch` from 1, `leaf_id`, `score`, `formatted` and `loss_spans`, which are the
+    ranges of UTF-8 bytes that hold the texts of `loss_roles`.
 
     A message whose parent is null or missing is a root. One without an id, or whose parents run in
     a circle, lies on no path. Of rows with the same id, the one of highest score counts. Null
     scores are 0, null roles and texts are empty, and a null `conv_id` is a tree like any other.
-    A tree may be of any size, but one path has to fit in a row. Other columns are not read.
+    A tree may be of any size, but one path has to fit in a row. Other columns are not read, and an
+    empty table gives an empty one.
     """
-    rows = messages.where("message_id IS NOT NULL").select(
-        # A struct equals itself in a join even if its field is null.
-        F.struct("conv_id").alias("tree"),
+    rows = _with_content(
+        messages.where("message_id IS NOT NULL"),
         F.col("message_id").alias("node"),
         F.col("parent_id").alias("parent"),
         F.zeroifnull(F.nanvl(F.col("score").cast("double"), F.lit(0.0))).alias("score"),
-        "role",
-        "text",
     )
-    nodes = stored(last_per_key(rows, _NODE, ["score", "parent"]))
+    nodes = last_per_key(rows.drop("role", "text"), _NODE, ["score", "parent"])
+    return _formatted(_with_texts(_best_paths(nodes, branches), rows), loss_roles)
+
+
+def format_reply_chains(turns: DataFrame, loss_roles: Sequence[str] = ("assistant",)) -> DataFrame:
+    """`format_reply_trees` for rows of `conv_id`, `turn`, `role` and `text`, all of score 0.
+
+    Every row answers the one before it, repeated rows too, and messages are numbered from 1. Rows
+    without a turn come last, and ties go by role, then text.
+    """
+    rows = _with_content(turns, F.col("turn"), F.xxhash64("conv_id", "turn").alias("seat"))
+    tied = sized_for_join(rows.groupBy("seat").count().where("count > 1"))
+    # Only rows that share a turn take their texts into the sort.
+    tie_break = F.when(F.col("count") > 1, F.struct("role", "text"))
+    in_order = Window.partitionBy("tree").orderBy(F.asc_nulls_last("turn"), tie_break)
+    numbered = rows.join(tied, "seat", "left").withColumn("node", F.row_number().over(in_order))
+    parent = F.nullif(F.col("node") - 1, F.lit(0)).alias("parent")
+    nodes = numbered.select(*_NODE, "content", parent, F.lit(0.0).alias("score"))
+    return _formatted(_with_texts(_best_paths(nodes, 1), rows), loss_roles)
+
+
+def _with_content(messages: DataFrame, *others: Column) -> DataFrame:
+    """Each row's `tree`, `role`, `text` and `content`, beside `others`."""
+    # A struct equals itself in a join even if its field is null.
+    tree = F.struct("conv_id").alias("tree")
+    rows = messages.select(tree, *(or_empty(x).alias(x) for x in ("role", "text")), *others)
+    return rows.withColumn("content", F.xxhash64("role", "text"))
+
+
+def _best_paths(nodes: DataFrame, branches: int) -> DataFrame:
+    """One row per step of each chosen path, with its `content` and its `height` above the leaf."""
+    nodes = stored(nodes)
     rooted, jumps = _climb(nodes)
     steps = _best_leaves(nodes, rooted, branches).withColumn("height", F.lit(0).cast("long"))
     for level, jump in reversed(list(enumerate(jumps))):
         steps = _with_ancestors(steps, jump, 2**level)
-    return _formatted(steps.join(nodes.select(*_NODE, "role", "text"), _NODE), loss_roles)
+    return stored(steps.join(nodes.select(*_NODE, "content"), _NODE).drop("node"))
 
 
 def _climb(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
@@ -116,6 +139,21 @@ def _with_ancestors(steps: DataFrame, jump: DataFrame, distance: int) -> DataFra
     return longer.where("node IS NOT NULL")
 
 
+def _with_texts(steps: DataFrame, rows: DataFrame) -> DataFrame:
+    """Give each step its `role` and `text`, and bring the steps of a tree into one task."""
+    size = F.sum(F.octet_length("role") + F.octet_length("text") + 64)
+    said = rows.select(*_CONTENT, "role", "text")
+    said, large = split_off_large_groups(said, ["tree"], size > TREE_BYTES)
+    if large is not None:
+        chosen = large.dropDuplicates(_CONTENT).join(steps, _CONTENT, "left_semi")
+        said = said.unionByName(chosen)
+    # A join would need a shuffle by content before the one by tree. A window does not.
+    together = steps.unionByName(said, allowMissingColumns=True).repartition("tree")
+    alike = Window.partitionBy(*_CONTENT)
+    filled = {name: F.first(name, ignorenulls=True).over(alike) for name in ("role", "text")}
+    return together.withColumns(filled).where("branch IS NOT NULL")
+
+
 def _formatted(steps: DataFrame, loss_roles: Sequence[str]) -> DataFrame:
     parts = steps.withColumns({"head": header("role"), "body": escaped("text")})
     body_size = F.octet_length("body")
@@ -123,7 +161,7 @@ def _formatted(steps: DataFrame, loss_roles: Sequence[str]) -> DataFrame:
     end = F.sum(F.octet_length("head") + body_size + len(TURN_END)).over(from_root) - len(TURN_END)
     turn = F.struct(
         F.struct((end - body_size).alias("start"), end.alias("end")).alias("span"),
-        or_empty("role").isin(*loss_roles).alias("has_loss"),
+        F.col("role").isin(*loss_roles).alias("has_loss"),
         F.concat("head", "body", F.lit(TURN_END)).alias("piece"),
     )
     paths = parts.withColumn("turn", turn).groupBy("tree", "branch", "leaf_id", "score")

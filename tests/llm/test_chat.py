@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+import re
 
 from pyspark.sql import functions as F
 
+from plumeline.llm import reply_trees
 from plumeline.llm.chat_template import CLOSING, OPENING, masked_texts, parsed_turns
-from plumeline.llm.reply_trees import as_reply_chains, format_reply_trees
+from plumeline.llm.reply_trees import format_reply_chains, format_reply_trees
 from tests.llm.corpora import ODD_TEXTS, by_id, table, with_clashes
 
 MESSAGES = "conv_id long, message_id long, parent_id long, role string, text string, score double"
@@ -63,7 +65,7 @@ def test_no_text_or_role_can_forge_a_turn(spark):
     chats = [[said(), said(), said()] for _ in range(150)]
     chats.append([("assistant", text or "") for text in [*ODD_TEXTS[:3], "#" * 2_000_000]])
     rows = [(n, turn, *pair) for n, chat in enumerate(chats) for turn, pair in enumerate(chat)]
-    formatted = format_reply_trees(as_reply_chains(table(spark, rows, TURNS)))
+    formatted = format_reply_chains(table(spark, rows, TURNS))
     result = by_id(read_back(formatted), "conv_id")
     for number, chat in enumerate(chats):
         row = result[number]
@@ -75,9 +77,30 @@ def test_no_text_or_role_can_forge_a_turn(spark):
 def test_a_chain_keeps_every_row_in_its_stated_order(spark):
     rows = [(1, None, "user", "last"), (1, 5, "user", "b"), (1, 5, "user", "a"), (1, 0, None, None)]
     turns = with_clashes(table(spark, [*rows, rows[1]], TURNS), "message_id", "score")
-    said = read_back(format_reply_trees(as_reply_chains(turns))).first().turns
+    said = read_back(format_reply_chains(turns)).first().turns
     assert said == [("", ""), ("user", "a"), ("user", "b"), ("user", "b"), ("user", "last")]
 
 
 def test_an_empty_table(spark):
-    assert format_reply_trees(as_reply_chains(table(spark, [], TURNS))).count() == 0
+    assert format_reply_chains(table(spark, [], TURNS)).count() == 0
+    assert format_reply_trees(table(spark, [], MESSAGES)).count() == 0
+
+
+def test_texts_are_shuffled_once_and_stay_in_the_jvm(spark, as_on_a_cluster, capsys):
+    rows = [(n // 3, n % 3, "user", str(n)) for n in range(12)]
+    format_reply_chains(table(spark, rows, TURNS)).explain("formatted")
+    plan = capsys.readouterr().out
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 1
+    assert not re.search("EvalPython|InPandas|InArrow", plan)
+
+
+def test_a_large_tree_is_cut_down_to_its_chosen_paths(spark, as_on_a_cluster, monkeypatch):
+    monkeypatch.setattr(reply_trees, "TREE_BYTES", 2000)
+    rows = [(None, n, 0, "assistant", f"Answer {n}", float(n)) for n in range(1, 200)]
+    rows += 100 * [(None, 0, None, "user", "Ask", 0.0)] + [(1, 0, None, "user", "Ask", 0.0)]
+    result = read_back(format_reply_trees(table(spark, rows, MESSAGES), branches=2)).collect()
+    assert {(x.conv_id, x.branch): [turn.text for turn in x.turns] for x in result} == {
+        (None, 1): ["Ask", "Answer 199"],
+        (None, 2): ["Ask", "Answer 198"],
+        (1, 1): ["Ask"],
+    }
