@@ -11,7 +11,7 @@ from __future__ import annotations
 import functools
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from plumeline.llm.chat_template import TURN_END, escaped, header
@@ -25,6 +25,7 @@ TREE_BYTES = 8 * 2**20
 
 _NODE = ["tree", "node"]
 _CONTENT = ["tree", "content"]
+_PATH = ["tree", "branch", "leaf_id", "score"]
 
 
 def format_reply_trees(
@@ -82,52 +83,77 @@ def _best_paths(nodes: DataFrame, branches: int) -> DataFrame:
     """One row per step of each chosen path, with its `content` and its `height` above the leaf."""
     nodes = stored(nodes)
     rooted, jumps = _climb(nodes)
-    steps = _best_leaves(nodes, rooted, branches).withColumn("height", F.lit(0).cast("long"))
-    for level, jump in reversed(list(enumerate(jumps))):
-        steps = _with_ancestors(steps, jump, 2**level)
-    return stored(steps.join(nodes.select(*_NODE, "content"), _NODE).drop("node"))
+    leaves = stored(_best_leaves(nodes, rooted, branches))
+    # Where a tree has one leaf only, every node that reached a root lies on its path.
+    whole = leaves.where("is_only").select(*_PATH, F.col("length").alias("depth"))
+    height = (F.col("depth") - F.col("length")).alias("height")
+    steps = rooted.join(whole.hint("merge"), "tree").select(*_PATH, height, "content")
+
+    forked = leaves.where("NOT is_only")
+    if longest := forked.agg(F.max("length")).first()[0]:
+        traced = _traced(forked, jumps[: (longest - 1).bit_length()])
+        traced = traced.join(nodes.select(*_NODE, "content"), _NODE).drop("node")
+        steps = steps.unionByName(traced)
+    return stored(steps)
 
 
 def _climb(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     """The `length` and `total` score of each path to a root, and each node's 2^k-th ancestors."""
-    climbing = nodes.select(
+    reached = nodes.select(
         *_NODE,
+        "content",
         F.col("parent").alias("up"),
         F.lit(1).cast("long").alias("length"),
         F.col("score").alias("total"),
     )
-    arrived, jumps, before = [], [], None
-    while True:
-        arrived.append(climbing.where("up IS NULL"))
-        climbing = climbing.where("up IS NOT NULL")
-        rooted = functools.reduce(DataFrame.union, arrived)
-        # In a tree some node arrives in every pass. If none did, only circles are left.
-        if (left := climbing.count()) in (0, before):
-            return rooted, jumps
-        before = left
-        above = rooted.union(climbing).toDF("tree", "up", "beyond", "more", "rest")
-        doubled = stored(
-            climbing.join(above, ["tree", "up"], "left").select(
-                *_NODE,
-                F.col("beyond").alias("up"),
-                (F.col("length") + F.zeroifnull("more")).alias("length"),
-                (F.col("total") + F.zeroifnull("rest")).alias("total"),
-                F.when(F.col("more").isNotNull(), F.col("up")).alias("ancestor"),
-            )
+    arrived, jumps = [], []
+    left, before = reached.where("up IS NOT NULL").count(), None
+    # In a tree some node arrives in every pass. If none did, only circles are left.
+    while left not in (0, before):
+        known = functools.reduce(DataFrame.union, arrived, reached).drop("content")
+        # Late passes have few rows. Broadcasting them would gain little, and burden one machine.
+        above = known.toDF("tree", "up", "beyond", "more", "rest").hint("merge")
+        arrived.append(reached.where("up IS NULL"))
+        joined = reached.where("up IS NOT NULL").join(above, ["tree", "up"], "left")
+        doubled = joined.select(
+            *_NODE,
+            "content",
+            F.col("beyond").alias("up"),
+            (F.col("length") + F.zeroifnull("more")).alias("length"),
+            (F.col("total") + F.zeroifnull("rest")).alias("total"),
+            F.when(F.col("more").isNotNull(), F.col("up")).alias("ancestor"),
         )
+        climbing = Observation()
+        doubled = stored(doubled.observe(climbing, F.count("up").alias("left")))
         jumps.append(doubled.where("ancestor IS NOT NULL").select(*_NODE, "ancestor"))
-        climbing = doubled.drop("ancestor")
+        reached, left, before = doubled.drop("ancestor"), climbing.get["left"], left
+    return stored(functools.reduce(DataFrame.union, arrived, reached.where("up IS NULL"))), jumps
 
 
 def _best_leaves(nodes: DataFrame, rooted: DataFrame, branches: int) -> DataFrame:
     """Spark applies the limit on the rank inside each task first, so wide trees do not pile up."""
     answered = nodes.select("tree", F.col("parent").alias("node")).dropna().distinct()
-    leaves = rooted.join(answered, _NODE, "left_anti").withColumns(
+    leaves = rooted.join(answered.hint("merge"), _NODE, "left_anti").withColumns(
         {"leaf_id": F.col("node"), "score": F.col("total") / F.col("length")}
     )
     best_first = Window.partitionBy("tree").orderBy(F.desc("score"), F.desc("length"), "node")
     ranked = leaves.withColumn("branch", F.row_number().over(best_first))
-    return ranked.where(F.col("branch") <= branches).select(*_NODE, "branch", "leaf_id", "score")
+    is_only = F.count("*").over(Window.partitionBy("tree")) == 1
+    best = ranked.where(F.col("branch") <= max(branches, 2)).withColumn("is_only", is_only)
+    return best.where(F.col("branch") <= branches).select(*_PATH, "node", "length", "is_only")
+
+
+def _traced(leaves: DataFrame, jumps: Sequence[DataFrame]) -> DataFrame:
+    """Every `node` on the paths of some leaves. A path skips the jumps that are too long for it."""
+
+    def starts(level: int) -> DataFrame:
+        fitting = leaves.where(F.col("length").between(2**level // 2 + 1, 2**level))
+        return fitting.select(*_PATH, "node", F.lit(0).cast("long").alias("height"))
+
+    steps = starts(len(jumps))
+    for level, jump in reversed(list(enumerate(jumps))):
+        steps = _with_ancestors(steps, jump, 2**level).unionByName(starts(level))
+    return steps
 
 
 def _with_ancestors(steps: DataFrame, jump: DataFrame, distance: int) -> DataFrame:
@@ -135,8 +161,7 @@ def _with_ancestors(steps: DataFrame, jump: DataFrame, distance: int) -> DataFra
     higher = (F.col("height") + distance).alias("height")
     ancestor = F.struct(F.col("ancestor").alias("node"), higher)
     both = F.inline(F.array(F.struct("node", "height"), ancestor))
-    longer = steps.join(jump, _NODE, "left").select("tree", "branch", "leaf_id", "score", both)
-    return longer.where("node IS NOT NULL")
+    return steps.join(jump, _NODE, "left").select(*_PATH, both).where("node IS NOT NULL")
 
 
 def _with_texts(steps: DataFrame, rows: DataFrame) -> DataFrame:
@@ -164,7 +189,7 @@ def _formatted(steps: DataFrame, loss_roles: Sequence[str]) -> DataFrame:
         F.col("role").isin(*loss_roles).alias("has_loss"),
         F.concat("head", "body", F.lit(TURN_END)).alias("piece"),
     )
-    paths = parts.withColumn("turn", turn).groupBy("tree", "branch", "leaf_id", "score")
+    paths = parts.withColumn("turn", turn).groupBy(*_PATH)
     return paths.agg(F.sort_array(F.collect_list("turn")).alias("turns")).select(
         "tree.conv_id",
         "branch",

@@ -81,6 +81,20 @@ def test_a_chain_keeps_every_row_in_its_stated_order(spark):
     assert said == [("", ""), ("user", "a"), ("user", "b"), ("user", "b"), ("user", "last")]
 
 
+def test_paths_of_every_length_are_whole(spark):
+    # Odd trees have lost their first parent, and half of all trees have a rival path.
+    wanted = {4 * length + kind: length for length in range(1, 10) for kind in range(4)}
+    rows = [
+        (tree, n, n - 1 if n or tree % 2 else None, "user", str(n), 0.0)
+        for tree, length in wanted.items()
+        for n in range(length)
+    ]
+    rows += [(tree, 99, None, "user", "99", -1.0) for tree in wanted if tree % 4 > 1]
+    result = read_back(format_reply_trees(table(spark, rows, MESSAGES))).collect()
+    paths = sorted((x.conv_id, [int(turn.text) for turn in x.turns]) for x in result)
+    assert paths == [(tree, list(range(length))) for tree, length in wanted.items()]
+
+
 def test_an_empty_table(spark):
     assert format_reply_chains(table(spark, [], TURNS)).count() == 0
     assert format_reply_trees(table(spark, [], MESSAGES)).count() == 0
