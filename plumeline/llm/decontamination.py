@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 import math
 from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +16,9 @@ from pyspark.sql import functions as F
 from plumeline.llm.arrays import covered, index_in, ranges
 from plumeline.llm.columns import or_empty, unused_name, with_text_fields
 from plumeline.llm.suffix_automaton import SuffixAutomaton
+from plumeline.llm.window_sieve import WindowSieve
 from plumeline.llm.words import SPANS, Texts, Words
+from plumeline.operators.joins import BROADCAST_BYTES
 from plumeline.workspace import stored
 
 # What words are made of once A to Z are in lower case: digits, letters and all beyond ASCII.
@@ -55,21 +58,26 @@ def decontaminate(
     words match nothing, repeated ones count once, and one without an id is cut but not listed.
 
     The documents are read once and not shuffled. Items of more than `shard_bytes` in all are dealt
-    into shards of about that size, so that an automaton always fits in memory. Each further shard
-    costs one more read, and what those reads find is joined to the documents.
+    into shards of about that size, so that an automaton always fits in memory. However many there
+    are, that costs one more read: a sieve of all items sets aside the texts that may have hits, the
+    further shards search only those, and what they find is joined to the documents.
     """
     items = items.select(F.col("item_id").cast("string"), F.col("text").cast("binary")).distinct()
     size = F.zeroifnull(F.octet_length("item_id")) + F.zeroifnull(F.octet_length("text"))
-    shards = math.ceil((items.agg(F.sum(size)).first()[0] or 1) / shard_bytes)
+    item_bytes = items.agg(F.sum(size)).first()[0] or 1
+    shards = math.ceil(item_bytes / shard_bytes)
+
+    def members(shard: int) -> pa.Table:
+        return items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard).toArrow()
 
     def index(shard: int) -> _ItemIndex:
-        is_member = F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard
-        return _ItemIndex(items.where(is_member).toArrow(), limits)
+        return _ItemIndex(members(shard), limits)
 
     if shards == 1:
         scanned = _scan(docs, index(0))
     else:
-        found = [stored(_findings(docs, index(shard))) for shard in range(1, shards)]
+        suspects = stored(_suspects(docs, map(members, range(shards)), item_bytes, limits))
+        found = [stored(_findings(suspects, index(shard))) for shard in range(1, shards)]
         scanned = _scan_after(docs, index(0), functools.reduce(DataFrame.union, found))
     too_many = F.col("n_hit") > limits.document_coverage * F.col("n_words")
     return scanned.withColumn("rejected", too_many)
@@ -80,7 +88,7 @@ def _scan(docs: DataFrame, index: _ItemIndex, known_hits: Column | None = None)
     left = unused_name(docs, "left_over")
 
     def scan(texts: Texts, spans: pa.ListArray) -> dict:
-        words = Words(texts.lowered(), _LETTERS)
+        words = _normal_words(texts)
         hit, longest, item_ids = shared.value.search(words)
         origins = words.bounds[spans.value_parent_indices().to_numpy()]
         starts, ends = (origins + side.to_numpy() for side in spans.flatten().flatten())
@@ -99,14 +107,35 @@ def _scan(docs: DataFrame, index: _ItemIndex, known_hits: Column | None = None)
     return scanned.withColumn("text", F.coalesce(F.col(left).cast("string"), "text")).drop(left)
 
 
+def _normal_words(texts: Texts) -> Words:
+    return Words(texts.lowered(), _LETTERS)
+
+
 def _digest() -> Column:
     return F.sha2(or_empty("text"), 256)
 
 
-def _findings(docs: DataFrame, index: _ItemIndex) -> DataFrame:
-    """One row for each distinct text in which a shard has hits."""
-    scanned = _scan(docs.select("text", _digest().alias("digest")), index).where("n_hit > 0")
-    return scanned.select("digest", "longest_match", "item_ids", "hits").distinct()
+def _suspects(
+    docs: DataFrame, shards: Iterable[pa.Table], item_bytes: int, limits: Limits
+) -> DataFrame:
+    """Every distinct `text` in which some shard has hits, and a few others."""
+    sieve = WindowSieve(min(item_bytes, BROADCAST_BYTES))
+    for items in shards:
+        words = _normal_words(Texts(items["text"].to_pylist()))
+        sieve.add(words, np.array([limits.window(count) for count in words.counts], np.int64))
+    shared = docs.sparkSession.sparkContext.broadcast(sieve)
+
+    def sift(texts: Texts) -> dict:
+        return {"passes": shared.value.passes(_normal_words(texts))}
+
+    sifted = with_text_fields(docs.select("text"), "passes boolean", sift)
+    return sifted.where("passes").select("text").distinct()
+
+
+def _findings(suspects: DataFrame, index: _ItemIndex) -> DataFrame:
+    """One row for each of the distinct texts in which a shard has hits."""
+    scanned = _scan(suspects.select("text", _digest().alias("digest")), index).where("n_hit > 0")
+    return scanned.select("digest", "longest_match", "item_ids", "hits")
 
 
 def _scan_after(docs: DataFrame, index: _ItemIndex, findings: DataFrame) -> DataFrame:
@@ -132,7 +161,7 @@ class _ItemIndex:
     """The automaton of some items, and for each state the windows that its stretches end with."""
 
     def __init__(self, items: pa.Table, limits: Limits) -> None:
-        words = Words(Texts(items["text"].to_pylist()).lowered(), _LETTERS)
+        words = _normal_words(Texts(items["text"].to_pylist()))
         encoded = words.strings().dictionary_encode()
         tokens = encoded.indices.to_pylist()
         sequences = [tokens[start:end] for start, end in zip(words.bounds, words.bounds[1:])]

@@ -5,12 +5,15 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from plumeline.llm.decontamination import Limits, decontaminate
 from plumeline.llm.suffix_automaton import SuffixAutomaton
+from plumeline.llm.window_sieve import WindowSieve
+from plumeline.llm.words import Texts, Words
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, lowered, prose, table, with_clashes
 
 TOKENS = st.lists(st.integers(0, 2), max_size=12).map(bytes)
@@ -80,6 +83,37 @@ def test_a_leak_at_the_end_of_a_very_long_text_is_cut_and_a_whole_one_rejected(s
     assert [copy.rejected for copy in copies] == [True, True]
 
 
+@pytest.mark.parametrize("size_bytes, most_false", [(1, 200), (4000, 2)])
+def test_a_sieve_of_any_size_loses_no_window(size_bytes, most_false):
+    def words(texts):
+        return Words(Texts([text and text.encode() for text in texts]))
+
+    items = [prose(n, 30).split() for n in range(20)]
+    sieve = WindowSieve(size_bytes)
+    sieve.add(words([*map(" ".join, items), "just two", None]), np.array(20 * [10] + [2, 0]))
+    sieve.add(words([]), np.empty(0, np.int64))
+    leaks = [f"{prose(99, 50)} {' '.join(item[n : n + 10])}" for n, item in enumerate(items)]
+    assert sieve.passes(words([*leaks, "and just two more"])).all()
+    assert sieve.passes(words(prose(n, 100) for n in range(100, 300))).sum() <= most_false
+    assert not sieve.passes(words([None, "", "just", "two"])).any()
+
+
+def test_many_shards_read_the_documents_twice(spark):
+    items = [(n, prose(n, 30)) for n in range(12)]
+    rows = [(n, prose(100 + n, 40) + (f" {items[n][1]}" if n < 12 else "")) for n in range(60)]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    docs = documents(spark, rows).mapInArrow(counted, "doc_id long, text string")
+    result = by_id(decontaminate(docs, items_of(spark, items), shard_bytes=400))
+    assert [result[n].item_ids for n in range(60)] == [[str(n)] * (n < 12) for n in range(60)]
+    assert read.value == 2 * len(rows)
+
+
 def test_empty_tables(spark):
     assert decontaminate(documents(spark, []), items_of(spark, [(1, "a")])).count() == 0
     assert decontaminate(documents(spark, [(1, "a")]), items_of(spark, [])).first().n_hit == 0
