@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from plumeline import workspace
+from plumeline.session import overridden
 from plumeline.sources.files import SharedPath
 from plumeline.sources.versioned import Batch, VersionedTable
 from tests.samples import frame
@@ -36,6 +37,16 @@ def test_a_merge_rewrites_only_the_partitions_that_it_touches(table, rows):
     assert table.read([1]).inputFiles() == untouched
 
 
+def test_a_crowded_partition_is_written_by_several_tasks(spark, table):
+    day = F.when(F.col("id") % 10 < 8, 0).otherwise(F.col("id") % 10).cast("int").alias("day")
+    crowded = spark.range(400_000, numPartitions=8).select(day, F.xxhash64("id").alias("amount"))
+    with overridden(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "256k"}):
+        table.append(crowded)
+    per_file = table.read().groupBy(F.input_file_name()).count()
+    largest, total = per_file.agg(F.max("count"), F.sum("count")).first()
+    assert total == 400_000 and largest <= total / 8
+
+
 def test_days_outside_the_usual_calendar_can_be_merged(spark, table):
     days = "array(DATE '0000-12-31', DATE '1500-01-01', DATE '+10000-01-01')"
     changes = spark.sql(f"SELECT explode({days}) AS day, 1L AS amount")
