@@ -19,12 +19,12 @@ from plumeline.llm.arrays import index_in
 from plumeline.llm.parcels import (
     CLAIM,
     PARCELS,
+    Route,
     claims_of,
     dealt_by,
     merge_claims,
-    pack,
     part_count,
-    unpack,
+    receiver_of,
 )
 from plumeline.operators.components import least_connected
 from plumeline.workspace import stored
@@ -76,28 +76,29 @@ def _contested_counts(crowd: DataFrame, sets: DataFrame) -> DataFrame:
     nodes = stored(crowd.select("node", "component", "n_shingles").distinct())
     total = nodes.agg(F.sum("n_shingles")).first()[0]
     parts = part_count(crowd.sparkSession, total, CHUNK_SHINGLES)
+    there, back = (Route.between(kind, parts, parts) for kind in (CLAIM, CLAIM["key"]))
 
     def claim(chunk: pa.Table) -> pa.Table:
         shingles, row = _flattened(chunk)
         claims, _ = merge_claims(claims_of(shingles, chunk["component"].to_numpy()[row]))
-        return pack(chunk["chunk"][0].as_py(), claims["key"] % parts, claims)
+        return there.pack(chunk["chunk"][0].as_py(), claims["key"] % parts, claims)
 
     def settle(parcels: pa.Table) -> pa.Table:
-        chunks, buckets, claims = unpack(parcels, CLAIM)
+        chunks, claims = there.unpack(parcels)
         merged, position = merge_claims(claims)
         contested = merged["contested"][position]
-        return pack(chunks[contested], buckets[contested], claims["key"][contested])
+        return back.pack(receiver_of(parcels), chunks[contested], claims["key"][contested])
 
     def count(chunk: pa.Table, parcels: pa.Table) -> pa.Table:
         shingles, row = _flattened(chunk)
-        contested = index_in(shingles, unpack(parcels, CLAIM["key"])[2]) >= 0
+        contested = index_in(shingles, back.unpack(parcels)[1]) >= 0
         counts = np.bincount(row[contested], minlength=len(chunk))
         return pa.table({"node": chunk["node"], "n_contested": counts})
 
     rows = nodes.join(sets, "node").withColumn("chunk", F.pmod(F.hash("node"), F.lit(parts)))
     chunked = dealt_by(rows, "chunk", parts)
-    claimed = dealt_by(chunked.applyInArrow(claim, PARCELS), "bucket", parts)
-    answers = dealt_by(claimed.applyInArrow(settle, PARCELS), "chunk", parts)
+    claimed = there.deliver(chunked.applyInArrow(claim, PARCELS))
+    answers = back.deliver(claimed.applyInArrow(settle, PARCELS))
     return chunked.cogroup(answers).applyInArrow(count, "node long, n_contested long")
 
 

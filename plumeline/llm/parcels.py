@@ -1,24 +1,32 @@
 """Shuffling billions of small records without making a Spark row of each.
 
 The corpus is dealt into *chunks* and the hash space into *buckets*, and there are as many of both
-as keeps each one small. A *parcel* is one row with all the records that pass between a chunk and a
-bucket. A chunk sends each of its fingerprints once, so the commonest passage of the corpus adds
-only one record per chunk to its bucket.
+as keeps each one small. A *parcel* is one row with all the records that a chunk sends to a bucket,
+or a bucket to a chunk. A chunk sends each of its fingerprints once, so the commonest passage of the
+corpus adds only one record per chunk to its bucket.
+
+The more receivers there are, the thinner the parcels get. A large corpus therefore sends them in
+two hops: to a *depot* that serves a whole range of receivers, and from there on, merged with those
+of other senders. With 10 million receivers, each hop then has only some 3,000 destinations.
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import functions as F
 
 from plumeline.session import shuffle_partitions
 
-PARCELS = "chunk int, bucket int, records binary"
+PARCELS = "sender int, receiver int, records binary"
 # A fingerprint, the least owner that has it, and whether another owner has it too.
 CLAIM = np.dtype([("key", "<u8"), ("owner", "<i8"), ("contested", "?")])
+# Up to so many receivers, a chunk of a few megabytes has dozens of records for each.
+MOST_DIRECT_RECEIVERS = 16_384
 
 
 def part_count(spark: SparkSession, total: int | None, each: int) -> int:
@@ -32,31 +40,107 @@ def dealt_by(df: DataFrame, column: str, count: int) -> GroupedData:
     return df.repartitionById(tasks, column).groupBy(column)
 
 
-def pack(chunks: np.ndarray | int, buckets: np.ndarray | int, records: np.ndarray) -> pa.Table:
-    """The `PARCELS` for records with these addresses.
+def receiver_of(parcels: pa.Table) -> int:
+    """The chunk or bucket to which these parcels were delivered."""
+    return parcels["receiver"][0].as_py()
+
+
+@dataclass(frozen=True)
+class Route:
+    """The way of one `kind` of records from numbered senders to numbered receivers.
+
+    Senders `pack`, Spark is asked to `deliver`, and receivers `unpack`. A depot serves `reach`
+    receivers, and with a reach of 1 there is none. The same records arrive at any reach.
+    """
+
+    kind: np.dtype
+    senders: int
+    receivers: int
+    reach: int = 1
+
+    @classmethod
+    def between(cls, kind: np.dtype, senders: int, receivers: int) -> Route:
+        """The direct route while its parcels are well filled, and else one of two even hops."""
+        reach = 1 if receivers <= MOST_DIRECT_RECEIVERS else math.ceil(math.sqrt(receivers))
+        return cls(kind, senders, receivers, reach)
+
+    def pack(self, sender: int, receivers: np.ndarray, records: np.ndarray) -> pa.Table:
+        """The `PARCELS` in which one sender posts each record to its receiver."""
+        if self.reach == 1:
+            return _pack(sender, receivers, records)
+        ranges, places = np.divmod(receivers, self.reach)
+        return _pack(sender, ranges, self._tagged(records, places))
+
+    def deliver(self, parcels: DataFrame) -> GroupedData:
+        """The `PARCELS` of all senders, grouped by receiver."""
+        if self.reach > 1:
+            # A depot takes one range from as many senders as there are ranges: one sender's load.
+            depot = F.col("sender") - F.col("sender") % self._ranges + F.col("receiver")
+            depots = dealt_by(parcels.withColumn("depot", depot), "depot", self._depots)
+            parcels = depots.applyInArrow(lambda arrived: self._forward(arrived), PARCELS)
+        return dealt_by(parcels, "receiver", self.receivers)
+
+    def unpack(self, parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The sender and the content of every record that one receiver got."""
+        if self.reach == 1:
+            return _unpack(parcels, self.kind)
+        first_senders, tagged = _unpack(parcels, self._tagged_kind)
+        return first_senders + tagged["tag"], tagged["record"].copy()
+
+    def _forward(self, parcels: pa.Table) -> pa.Table:
+        """Repack a depot's records by receiver. The tag that told the receiver tells the sender."""
+        senders, tagged = _unpack(parcels, self._tagged_kind)
+        receivers = receiver_of(parcels) * self.reach + tagged["tag"].astype(np.int64)
+        tagged["tag"] = senders % self._ranges
+        return _pack(senders[0] - tagged["tag"][0], receivers, tagged)
+
+    def _tagged(self, records: np.ndarray, tags: np.ndarray) -> np.ndarray:
+        tagged = np.empty(len(records), self._tagged_kind)
+        tagged["record"], tagged["tag"] = records, tags
+        return tagged
+
+    @property
+    def _tagged_kind(self) -> np.dtype:
+        tag = np.min_scalar_type(max(self.reach, self._ranges))
+        return np.dtype([("record", self.kind), ("tag", tag.newbyteorder("<"))])
+
+    @property
+    def _ranges(self) -> int:
+        return math.ceil(self.receivers / self.reach)
+
+    @property
+    def _depots(self) -> int:
+        return math.ceil(self.senders / self._ranges) * self._ranges
+
+
+def _pack(sender: int, receivers: np.ndarray, records: np.ndarray) -> pa.Table:
+    """One parcel for each receiver.
 
     A parcel has the first bytes of all its records, then the second ones and so on, which lets
     Spark's shuffle compression remove the bytes that hardly vary.
     """
-    addresses = np.asarray(chunks, np.int64) << 32 | np.asarray(buckets, np.int64)
-    order = np.argsort(addresses, kind="stable")
-    starts = np.flatnonzero(np.diff(addresses[order], prepend=-1))
+    receivers = receivers.astype(np.int32)
+    order = np.argsort(receivers, kind="stable")
+    starts = np.flatnonzero(np.diff(receivers[order], prepend=-1))
     rows = np.take(records.view(np.uint8).reshape(-1, records.itemsize), order, axis=0)
     contents = [part.T.tobytes() for part in np.split(rows, starts)[1:]]
-    chunk, bucket = (part.astype(np.int32) for part in np.divmod(addresses[order[starts]], 2**32))
-    return pa.table({"chunk": chunk, "bucket": bucket, "records": pa.array(contents, pa.binary())})
+    return pa.table(
+        {
+            "sender": np.full(len(starts), sender, np.int32),
+            "receiver": receivers[order[starts]],
+            "records": pa.array(contents, pa.binary()),
+        }
+    )
 
 
-def unpack(parcels: pa.Table, kind: np.dtype) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The chunk, the bucket and the content of every record in some parcels."""
+def _unpack(parcels: pa.Table, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     parts = [
         np.frombuffer(content, np.uint8).reshape(kind.itemsize, -1)
         for content in parcels["records"].to_pylist()
     ]
     sizes = np.array([part.shape[1] for part in parts], np.int64)
     planes = np.concatenate([np.empty((kind.itemsize, 0), np.uint8), *parts], axis=1)
-    chunks, buckets = (np.repeat(parcels[name].to_numpy(), sizes) for name in ("chunk", "bucket"))
-    return chunks, buckets, planes.T.ravel().view(kind)
+    return np.repeat(parcels["sender"].to_numpy(), sizes), planes.T.ravel().view(kind)
 
 
 def claims_of(keys: np.ndarray, owners: np.ndarray | int) -> np.ndarray:

@@ -15,8 +15,6 @@ The texts are shuffled once, into chunks, and all three steps read that shuffle.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -28,12 +26,12 @@ from plumeline.llm.arrays import covered, index_in, ranges
 from plumeline.llm.parcels import (
     CLAIM,
     PARCELS,
+    Route,
     claims_of,
     dealt_by,
     merge_claims,
-    pack,
     part_count,
-    unpack,
+    receiver_of,
 )
 from plumeline.llm.words import SPANS, Texts, Words
 from plumeline.workspace import ship_package
@@ -63,7 +61,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, chunk_bytes: int = 4 * 2**
     ship_package(spark)
     total = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 64)).first()[0]
     chunks = part_count(spark, total, chunk_bytes)
-    search = _Search(window, part_count(spark, total, 2 * chunk_bytes))
+    search = _Search(window, chunks, part_count(spark, total, 2 * chunk_bytes))
 
     rows = docs.select(
         F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).cast("int").alias("chunk"),
@@ -73,15 +71,17 @@ def remove_repeats(docs: DataFrame, window: int = 50, chunk_bytes: int = 4 * 2**
     )
     corpus = dealt_by(rows, "chunk", chunks)
     probes = corpus.applyInArrow(lambda chunk: search.probes(chunk), PARCELS)
-    hits = dealt_by(probes, "bucket", search.buckets).applyInArrow(_hits, PARCELS)
-    windows = corpus.cogroup(dealt_by(hits, "chunk", chunks)).applyInArrow(
+    hits = search.probing.deliver(probes).applyInArrow(lambda bucket: search.hits(bucket), PARCELS)
+    windows = corpus.cogroup(search.hitting.deliver(hits)).applyInArrow(
         lambda chunk, parcels: search.extended(chunk, parcels), PARCELS
     )
-    repeated = dealt_by(windows, "bucket", search.buckets).applyInArrow(_repeated, PARCELS)
+    repeated = search.claiming.deliver(windows).applyInArrow(
+        lambda bucket: search.repeated(bucket), PARCELS
+    )
 
     findings = StructType.fromDDL(_FINDINGS)
     schema = StructType([rows.schema["row"], rows.schema["text"], *findings])
-    cut = corpus.cogroup(dealt_by(repeated, "chunk", chunks)).applyInArrow(
+    cut = corpus.cogroup(search.ruling.deliver(repeated)).applyInArrow(
         lambda chunk, parcels: search.cut(chunk, parcels), schema
     )
     row = F.col("row").withField("text", F.col("text").cast("string"))
@@ -90,16 +90,15 @@ def remove_repeats(docs: DataFrame, window: int = 50, chunk_bytes: int = 4 * 2**
     return cut.select(row.alias("row")).select("row.*")
 
 
-@dataclass(frozen=True)
 class _Search:
-    """What a chunk of documents does in each of the three steps."""
+    """What the chunks and the buckets do in turn, and the routes between them."""
 
-    window: int
-    buckets: int
-
-    @property
-    def block(self) -> int:
-        return (self.window + 1) // 2
+    def __init__(self, window: int, chunks: int, buckets: int) -> None:
+        self.window, self.block, self.buckets = window, (window + 1) // 2, buckets
+        self.probing = Route.between(_PROBE, chunks, buckets)
+        self.hitting = Route.between(_PROBE, buckets, chunks)
+        self.claiming = Route.between(CLAIM, chunks, buckets)
+        self.ruling = Route.between(CLAIM, buckets, chunks)
 
     def probes(self, chunk: pa.Table) -> pa.Table:
         """Send every distinct stretch of a block's length to its bucket."""
@@ -109,12 +108,22 @@ class _Search:
         flags = claims["contested"] * np.uint32(_IS_SHARED)
         flags[position[ranges(0, words.counts)[whole] % self.block == 0]] |= _IS_ANCHOR
         keys = claims["key"]
-        return pack(_number(chunk), keys >> _KEY_BITS, (keys << 2).astype(_PROBE) | flags)
+        probes = (keys << 2).astype(_PROBE) | flags
+        return self.probing.pack(_number(chunk), keys >> _KEY_BITS, probes)
+
+    def hits(self, bucket: pa.Table) -> pa.Table:
+        """Look the probes up among the anchors, and return those that two documents have."""
+        chunks, probes = self.probing.unpack(bucket)
+        anchor = index_in(probes >> 2, probes[probes & _IS_ANCHOR > 0] >> 2)
+        found = np.flatnonzero(anchor >= 0)
+        documents = np.bincount(anchor[found], 1 + (probes[found] & _IS_SHARED))
+        hit = found[documents[anchor[found]] > 1]
+        return self.hitting.pack(receiver_of(bucket), chunks[hit], probes[hit])
 
     def extended(self, chunk: pa.Table, hits: pa.Table) -> pa.Table:
         """Claim every window that holds a hit for the first document here that has it."""
         words, owners, room = _words_of(chunk)
-        _, buckets, probes = unpack(hits, _PROBE)
+        buckets, probes = self.hitting.unpack(hits)
         keys = buckets.astype(np.uint64) << _KEY_BITS | probes >> 2
         hit = np.flatnonzero(index_in(self._block_keys(words), keys) >= 0)
         leftmost = np.maximum(hit - (self.window - self.block), 0)
@@ -123,12 +132,19 @@ class _Search:
         claims, position = merge_claims(claims_of(fingerprints, owners[starts]))
         buckets = np.empty(len(claims), np.uint64)
         buckets[position] = words.window_hashes(self.window, seed=1)[starts] % self.buckets
-        return pack(_number(chunk), buckets, claims)
+        return self.claiming.pack(_number(chunk), buckets, claims)
+
+    def repeated(self, bucket: pa.Table) -> pa.Table:
+        """Name a window's first document to each chunk that has the window in a later one."""
+        chunks, claims = self.claiming.unpack(bucket)
+        merged, position = merge_claims(claims)
+        later = claims["contested"] | (claims["owner"] > merged["owner"][position])
+        return self.ruling.pack(receiver_of(bucket), chunks[later], merged[position[later]])
 
     def cut(self, chunk: pa.Table, repeated: pa.Table) -> pa.Table:
         """Remove the windows that belong to an earlier document."""
         words, owners, room = _words_of(chunk)
-        _, _, claims = unpack(repeated, CLAIM)
+        _, claims = self.ruling.unpack(repeated)
         claim = index_in(words.window_hashes(self.window), claims["key"].copy())
         starts = np.flatnonzero((claim >= 0) & (room >= self.window))
         starts = starts[claims["owner"][claim[starts]] < owners[starts]]
@@ -148,24 +164,6 @@ class _Search:
         return words.window_hashes(self.block) % (self.buckets << _KEY_BITS)
 
 
-def _hits(parcels: pa.Table) -> pa.Table:
-    """Look a bucket's probes up among its anchors, and return those that two documents have."""
-    chunks, buckets, probes = unpack(parcels, _PROBE)
-    anchor = index_in(probes >> 2, probes[probes & _IS_ANCHOR > 0] >> 2)
-    found = np.flatnonzero(anchor >= 0)
-    documents = np.bincount(anchor[found], 1 + (probes[found] & _IS_SHARED))
-    hit = found[documents[anchor[found]] > 1]
-    return pack(chunks[hit], buckets[hit], probes[hit])
-
-
-def _repeated(parcels: pa.Table) -> pa.Table:
-    """Name a window's first document to each chunk that has the window in a later one."""
-    chunks, buckets, claims = unpack(parcels, CLAIM)
-    merged, position = merge_claims(claims)
-    later = claims["contested"] | (claims["owner"] > merged["owner"][position])
-    return pack(chunks[later], buckets[later], merged[position[later]])
-
-
 def _words_of(chunk: pa.Table) -> tuple[Words, np.ndarray, np.ndarray]:
     """A chunk's words, with the `doc_id` and the room of each. Without an id there is no room."""
     words = Words(Texts(chunk["text"].to_pylist()))

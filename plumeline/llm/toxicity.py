@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumeline.llm.columns import with_text_fields
-from plumeline.llm.parcels import PARCELS, dealt_by, pack, unpack
+from plumeline.llm.parcels import PARCELS, Route
 from plumeline.llm.training import fit_logistic, labelled_sample, logistic
 from plumeline.llm.words import Texts
 from plumeline.workspace import ship_package
@@ -31,7 +31,7 @@ _HASH_BITS = 23
 # An odd multiplier near 2^32 divided by the golden ratio.
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _COUNT = np.dtype([("ngram", "<u4"), ("clean", "<u4"), ("toxic", "<u4")])
-_COUNT_BUCKETS = 32
+_COUNT_ROUTE = Route(_COUNT, senders=1, receivers=32)
 # The G statistic that an n-gram must reach. Chance alone does so one time in 10,000.
 _LEAST_EVIDENCE = 15
 # N-grams of a smaller log-count ratio are everyday ones that mostly tell the language.
@@ -133,7 +133,7 @@ def _telling_ngrams(sample: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarr
     if not n_clean or not n_toxic:
         return np.empty(0, np.uint32), np.empty(0)
     texts = sample.select(F.col("text").cast("binary"), "label")
-    partial = dealt_by(texts.mapInArrow(_count_in_task, PARCELS), "bucket", _COUNT_BUCKETS)
+    partial = _COUNT_ROUTE.deliver(texts.mapInArrow(_count_in_task, PARCELS))
     counts = partial.applyInArrow(_add_up, "ngram long, clean double, toxic double")
 
     clean, toxic = F.col("clean"), F.col("toxic")
@@ -160,11 +160,12 @@ def _count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     seen = np.flatnonzero(by_label[0] | by_label[1])
     counts = np.empty(len(seen), _COUNT)
     counts["ngram"], (counts["clean"], counts["toxic"]) = seen, by_label[:, seen]
-    yield from pack(0, seen * _COUNT_BUCKETS >> _HASH_BITS, counts).to_batches()
+    buckets = seen * _COUNT_ROUTE.receivers >> _HASH_BITS
+    yield from _COUNT_ROUTE.pack(0, buckets, counts).to_batches()
 
 
 def _add_up(parcels: pa.Table) -> pa.Table:
-    _, _, counts = unpack(parcels, _COUNT)
+    _, counts = _COUNT_ROUTE.unpack(parcels)
     ngrams, position = np.unique(counts["ngram"], return_inverse=True)
     sums = {name: np.bincount(position, counts[name]) for name in ("clean", "toxic")}
     return pa.table({"ngram": ngrams.astype(np.int64), **sums})

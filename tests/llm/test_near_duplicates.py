@@ -7,8 +7,9 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 
-from plumeline.llm import crowded_buckets
+from plumeline.llm import crowded_buckets, parcels
 from plumeline.llm.arrays import offsets, scrambled
 from plumeline.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates
 from plumeline.llm.superminhash import signatures
@@ -78,7 +79,10 @@ def test_groups_are_those_of_all_pairs(spark, as_on_a_cluster):
     assert sorted(result) == sorted((n, len(sets[n]), least[n], least[n] == n) for n in sets)
 
 
-def test_a_crowded_bucket_loses_no_link_between_its_tiles(spark, monkeypatch):
+@pytest.mark.parametrize("by_depots", [False, True])
+def test_a_crowded_bucket_loses_no_link_between_its_tiles(spark, monkeypatch, by_depots):
+    if by_depots:
+        monkeypatch.setattr(parcels, "MOST_DIRECT_RECEIVERS", 1)
     monkeypatch.setattr(crowded_buckets, "BLOCK_SHINGLES", 2000)
     draw = random.Random(5)
     sets = {n: {*range(30), *draw.sample(range(100, 125), 12)} for n in range(60)}

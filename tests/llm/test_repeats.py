@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from plumeline.llm import parcels
 from plumeline.llm.repeats import remove_repeats
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, with_clashes, words_of
 
@@ -26,8 +27,15 @@ def brute_force(rows, size):
         yield doc_id, len(words_of(text)), len(gone), kept
 
 
-@pytest.mark.parametrize("window, alphabet", [(13, "ab"), (6, "abcA"), (1, "abc")])
-def test_removed_words_are_those_of_brute_force(spark, as_on_a_cluster, window, alphabet):
+@pytest.mark.parametrize(
+    "window, alphabet, by_depots",
+    [(13, "ab", False), (13, "ab", True), (6, "abcA", False), (1, "abc", False)],
+)
+def test_removed_words_are_those_of_brute_force(
+    spark, as_on_a_cluster, monkeypatch, window, alphabet, by_depots
+):
+    if by_depots:
+        monkeypatch.setattr(parcels, "MOST_DIRECT_RECEIVERS", 1)
     draw = random.Random(window)
     texts = [" ".join(draw.choices(alphabet, k=draw.randint(0, 70))) for _ in range(90)]
     rows = list(zip(draw.sample(range(-50, 500), 106), texts + 2 * ODD_TEXTS))
