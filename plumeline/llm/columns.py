@@ -31,6 +31,11 @@ def word_count(text: Column | str) -> Column:
     return F.regexp_count(or_empty(text), F.lit(f"{NOT_SPACE}+")).cast("long")
 
 
+def row_key() -> Column:
+    """A short text that rows share if they agree in `doc_id` and `text`. It is never null."""
+    return F.concat_ws(":", "doc_id", F.xxhash64("text"))
+
+
 def unused_name(df: DataFrame, name: str) -> str:
     """A name for a working column that clashes with no column of `df`."""
     taken = {column.lower() for column in df.columns}

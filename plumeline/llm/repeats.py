@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plumeline.llm.arrays import covered, index_in, ranges
+from plumeline.llm.columns import row_key
 from plumeline.llm.parcels import (
     CLAIM,
     PARCELS,
@@ -34,7 +35,8 @@ from plumeline.llm.parcels import (
     receiver_of,
 )
 from plumeline.llm.words import SPANS, Texts, Words
-from plumeline.workspace import ship_package
+from plumeline.operators.joins import as_lookup
+from plumeline.workspace import ship_package, stored
 
 _FINDINGS = f"n_words long, n_removed long, removed {SPANS}"
 # A probe is the part of a stretch's key that its bucket does not tell, followed by two flags.
@@ -50,7 +52,8 @@ def remove_repeats(docs: DataFrame, window: int = 50, chunk_bytes: int = 4 * 2**
 
     Repeats inside one document stay, and rows that share an id take nothing from each other. A row
     without an id neither loses words nor takes any. A null text stays null and has no words.
-    A task holds about `chunk_bytes` of text at a time, or one document if that is longer.
+    A task holds about `chunk_bytes` of text at a time, or one document if that is longer. A row
+    that is repeated more often than fits in a chunk is searched once, and all its repeats follow.
 
     Windows count as equal when 64-bit hashes agree within a chunk or a bucket. Neither grows with
     the corpus, so the odds of a false match stay below one in 10^12 windows at any size.
@@ -58,18 +61,34 @@ def remove_repeats(docs: DataFrame, window: int = 50, chunk_bytes: int = 4 * 2**
     if window < 1:
         raise ValueError("a window needs at least one word")
     spark = docs.sparkSession
-    ship_package(spark)
-    total = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 64)).first()[0]
-    chunks = part_count(spark, total, chunk_bytes)
-    search = _Search(window, chunks, part_count(spark, total, 2 * chunk_bytes))
-
     rows = docs.select(
-        F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).cast("int").alias("chunk"),
+        row_key().alias("key"),
         F.col("doc_id").cast("long"),
         F.col("text").cast("binary"),
         F.struct("*").withField("text", F.lit("")).alias("row"),
     )
-    corpus = dealt_by(rows, "chunk", chunks)
+    size = F.sum(F.zeroifnull(F.octet_length("text")) + 64)
+    is_pile = (F.count("*") > 1) & (size > chunk_bytes)
+    sizes = stored(rows.groupBy("key").agg(size.alias("size"), is_pile.alias("is_pile")))
+    total, has_piles = sizes.agg(F.sum("size"), F.bool_or("is_pile")).first()
+    chunks = part_count(spark, total, chunk_bytes)
+    search = _Search(window, chunks, part_count(spark, total, 2 * chunk_bytes))
+    if has_piles:
+        cut = _searched_once_per_pile(rows, sizes.where("is_pile").select("key"), search)
+    else:
+        cut = _searched(rows, search)
+
+    row = F.col("row").withField("text", F.col("text").cast("string"))
+    for name in StructType.fromDDL(_FINDINGS).names:
+        row = row.withField(name, F.col(name))
+    return cut.select(row.alias("row")).select("row.*")
+
+
+def _searched(rows: DataFrame, search: _Search) -> DataFrame:
+    """Each row's `key` and `row`, with what is left of its `text` and the findings."""
+    ship_package(rows.sparkSession)
+    number = F.pmod(F.xxhash64("key"), F.lit(search.chunks)).cast("int")
+    corpus = dealt_by(rows.withColumn("chunk", number), "chunk", search.chunks)
     probes = corpus.applyInArrow(lambda chunk: search.probes(chunk), PARCELS)
     hits = search.probing.deliver(probes).applyInArrow(lambda bucket: search.hits(bucket), PARCELS)
     windows = corpus.cogroup(search.hitting.deliver(hits)).applyInArrow(
@@ -78,23 +97,28 @@ def remove_repeats(docs: DataFrame, window: int = 50, chunk_bytes: int = 4 * 2**
     repeated = search.claiming.deliver(windows).applyInArrow(
         lambda bucket: search.repeated(bucket), PARCELS
     )
-
-    findings = StructType.fromDDL(_FINDINGS)
-    schema = StructType([rows.schema["row"], rows.schema["text"], *findings])
-    cut = corpus.cogroup(search.ruling.deliver(repeated)).applyInArrow(
+    schema = StructType([*rows.select("key", "row", "text").schema, *StructType.fromDDL(_FINDINGS)])
+    return corpus.cogroup(search.ruling.deliver(repeated)).applyInArrow(
         lambda chunk, parcels: search.cut(chunk, parcels), schema
     )
-    row = F.col("row").withField("text", F.col("text").cast("string"))
-    for name in findings.names:
-        row = row.withField(name, F.col(name))
-    return cut.select(row.alias("row")).select("row.*")
+
+
+def _searched_once_per_pile(rows: DataFrame, piles: DataFrame, search: _Search) -> DataFrame:
+    """`_searched`, where the rows of some keys would overfill a chunk and one stands in for all."""
+    piles = as_lookup(piles)
+    piled, others = (rows.join(piles, "key", how) for how in ("left_semi", "left_anti"))
+    cut = stored(_searched(others.union(piled.dropDuplicates(["key"])), search))
+    outcomes = cut.join(piles, "key", "left_semi").drop("row")
+    followers = piled.select("key", "row").join(outcomes, "key")
+    return cut.join(piles, "key", "left_anti").unionByName(followers)
 
 
 class _Search:
     """What the chunks and the buckets do in turn, and the routes between them."""
 
     def __init__(self, window: int, chunks: int, buckets: int) -> None:
-        self.window, self.block, self.buckets = window, (window + 1) // 2, buckets
+        self.window, self.block = window, (window + 1) // 2
+        self.chunks, self.buckets = chunks, buckets
         self.probing = Route.between(_PROBE, chunks, buckets)
         self.hitting = Route.between(_PROBE, buckets, chunks)
         self.claiming = Route.between(CLAIM, chunks, buckets)
@@ -152,6 +176,7 @@ class _Search:
         shortened = pa.array(words.cut_from(words.texts, removed), chunk["text"].type)
         return pa.table(
             {
+                "key": chunk["key"],
                 "row": chunk["row"],
                 "text": pc.coalesce(shortened, chunk["text"]),
                 "n_words": words.counts,

@@ -6,10 +6,11 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from plumeline.llm import parcels
+from plumeline.llm import parcels, repeats
 from plumeline.llm.repeats import remove_repeats
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, with_clashes, words_of
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, table, with_clashes, words_of
 
 
 def brute_force(rows, size):
@@ -61,6 +62,24 @@ def test_a_window_is_found_at_every_alignment_and_a_shorter_run_never(spark):
         assert (found.text, found.removed, spared.removed) == (f"u{shift}\n  end", [(1, 14)], [])
 
 
+def test_a_row_repeated_thousands_of_times_overfills_no_chunk(spark, monkeypatch):
+    largest = []
+
+    def measured(rows, column, count):
+        largest.append(rows.groupBy(column).count().agg(F.max("count")).first()[0])
+        return parcels.dealt_by(rows, column, count)
+
+    monkeypatch.setattr(repeats, "dealt_by", measured)
+    often = f"{prose(1, 20)} {prose(2, 20)}"
+    rows = [(1, prose(1, 20)), (9, prose(2, 20)), *[(5, often), (None, None)] * 2000]
+    numbered = [(*row, n) for n, row in enumerate(rows)]
+    docs = table(spark, numbered, "doc_id long, text string, key long")
+    result = remove_repeats(docs, 13, chunk_bytes=50_000).collect()
+    got = {x.key: (x.doc_id, x.n_words, x.n_removed, tuple(words_of(x.text))) for x in result}
+    assert got == dict(enumerate(brute_force(rows, 13))) and len(result) == len(rows)
+    assert max(largest) <= 4
+
+
 def test_texts_are_shuffled_once(spark):
     result = remove_repeats(documents(spark, [(1, prose(1, 80)), (2, prose(1, 80))]))
     assert by_id(result)[2].removed == [(0, 80)]
