@@ -8,6 +8,7 @@ names, and every stage turns an empty table into an empty one.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from plumeline.llm.columns import word_count
 from plumeline.llm.decontamination import decontaminate
 from plumeline.llm.mixing import cyclic_weights, plainness, take_mix
 from plumeline.llm.near_duplicates import drop_near_duplicates
+from plumeline.sources.files import SharedPath
 from plumeline.workspace import scratch_folder, scratch_scope
 
 _logger = logging.getLogger(__name__)
@@ -78,20 +80,29 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, token_dir: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, token_dir: str | None = None, work_dir: str | None = None
+) -> DataFrame:
     """Apply the stages to `documents`, each to the Parquet output of the one before it.
 
-    The token files go to `token_dir`, by default a new folder inside `spark.checkpoint.dir`.
+    The token files go to a new `token_dir`, and the documents that each stage kept to `work_dir`.
+    By default both are new folders inside `spark.checkpoint.dir`. Given the `work_dir` of a former
+    run on the same input, this one skips the stages finished there, but always writes token files.
     """
+    work = SharedPath(spark, work_dir or scratch_folder(spark, "stages"))
     docs = recipe.read_corpus_table(spark, sf_dir, "documents")
     *preparing, (last_name, last_stage) = STAGES
     for name, stage in preparing:
-        output = scratch_folder(spark, name)
-        with scratch_scope(spark):
-            docs = _written(stage(spark, docs, sf_dir), output)
-    return _written(last_stage(spark, docs, sf_dir, token_dir), scratch_folder(spark, last_name))
-
-
-def _written(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+        # Each attempt has a folder of its own, and a small file names the one that was finished.
+        finished = work / f"{name}.finished"
+        if finished.exists():
+            _logger.info("%s was finished by an earlier run", name)
+        else:
+            attempt = f"{name}-{uuid.uuid4().hex}"
+            with scratch_scope(spark):
+                stage(spark, docs, sf_dir).write.parquet(str(work / attempt))
+            finished.create(attempt)
+        docs = spark.read.parquet(str(work / finished.read_text()))
+    index = scratch_folder(spark, last_name)
+    last_stage(spark, docs, sf_dir, token_dir).write.parquet(index)
+    return spark.read.parquet(index)
