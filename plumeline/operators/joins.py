@@ -61,5 +61,22 @@ def split_off_large_groups(
     return df.join(large, list(keys), "left_anti"), df.join(large, list(keys), "left_semi")
 
 
+def join_in_grid(left: DataFrame, right: DataFrame, keys: Sequence[str], lanes: int) -> DataFrame:
+    """An inner join that spreads each key over `lanes` by `lanes` cells, even in a stream.
+
+    A row lies in one lane, by its hash, and is copied to where that crosses the lanes of the other
+    side. So two rows meet in exactly one cell, and a cell holds a `lanes`-th of a key's rows.
+    """
+
+    def placed(side: DataFrame, own: str, crossing: str) -> DataFrame:
+        lane = F.pmod(F.hash(*side.columns), F.lit(lanes))
+        every_lane = F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))
+        return side.select("*", lane.alias(own), every_lane.alias(crossing))
+
+    cell = ["_left_lane", "_right_lane"]
+    joined = placed(left, *cell).join(placed(right, *reversed(cell)), [*keys, *cell])
+    return joined.drop(*cell)
+
+
 def _size(df: DataFrame) -> int:
     return df.agg(total_bytes(df)).first()[0]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plumeline.functions.times import hour_number, hour_start, utc_text
+from plumeline.operators.joins import join_in_grid
 from plumeline.operators.messages import keyless_messages, may_mention
 from plumeline.operators.readings import SERIES, usable_messages, with_unit_facts
 from plumeline.sources.topics import Topic
@@ -85,11 +86,17 @@ def decode_alerts(alerts: DataFrame) -> DataFrame:
     return alerts.select(F.inline(F.array(alert)))
 
 
-def particle_pairs(topic: Topic, sink: str | None, settings: StreamSettings) -> StreamingQuery:
+def particle_pairs(
+    topic: Topic, sink: str | None, settings: StreamSettings, lanes: int = 1
+) -> StreamingQuery:
     """Pair pm25 with pm10 readings of one location, unit and instant, as each pair completes.
 
     Fine particles are part of the coarse ones, so a pair with more of them is `implausible`.
     Repeats are dropped before the join; only a revised value makes a further pair.
+
+    Spark splits no hot key of a stream. Where a stuck clock gives one instant countless values,
+    `lanes` spreads them over a grid of state keys, at the price of storing each that many times.
+    The pairs are the same, but a stream must keep the number with which it first started.
     """
     messages = settings.subscribe(topic)
     shared = ["location", "unit", "ts"]
@@ -100,7 +107,8 @@ def particle_pairs(topic: Topic, sink: str | None, settings: StreamSettings) ->
         return first_sightings(own.select(*shared, F.col("value").alias(parameter)))
 
     fine, coarse = values_of("pm25"), values_of("pm10")
-    pairs = fine.join(coarse, shared).withColumns(
+    joined = join_in_grid(fine, coarse, shared, lanes) if lanes > 1 else fine.join(coarse, shared)
+    pairs = joined.withColumns(
         {"fine_share": F.try_divide("pm25", "pm10"), "implausible": F.col("pm25") > F.col("pm10")}
     )
     return append_sink(pairs, sink, settings)

@@ -20,8 +20,8 @@ from plumeline.sources.tables import read_table, table_path, table_topic
 from plumeline.sources.topics import FolderTopic
 from plumeline.sources.versioned import VersionedTable
 from plumeline.sql import statement_of
-from plumeline.streaming import archiving, decode, evolving, monitors, queries, tables
-from plumeline.streaming.runner import StreamSettings, wait_for
+from plumeline.streaming import archiving, decode, distinct, evolving, monitors, queries, tables
+from plumeline.streaming.runner import StreamSettings, read_sink, wait_for
 from tests.comparing import assert_same_rows, run_sql, sql_rows
 from tests.samples import as_messages, frame, record
 
@@ -235,6 +235,18 @@ def test_particles_pair_up_however_their_name_is_escaped(spark, tmp_path):
     assert pairs.collect() == [(30.0, 0.0, None, True)]
 
 
+def test_lanes_spread_the_pairs_of_a_stuck_clock_over_tasks(spark, tmp_path):
+    topic, sink = FolderTopic(spark, str(tmp_path / "topic")), str(tmp_path / "sink")
+    records = [record(value=n) for n in range(300)]
+    records += [record(parameter="pm10", value=n) for n in (7, 8, 8)]
+    topic.publish(frame(spark, "typed_messages", as_messages(records)))
+    settings = StreamSettings(str(tmp_path / "checkpoint"), "earliest", drain=True)
+    wait_for(distinct.particle_pairs(topic, sink, settings, lanes=8))
+    pairs = read_sink(spark, sink).select("pm25", "pm10", F.input_file_name()).collect()
+    assert sorted(row[:2] for row in pairs) == [(n, m) for n in range(300) for m in (7, 8)]
+    assert max(Counter(row[2] for row in pairs).values()) < 0.6 * len(pairs)
+
+
 def test_a_small_summary_keeps_its_error_bound_over_many_batches(spark, tmp_path):
     dice, counters = random.Random(0), 19
     topic = FolderTopic(spark, str(tmp_path / "topic"), max_files_per_batch=1)
