@@ -13,11 +13,11 @@ import hashlib
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumeline.llm.arrays import nested
-from plumeline.llm.columns import unused_name, with_text_fields
+from plumeline.llm.columns import row_key, unused_name, with_text_fields
 from plumeline.llm.crowded_buckets import is_similar, links_between_groups
 from plumeline.llm.superminhash import band_keys, shingle_sets, signatures
 from plumeline.llm.words import Texts
@@ -58,20 +58,24 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The documents that `group_near_duplicates` keeps, with all their columns.
 
-    Of rows with the same id and text, one stays.
+    Of rows with the same id and text, one stays. Only such repeated rows are grouped. All others
+    are just checked against a list of keys, which shuffles no text if the list fits a broadcast.
     """
     key = unused_name(docs, "row_key")
-    kept = _grouped_rows(docs, similarity).where("kept").select(F.col("row_key").alias(key))
-    staying = docs.withColumn(key, _row_key()).join(kept, key, "left_semi")
-    return staying.dropDuplicates([key]).drop(key)
-
-
-def _row_key() -> Column:
-    return F.concat_ws(":", "doc_id", F.xxhash64("text"))
+    verdicts = _grouped_rows(docs, similarity).groupBy(F.col("row_key").alias(key), "kept").count()
+    listed = stored(verdicts.where("NOT kept OR count > 1"))
+    keyed = docs.withColumn(key, row_key())
+    staying = keyed.join(as_lookup(listed.select(key)), key, "left_anti")
+    repeated = listed.where("kept").select(key)
+    if not repeated.isEmpty():
+        # Grouping by the key of the join would keep adaptive execution from splitting a hot one.
+        repeats = keyed.join(as_lookup(repeated), key, "left_semi")
+        staying = staying.union(repeats.dropDuplicates(["doc_id", "text"]))
+    return staying.drop(key)
 
 
 def _grouped_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    texts = docs.select("doc_id", "text", _row_key().alias("row_key"))
+    texts = docs.select("doc_id", "text", row_key().alias("row_key"))
     signed = stored(_signed(texts, similarity).drop("text"))
     nodes = stored(_distinct_sets(signed))
     members = stored(_bucket_members(nodes))

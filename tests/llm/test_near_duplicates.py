@@ -110,5 +110,12 @@ def test_the_limit_is_inclusive_and_odd_rows_have_their_stated_fate(spark):
     assert Counter(row[:2] for row in left.collect()) == Counter([rows[0], *rows[3:9]])
 
 
+def test_dropping_copies_shuffles_no_text_that_stays(spark, capsys):
+    left = drop_near_duplicates(documents(spark, [(n, prose(n % 3, 30)) for n in range(9)]))
+    left.explain()
+    assert " Exchange " not in capsys.readouterr().out
+    assert sorted(row.doc_id for row in left.collect()) == [0, 1, 2]
+
+
 def test_an_empty_table(spark):
     assert group_near_duplicates(documents(spark, [])).count() == 0
