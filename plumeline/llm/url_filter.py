@@ -5,13 +5,13 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumeline.llm.columns import unused_name
+from plumeline.llm.url_mining import least_rules, matches
 from plumeline.llm.url_rules import ALLOW, BLOCK, SiteRule, tokens_of, with_site_rule
-from plumeline.operators.frames import explode_range, with_once
+from plumeline.operators.frames import with_once
 from plumeline.operators.joins import as_lookup
 from plumeline.workspace import stored
 
@@ -38,8 +38,8 @@ def mine_block_rules(
     Returns `pattern`, the sorted tokens joined by spaces, with `support` as a count, `confidence`,
     and `key`, the rule's rarest token, under which an inverted index lists it.
 
-    A basket of n tokens has 2^n combinations. So a URL with more than `basket_size` frequent tokens
-    proposes them in several baskets, the rarest first. Each proposal is counted on all whole URLs.
+    Every URL is mined whole. `basket_size` only says up to how many tokens FP-growth does that, and
+    from where on joins do; the rules are the same at any value.
     """
     tokenised = with_once(labelled.select("url", "blocked"), "tokens", tokens_of("url"))
     blocked = F.count_if("blocked").alias("blocked")
@@ -47,19 +47,7 @@ def mine_block_rules(
     examples = stored(usable.groupBy("tokens").agg(blocked, F.count("*").alias("total")))
     all_blocked = examples.agg(F.sum("blocked")).first()[0] or 0
     least = max(1, min_count, math.ceil(min_support * all_blocked))
-
-    sums = [F.sum("blocked").alias("support"), F.sum("total").alias("fits")]
-    singles = examples.withColumn("token", F.explode("tokens"))
-    frequent = stored(singles.groupBy("token").agg(*sums).where(F.col("support") >= least))
-    proposed = stored(_frequent_combinations(singles, frequent, least, basket_size))
-    counted = _matches(examples, proposed).groupBy("pattern", "key").agg(*sums)
-    confidence = (F.col("support") / F.col("fits")).alias("confidence")
-    rated = counted.select("pattern", "key", "support", confidence)
-    confident = stored(rated.where(F.col("confidence") >= min_confidence))
-
-    as_urls = confident.select("pattern", F.split("pattern", " ")).toDF("own", "tokens")
-    needless = _matches(as_urls, confident).where("pattern != own").select("own")
-    return stored(confident.join(needless, F.col("pattern") == F.col("own"), "left_anti"))
+    return stored(least_rules(examples, least, min_confidence, basket_size))
 
 
 def judge_urls(pages: DataFrame, mined: DataFrame, rules: Sequence[SiteRule] = ()) -> DataFrame:
@@ -72,37 +60,8 @@ def judge_urls(pages: DataFrame, mined: DataFrame, rules: Sequence[SiteRule] = (
     urls = pages.select("url", tokens_of("url").alias("tokens"))
     url, best = unused_name(pages, "matched_url"), unused_name(pages, "best_pattern")
     strongest = F.max(F.struct("confidence", "support", "pattern"))["pattern"].alias(best)
-    matched = stored(_matches(urls, mined).groupBy(F.col("url").alias(url)).agg(strongest))
+    matched = stored(matches(urls, mined).groupBy(F.col("url").alias(url)).agg(strongest))
     joined = pages.join(as_lookup(matched), F.col("url") == F.col(url), "left")
     verdict = F.coalesce("verdict", F.when(F.col(best).isNull(), ALLOW).otherwise(BLOCK))
     judged = with_site_rule(joined, rules).withColumns({"verdict": verdict, "pattern": F.col(best)})
     return judged.drop(url, best)
-
-
-def _frequent_combinations(
-    singles: DataFrame, frequent: DataFrame, least: int, basket_size: int
-) -> DataFrame:
-    """`pattern` and `key` of the combinations that `least` blocked rows or more have."""
-    rarity = as_lookup(frequent.select("token", "fits"))
-    by_rarity = F.sort_array(F.collect_list(F.struct("fits", "token")))["token"].alias("ranked")
-    ranked = singles.where("blocked > 0").join(rarity, "token")
-    ranked = ranked.groupBy("tokens", "blocked").agg(by_rarity)
-    firsts = F.explode(F.sequence(F.lit(1), F.size("ranked"), F.lit(basket_size)))
-    # Only reaching the least count matters here, so a basket need not be listed more often.
-    copies = F.least("blocked", F.lit(least))
-    pieces = ranked.withColumn("first", firsts)
-    listed = explode_range(pieces, "copy", F.lit(1), copies, spread=True)
-    baskets = stored(listed.select(F.slice("ranked", "first", basket_size).alias("items")))
-
-    itemsets = baskets
-    if count := baskets.count():
-        itemsets = FPGrowth(minSupport=(least - 0.5) / count).fit(baskets).freqItemsets
-    pattern = F.array_join(F.sort_array("items"), " ").alias("pattern")
-    members = itemsets.select(pattern, F.explode("items").alias("token")).join(rarity, "token")
-    return members.groupBy("pattern").agg(F.min(F.struct("fits", "token"))["token"].alias("key"))
-
-
-def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
-    """Pair rows with the rules whose tokens are all among their `tokens`, by inverted index."""
-    listed = rows.withColumn("key", F.explode("tokens")).join(as_lookup(rules), "key")
-    return listed.where(F.size(F.array_except(F.split("pattern", " "), "tokens")) == 0)

@@ -6,6 +6,8 @@ import itertools
 import random
 import string
 
+import pytest
+
 from plumeline.llm.recipe import SITE_RULES
 from plumeline.llm.url_filter import judge_urls, label_by_seeds, mine_block_rules
 from plumeline.llm.url_rules import ALLOW, BLOCK, SiteRule, with_site_rule
@@ -29,6 +31,25 @@ def urls_of(spark, urls):
     return table(spark, [(url,) for url in urls], "url string")
 
 
+def mined_from(spark, rows, **settings):
+    urls = [(f"x:///{'/'.join(words)}", bad) for words, bad in rows]
+    mined = mine_block_rules(table(spark, urls, "url string, blocked boolean"), **settings)
+    return sorted(map(tuple, mined.collect()))
+
+
+def brute_force(rows):
+    rows = [({f"path:{word}" for word in words}, bad) for words, bad in rows]
+    tokens, rules = sorted(set().union(*(own for own, _ in rows))), {}
+    for size in range(1, len(tokens) + 1):
+        for rule in map(frozenset, itertools.combinations(tokens, size)):
+            fitted = [bad for own, bad in rows if own >= rule]
+            confidence = sum(fitted) / max(1, len(fitted))
+            if sum(fitted) >= 3 and confidence >= 0.9 and not any(rule > x for x in rules):
+                key = min(sorted(rule), key=lambda token: sum(token in own for own, _ in rows))
+                rules[rule] = " ".join(sorted(rule)), key, sum(fitted), confidence
+    return sorted(rules.values())
+
+
 def test_the_longest_site_rule_decides_and_a_tie_blocks(spark):
     rows = with_site_rule(urls_of(spark, CASES), SITE_RULES).collect()
     assert {row.url: row[1:] for row in rows} == CASES
@@ -66,3 +87,29 @@ def test_seeds_spread_to_their_companions_even_in_a_very_long_url(spark):
     mined = mine_block_rules(label_by_seeds(pages, ["casino"]), basket_size=6)
     judged = by_id(judge_urls(urls_of(spark, ["x://lucky.test", "x://news.test"]), mined), "host")
     assert (judged["lucky.test"].verdict, judged["news.test"].verdict) == (BLOCK, ALLOW)
+
+
+def test_the_only_rule_joins_the_rarest_and_the_commonest_of_eleven_tokens(spark):
+    rows = 5 * [("abcdefghijk", True), ("abcdefghij", False), ("bcdefghijk", False)]
+    rows += [(word, False) for word in "bcdefghij" + 20 * "k"]
+    assert mined_from(spark, rows) == brute_force(rows) == [("path:a path:k", "path:a", 5, 1.0)]
+
+
+@pytest.mark.parametrize("basket_size", [5, 10])
+def test_short_and_long_urls_add_up_to_the_rules_of_brute_force(spark, basket_size):
+    draw, rows = random.Random(3), 3 * [("za", True)]
+    rows += 5 * [(part, False) for part in itertools.combinations("cdef", 3)]
+    for _ in range(150):
+        own = set(draw.sample("abcdefgh", draw.randint(1, 7)))
+        bad = own >= set("ab") or own >= set("cdef") or draw.random() < 0.1
+        rows.append(("".join(sorted(own)).replace("a", "ax").replace("b", "by"), bad))
+    wanted = brute_force(rows)
+    assert {"path:x path:y", "path:c path:d path:e path:f"} <= {rule[0] for rule in wanted}
+    assert mined_from(spark, rows, basket_size=basket_size) == wanted
+
+
+def test_a_template_of_sixty_tokens_is_mined_whole(spark):
+    template = list(map("".join, itertools.product("abcdef", "abcdefghij")))
+    rows = [(["x", *template, "y"], True), (["x", *template], False), ([*template, "y"], False)]
+    rows = 4 * rows + [([word], False) for word in template + 20 * ["y"]]
+    assert mined_from(spark, rows) == [("path:x path:y", "path:x", 4, 1.0)]
