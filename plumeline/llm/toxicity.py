@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumeline.llm.columns import with_text_fields
-from plumeline.llm.parcels import PARCELS, Route
 from plumeline.llm.training import fit_logistic, labelled_sample, logistic
 from plumeline.llm.words import Texts
 from plumeline.workspace import ship_package
@@ -30,8 +29,6 @@ PASSAGE_BYTES = 4000
 _HASH_BITS = 23
 # An odd multiplier near 2^32 divided by the golden ratio.
 _MULTIPLIER = np.uint32(0x9E3779B1)
-_COUNT = np.dtype([("ngram", "<u4"), ("clean", "<u4"), ("toxic", "<u4")])
-_COUNT_ROUTE = Route(_COUNT, senders=1, receivers=32)
 # The G statistic that an n-gram must reach. Chance alone does so one time in 10,000.
 _LEAST_EVIDENCE = 15
 # N-grams of a smaller log-count ratio are everyday ones that mostly tell the language.
@@ -127,14 +124,11 @@ def _density_finder(ngrams: np.ndarray) -> Callable[[bytes], tuple[np.ndarray, n
 
 def _telling_ngrams(sample: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted hashes of the n-grams that lean toxic most surely, and their log-count ratios."""
-    ship_package(sample.sparkSession)
     sizes = dict(sample.groupBy("label").count().collect())
     n_clean, n_toxic = sizes.get(0, 0), sizes.get(1, 0)
     if not n_clean or not n_toxic:
         return np.empty(0, np.uint32), np.empty(0)
-    texts = sample.select(F.col("text").cast("binary"), "label")
-    partial = _COUNT_ROUTE.deliver(texts.mapInArrow(_count_in_task, PARCELS))
-    counts = partial.applyInArrow(_add_up, "ngram long, clean double, toxic double")
+    counts = _ngram_counts(sample)
 
     clean, toxic = F.col("clean"), F.col("toxic")
     share = (clean + toxic) / (n_clean + n_toxic)
@@ -151,24 +145,24 @@ def _telling_ngrams(sample: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarr
     return table["ngram"].to_numpy().astype(np.uint32), table["ratio"].to_numpy()
 
 
+def _ngram_counts(sample: DataFrame) -> DataFrame:
+    """In how many `clean` and `toxic` texts each `ngram` stands."""
+    ship_package(sample.sparkSession)
+    texts = sample.select(F.col("text").cast("binary"), "label")
+    partial = texts.mapInArrow(_count_in_task, "ngram int, clean int, toxic int")
+    return partial.groupBy("ngram").agg(*(F.sum(name).alias(name) for name in ("clean", "toxic")))
+
+
 def _count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many clean and toxic texts of this task each n-gram stands."""
-    by_label = np.zeros((2, 2**_HASH_BITS), np.uint32)
+    by_label = np.zeros((2, 2**_HASH_BITS), np.int32)
     for batch in batches:
         for text, label in zip(batch["text"], batch["label"].to_pylist()):
             by_label[label][ngram_hashes(text.as_py() or b"").astype(np.intp)] += 1
     seen = np.flatnonzero(by_label[0] | by_label[1])
-    counts = np.empty(len(seen), _COUNT)
-    counts["ngram"], (counts["clean"], counts["toxic"]) = seen, by_label[:, seen]
-    buckets = seen * _COUNT_ROUTE.receivers >> _HASH_BITS
-    yield from _COUNT_ROUTE.pack(0, buckets, counts).to_batches()
-
-
-def _add_up(parcels: pa.Table) -> pa.Table:
-    _, counts = _COUNT_ROUTE.unpack(parcels)
-    ngrams, position = np.unique(counts["ngram"], return_inverse=True)
-    sums = {name: np.bincount(position, counts[name]) for name in ("clean", "toxic")}
-    return pa.table({"ngram": ngrams.astype(np.int64), **sums})
+    clean, toxic = by_label[:, seen]
+    counts = pa.table({"ngram": seen.astype(np.int32), "clean": clean, "toxic": toxic})
+    yield from counts.to_batches(max_chunksize=100_000)
 
 
 def _scaled_regression(examples: pa.Table, ratios: np.ndarray, ridge: float) -> np.ndarray:

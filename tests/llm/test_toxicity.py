@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
-from plumeline.llm.toxicity import fit_toxicity
+from plumeline.llm.toxicity import _ngram_counts, fit_toxicity, ngram_hashes
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, table, with_clashes
 
 # Insults that are made up for the test.
@@ -25,6 +27,14 @@ def model(spark):
     return fit_toxicity(with_clashes(docs, "label", "found"), labels)
 
 
+def test_ngram_counts_are_exact_and_summed_before_the_shuffle(spark):
+    rows = [(text_of(n), int(n % 4 == 0)) for n in range(20)]
+    counts = _ngram_counts(table(spark, rows, "text string, label int").repartition(3))
+    assert "partial_sum" in counts._jdf.queryExecution().executedPlan().toString()
+    seen = Counter((x, label) for text, label in rows for x in set(ngram_hashes(text.encode())))
+    assert sorted(counts.collect()) == sorted({(x, seen[x, 0], seen[x, 1]) for x, _ in seen})
+
+
 def test_unseen_texts_are_told_apart(spark, model):
     scored = model.score(documents(spark, [(n, text_of(n)) for n in range(1000, 1200)]))
     assert all((row.score >= 0.7) == (row.doc_id % 4 == 0) for row in scored.collect())
