@@ -4,22 +4,27 @@ from __future__ import annotations
 
 import functools
 import math
+import pickle
+import uuid
 from collections import defaultdict
-from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyarrow import fs
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from plumeline.llm.arrays import covered, index_in, ranges
 from plumeline.llm.columns import or_empty, unused_name, with_text_fields
+from plumeline.llm.parcels import dealt_by
 from plumeline.llm.suffix_automaton import SuffixAutomaton
-from plumeline.llm.window_sieve import WindowSieve
+from plumeline.llm.window_sieve import SLABS, WindowSieve, unite_slabs
 from plumeline.llm.words import SPANS, Texts, Words
 from plumeline.operators.joins import BROADCAST_BYTES
-from plumeline.workspace import stored
+from plumeline.sources.files import SharedPath
+from plumeline.workspace import scratch_folder, ship_package, stored
 
 # What words are made of once A to Z are in lower case: digits, letters and all beyond ASCII.
 _LETTERS = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]"
@@ -60,31 +65,60 @@ def decontaminate(
     The documents are read once and not shuffled. Items of more than `shard_bytes` in all are dealt
     into shards of about that size, so that an automaton always fits in memory. However many there
     are, that costs one more read: a sieve of all items sets aside the texts that may have hits, the
-    further shards search only those, and what they find is joined to the documents.
+    further shards search only those, and what they find is joined to the documents. Tasks build the
+    sieve and the shards' automata. Those lie in the shared folder, which PyArrow must reach.
     """
+    spark = docs.sparkSession
     items = items.select(F.col("item_id").cast("string"), F.col("text").cast("binary")).distinct()
     size = F.zeroifnull(F.octet_length("item_id")) + F.zeroifnull(F.octet_length("text"))
     item_bytes = items.agg(F.sum(size)).first()[0] or 1
     shards = math.ceil(item_bytes / shard_bytes)
 
-    def members(shard: int) -> pa.Table:
-        return items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard).toArrow()
-
-    def index(shard: int) -> _ItemIndex:
-        return _ItemIndex(members(shard), limits)
-
     if shards == 1:
-        scanned = _scan(docs, index(0))
+        scanned = _scan(docs, spark.sparkContext.broadcast(_ItemIndex(items.toArrow(), limits)))
     else:
-        suspects = stored(_suspects(docs, map(members, range(shards)), item_bytes, limits))
-        found = [stored(_findings(suspects, index(shard))) for shard in range(1, shards)]
-        scanned = _scan_after(docs, index(0), functools.reduce(DataFrame.union, found))
+        ship_package(spark)
+        shard = F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)).cast("int")
+        sharded = dealt_by(stored(items.withColumn("shard", shard)), "shard", shards)
+        last, *others = _stored_indexes(spark, sharded, limits)
+        if others:
+            suspects = stored(_suspects(docs, _sieve(sharded, item_bytes, limits)))
+            found = [stored(_findings(suspects, index)) for index in others]
+            scanned = _scan_after(docs, last, functools.reduce(DataFrame.union, found))
+        else:
+            scanned = _scan(docs, last)
     too_many = F.col("n_hit") > limits.document_coverage * F.col("n_words")
     return scanned.withColumn("rejected", too_many)
 
 
-def _scan(docs: DataFrame, index: _ItemIndex, known_hits: Column | None = None) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(index)
+def _stored_indexes(spark: SparkSession, shards: GroupedData, limits: Limits) -> list[_StoredIndex]:
+    """Build an index for each shard that has items. Every attempt writes a file of its own."""
+    folder = SharedPath(spark, scratch_folder(spark, "indexes"))
+    folder.make_folder()
+    uri = folder.uri()
+
+    def build(items: pa.Table) -> pa.Table:
+        file = _StoredIndex(f"{uri}/{uuid.uuid4().hex}")
+        file.write(_ItemIndex(items, limits))
+        return pa.table({"uri": [file.uri]})
+
+    return [_StoredIndex(row.uri) for row in shards.applyInArrow(build, "uri string").collect()]
+
+
+def _sieve(shards: GroupedData, item_bytes: int, limits: Limits) -> WindowSieve:
+    def build(items: pa.Table) -> pa.Table:
+        sieve = WindowSieve(min(item_bytes, BROADCAST_BYTES))
+        words = _normal_words(Texts(items["text"].to_pylist()))
+        sieve.add(words, np.array([limits.window(count) for count in words.counts], np.int64))
+        return sieve.slabs()
+
+    slabs = shards.applyInArrow(build, SLABS).groupBy("start")
+    return WindowSieve.from_slabs(slabs.applyInArrow(unite_slabs, SLABS).toArrow())
+
+
+def _scan(
+    docs: DataFrame, shared: Broadcast | _StoredIndex, known_hits: Column | None = None
+) -> DataFrame:
     left = unused_name(docs, "left_over")
 
     def scan(texts: Texts, spans: pa.ListArray) -> dict:
@@ -115,14 +149,8 @@ def _digest() -> Column:
     return F.sha2(or_empty("text"), 256)
 
 
-def _suspects(
-    docs: DataFrame, shards: Iterable[pa.Table], item_bytes: int, limits: Limits
-) -> DataFrame:
+def _suspects(docs: DataFrame, sieve: WindowSieve) -> DataFrame:
     """Every distinct `text` in which some shard has hits, and a few others."""
-    sieve = WindowSieve(min(item_bytes, BROADCAST_BYTES))
-    for items in shards:
-        words = _normal_words(Texts(items["text"].to_pylist()))
-        sieve.add(words, np.array([limits.window(count) for count in words.counts], np.int64))
     shared = docs.sparkSession.sparkContext.broadcast(sieve)
 
     def sift(texts: Texts) -> dict:
@@ -132,13 +160,13 @@ def _suspects(
     return sifted.where("passes").select("text").distinct()
 
 
-def _findings(suspects: DataFrame, index: _ItemIndex) -> DataFrame:
+def _findings(suspects: DataFrame, index: _StoredIndex) -> DataFrame:
     """One row for each of the distinct texts in which a shard has hits."""
     scanned = _scan(suspects.select("text", _digest().alias("digest")), index).where("n_hit > 0")
     return scanned.select("digest", "longest_match", "item_ids", "hits")
 
 
-def _scan_after(docs: DataFrame, index: _ItemIndex, findings: DataFrame) -> DataFrame:
+def _scan_after(docs: DataFrame, index: _StoredIndex, findings: DataFrame) -> DataFrame:
     """Scan for the last shard, and add what the others have found."""
     digest, name = unused_name(docs, "digest"), unused_name(docs, "earlier")
     gathered = F.struct(
@@ -157,6 +185,24 @@ def _scan_after(docs: DataFrame, index: _ItemIndex, findings: DataFrame) -> Data
     )
 
 
+@dataclass
+class _StoredIndex:
+    """An index in the shared folder. Like a broadcast, it is loaded where `value` is asked for."""
+
+    uri: str
+
+    def write(self, index: _ItemIndex) -> None:
+        system, path = fs.FileSystem.from_uri(self.uri)
+        with system.open_output_stream(path, compression="zstd") as stream:
+            stream.write(pickle.dumps(index))
+
+    @functools.cached_property
+    def value(self) -> _ItemIndex:
+        system, path = fs.FileSystem.from_uri(self.uri)
+        with system.open_input_stream(path, compression="zstd") as stream:
+            return pickle.loads(stream.read())
+
+
 class _ItemIndex:
     """The automaton of some items, and for each state the windows that its stretches end with."""
 

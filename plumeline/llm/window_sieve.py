@@ -3,11 +3,30 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from plumeline.llm.arrays import scrambled
 from plumeline.llm.words import Words
 
+SLABS = "start long, bits binary, sizes array<long>"
+
 _BITS_PER_WINDOW = 6
+_SLAB_BYTES = 2**14
+
+
+def unite_slabs(slabs: pa.Table) -> pa.Table:
+    """The one slab that passes what any of these do. They are the same part of equal sieves."""
+    bits = np.uint8(0)
+    for slab in slabs["bits"]:
+        bits = bits | np.frombuffer(slab.as_buffer(), np.uint8)
+    sizes = pc.unique(pc.list_flatten(slabs["sizes"])).to_pylist()
+    return _slabs([slabs["start"][0].as_py()], [bits.tobytes()], sizes)
+
+
+def _slabs(starts: list[int], bits: list[bytes], sizes: list[int]) -> pa.Table:
+    listed = pa.array(len(starts) * [sizes], pa.list_(pa.int64()))
+    return pa.table({"start": starts, "bits": bits, "sizes": listed})
 
 
 class WindowSieve:
@@ -17,6 +36,21 @@ class WindowSieve:
         self._bits = np.zeros(size_bytes, np.uint8)
         self._sizes: set[int] = set()
 
+    @classmethod
+    def from_slabs(cls, slabs: pa.Table) -> WindowSieve:
+        """The sieve that consists of these `SLABS`."""
+        sieve = cls(0)
+        parts = slabs.sort_by("start")["bits"]
+        sieve._bits = np.concatenate([np.frombuffer(x.as_buffer(), np.uint8) for x in parts])
+        sieve._sizes = set(pc.unique(pc.list_flatten(slabs["sizes"])).to_pylist())
+        return sieve
+
+    def slabs(self) -> pa.Table:
+        """This sieve in `SLABS`, which many tasks can unite with those of other sieves."""
+        starts = list(range(0, len(self._bits), _SLAB_BYTES))
+        bits = [self._bits[start : start + _SLAB_BYTES].tobytes() for start in starts]
+        return _slabs(starts, bits, sorted(self._sizes))
+
     def add(self, words: Words, sizes: np.ndarray) -> None:
         """Take in all windows of some texts. `sizes` says how many words those of each one have."""
         own = np.repeat(sizes, words.counts)

@@ -114,6 +114,18 @@ def test_many_shards_read_the_documents_twice(spark):
     assert read.value == 2 * len(rows)
 
 
+@pytest.mark.parametrize("count, words", [(300, 30), (1, 9000)])
+def test_several_shards_are_indexed_in_tasks(spark, monkeypatch, count, words):
+    # The patches hold in this process only, not in the workers.
+    monkeypatch.delattr(SuffixAutomaton, "_extend")
+    monkeypatch.delattr(WindowSieve, "add")
+    items = [(n, prose(n, words)) for n in range(count)]
+    docs = documents(spark, [*items, (-1, "nothing of the kind")])
+    result = decontaminate(docs, items_of(spark, items), shard_bytes=15_000).collect()
+    wanted = {n: (words, [str(n)]) for n in range(count)} | {-1: (0, [])}
+    assert {row.doc_id: (row.n_hit, row.item_ids) for row in result} == wanted
+
+
 def test_empty_tables(spark):
     assert decontaminate(documents(spark, []), items_of(spark, [(1, "a")])).count() == 0
     assert decontaminate(documents(spark, [(1, "a")]), items_of(spark, [])).first().n_hit == 0
