@@ -7,6 +7,7 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 
+from plumeline.operators import tiles
 from plumeline.plans.spatial import queries
 from plumeline.plans.spatial.kriging import Variogram, fit_variograms, krige
 from tests.comparing import distances_km, sql_rows
@@ -69,6 +70,47 @@ def test_a_single_station_is_the_estimate_everywhere(spark):
     assert (row.place_id, row.stations, row.concentration) == (1, 1, pytest.approx(20))
 
 
+def test_the_rows_of_the_map_are_never_shuffled(spark, field, as_on_a_cluster, capsys):
+    levels, places, _ = field
+    krige(places, levels, dict.fromkeys(SCALES, TRUTH)).explain()
+    last_stage = capsys.readouterr().out.partition("Exchange")[0]
+    assert "Arrow" in last_stage
+
+
+@pytest.mark.parametrize("allowed", [0, 150, 1024])
+def test_each_place_is_estimated_from_its_own_nearest_stations(spark, monkeypatch, allowed):
+    monkeypatch.setattr(tiles, "CANDIDATES_PER_TILE", allowed)
+    monkeypatch.setattr(tiles, "CANDIDATES_PER_POINT", 0)
+    random = np.random.default_rng(1)
+    regions = [((-90, -180), (90, 180)), ((48, 11), (48.5, 11.5)), ((-5, 179), (5, 180))]
+    spots, asked = (np.vstack([random.uniform(*x, (n, 2)) for x in regions]) for n in (120, 60))
+    asked = np.vstack([asked, [(90, 0), (0, -180), spots[0]], [(48.2, 11.2)] * 40])
+    values = random.uniform(2, 4, len(spots))
+    reporting = {day(0): np.arange(360), day(1): np.arange(0, 360, 3), day(2): np.arange(3)}
+    known = [("o3", d, *spots[i], values[i]) for d, own in reporting.items() for i in own]
+    places = frame(spark, "places", [(i, None, *spot, None) for i, spot in enumerate(asked)])
+
+    rows = sorted(krige(places, frame(spark, LEVELS, known), {"o3": TRUTH}, tile_size=16).collect())
+    assert [row[:3] for row in rows] == [(i, "o3", d) for i in range(len(asked)) for d in reporting]
+    away, apart = distances_km(asked, spots), distances_km(spots, spots)
+    for row in rows:
+        own, distance = reporting[row.reading_day], away[row.place_id]
+        near = own[np.argsort(distance[own])[:8]]
+        system = np.pad(TRUTH.at(apart[np.ix_(near, near)]), (0, 1), constant_values=1)
+        np.fill_diagonal(system, 0)
+        weights = np.linalg.solve(system, [*TRUTH.at(distance[near]), 1])[:-1]
+        assert (row.stations, row.nearest_km) == (len(near), pytest.approx(distance[near[0]]))
+        assert row.concentration == pytest.approx(np.expm1(weights @ values[near]))
+
+
+def test_tied_stations_all_count_and_repeated_places_all_stay(spark):
+    known = [("o3", day(0), 0.0, east, level) for east, level in [(-1, 1), (1, 3), (2, 9)]]
+    places = frame(spark, "places", [(i, None, 0.0, 0.0, None) for i in (1, 1, None)])
+    result = krige(places, frame(spark, LEVELS, known), {"o3": TRUTH}, stations=1)
+    rows = result.orderBy("place_id").select("place_id", "stations", "concentration").collect()
+    assert rows == [(i, 2, pytest.approx(np.expm1(2))) for i in (None, 1, 1)]
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
 def test_the_map_covers_every_located_place_pollutant_and_day(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
