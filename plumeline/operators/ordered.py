@@ -14,8 +14,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumeline.session import shuffle_partitions
-from plumeline.workspace import durable
+from plumeline.session import shuffle_partitions, tasks_for
+from plumeline.workspace import durable, stored
 
 Adjacency = Callable[[Column, Column], Column]
 
@@ -35,18 +35,23 @@ def collapse_runs(
     A row continues the run of the row before it if they agree in the columns `same` and
     `adjacent(earlier order, later order)` holds. `keep` is a filter on the runs. It is applied as
     soon as a run is known to be whole, which spares shuffling the others.
+
+    A task holds all runs of its slice. So the rows are stored and counted first, and more rows make
+    more slices instead of longer ones.
     """
     keep = F.lit(True) if keep is None else keep
     ends = [F.col(order).alias("first"), F.col(order).alias("last")]
-    singles = _sliced(df.select(*keys, *same, order), keys, [order]).select(
-        *keys, *same, _SLICE, *ends, F.lit(1).alias("length")
+    rows = stored(df.select(*keys, *same, order))
+    slices = tasks_for(rows)
+    singles = rows.repartitionByRange(slices, *keys, order).select(
+        *keys, *same, F.spark_partition_id().alias(_SLICE), *ends, F.lit(1).alias("length")
     )
-    pieces = _join_neighbours(_task_per_slice(singles), keys, same, adjacent)
+    pieces = _join_neighbours(_task_per_slice(singles, slices), keys, same, adjacent)
     # Only the first and the last piece of a slice can go on in another one. These meet in a lane
     # with a negative number, where a piece may join its predecessor only across a slice boundary.
     at_edge = F.col("_opens") | F.col("_closes")
     lane = F.when(at_edge, -1 - F.pmod(F.hash(*keys), F.lit(2**30))).otherwise(F.col(_SLICE))
-    candidates = _task_per_slice(pieces.where(at_edge | keep).withColumn(_SLICE, lane))
+    candidates = _task_per_slice(pieces.where(at_edge | keep).withColumn(_SLICE, lane), slices)
     whole = _join_neighbours(candidates, keys, same, adjacent, may_join=F.col("_opens"))
     return whole.where(keep).select(*keys, *same, "first", "last", "length")
 
@@ -95,7 +100,7 @@ def with_preceding(
     # What the earlier slices add up to enters each slice as a stand-in first row.
     together = rows.unionByName(carried, allowMissingColumns=True)
     if slice_by is None:
-        together = _task_per_slice(together)
+        together = _task_per_slice(together, shuffle_partitions(df.sparkSession))
     inside = Window.partitionBy(*keys, _SLICE).orderBy("_is_real", *order)
     before = inside.rowsBetween(Window.unboundedPreceding, -1)
     return (
@@ -116,9 +121,9 @@ def _sliced(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -
     return df.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
 
 
-def _task_per_slice(sliced: DataFrame) -> DataFrame:
+def _task_per_slice(sliced: DataFrame, slices: int) -> DataFrame:
     """Hashing would now and then put several slices of a large group back into one task."""
-    return sliced.repartitionById(shuffle_partitions(sliced.sparkSession), _SLICE)
+    return sliced.repartitionById(slices, _SLICE)
 
 
 def _join_neighbours(

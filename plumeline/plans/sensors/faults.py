@@ -18,6 +18,7 @@ from plumeline.operators.readings import (
     in_a_city,
     series_readings,
 )
+from plumeline.session import tasks_sized_for
 from plumeline.workspace import durable
 
 # Scales the median absolute deviation of normally distributed values to their standard deviation.
@@ -56,14 +57,15 @@ def stuck_runs(
     max_step: timedelta = timedelta(hours=2),
 ) -> DataFrame:
     """The runs of equal values that last `min_length`, with no step longer than `max_step`."""
-    runs = collapse_runs(
-        series_readings(measurements),
-        SERIES,
-        "ts",
-        same=["value"],
-        adjacent=lambda earlier, later: later <= shifted(earlier, max_step),
-        keep=F.col("last") >= shifted(F.col("first"), min_length),
-    )
+    with tasks_sized_for(measurements):
+        runs = collapse_runs(
+            series_readings(measurements),
+            SERIES,
+            "ts",
+            same=["value"],
+            adjacent=lambda earlier, later: later <= shifted(earlier, max_step),
+            keep=F.col("last") >= shifted(F.col("first"), min_length),
+        )
     return runs.select(
         *SERIES,
         F.col("first").alias("run_start"),

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from plumeline import session
 from plumeline.operators.ordered import collapse_runs, with_preceding
 from plumeline.operators.quantiles import exact_quantiles, histogram
 from tests.samples import frame
@@ -94,3 +95,14 @@ def test_quantiles_are_exact(spark, change):
         key: pytest.approx([len(group), *np.quantile([v for _, v in group], [*shares.values()])])
         for key, group in groups.items()
     }
+
+
+def test_more_rows_make_more_slices_and_the_same_runs(spark, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 50)
+    for size in (500, 1500):
+        rows = spark.range(size).withColumns({"key": F.lit("hot"), "value": F.expr("id div 125")})
+        runs = collapse_runs(rows, ["key"], "id", same=["value"])
+        assert runs.rdd.getNumPartitions() == size // 50
+        assert sorted(runs.collect()) == [
+            ("hot", first // 125, first, first + 124, 125) for first in range(0, size, 125)
+        ]
