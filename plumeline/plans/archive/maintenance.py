@@ -20,6 +20,7 @@ from plumeline.operators.readings import (
     latest_readings,
     with_instant,
 )
+from plumeline.session import tasks_sized_for
 from plumeline.sources.versioned import VersionedTable
 from plumeline.workspace import cached
 
@@ -40,12 +41,15 @@ def compact(measurements: DataFrame, table: VersionedTable) -> None:
     on_its_own = F.when(~is_reading(), F.col("row_id"))
     rows = with_instant(measurements).withColumn("on_its_own", on_its_own)
     last = last_per_key(rows, [*READING, "on_its_own"], ARRIVAL, F.count("*").alias("copies"))
-    table.refresh(last.select(*measurements.columns, "ts", "copies", utc_day("ts").alias(DAY)))
+    dated = last.select(*measurements.columns, "ts", "copies", utc_day("ts").alias(DAY))
+    with tasks_sized_for(measurements):
+        table.refresh(dated)
 
 
 def store_current_readings(measurements: DataFrame, table: VersionedTable) -> None:
     """Replace `table` by the archive's readings, as a target for `upsert_messages`."""
-    table.replace(_as_current(latest_readings(measurements), "received_at", "kept"))
+    with tasks_sized_for(measurements):
+        table.replace(_as_current(latest_readings(measurements), "received_at", "kept"))
 
 
 def upsert_messages(messages: DataFrame, table: VersionedTable) -> None:
@@ -87,7 +91,8 @@ class DailyRollup:
 
     def build(self, measurements: DataFrame) -> None:
         """Start anew from a first load."""
-        self._readings.replace(_dated_readings(measurements))
+        with tasks_sized_for(measurements):
+            self._readings.replace(_dated_readings(measurements))
         self._means.replace(_daily_means(self._readings.read(), refreshed=False))
 
     def refresh(self, new_rows: DataFrame) -> None:

@@ -7,17 +7,20 @@ import math
 from collections import Counter, defaultdict
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from plumeline import session
 from plumeline.operators.records import spread_maps
 from plumeline.plans.archive import export, maintenance, queries, summaries
 from plumeline.schemas import MESSAGE_KEYS
 from plumeline.sources.tables import read_table
 from plumeline.sql import statement_of
 from tests.comparing import assert_same_rows, run_sql, sql_rows
-from tests.samples import archived, at, frame, record
+from tests.samples import archived, at, frame, record, to_arrow
 from tests.strategies import any_records
 
 both_folders = pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
@@ -34,6 +37,20 @@ def test_compacting_again_replaces_the_table(spark, awkward_dir, tmp_path):
     assert all("/reading_day=" in path for path in table.read().inputFiles())
 
 
+@pytest.mark.parametrize("size", [1000, 3000])
+def test_a_larger_archive_is_compacted_in_more_tasks(spark, monkeypatch, tmp_path, size):
+    monkeypatch.setattr(session, "TASK_ROWS", 100)
+    rows = to_arrow("measurements", archived(record(n / 60) for n in range(size)))
+    pq.write_table(rows, tmp_path / "measurements.parquet", row_group_size=50)
+    measurements = read_table(spark, tmp_path, "measurements")
+    table, settings = maintenance.daily_table(spark, str(tmp_path / "table")), spark.conf.getAll
+    maintenance.compact(measurements.withColumn("task", F.spark_partition_id()), table)
+    rows_per_task = Counter(row.task for row in table.read().select("task").collect())
+    assert rows_per_task.total() == size
+    assert max(rows_per_task.values()) <= 200
+    assert spark.conf.getAll == settings
+
+
 def test_merging_the_same_messages_again_changes_nothing(spark, awkward_dir, tmp_path):
     table = maintenance.daily_table(spark, str(tmp_path))
     maintenance.store_current_readings(read_table(spark, awkward_dir, "measurements"), table)
