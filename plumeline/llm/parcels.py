@@ -67,9 +67,9 @@ class Route:
     def pack(self, sender: int, receivers: np.ndarray, records: np.ndarray) -> pa.Table:
         """The `PARCELS` in which one sender posts each record to its receiver."""
         if self.reach == 1:
-            return _pack(sender, receivers, records)
+            return pack(sender, receivers, records)
         ranges, places = np.divmod(receivers, self.reach)
-        return _pack(sender, ranges, self._tagged(records, places))
+        return pack(sender, ranges, self._tagged(records, places))
 
     def deliver(self, parcels: DataFrame) -> GroupedData:
         """The `PARCELS` of all senders, grouped by receiver."""
@@ -83,16 +83,17 @@ class Route:
     def unpack(self, parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """The sender and the content of every record that one receiver got."""
         if self.reach == 1:
-            return _unpack(parcels, self.kind)
-        first_senders, tagged = _unpack(parcels, self._tagged_kind)
+            senders, _, records = unpack(parcels, self.kind)
+            return senders, records
+        first_senders, _, tagged = unpack(parcels, self._tagged_kind)
         return first_senders + tagged["tag"], tagged["record"].copy()
 
     def _forward(self, parcels: pa.Table) -> pa.Table:
         """Repack a depot's records by receiver. The tag that told the receiver tells the sender."""
-        senders, tagged = _unpack(parcels, self._tagged_kind)
+        senders, _, tagged = unpack(parcels, self._tagged_kind)
         receivers = receiver_of(parcels) * self.reach + tagged["tag"].astype(np.int64)
         tagged["tag"] = senders % self._ranges
-        return _pack(senders[0] - tagged["tag"][0], receivers, tagged)
+        return pack(senders[0] - tagged["tag"][0], receivers, tagged)
 
     def _tagged(self, records: np.ndarray, tags: np.ndarray) -> np.ndarray:
         tagged = np.empty(len(records), self._tagged_kind)
@@ -113,7 +114,7 @@ class Route:
         return math.ceil(self.senders / self._ranges) * self._ranges
 
 
-def _pack(sender: int, receivers: np.ndarray, records: np.ndarray) -> pa.Table:
+def pack(sender: int, receivers: np.ndarray, records: np.ndarray) -> pa.Table:
     """One parcel for each receiver.
 
     A parcel has the first bytes of all its records, then the second ones and so on, which lets
@@ -133,14 +134,16 @@ def _pack(sender: int, receivers: np.ndarray, records: np.ndarray) -> pa.Table:
     )
 
 
-def _unpack(parcels: pa.Table, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+def unpack(parcels: pa.Table, kind: np.dtype) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sender, the receiver and the content of every record in some parcels."""
     parts = [
         np.frombuffer(content, np.uint8).reshape(kind.itemsize, -1)
         for content in parcels["records"].to_pylist()
     ]
     sizes = np.array([part.shape[1] for part in parts], np.int64)
     planes = np.concatenate([np.empty((kind.itemsize, 0), np.uint8), *parts], axis=1)
-    return np.repeat(parcels["sender"].to_numpy(), sizes), planes.T.ravel().view(kind)
+    senders, receivers = (np.repeat(parcels[x].to_numpy(), sizes) for x in ("sender", "receiver"))
+    return senders, receivers, planes.T.ravel().view(kind)
 
 
 def claims_of(keys: np.ndarray, owners: np.ndarray | int) -> np.ndarray:
